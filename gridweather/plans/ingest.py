@@ -26,7 +26,7 @@ from gridweather.layers.payloads import (
     validate_payloads,
 )
 from gridweather.operators.ranges import day_spine
-from gridweather.periods import as_day
+from gridweather.periods import DateRange, as_day
 from gridweather.runtime import concurrently, materialize
 from gridweather.schemas import FEED, FEED_DAY
 from gridweather.sources.raw_zone import BACKFILL_JOURNAL, MANIFEST, RawZone
@@ -127,6 +127,17 @@ def backfill(
     return _request_result(requests, days)
 
 
+def requests_for(feeds: DataFrame, days: DateRange) -> DataFrame:
+    """Make one backfill request per feed. The same feed and range always get the same id."""
+    return feeds.select(
+        F.xxhash64(*FEED, F.lit(days.start), F.lit(days.end)).alias("request_id"),
+        *FEED,
+        F.lit(days.start).alias("start_date"),
+        F.lit(days.end).alias("end_date"),
+        F.lit(False).alias("replace_existing"),
+    )
+
+
 def resume_backfill(
     payloads: DataFrame,
     raw: RawZone,

@@ -11,7 +11,7 @@ from gridweather.operators import profile
 from gridweather.operators.reshape import stack
 from gridweather.queries.workspace import Workspace, per_bronze_table, silver_tables
 from gridweather.sources import tables
-from gridweather.sources.snapshot import Snapshot
+from gridweather.sources.snapshot import WAREHOUSE_TABLES, Snapshot
 
 # What each load should produce a steady number of rows for: (table, column).
 _LOAD_UNITS = {
@@ -29,9 +29,7 @@ _CATEGORIES = {
 def layer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows, days and date span of every bronze and silver table and of the mart."""
     snapshot = Snapshot(spark, data_dir)
-    exports = {table.name: table for table in (tables.BRONZE_BALANCE, tables.BRONZE_CLIMATE)}
-    exports |= {f"silver_{table.name}": table for table in tables.SILVER}
-    layers = {name: (snapshot[name], table.date_column) for name, table in exports.items()}
+    layers = {name: (snapshot[name], table.date_column) for name, table in WAREHOUSE_TABLES.items()}
     mart = gold.mart_days(snapshot["silver_generation"], snapshot["silver_weather"])
     return profile.table_coverage({**layers, "mart": (mart, "fecha")})
 

@@ -4,17 +4,17 @@ The rows come in waves. After each wave the stream works off what has arrived an
 next it resumes from its checkpoint, just as it does under a scheduler.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from gridweather import schemas
-from gridweather.queries.workspace import Workspace
-from gridweather.runtime import concurrently
-from gridweather.sources.snapshot import TABLE_SCHEMAS
+from gridweather.runtime import concurrently, scratch_folder
+from gridweather.sources.raw_zone import RawZone
+from gridweather.sources.snapshot import Snapshot
+from gridweather.sources.warehouse import Warehouse
 from gridweather.streaming import landing, merges, monitors
+from gridweather.streaming.catalog import STREAMS
 from gridweather.streaming.inbox import read_inbox, replay
 
 WAVES = 3
@@ -28,16 +28,13 @@ _ARRIVAL_ORDER = {
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land responses as they arrive and return each feed's progress."""
-    work = Workspace(spark, data_dir)
-    _run(work, partial(landing.start_raw_landing, raw=work.raw), "feed_payloads")
-    return landing.feed_progress(work.raw)
+    return landing.feed_progress(_run("raw-landing", spark, data_dir))
 
 
 def stream_balance_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge balance responses into bronze as they arrive, so that revisions take effect."""
-    work = Workspace(spark, data_dir)
-    _run(work, partial(merges.start_balance_bronze, warehouse=work.warehouse), "feed_payloads")
-    return work.warehouse.read(merges.LIVE_BALANCE).select(
+    bronze = _run("balance-bronze", spark, data_dir).read(merges.LIVE_BALANCE)
+    return bronze.select(
         *merges.LIVE_BALANCE.keys,
         "group_id",
         "technology_title",
@@ -51,43 +48,39 @@ def stream_balance_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_climate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weather fact current as station records, repeats and corrections arrive."""
-    work = Workspace(spark, data_dir)
-    _run(work, partial(merges.start_climate_silver, warehouse=work.warehouse), "bronze_climate")
-    return work.warehouse.read(merges.LIVE_WEATHER).select(*schemas.WEATHER.names)
+    weather = _run("climate-silver", spark, data_dir).read(merges.LIVE_WEATHER)
+    return weather.select(*schemas.WEATHER.names)
 
 
 def stream_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily mart current from both bronze streams."""
-    work = Workspace(spark, data_dir)
-    start = partial(merges.start_daily_mart, warehouse=work.warehouse)
-    _run(work, start, "bronze_balance", "bronze_climate")
-    return work.warehouse.read(merges.LIVE_MART)
+    return _run("daily-mart", spark, data_dir).read(merges.LIVE_MART)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving climate rows and their nulls per zone and load day."""
-    work = Workspace(spark, data_dir)
-    _run(work, partial(monitors.start_load_monitor, warehouse=work.warehouse), "bronze_climate")
-    return work.warehouse.read(monitors.LOAD_COUNTS)
+    return _run("load-monitor", spark, data_dir).read(monitors.LOAD_COUNTS)
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every station's reporting and flag those that have gone silent."""
-    work = Workspace(spark, data_dir)
-    _run(work, partial(monitors.start_station_tracker, warehouse=work.warehouse), "bronze_climate")
-    return monitors.silent_stations(work.warehouse.read(monitors.STATION_STATES))
+    states = _run("station-tracker", spark, data_dir).read(monitors.STATION_STATES)
+    return monitors.silent_stations(states)
 
 
-def _run(work: Workspace, start: Callable[..., StreamingQuery], *inputs: str) -> None:
-    spark = work.snapshot.spark
-    inboxes = {name: f"{work.folder}/inbox/{name}" for name in inputs}
+def _run(name: str, spark: SparkSession, data_dir: str) -> RawZone | Warehouse:
+    """Replay a stream's inputs through it, and return the new target that it has written to."""
+    stream, snapshot, folder = STREAMS[name], Snapshot(spark, data_dir), scratch_folder(spark, name)
+    target = stream.target(spark, f"{folder}/target")
+    inboxes = {table: f"{folder}/inbox/{table}" for table in stream.inputs}
     deliveries = concurrently(
         spark,
         *(
-            partial(replay, work.snapshot[name], _ARRIVAL_ORDER[name], inbox, WAVES)
-            for name, inbox in inboxes.items()
+            partial(replay, snapshot[table], _ARRIVAL_ORDER[table], inbox, WAVES)
+            for table, inbox in inboxes.items()
         ),
     )
     for _ in zip(*deliveries):
-        streams = [read_inbox(spark, inbox, TABLE_SCHEMAS[name]) for name, inbox in inboxes.items()]
-        start(*streams, checkpoint=f"{work.folder}/checkpoint").awaitTermination()
+        sources = [read_inbox(spark, inboxes[t], schema) for t, schema in stream.inputs.items()]
+        stream.start(*sources, target, f"{folder}/checkpoint").awaitTermination()
+    return target

@@ -1,10 +1,12 @@
-"""A folder of Parquet exports, one per input table, named ``<table>.parquet``."""
+"""The input of the ready-made queries: a folder of ``<table>.parquet`` exports, or a warehouse."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridweather import schemas
+from gridweather.sources import tables
+from gridweather.sources.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
     "feeds": schemas.FEEDS,
@@ -19,13 +21,22 @@ TABLE_SCHEMAS = {
     "silver_weather": schemas.WEATHER,
 }
 
+WAREHOUSE_TABLES = {
+    "bronze_balance": tables.BRONZE_BALANCE,
+    "bronze_climate": tables.BRONZE_CLIMATE,
+    **{f"silver_{table.name}": table for table in tables.SILVER},
+}
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Scans exported tables by name, as in ``snapshot["feeds"]``, with their declared schemas."""
+    """Scans tables by name, as in ``snapshot["feeds"]``, with their declared columns."""
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        schema, warehouse = TABLE_SCHEMAS[name], Warehouse(self.spark, self.folder)
+        if name in WAREHOUSE_TABLES and not warehouse.root.holds(f"{name}.parquet"):
+            return warehouse.read(WAREHOUSE_TABLES[name]).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
