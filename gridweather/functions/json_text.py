@@ -20,12 +20,12 @@ def is_json(text: Column) -> Column:
 
 def is_array(json: Column) -> Column:
     """Whether valid JSON text is an array."""
-    return F.ltrim(json, F.lit(" \t\r\n")).startswith("[")
+    return json.rlike(r"\A\s*\[")
 
 
 def is_object(json: Column) -> Column:
     """Whether valid JSON text is an object."""
-    return F.ltrim(json, F.lit(" \t\r\n")).startswith("{")
+    return json.rlike(r"\A\s*\{")
 
 
 def has_keys(json: Column, *keys: str) -> Column:

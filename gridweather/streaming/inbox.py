@@ -55,8 +55,10 @@ def replay(rows: DataFrame, order: Sequence[str], folder: str, waves: int) -> It
 
     def deliver() -> Iterator[int]:
         for wave in range(waves):
-            if held.holds(f"wave={wave}"):
-                (held / f"wave={wave}").move_into(inbox)
+            name = f"wave={wave}"
+            if not held.holds(name):
+                rows.limit(0).write.parquet((held / name).path)
+            (held / name).move_into(inbox)
             yield wave
 
     return deliver()
