@@ -6,15 +6,16 @@ The windows here run per station over one row per day, so the calendar bounds th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridweather.layers.silver import DELIVERY_ORDER, STATION_ATTRIBUTES, climate_deliveries
+from gridweather.layers import silver
 from gridweather.operators.dedupe import dedupe
 
 
 def attribute_history(climate: DataFrame) -> DataFrame:
     """Version each station's name, province and altitude; ``valid_to`` is exclusive."""
-    attributes = list(STATION_ATTRIBUTES)
-    key = ["estacion_id", "fecha"]
-    days = dedupe(climate_deliveries(climate, attributes).dropna(subset=key), key, DELIVERY_ORDER)
+    attributes = list(silver.STATION_ATTRIBUTES)
+    deliveries = silver.climate_deliveries(climate).dropna(subset=silver.STATION_DAY)
+    survivors = dedupe(deliveries, silver.STATION_DAY, silver.DELIVERY_ORDER)
+    days = silver.typed_numbers(survivors.select(*silver.STATION_DAY, *attributes))
 
     by_date = Window.partitionBy("estacion_id").orderBy("fecha")
     changed = ~F.struct(*attributes).eqNullSafe(F.lag(F.struct(*attributes)).over(by_date))

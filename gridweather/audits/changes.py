@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridweather.functions.parsing import decimal_reading
 from gridweather.functions.times import utc_date
 from gridweather.layers.bronze import flatten_balance
 from gridweather.layers.datasets import BALANCE, CLIMATE
 from gridweather.layers.payloads import DOWNLOAD_ORDER, usable_documents
-from gridweather.layers.silver import DELIVERY_ORDER, climate_deliveries
+from gridweather.layers.silver import DELIVERY_ORDER, STATION_DAY, climate_deliveries
 from gridweather.operators.reshape import rows_where
 from gridweather.operators.sequences import with_previous
 from gridweather.runtime import materialize
@@ -63,16 +64,17 @@ def balance_revisions(payloads: DataFrame) -> DataFrame:
 
 def weather_restatements(climate: DataFrame, lag_days: int = CLIMATE.default_lag_days) -> DataFrame:
     """Compare each day's mean temperature from the rows that came on time with its final value."""
-    deliveries = climate_deliveries(climate, ["temperatura_media_c", "loaded_at"])
+    deliveries = climate_deliveries(climate)
     on_time = F.date_diff(utc_date(F.col("loaded_at")), "fecha") <= lag_days
     reading = F.struct(*DELIVERY_ORDER, "temperatura_media_c")
     station_days = (
-        deliveries.dropna(subset=["estacion_id", "fecha"])
-        .groupBy("estacion_id", "fecha")
+        deliveries.dropna(subset=STATION_DAY)
+        .groupBy(*STATION_DAY)
         .agg(F.max(F.when(on_time, reading)).alias("first"), F.max(reading).alias("final"))
     )
     came_on_time = F.col("first").isNotNull()
-    first, final = F.col("first.temperatura_media_c"), F.col("final.temperatura_media_c")
+    first = decimal_reading(F.col("first.temperatura_media_c"))
+    final = decimal_reading(F.col("final.temperatura_media_c"))
     return station_days.groupBy("fecha").agg(
         F.count_if(came_on_time).alias("first_stations"),
         F.count("*").alias("final_stations"),

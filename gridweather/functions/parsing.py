@@ -16,9 +16,10 @@ _STARTS_WITH_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def decimal_reading(text: Column) -> Column:
     """A finite number written with a decimal comma or point; a trace of rain counts as 0."""
-    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    is_number = text.rlike(_DECIMAL) & (F.abs(number) < math.inf)
-    return F.when(text == TRACE_OF_RAIN, 0.0).when(is_number, number)
+    dotted = F.replace(text, F.lit(","), F.lit("."))
+    number = F.when(text.rlike(_DECIMAL), dotted).when(text == TRACE_OF_RAIN, "0").cast("double")
+    # Zero times infinity is NaN. Testing the number in a condition would parse it a second time.
+    return F.nanvl(number + 0.0 * number, F.lit(None))
 
 
 def whole_number(text: Column) -> Column:

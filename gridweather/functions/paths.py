@@ -9,13 +9,38 @@ SIDECAR_FILE = "metadata.json"
 
 _DAY_FOLDER = r"/year=(?!0000)[0-9]{4}/month=[0-9]{1,2}/day=[0-9]{1,2}/[^/]+\z"
 
+# Names that Spark would hide or that cannot be a folder as they are.
+_UNSAFE_NAME = r"\A[._]|[/\\:%=\p{Cntrl}]"
+# The folder of the empty name: as written here, and by Spark's partitioned writer.
+_EMPTY_NAMES = ("%", "__HIVE_DEFAULT_PARTITION__")
 
-def document_name(source: Column, dataset: Column, day: Column) -> Column:
-    """The zero-padded name that identifies a document in every layer, as ``source_file``."""
-    pattern = f"%s/%s/year=%04d/month=%02d/day=%02d/{DATA_FILE}"
+
+def day_folder(source: Column, dataset: Column, day: Column) -> Column:
+    """The zero-padded folder of a feed's day."""
+    pattern = "%s/%s/year=%04d/month=%02d/day=%02d"
     return F.format_string(pattern, source, dataset, F.year(day), F.month(day), F.day(day))
 
 
+def document_name(source: Column, dataset: Column, day: Column) -> Column:
+    """The name that identifies a document in every layer, as ``source_file``."""
+    return F.concat(day_folder(source, dataset, day), F.lit(f"/{DATA_FILE}"))
+
+
+def escape_name(name: Column) -> Column:
+    """A name as one visible folder, percent-encoded only where it has to be."""
+    encoded = F.url_encode(name)
+    for character, code in {"+": "%20", ".": "%2E", "_": "%5F"}.items():
+        encoded = F.replace(encoded, F.lit(character), F.lit(code))
+    escaped = F.when(name == "", _EMPTY_NAMES[0]).when(name.rlike(_UNSAFE_NAME), encoded)
+    return escaped.otherwise(name)
+
+
+def unescape_name(folder: Column) -> Column:
+    """The name that a folder stands for; the inverse of :func:`escape_name`."""
+    decoded = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return F.when(folder.isin(*_EMPTY_NAMES), "").otherwise(F.coalesce(decoded, folder))
+
+
 def path_part(path: Column, from_end: int) -> Column:
     """One slash-separated part of a path, counted from its end; the file's name is 1."""
     return F.substring_index(F.substring_index(path, "/", -from_end), "/", 1)

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from gridweather.errors import SchemaMismatch
 from gridweather.operators.reshape import named
 from gridweather.schemas import BALANCE_DOCUMENT, BRONZE_CLIMATE, CLIMATE_FIELDS
-from gridweather.sources.warehouse import MONTH_COLUMN
+from gridweather.sources.tables import MONTH_COLUMN
 
 # A feed with more distinct fields than this is using data as keys; no table could follow it.
 MAX_CLIMATE_FIELDS = 1_000

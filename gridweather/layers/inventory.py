@@ -28,13 +28,19 @@ def day_folder_files(listing: DataFrame) -> DataFrame:
     ).where(path.rlike(r"\A(?:[^/]+/){5}[^/]+\z") & F.col("raw_date").isNotNull())
 
 
-def raw_inventory(listing: DataFrame) -> DataFrame:
-    """Return the data files of a listing; ``is_latest`` marks each feed's most recent day."""
+def data_files(listing: DataFrame) -> DataFrame:
+    """Return (path, source, dataset, raw_date, size_bytes) for the documents in a listing."""
     files = day_folder_files(listing.where(F.col("path").endswith(f"/{DATA_FILE}")))
+    return files.select("path", *FEED_DAY, "size_bytes")
+
+
+def raw_inventory(listing: DataFrame) -> DataFrame:
+    """Return the data files of a listing; ``is_latest`` marks each feed's most recent day.
+
+    Paths are unique and a day has at most four spellings, so the calendar bounds a feed's window.
+    """
     latest = F.max("raw_date").over(Window.partitionBy(*FEED))
-    return files.select(
-        "path", *FEED_DAY, "size_bytes", (F.col("raw_date") == latest).alias("is_latest")
-    )
+    return data_files(listing).withColumn("is_latest", F.col("raw_date") == latest)
 
 
 def high_water_marks(stored: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ greatest date text, then the one delivered last. Dimensions follow their latest
 Rows with a null key are kept, for the key checks to find.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridweather import schemas
@@ -23,6 +23,8 @@ STORAGE = "Almacenamiento"
 EXCHANGES = "Demanda"
 
 DELIVERY_ORDER = ("source_file", "date_text", "row_id")
+TECHNOLOGY_DAY = ("fecha", "tecnologia_id")
+STATION_DAY = ("fecha", "estacion_id")
 
 # Silver columns and the bronze columns that they come from.
 GENERATION_MEASURES = {"generacion_mwh": "value", "porcentaje_grupo": "percentage"}
@@ -57,6 +59,8 @@ CLIMATE_TYPES = {
     **dict.fromkeys(["altitud", "hrmedia", "hrmin", "hrmax"], "int"),
 }
 
+_LINEAGE = ("source_file", "row_id", "loaded_at")
+
 
 class Silver(NamedTuple):
     """The four silver tables."""
@@ -72,62 +76,66 @@ def leaf_technologies(bronze: DataFrame) -> DataFrame:
     return bronze.where(~F.col("is_composite"))
 
 
-def generation_deliveries(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every leaf row with its silver key, its delivery order and the given silver columns."""
+def generation_deliveries(bronze: DataFrame) -> DataFrame:
+    """Every leaf row under silver's column names, with its key and its ``DELIVERY_ORDER``."""
     return leaf_technologies(bronze).select(
         written_date(F.col("datetime")).alias("fecha"),
         F.col("technology_id").alias("tecnologia_id"),
-        "source_file",
         F.col("datetime").alias("date_text"),
-        "row_id",
-        *_renamed(columns, GENERATION_MEASURES | TECHNOLOGY_ATTRIBUTES),
+        *_LINEAGE,
+        *_renamed(GENERATION_MEASURES | TECHNOLOGY_ATTRIBUTES),
     )
 
 
-def climate_deliveries(bronze: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
-    """Every record, typed, with its silver key, its delivery order and the given silver columns."""
-    origins = READINGS | STATION_ATTRIBUTES
-    needed = {"fecha", *(origins.get(name) for name in columns)}
-    types = {name: kind for name, kind in CLIMATE_TYPES.items() if name in needed}
-    return cast_columns(bronze.withColumn("date_text", F.col("fecha")), types, strict).select(
-        "fecha",
+def climate_deliveries(bronze: DataFrame) -> DataFrame:
+    """Every record under silver's column names, with its key and its ``DELIVERY_ORDER``.
+
+    The numbers are still text. Typing them is the costliest step of a load, so
+    :func:`typed_numbers` is left for the rows that survive.
+    """
+    return bronze.select(
+        written_date(F.col("fecha")).alias("fecha"),
         F.col("indicativo").alias("estacion_id"),
-        *DELIVERY_ORDER,
-        *_renamed(columns, origins),
+        F.col("fecha").alias("date_text"),
+        *_LINEAGE,
+        *_renamed(READINGS | STATION_ATTRIBUTES),
     )
 
 
+def typed_numbers(deliveries: DataFrame) -> DataFrame:
+    """Type the readings and the altitude among the columns of :func:`climate_deliveries`."""
+    origins = READINGS | STATION_ATTRIBUTES
+    kinds = {name: CLIMATE_TYPES.get(origins.get(name)) for name in deliveries.columns}
+    return cast_columns(deliveries, {name: kind for name, kind in kinds.items() if kind})
+
+
 def generation_fact(bronze: DataFrame) -> DataFrame:
     """One row per day and technology. Repeats are dropped, never summed."""
-    deliveries = generation_deliveries(bronze, [*GENERATION_MEASURES, "loaded_at"])
-    survivors = dedupe(deliveries, ["tecnologia_id", "fecha"], DELIVERY_ORDER)
+    survivors = dedupe(generation_deliveries(bronze), TECHNOLOGY_DAY, DELIVERY_ORDER)
     return survivors.select(*schemas.GENERATION.names)
 
 
 def technology_dim(bronze: DataFrame) -> DataFrame:
     """One row per technology, in the group that encloses its series in the document."""
-    deliveries = generation_deliveries(bronze, list(TECHNOLOGY_ATTRIBUTES))
     group = F.col("grupo_energia_id")
     return (
-        dedupe(deliveries, ["tecnologia_id"], ["fecha", *DELIVERY_ORDER])
+        dedupe(generation_deliveries(bronze), ["tecnologia_id"], ["fecha", *DELIVERY_ORDER])
         .withColumns({"es_renovable": group == RENEWABLE, "es_almacenamiento": group == STORAGE})
         .select(*schemas.TECHNOLOGIES.names)
     )
 
 
-def climate_fact(bronze: DataFrame, strict: bool = False) -> DataFrame:
-    """One row per day and station. Junk readings are null or, if ``strict``, fail the job."""
-    deliveries = climate_deliveries(bronze, [*READINGS, "loaded_at"], strict)
-    survivors = dedupe(deliveries, ["estacion_id", "fecha"], DELIVERY_ORDER)
-    return survivors.select(*schemas.WEATHER.names)
+def climate_fact(bronze: DataFrame) -> DataFrame:
+    """One row per day and station. Junk readings become null."""
+    survivors = dedupe(climate_deliveries(bronze), STATION_DAY, DELIVERY_ORDER)
+    return typed_numbers(survivors).select(*schemas.WEATHER.names)
 
 
 def station_dim(bronze: DataFrame) -> DataFrame:
     """One row per station, with the name, province and altitude that it last reported."""
-    deliveries = climate_deliveries(bronze, list(STATION_ATTRIBUTES))
-    survivors = dedupe(deliveries, ["estacion_id"], ["fecha", *DELIVERY_ORDER])
-    return survivors.select(*schemas.STATIONS.names)
+    survivors = dedupe(climate_deliveries(bronze), ["estacion_id"], ["fecha", *DELIVERY_ORDER])
+    return typed_numbers(survivors.select(*schemas.STATIONS.names))
 
 
-def _renamed(columns: Sequence[str], origins: Mapping[str, str]) -> list:
-    return [F.col(origins.get(name, name)).alias(name) for name in columns]
+def _renamed(origins: Mapping[str, str]) -> list[Column]:
+    return [F.col(origin).alias(name) for name, origin in origins.items()]

@@ -1,25 +1,40 @@
-"""Keyed de-duplication with a fixed survivor."""
+"""Keyed de-duplication with a fixed survivor.
+
+In both forms every task reduces its own rows to one per key before the shuffle, so a key that
+holds a third of a table reaches its final task as one row per input task.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dedupe(
-    rows: DataFrame, keys: Sequence[str], prefer: Sequence[str], earliest: Sequence[str] = ()
-) -> DataFrame:
+def dedupe(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the greatest by the ``prefer`` columns, nulls being least.
 
-    The other columns break ties, so the result never depends on row order. Null is a key like any
-    other. The ``earliest`` columns take their minimum over all the key's rows instead.
+    Null is a key like any other. Rows that tie must be copies of each other.
 
-    This is an aggregate: each task sends on one row per key, however hot the key is.
+    Spark plans a filter on the first row number as a partial and a final ``WindowGroupLimit``.
+    Unlike an aggregate over a struct, that leaves later column pruning and key filters free to
+    reach the scan.
     """
-    ranked = [*prefer, *(c for c in rows.columns if c not in (*keys, *prefer, *earliest))]
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, prefer))
+    ranked = rows.withColumn("_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def dedupe_with_earliest(
+    rows: DataFrame, keys: Sequence[str], prefer: Sequence[str], earliest: Sequence[str]
+) -> DataFrame:
+    """As :func:`dedupe`, but the ``earliest`` columns take their minimum over the key's rows."""
+    if not earliest:
+        return dedupe(rows, keys, prefer)
+    others = [name for name in rows.columns if name not in (*keys, *prefer, *earliest)]
+    survivor = F.max(F.struct(*prefer, *others)).alias("_survivor")
     return (
         rows.groupBy(*keys)
-        .agg(F.max(F.struct(*ranked)).alias("_survivor"), *(F.min(c).alias(c) for c in earliest))
+        .agg(survivor, *(F.min(name).alias(name) for name in earliest))
         .select(*keys, *earliest, "_survivor.*")
         .select(*rows.columns)
     )

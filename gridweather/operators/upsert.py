@@ -46,6 +46,12 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
+def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column that tells whether ``other`` has each row's key."""
+    found = other.select(*keys).distinct().withColumn(name, F.lit(True))
+    return rows.join(found, list(keys), "left").fillna({name: False})
+
+
 def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`RepeatedKey`, with an example, if any key occurs twice."""
     sizes = batch.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -82,9 +82,11 @@ def run_daily(
 
         merged = warehouse.read(dataset.bronze, span)
         bronze = lookback_rows(merged, dataset.bronze.date_column, own_windows)
-        steps = {Stage.DIMENSIONS: merge_dimension, Stage.FACTS: merge_fact}
-        due = [step for stage, step in steps.items() if stage <= stop_after]
-        concurrently(raw.spark, *(partial(step, dataset, bronze, warehouse) for step in due))
+        steps = {
+            Stage.DIMENSIONS: partial(merge_dimension, dataset, bronze, warehouse),
+            Stage.FACTS: partial(merge_fact, dataset, bronze, warehouse, span),
+        }
+        concurrently(raw.spark, *(step for stage, step in steps.items() if stage <= stop_after))
 
     if stop_after >= Stage.BRONZE:
         concurrently(raw.spark, *(partial(merge_windows, each) for each in DATASETS.values()))

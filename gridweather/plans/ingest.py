@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridweather.errors import LoadFailed
-from gridweather.layers.inventory import high_water_marks, pending_ranges, raw_inventory
+from gridweather.layers.inventory import data_files, high_water_marks, pending_ranges
 from gridweather.layers.payloads import (
     OK,
     best_attempts,
@@ -26,6 +26,7 @@ from gridweather.layers.payloads import (
     validate_payloads,
 )
 from gridweather.operators.ranges import day_spine
+from gridweather.operators.upsert import with_match_flag
 from gridweather.periods import DateRange, as_day
 from gridweather.runtime import concurrently, materialize
 from gridweather.schemas import FEED, FEED_DAY
@@ -38,7 +39,10 @@ DOWNLOADED, SKIPPED, FAILED = OUTCOMES = ("downloaded", "skipped", "failed")
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What a job did: a row per feed or request, every failed day, and how many rows went wrong."""
+    """What a job did: a row per feed or request, and how many of those rows went wrong.
+
+    ``failed_days`` has the reason for each; it is also kept under the raw zone's ``_audit``.
+    """
 
     summary: DataFrame
     failed_days: DataFrame
@@ -67,11 +71,8 @@ def store_documents(payloads: DataFrame, raw: RawZone, manifest: DataFrame) -> N
     """
     raw.audit.merge(MANIFEST, manifest, check_keys=False)
     chosen = payloads.join(manifest.select("payload_id"), "payload_id", "left_semi")
-    raw.write(
-        chosen.select(
-            *FEED, F.col("requested_date").alias("raw_date"), document_text().alias("document")
-        )
-    )
+    day, document = F.col("requested_date").alias("raw_date"), document_text().alias("document")
+    raw.write(chosen.select(*FEED, day, "downloaded_at", document))
 
 
 def ingest_day(
@@ -84,20 +85,18 @@ def ingest_day(
 ) -> IngestResult:
     """Store one day of every feed, replacing what is there. A failure leaves the old file."""
     day = as_day(day)
-    load = _Load(payloads.where(F.col("requested_date") == day), raw)
-    wanted = feeds.select(*FEED, F.lit(day).alias("raw_date"), F.lit(True).alias("replace"))
-    stored = stored_days(raw, listing).where(F.col("raw_date") == day)
-    days = load.decide(wanted, stored)
-    manifest = load.store(days)
+    payloads = payloads.where(F.col("requested_date") == day)
+    wanted = feeds.select(*FEED, F.lit(day).alias("raw_date"))
+    stored = stored_days(raw, listing, DateRange.day(day))
+    days = _decide(payloads, with_match_flag(wanted, stored, FEED_DAY, "stored"))
     outcome = (
         F.when(F.col("outcome") == FAILED, FAILED)
         .when(F.col("stored"), "replaced")
         .otherwise("created")
     )
-    summary = days.select(*FEED, outcome.alias("outcome")).join(
-        manifest.select(*FEED, "payload_id", "source_file", "content_length"), list(FEED), "left"
-    )
-    return _result("ingestion", summary, days, F.col("outcome") == FAILED)
+    documents = _manifest(days).select(*FEED, "payload_id", "source_file", "content_length")
+    summary = days.select(*FEED, outcome.alias("outcome")).join(documents, list(FEED), "left")
+    return _carry_out("ingest_day", payloads, raw, days, summary, F.col("outcome") == FAILED)
 
 
 def backfill(
@@ -116,15 +115,18 @@ def backfill(
     makes that choice for all requests. With ``fail_fast`` a request stops at its first failed day,
     given as ``first_failure``, and can be continued by :func:`resume_backfill`.
     """
-    load = _Load(payloads, raw)
     requests = _reviewed(requests, feeds)
-    replace = F.col("replace_existing") if overwrite is None else F.lit(overwrite)
-    wanted = day_spine(requests.where("accepted").withColumn("replace", replace))
-    days = load.decide(wanted, stored_days(raw, listing), ["request_id"] if fail_fast else None)
-    load.store(days)
+    accepted = requests.where("accepted")
+    payloads = _within_span(payloads, accepted)
+    wanted = with_match_flag(day_spine(accepted), stored_days(raw, listing), FEED_DAY, "stored")
+    replace = F.col("replace_existing").eqNullSafe(True) if overwrite is None else F.lit(overwrite)
+    stop_by = ["request_id"] if fail_fast else None
+    days = _decide(payloads, wanted, skip=F.col("stored") & ~replace, stop_by=stop_by)
+    summary = _request_summary(requests, days)
+    result = _carry_out("backfill", payloads, raw, days, summary, F.col("status") != OK)
     if fail_fast:
         _journal(raw, days)
-    return _request_result(requests, days)
+    return result
 
 
 def requests_for(feeds: DataFrame, days: DateRange) -> DataFrame:
@@ -151,17 +153,23 @@ def resume_backfill(
     A request skips the days that the journal shows it has stored, and those in the ``listing``
     that it began with or, without one, in the zone. No stored document is written again.
     """
-    load = _Load(payloads, raw)
     requests = _reviewed(requests, feeds)
-    wanted = day_spine(requests.where("accepted").withColumn("replace", F.lit(False)))
+    accepted = requests.where("accepted")
+    payloads = _within_span(payloads, accepted)
+    wanted = with_match_flag(day_spine(accepted), raw.stored_days(), FEED_DAY, "in_zone")
+    skip = F.col("in_zone")
+    if listing is not None:
+        wanted = with_match_flag(wanted, data_files(listing), FEED_DAY, "listed")
+        skip = F.col("listed")
     if raw.audit.exists(BACKFILL_JOURNAL):
-        journal = raw.audit.read(BACKFILL_JOURNAL).withColumn("done", F.lit(True))
-        wanted = wanted.join(journal, list(BACKFILL_JOURNAL.keys), "left")
-    in_zone = raw.stored_days()
-    days = load.decide(wanted, in_zone if listing is None else raw_inventory(listing))
-    load.store(days.join(in_zone, list(FEED_DAY), "left_anti"))
+        journal = raw.audit.read(BACKFILL_JOURNAL)
+        wanted = with_match_flag(wanted, journal, BACKFILL_JOURNAL.keys, "done")
+        skip |= F.col("done")
+    days = _decide(payloads, wanted, skip=skip)
+    summary, unstored = _request_summary(requests, days), days.where(~F.col("in_zone"))
+    result = _carry_out("backfill_resume", payloads, raw, unstored, summary, F.col("status") != OK)
     _journal(raw, days)
-    return _request_result(requests, days)
+    return result
 
 
 def catch_up(
@@ -182,16 +190,10 @@ def catch_up(
     today = as_day(today, "today")
     if bootstrap_date is not None:
         feeds = feeds.withColumn("bootstrap_date", F.lit(as_day(bootstrap_date, "bootstrap date")))
-    load, ranges = concurrently(
-        raw.spark,
-        lambda: _Load(payloads, raw),
-        lambda: materialize(
-            pending_ranges(high_water_marks(stored_days(raw, listing), feeds), today)
-        ),
-    )
+    ranges = materialize(pending_ranges(high_water_marks(stored_days(raw, listing), feeds), today))
+    payloads = _within_span(payloads, ranges)
     wanted = day_spine(ranges.select(*FEED, "start_date", "end_date"))
-    days = load.decide(wanted, stored=None, stop_by=FEED if fail_fast else None)
-    load.store(days)
+    days = _decide(payloads, wanted, stop_by=FEED if fail_fast else None)
     status = (
         F.when(F.col("status") != "pending", F.col("status"))
         .when(F.col(FAILED) > 0, FAILED)
@@ -207,13 +209,18 @@ def catch_up(
         FAILED,
         F.greatest("latest_day", "last_download").alias("latest_after"),
     )
-    return _result("catch-up", summary, days, ~F.col("status").isin(OK, "up_to_date"))
+    went_wrong = ~F.col("status").isin(OK, "up_to_date")
+    return _carry_out("catch_up", payloads, raw, days, summary, went_wrong)
 
 
-def stored_days(raw: RawZone, listing: DataFrame | None) -> DataFrame:
+def stored_days(
+    raw: RawZone, listing: DataFrame | None, within: DateRange | None = None
+) -> DataFrame:
     """Return the feed day of each data file under the raw root or in the listing."""
-    found = raw.stored_days()
-    return found if listing is None else found.union(raw_inventory(listing).select(*FEED_DAY))
+    days = raw.stored_days(within)
+    if listing is not None:
+        days = days.union(data_files(listing).select(*FEED_DAY))
+    return days.where(F.col("raw_date").between(within.start, within.end)) if within else days
 
 
 def load_summary(ranges: DataFrame, days: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -227,79 +234,78 @@ def load_summary(ranges: DataFrame, days: DataFrame, by: Sequence[str]) -> DataF
     return ranges.join(counts, list(by), "left").fillna(0, list(OUTCOMES))
 
 
-class _Load:
-    """One job's responses, validated once, and the two steps that every job takes with them."""
-
-    def __init__(self, payloads: DataFrame, raw: RawZone):
-        self._payloads = payloads
-        self._raw = raw
-        self._attempts = materialize(best_attempts(validate_payloads(payloads)))
-
-    def decide(
-        self, wanted: DataFrame, stored: DataFrame | None, stop_by: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Give each wanted feed day its ``outcome`` and, for a failure, the ``reason``.
-
-        A day is skipped if it is ``done``, or stored and not to ``replace``. With ``stop_by``, the
-        days after the first failure of each such range are not attempted and left out.
-        """
-        skip = F.col("done") if "done" in wanted.columns else F.lit(False)
-        if stored is not None:
-            stored = stored.select(*FEED_DAY).distinct().withColumn("stored", F.lit(True))
-            wanted = wanted.join(stored, list(FEED_DAY), "left")
-            skip |= F.col("stored") & ~F.col("replace").eqNullSafe(True)
-        attempts = self._attempts.select(
-            *FEED,
-            F.col("requested_date").alias("raw_date"),
-            "payload_id",
-            F.col("status").alias("reason"),
-        )
-        outcome = F.when(skip, SKIPPED).when(F.col("reason") == OK, DOWNLOADED).otherwise(FAILED)
-        days = wanted.join(attempts, list(FEED_DAY), "left").withColumn("outcome", outcome)
-        if stop_by:
-            failed_day = F.when(F.col("outcome") == FAILED, F.col("raw_date"))
-            days = days.withColumn("stop", F.min(failed_day).over(Window.partitionBy(*stop_by)))
-            days = days.where(F.col("stop").isNull() | (F.col("raw_date") <= F.col("stop")))
-        return materialize(days)
-
-    def store(self, days: DataFrame) -> DataFrame:
-        """Store the downloaded days, each once, and return their audit records."""
-        downloads = days.where(F.col("outcome") == DOWNLOADED).select("payload_id").distinct()
-        manifest = materialize(raw_manifest(self._attempts.join(downloads, "payload_id")))
-        store_documents(self._payloads, self._raw, manifest)
-        return manifest
+def _within_span(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Spare validation the responses that are older or newer than every range."""
+    first, last = ranges.agg(F.min("start_date"), F.max("end_date")).first()
+    return payloads.where(F.col("requested_date").between(first, last))
 
 
-def _reviewed(requests: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Mark as ``accepted`` the requests for a known feed with two bounds in the right order."""
-    known = feeds.select(*FEED, F.lit(True).alias("known"))
-    accepted = F.col("known") & (F.col("start_date") <= F.col("end_date"))
-    return (
-        requests.join(known, list(FEED), "left")
-        .withColumn("accepted", accepted.eqNullSafe(True))
-        .drop("known")
+def _decide(
+    payloads: DataFrame,
+    wanted: DataFrame,
+    skip: Column | None = None,
+    stop_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Give each wanted feed day its ``outcome`` and the columns of its best attempt.
+
+    With ``stop_by``, the days after the first failure of each such range are not attempted and
+    left out. A range has one row per day, so the calendar bounds that window.
+    """
+    attempts = best_attempts(validate_payloads(payloads))
+    attempts = attempts.withColumn("raw_date", F.col("requested_date"))
+    outcome = F.when(F.col("status") == OK, DOWNLOADED).otherwise(FAILED)
+    if skip is not None:
+        outcome = F.when(skip, SKIPPED).otherwise(outcome)
+    days = wanted.join(attempts, list(FEED_DAY), "left").withColumn("outcome", outcome)
+    if stop_by:
+        failed_day = F.when(F.col("outcome") == FAILED, F.col("raw_date"))
+        days = days.withColumn("stop", F.min(failed_day).over(Window.partitionBy(*stop_by)))
+        days = days.where(F.col("stop").isNull() | (F.col("raw_date") <= F.col("stop")))
+    return materialize(days)
+
+
+def _carry_out(
+    job: str,
+    payloads: DataFrame,
+    raw: RawZone,
+    days: DataFrame,
+    summary: DataFrame,
+    went_wrong: Column,
+) -> IngestResult:
+    """Store the downloaded days, save the failed ones, and count the summary's bad rows."""
+    reason = F.coalesce("status", F.lit("no_payload")).alias("reason")
+    failed_days = days.where(F.col("outcome") == FAILED).select(*FEED_DAY, reason).distinct()
+    _, reports, summary = concurrently(
+        raw.spark,
+        lambda: store_documents(payloads, raw, _manifest(days)),
+        lambda: raw.audit.save_reports(job, {"failed_days": failed_days}),
+        lambda: materialize(summary),
     )
+    failures = summary.where(went_wrong).count()
+    if failures:
+        logger.warning("%s: %d feeds or requests were not loaded in full", job, failures)
+    return IngestResult(summary, reports["failed_days"], failures)
 
 
-def _journal(raw: RawZone, days: DataFrame) -> None:
-    downloads = days.where(F.col("outcome") == DOWNLOADED).select(*BACKFILL_JOURNAL.keys)
-    raw.audit.merge(BACKFILL_JOURNAL, downloads, check_keys=False)
+def _manifest(days: DataFrame) -> DataFrame:
+    """The audit records of the downloaded days; one that several ranges want is stored once."""
+    return raw_manifest(days.where(F.col("outcome") == DOWNLOADED)).distinct()
+
+
+def _reviewed(requests: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Mark as ``accepted`` the requests for a known feed with two bounds in the right order."""
+    in_order = (F.col("start_date") <= F.col("end_date")).eqNullSafe(True)
+    reviewed = with_match_flag(requests, feeds, FEED, "accepted")
+    return materialize(reviewed.withColumn("accepted", F.col("accepted") & in_order))
 
 
-def _request_result(requests: DataFrame, days: DataFrame) -> IngestResult:
+def _request_summary(requests: DataFrame, days: DataFrame) -> DataFrame:
     status = F.when(~F.col("accepted"), "rejected").when(F.col(FAILED) > 0, FAILED).otherwise(OK)
-    summary = load_summary(requests, days, ["request_id"]).select(
+    return load_summary(requests, days, ["request_id"]).select(
         "request_id", *FEED, status.alias("status"), *OUTCOMES, "first_failure"
     )
-    return _result("backfill", summary, days, F.col("status") != OK)
 
 
-def _result(job: str, summary: DataFrame, days: DataFrame, went_wrong) -> IngestResult:
-    summary = materialize(summary)
-    failures = summary.where(went_wrong).count()
-    if failures:
-        logger.warning("%s: %d feeds or requests were not loaded in full", job, failures)
-    failed_days = days.where(F.col("outcome") == FAILED).select(
-        *FEED_DAY, F.coalesce("reason", F.lit("no_payload")).alias("reason")
-    )
-    return IngestResult(summary, failed_days.distinct(), failures)
+def _journal(raw: RawZone, days: DataFrame) -> None:
+    downloads = days.where(F.col("outcome") == DOWNLOADED).select(*BACKFILL_JOURNAL.keys)
+    raw.audit.append_new(BACKFILL_JOURNAL, downloads)

@@ -19,10 +19,10 @@ from gridweather.streaming.inbox import read_inbox, replay
 
 WAVES = 3
 
-_ARRIVAL_ORDER = {
-    "feed_payloads": ("downloaded_at", "payload_id"),
-    "bronze_balance": ("loaded_at", "row_id"),
-    "bronze_climate": ("loaded_at", "row_id"),
+_ARRIVAL_TIME = {
+    "feed_payloads": "downloaded_at",
+    "bronze_balance": "loaded_at",
+    "bronze_climate": "loaded_at",
 }
 
 
@@ -76,7 +76,7 @@ def _run(name: str, spark: SparkSession, data_dir: str) -> RawZone | Warehouse:
     deliveries = concurrently(
         spark,
         *(
-            partial(replay, snapshot[table], _ARRIVAL_ORDER[table], inbox, WAVES)
+            partial(replay, snapshot[table], _ARRIVAL_TIME[table], inbox, WAVES)
             for table, inbox in inboxes.items()
         ),
     )

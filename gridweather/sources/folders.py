@@ -11,7 +11,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
         self._storage = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -21,17 +22,26 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._storage.makeQualified(self._location).toUri().toASCIIString()
+
     def create(self) -> None:
         self._storage.mkdirs(self._location)
 
     def holds(self, name: str) -> bool:
         return self._storage.exists(self._child(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """Return the paths below this folder that match a Hadoop glob."""
+    def glob(self, pattern: str = "") -> str:
+        """Return a Hadoop glob below this folder, whose own name is taken literally."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        glob = self._spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-        return [match.getPath().toString() for match in self._storage.globStatus(glob) or []]
+        return f"{literal}/{pattern}"
+
+    def find(self, pattern: str) -> list[str]:
+        """Return the paths below this folder that match a Hadoop glob. Meant for a few matches."""
+        matches = self._storage.globStatus(self._hadoop_path(self.glob(pattern))) or []
+        return [match.getPath().toString() for match in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))

@@ -1,17 +1,31 @@
 """The raw zone: one JSON document per feed and day, kept as it was received."""
 
 from datetime import date
+from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridweather.functions.json_text import is_json
-from gridweather.functions.paths import DATA_FILE, document_name, folder_date, path_part
+from gridweather.functions.paths import (
+    DATA_FILE,
+    SIDECAR_FILE,
+    day_folder,
+    document_name,
+    escape_name,
+    folder_date,
+    path_part,
+    unescape_name,
+)
+from gridweather.functions.times import utc_text
 from gridweather.operators.dedupe import dedupe
+from gridweather.operators.reshape import as_rows
 from gridweather.periods import DateRange
 from gridweather.runtime import task_count
 from gridweather.schemas import FEED, FEED_DAY
+from gridweather.sources import named_files
 from gridweather.sources.folders import Folder
 from gridweather.sources.tables import Table
 from gridweather.sources.warehouse import Warehouse
@@ -26,15 +40,18 @@ PAYLOAD_LOG = Table(
     "payload_log", "payload_log", keys=("payload_id",), date_column="requested_date"
 )
 
-_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_DOCUMENT_FILES = f"{{{DATA_FILE},part-*}}"
+_STANDARD_PATH = rf"/[^/%=]+/[^/%=]+/year=\d{{4}}/month=\d\d/day=\d\d/{DATA_FILE}\z"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class RawZone:
     """Dated folders of documents under one root, with their audit tables in ``_audit``.
 
-    Documents are written to ``source=S/dataset=D/year=YYYY/month=MM/day=DD/part-*``. Those that a
-    downloader put in ``S/D/year=Y/month=M/day=D/data.json`` are read as well. Either way a document
-    is known by the second, zero-padded name, and where a day has both, the first one counts.
+    A document is ``SOURCE/DATASET/year=YYYY/month=MM/day=DD/data.json``, beside a ``metadata.json``
+    that describes it. On storage that only Hadoop can reach, Spark's partitioned writer is used,
+    which spells this ``source=SOURCE/dataset=DATASET/.../part-*`` and writes no sidecar. Both
+    spellings and unpadded folders are read; of several files for one day the newest counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,109 +60,147 @@ class RawZone:
         self.audit = Warehouse(spark, f"{self.root.path}/_audit")
 
     def write(self, documents: DataFrame) -> None:
-        """Store (source, dataset, raw_date, document) rows, replacing those days and no others."""
-        day = F.col("raw_date").cast("string")
-        (
-            documents.select(
-                *FEED,
-                F.substring(day, 1, 4).alias("year"),
-                F.substring(day, 6, 2).alias("month"),
-                F.substring(day, 9, 2).alias("day"),
-                "document",
-            )
-            # A feed's month has at most 31 documents, and one task makes its whole folder.
-            .repartition(task_count(self.spark), *FEED, "year", "month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*FEED, "year", "month", "day")
-            .text(self.root.path)
-        )
+        """Store (source, dataset, raw_date, downloaded_at, document) rows, one per feed day.
 
-    def stored_days(self) -> DataFrame:
+        These days are replaced and all others are left alone.
+        """
+        self.root.create()
+        # A feed's month has at most 31 documents, and one task makes its whole folder.
+        month = F.trunc("raw_date", "month")
+        documents = documents.repartition(task_count(self.spark), *FEED, month)
+        if named_files.can_write(self.root):
+            named_files.write_files(_with_sidecars(documents), self.root)
+        else:
+            self._write_partitioned(documents)
+
+    def stored_days(self, within: DateRange | None = None) -> DataFrame:
         """Return the (source, dataset, raw_date) of every stored file, without opening any."""
-        return self._files(self._month_folders(None, None), None).select(*FEED_DAY)
+        return _identified(self._document_files(None, within)).select(*FEED_DAY)
 
     def scan(self, dataset: str | None = None, within: DateRange | None = None) -> DataFrame:
-        """Read documents as (source, dataset, raw_date, source_file, document), one row per file.
+        """Read documents as (source, dataset, raw_date, source_file, document), one per feed day.
 
         Only the folders of the range's months are listed, and only its days' files are opened. A
         file that is not valid JSON fails the job, since it would otherwise pass for an empty day.
         """
-        folders = self._month_folders(dataset, within)
-        files = self._files(folders, within)
-        if not all(folder.split("/")[-4].startswith("source=") for folder in folders):
-            files = files.join(_preferred_paths(files), "path", "left_semi")
+        found = self._document_files(dataset, within)
+        files = _identified(found)
+        if not found.where(~F.col("uri").rlike(_STANDARD_PATH)).isEmpty():
+            newest = dedupe(files.drop("content"), FEED_DAY, ["modificationTime", "path"])
+            files = files.join(newest.select("path"), "path", "left_semi")
         text = F.col("content").cast("string")
         corrupt = F.raise_error(F.concat(F.lit("corrupt raw file "), F.col("path")))
         return files.select(
             *FEED_DAY,
-            "source_file",
+            document_name(*map(F.col, FEED_DAY)).alias("source_file"),
             F.when(is_json(text), text).otherwise(corrupt).alias("document"),
         )
 
+    def listing(self) -> DataFrame:
+        """Return (path, size_bytes, modified_at, sidecar) for the files of the dated folders.
+
+        Paths are relative to the root. Only sidecars are opened. Spark lists no empty files.
+        """
+        root = F.lit(unquote(urlparse(self.root.uri).path).rstrip("/") + "/")
+        relative = F.substr("path", F.position(root, "path") + F.length(root))
+        files = self._files("*/*/year=*", "*").drop("content")
+        sidecars = self._files("*/*/year=*", SIDECAR_FILE)
+        others = files.where(path_part(F.col("path"), 1) != SIDECAR_FILE)
+        return sidecars.unionByName(others, allowMissingColumns=True).select(
+            relative.alias("path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("content").cast("string").alias("sidecar"),
+        )
+
     def infer_schema(self, dataset: str, day: date | str) -> StructType:
         """Return the schema that Spark infers from all sources' documents of one day."""
         within = DateRange.day(day)
-        number = within.start.day
-        days = f"day={{{number:02d},{number}}}/{{{DATA_FILE},part-*}}"
-        files = self.root.find(f"{_month_pattern(dataset, within)}/{days}")
-        return self.spark.read.json(files, multiLine=True).schema if files else StructType()
-
-    def _month_folders(self, dataset: str | None, within: DateRange | None) -> list[str]:
-        return self.root.find(_month_pattern(dataset, within))
-
-    def _files(self, folders: list[str], within: DateRange | None) -> DataFrame:
-        if folders:
-            files = self.spark.read.load(
-                folders,
-                format="binaryFile",
-                recursiveFileLookup=True,
-                pathGlobFilter=f"{{{DATA_FILE},part-*}}",
-            )
-            # A filter on file metadata is applied to the listing, before tasks are planned.
-            day = folder_date(F.col("_metadata.file_path"))
-            files = files.where(day.between(within.start, within.end) if within else day.isNotNull())
-        else:
-            files = self.spark.range(0).selectExpr("string(null) path", "binary(null) content")
-        path = F.col("path")
-        return files.select(
-            "path",
-            "content",
-            _folder_value(path, 6, "source").alias("source"),
-            _folder_value(path, 5, "dataset").alias("dataset"),
-            folder_date(path).alias("raw_date"),
-        ).withColumn("source_file", document_name(*map(F.col, FEED_DAY)))
+        days = ",".join(_spellings(within.start.day))
+        pattern = f"{_folder_pattern(dataset, within)}/day={{{days}}}/{_DOCUMENT_FILES}"
+        documents = self._load(pattern, format="json", multiLine=True)
+        return StructType() if documents is None else documents.schema
+
+    def _write_partitioned(self, documents: DataFrame) -> None:
+        parts = F.split(F.col("raw_date").cast("string"), "-")
+        folders = {name: parts[index] for index, name in enumerate(["year", "month", "day"])}
+        (
+            documents.withColumns(folders)
+            .select(*FEED, *folders, "document")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*FEED, *folders)
+            .text(self.root.path)
+        )
 
+    def _document_files(self, dataset: str | None, within: DateRange | None) -> DataFrame:
+        files = self._files(_folder_pattern(dataset, within), _DOCUMENT_FILES)
+        day = folder_date(F.col("uri"))
+        return files.where(day.between(within.start, within.end) if within else day.isNotNull())
+
+    def _files(self, folders: str, names: str) -> DataFrame:
+        """Scan whole files. A filter on ``uri`` prunes the listing before any task is planned."""
+        options = {"recursiveFileLookup": True, "pathGlobFilter": names}
+        files = self._load(folders, format="binaryFile", **options)
+        if files is None:
+            return self.spark.createDataFrame([], f"{_FILE_COLUMNS}, uri string").limit(0)
+        return files.withColumn("uri", F.col("_metadata.file_path"))
+
+    def _load(self, pattern: str, **options) -> DataFrame | None:
+        try:
+            return self.spark.read.load(self.root.glob(pattern), **options)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+
+def _with_sidecars(documents: DataFrame) -> DataFrame:
+    """Two (path, text) rows per document. It comes last, as it is what marks a day as stored."""
+    folder = day_folder(*(escape_name(F.col(name)) for name in FEED), F.col("raw_date"))
+    sidecar = F.struct(
+        *FEED,
+        F.col("raw_date").cast("string").alias("requested_date"),
+        utc_text(F.col("downloaded_at")).alias("downloaded_at"),
+        F.octet_length("document").alias("content_length"),
+    )
+    texts = {SIDECAR_FILE: F.to_json(sidecar), DATA_FILE: F.col("document")}
+    return documents.select(
+        as_rows(
+            {"path": F.concat(folder, F.lit(f"/{name}")), "text": text}
+            for name, text in texts.items()
+        )
+    )
 
-def _month_pattern(dataset: str | None, within: DateRange | None) -> str:
-    feeds = f"*/{{dataset={dataset},{dataset}}}" if dataset else "*/*"
+
+def _identified(files: DataFrame) -> DataFrame:
+    """Add the source, dataset and raw_date that each file's path names."""
+    path = F.col("path")
+    return files.withColumns(
+        {
+            "source": _folder_value(path_part(path, 6), "source"),
+            "dataset": _folder_value(path_part(path, 5), "dataset"),
+            "raw_date": folder_date(path),
+        }
+    )
+
+
+def _folder_value(folder: Column, column: str) -> Column:
+    return unescape_name(F.regexp_replace(folder, rf"\A{column}=", ""))
+
+
+def _folder_pattern(dataset: str | None, within: DateRange | None) -> str:
+    """A glob of the folders from which Spark's tasks list the files."""
+    feeds = f"*/{{{dataset},dataset={dataset}}}" if dataset else "*/*"
     if within is None:
-        return f"{feeds}/year=*/month=*"
-    months = {
+        return f"{feeds}/year=*"
+    months = ",".join(
         f"year={year:04d}/month={spelling}"
         for year, month in within.months()
-        for spelling in (f"{month:02d}", str(month))
-    }
-    return f"{feeds}/{{{','.join(sorted(months))}}}"
-
-
-def _folder_value(path: Column, from_end: int, column: str) -> Column:
-    """The name in a plain folder, or the unescaped value in a ``column=value`` folder."""
-    folder = path_part(path, from_end)
-    escaped = F.substring_index(folder, "=", -1)
-    return (
-        F.when(~folder.startswith(f"{column}="), folder)
-        .when(escaped == _EMPTY_PARTITION_VALUE, "")
-        .otherwise(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))
+        for spelling in _spellings(month)
     )
+    return f"{feeds}/{{{months}}}"
 
 
-def _preferred_paths(files: DataFrame) -> DataFrame:
-    """One path per feed day: the one written here, else the zero-padded one, else any."""
-    spellings = files.select(
-        *FEED_DAY,
-        "path",
-        (~F.col("path").endswith(DATA_FILE)).alias("written_here"),
-        F.col("path").endswith(F.col("source_file")).alias("padded"),
-    )
-    return dedupe(spellings, FEED_DAY, prefer=["written_here", "padded"]).select("path")
+def _spellings(number: int) -> list[str]:
+    return sorted({f"{number:02d}", str(number)})

@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# The partition column of every table, as YYYYMM. Readers do not see it.
+MONTH_COLUMN = "year_month"
+
 
 @dataclass(frozen=True)
 class Table:

@@ -2,35 +2,48 @@
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from gridweather.errors import MissingTable, SchemaMismatch
+from gridweather.errors import MissingTable
+from gridweather.operators.columns import conform, require_same_columns, widened
 from gridweather.operators.ranges import date_window, own_date
 from gridweather.operators.upsert import require_unique, upsert
 from gridweather.periods import DateRange
 from gridweather.runtime import concurrently, materialize
 from gridweather.sources.folders import Folder
-from gridweather.sources.tables import Table
+from gridweather.sources.tables import MONTH_COLUMN, Table
 
-MONTH_COLUMN = "year_month"
+# The partition of rows without a date, and of tables that have no date column.
 _NO_MONTH = 0
+# A task may write to this many months; rows of more months are first gathered by month.
+_MONTHS_PER_TASK = 3
+
+# Spark's overwrite modes: the whole table, or only the partitions that are written.
+_ALL_MONTHS, _WRITTEN_MONTHS = "static", "dynamic"
 
 _SCHEMA_FILE = "_schema.json"
-_READY_FILE = "_ready"
-_PUBLISHED_FILE = "_published"
+_COMPLETE_FILE = "_complete"
+_OBSOLETE_FILE = "_obsolete"
+
+
+class _SafetyCopy(NamedTuple):
+    folder: Folder
+    scope: str
 
 
 class Warehouse:
-    """The tables under one root folder. One job at a time may work on a table.
+    """The tables under one root folder. One job at a time may write to a table.
 
-    A change to a stored table is first written in full to a staging folder and only then copied
-    over the live months. A job that stops before that copy has changed nothing; one that stops
-    during it leaves the staged rows behind, and the next use of the table finishes the copy.
+    Spark's overwrite deletes the old files before the new ones are in place. While it runs, a
+    safety copy under ``_staging`` therefore holds the rows at risk. If a job stops in between,
+    readers use that copy, and the next writer puts it back.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -46,22 +59,26 @@ class Warehouse:
         They are kept beside the data, so that an empty table has columns, and a table gains
         columns without its older months being rewritten.
         """
-        self._finish_interrupted_write(table)
-        folder = self.root / table.folder
-        if not folder.holds(_SCHEMA_FILE):
-            return None
-        return StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
+        copy = self._copy_in_use(table)
+        return _read_schema(copy.folder if copy else self.root / table.folder)
+
+    def require_columns(self, table: Table, schema: StructType) -> None:
+        """Raise :class:`SchemaMismatch` if the table exists with other columns than these."""
+        if (stored := self.schema(table)) is not None:
+            require_same_columns(stored, schema, table.folder)
 
     def read(self, table: Table, within: DateRange | None = None) -> DataFrame:
         """Scan a table, or only the rows whose own date lies ``within`` a range."""
         if within is None:
             return self._scan(table).drop(MONTH_COLUMN)
-        months = [year * 100 + month for year, month in within.months()]
-        return date_window(self.read_months(table, months), table.date_column, within)
+        return date_window(self.read_months(table, months_of(within)), table.date_column, within)
 
-    def read_months(self, table: Table, months: Sequence[int]) -> DataFrame:
-        """Scan only the given YYYYMM partitions of a table."""
-        return self._scan(table).where(F.col(MONTH_COLUMN).isin(months)).drop(MONTH_COLUMN)
+    def read_months(
+        self, table: Table, months: Collection[int], *, others: bool = False
+    ) -> DataFrame:
+        """Scan only the given YYYYMM partitions of a table, or only the ``others``."""
+        chosen = F.col(MONTH_COLUMN).isin(*months)
+        return self._scan(table).where(~chosen if others else chosen).drop(MONTH_COLUMN)
 
     def read_days(self, table: Table, days: DataFrame) -> DataFrame:
         """Scan a table's rows of some distinct days, opening only their months."""
@@ -71,44 +88,52 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, *, replace_schema: bool = False) -> DataFrame:
         """Replace all rows of a table and return it. Other columns need ``replace_schema``."""
-        stored = self.schema(table)
-        if stored is None:
-            _write(table, rows, rows.schema, self.root / table.folder)
+        live = self._repaired(table)
+        if not replace_schema:
+            self.require_columns(table, rows.schema)
+        filed = _filed(table, rows)
+        if live.holds(_SCHEMA_FILE):
+            # The new rows are the copy, so an error in computing them leaves the table alone.
+            with self._safety_copy(table, filed, rows.schema, _ALL_MONTHS) as copy:
+                self._restore(copy, live)
         else:
-            if not replace_schema:
-                _require_columns(table, stored, rows.schema)
-            self._stage_and_publish(table, rows, rows.schema, overwrite_mode="static")
+            _overwrite(live, filed, _ALL_MONTHS, rows.schema)
         return self.read(table)
 
-    def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks, rewriting nothing. For rows that never change."""
-        stored = self.schema(table)
-        if stored is None:
-            self.replace(table, rows.distinct())
+    def replace_months(self, table: Table, months: Collection[int], rows: DataFrame) -> None:
+        """Replace months of a stored table with ``rows``; further columns widen the table."""
+        live = self._repaired(table)
+        stored = _read_schema(live)
+        schema = widened(stored, rows.schema)
+        filed = _filed(table, conform(rows, schema), gather=len(months) > _MONTHS_PER_TASK)
+        if schema == stored and _stored_months(live).isdisjoint(months):
+            _overwrite(live, filed, _WRITTEN_MONTHS)
             return
-        _require_columns(table, stored, rows.schema)
-        known = self.read_months(table, touched_months(table, rows))
-        new = rows.distinct().join(known, list(table.keys), "left_anti")
-        _monthly_writer(table, new).mode("append").parquet((self.root / table.folder).path)
+        at_risk = self._scan(table).where(F.col(MONTH_COLUMN).isin(*months))
+        with self._safety_copy(table, at_risk, stored, _WRITTEN_MONTHS):
+            _overwrite(live, filed, _WRITTEN_MONTHS, schema)
 
     def merge(
         self,
         table: Table,
         batch: DataFrame,
         *,
+        within: DateRange | None = None,
         check_keys: bool = True,
         widen: bool = False,
         combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         """Upsert a batch into a table, creating the table on its first load.
 
-        Only the months that the batch touches are read and rewritten. A repeated key is refused;
+        Only the months that the batch touches are read and rewritten. A caller that knows a range
+        ``within`` which all its rows lie saves the pass that finds them. A repeated key is refused;
         callers that have just de-duplicated the batch may turn ``check_keys`` off. With ``widen``
         new columns join the table and columns the batch lacks count as null. ``combine(stored,
         batch)`` replaces the plain upsert as the rule for matched keys.
         """
         stored = self.schema(table)
-        if stored is not None or check_keys:
+        finds_months = stored is not None and table.date_column is not None and within is None
+        if finds_months or check_keys:
             batch = materialize(batch)
         if check_keys:
             require_unique(batch, table.keys)
@@ -116,67 +141,98 @@ class Warehouse:
             self.replace(table, batch)
             return
 
-        schema = _joint_schema(table, stored, batch.schema, widen)
-        months = touched_months(table, batch)
+        schema = widened(stored, batch.schema) if widen else stored
+        given = widened(batch.schema, stored) if widen else batch.schema
+        require_same_columns(schema, given, table.folder)
+        months = months_of(within) if within else touched_months(table, batch)
         if not months:
             return
-        combine = combine or partial(upsert, keys=table.keys, preserve=table.preserve)
-        merged = combine(_conform(self.read_months(table, months), schema), _conform(batch, schema))
-        self._stage_and_publish(table, merged, schema, overwrite_mode="dynamic")
+        merged = conform(batch, schema)
+        if not _stored_months(self._repaired(table)).isdisjoint(months):
+            combine = combine or partial(upsert, keys=table.keys, preserve=table.preserve)
+            merged = combine(conform(self.read_months(table, months), schema), merged)
+        self.replace_months(table, months, conform(merged, schema))
+
+    def append_new(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows whose key the table lacks, rewriting nothing. For rows that never change."""
+        if not self.exists(table):
+            self.replace(table, rows.distinct())
+            return
+        live = self._repaired(table)
+        self.require_columns(table, rows.schema)
+        months = touched_months(table, rows)
+        new = rows.distinct().join(self.read_months(table, months), list(table.keys), "left_anti")
+        filed = _filed(table, new, gather=len(months) > _MONTHS_PER_TASK)
+        filed.write.partitionBy(MONTH_COLUMN).mode("append").parquet(live.path)
 
     def save_reports(self, job: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write a job's reports to ``reports/<job>/<name>`` and return them as stored."""
 
         def save(name: str) -> DataFrame:
-            path = f"{self.root.path}/reports/{job}/{name}"
-            reports[name].write.mode("overwrite").parquet(path)
-            return self.spark.read.schema(reports[name].schema).parquet(path)
+            folder = self.root / f"reports/{job}/{name}"
+            reports[name].write.mode("overwrite").parquet(folder.path)
+            return self.spark.read.schema(reports[name].schema).parquet(folder.glob())
 
         saved = concurrently(self.spark, *(partial(save, name) for name in reports))
         return dict(zip(reports, saved))
 
     def _scan(self, table: Table) -> DataFrame:
-        schema = self.schema(table)
+        live, copy = self.root / table.folder, self._copy_in_use(table)
+        schema = _read_schema(copy.folder if copy else live)
         if schema is None:
             raise MissingTable(f"{table.folder} does not exist under {self.root.path}")
-        return self._scan_folder(self.root / table.folder, schema)
+        if copy is None:
+            return self._scan_folder(live, schema)
+        copied = self._scan_folder(copy.folder, schema)
+        if copy.scope == _ALL_MONTHS:
+            return copied
+        untouched = ~F.col(MONTH_COLUMN).isin(*_stored_months(copy.folder))
+        return self._scan_folder(live, schema).where(untouched).union(copied)
 
     def _scan_folder(self, folder: Folder, schema: StructType) -> DataFrame:
         partitioned = StructType([*schema, StructField(MONTH_COLUMN, IntegerType())])
-        return self.spark.read.schema(partitioned).parquet(folder.path)
-
-    def _stage_and_publish(
-        self, table: Table, rows: DataFrame, schema: StructType, overwrite_mode: str
-    ) -> None:
-        staged = self.root / f"_staging/{table.folder}/{uuid.uuid4().hex}"
+        return self.spark.read.schema(partitioned).parquet(folder.glob())
+
+    @contextmanager
+    def _safety_copy(
+        self, table: Table, filed: DataFrame, schema: StructType, scope: str
+    ) -> Iterator[_SafetyCopy]:
+        """Keep these rows in staging for a block, and beyond it if the block fails."""
+        folder = self.root / f"_staging/{table.folder}/{uuid.uuid4().hex}"
         try:
-            _write(table, rows, schema, staged)
-            staged.write_text(f"{_READY_FILE}.{overwrite_mode}", "")
+            _overwrite(folder, filed, _ALL_MONTHS, schema)
+            folder.write_text(f"{_COMPLETE_FILE}.{scope}", "")
         except Exception:
-            staged.remove()
+            folder.remove()
             raise
-        self._publish(table, staged, overwrite_mode)
-        staged.remove()
-
-    def _publish(self, table: Table, staged: Folder, overwrite_mode: str) -> None:
-        """Copy staged rows over the whole table ("static") or over their months ("dynamic")."""
+        yield _SafetyCopy(folder, scope)
+        # The marker goes first, so that a half-removed copy is never taken for a complete one.
+        (folder / f"{_COMPLETE_FILE}.{scope}").remove()
+        folder.remove()
+
+    def _copy_in_use(self, table: Table) -> _SafetyCopy | None:
+        for marker in self.root.find(f"_staging/{table.folder}/*/{_COMPLETE_FILE}.*"):
+            folder = Folder(self.spark, marker.rpartition("/")[0])
+            if not folder.holds(_OBSOLETE_FILE):
+                return _SafetyCopy(folder, scope=marker.rpartition(".")[2])
+        return None
+
+    def _repaired(self, table: Table) -> Folder:
+        """Return a table's folder, after putting back the copy that a stopped job has left."""
         live = self.root / table.folder
-        schema_text = staged.read_text(_SCHEMA_FILE)
-        (
-            self._scan_folder(staged, StructType.fromJson(json.loads(schema_text)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(MONTH_COLUMN)
-            .parquet(live.path)
-        )
-        live.write_text(_SCHEMA_FILE, schema_text)
-        staged.write_text(_PUBLISHED_FILE, "")
-
-    def _finish_interrupted_write(self, table: Table) -> None:
-        for marker in self.root.find(f"_staging/{table.folder}/*/{_READY_FILE}.*"):
-            staged = Folder(self.spark, marker.rpartition("/")[0])
-            if not staged.holds(_PUBLISHED_FILE):
-                self._publish(table, staged, overwrite_mode=marker.rpartition(".")[2])
+        if copy := self._copy_in_use(table):
+            self._restore(copy, live)
+            copy.folder.write_text(_OBSOLETE_FILE, "")
+        return live
+
+    def _restore(self, copy: _SafetyCopy, live: Folder) -> None:
+        schema = _read_schema(copy.folder)
+        _overwrite(live, self._scan_folder(copy.folder, schema), copy.scope, schema)
+
+
+def months_of(days: DateRange) -> list[int]:
+    """Return the YYYYMM partitions that a range of days reaches into."""
+    return [year * 100 + month for year, month in days.months()]
 
 
 def touched_months(table: Table, rows: DataFrame) -> list[int]:
@@ -193,42 +249,26 @@ def _month(table: Table, rows: DataFrame) -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_NO_MONTH))
 
 
-def _monthly_writer(table: Table, rows: DataFrame):
-    # Rebalancing gathers a month's rows into few files, and splits a large month across tasks.
+def _filed(table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+    """Add the partition column; ``gather`` puts a month in few files, yet splits a large one."""
     filed = rows.withColumn(MONTH_COLUMN, _month(table, rows))
-    if table.date_column is not None:
-        filed = filed.hint("rebalance", MONTH_COLUMN)
-    return filed.write.partitionBy(MONTH_COLUMN)
+    return filed.hint("rebalance", MONTH_COLUMN) if gather and table.date_column else filed
 
 
-def _write(table: Table, rows: DataFrame, schema: StructType, folder: Folder) -> None:
-    writer = _monthly_writer(table, rows).option("partitionOverwriteMode", "static")
+def _overwrite(
+    folder: Folder, filed: DataFrame, scope: str, schema: StructType | None = None
+) -> None:
+    writer = filed.write.partitionBy(MONTH_COLUMN).option("partitionOverwriteMode", scope)
     writer.mode("overwrite").parquet(folder.path)
-    folder.write_text(_SCHEMA_FILE, schema.json())
-
-
-def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _require_columns(table: Table, stored: StructType, given: StructType) -> None:
-    differing = {name for name, _ in _types(stored).items() ^ _types(given).items()}
-    if differing:
-        raise SchemaMismatch(f"{table.folder} would change in columns {sorted(differing)}")
-
-
-def _joint_schema(table: Table, stored: StructType, batch: StructType, widen: bool) -> StructType:
-    if widen:
-        stored, batch = _extended(stored, batch), _extended(batch, stored)
-    _require_columns(table, stored, batch)
-    return stored
+    if schema is not None:
+        folder.write_text(_SCHEMA_FILE, schema.json())
 
 
-def _extended(schema: StructType, other: StructType) -> StructType:
-    return StructType([*schema, *(column for column in other if column.name not in schema.names)])
+def _read_schema(folder: Folder) -> StructType | None:
+    if not folder.holds(_SCHEMA_FILE):
+        return None
+    return StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    lacking = [column for column in schema if column.name not in rows.columns]
-    nulls = {column.name: F.lit(None).cast(column.dataType) for column in lacking}
-    return rows.withColumns(nulls).select(*schema.names)
+def _stored_months(folder: Folder) -> set[int]:
+    return {int(path.rpartition("=")[2]) for path in folder.find(f"{MONTH_COLUMN}=*")}

@@ -1,6 +1,6 @@
 """A folder in which Parquet files arrive, and running streams over it."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from gridweather.sources.folders import Folder
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the files that arrive anywhere below a folder; a backlog is cut into batches by size."""
+    """Stream the files that arrive below a folder; a backlog is cut into batches by size."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
@@ -40,18 +40,18 @@ def start_batches(
     )
 
 
-def replay(rows: DataFrame, order: Sequence[str], folder: str, waves: int) -> Iterator[int]:
-    """Deliver a stored table to an inbox in ``waves`` even parts, one per step of the iterator."""
+def replay(rows: DataFrame, arrived_at: str, folder: str, waves: int) -> Iterator[int]:
+    """Deliver a stored table to an inbox in ``waves`` parts, one per step of the iterator.
+
+    The parts are cut at quantiles of the arrival time, so the rows are copied without a shuffle.
+    """
     inbox = Folder(rows.sparkSession, folder)
     held = inbox / "_held"
-    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    files_per_wave = -(-tasks // waves)
-    (
-        rows.repartitionByRange(waves * files_per_wave, *order)
-        .withColumn("wave", F.floor(F.spark_partition_id() / files_per_wave))
-        .write.partitionBy("wave")
-        .parquet(held.path)
-    )
+    arrival = F.unix_micros(arrived_at)
+    fractions = [wave / waves for wave in range(1, waves + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
+    wave_number = sum(((arrival > end).cast("int") for end in ends[:-1]), start=F.lit(0))
+    rows.withColumn("wave", wave_number).write.partitionBy("wave").parquet(held.path)
 
     def deliver() -> Iterator[int]:
         for wave in range(waves):

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridweather.layers.payloads import OK, REQUEST, best_attempts, raw_manifest, validate_payloads
+from gridweather.layers.payloads import (
+    DOWNLOAD_ORDER,
+    OK,
+    REQUEST,
+    best_attempts,
+    raw_manifest,
+    validate_payloads,
+)
+from gridweather.operators.dedupe import dedupe
 from gridweather.plans.ingest import store_documents
-from gridweather.runtime import materialize
+from gridweather.runtime import concurrently, materialize
 from gridweather.schemas import FEED
 from gridweather.sources.raw_zone import MANIFEST, PAYLOAD_LOG, RawZone
-from gridweather.layers.payloads import DOWNLOAD_ORDER
-from gridweather.operators.dedupe import dedupe
-from gridweather.runtime import concurrently
 from gridweather.sources.warehouse import touched_months
 from gridweather.streaming.inbox import start_batches
 
@@ -40,21 +45,21 @@ def rejected_payloads(raw: RawZone) -> DataFrame:
 
 def feed_progress(raw: RawZone) -> DataFrame:
     """Return each feed's responses, rejections and stored documents up to the latest batch."""
-    received = raw.audit.read(PAYLOAD_LOG).groupBy(*FEED)
-    stored = raw.audit.read(MANIFEST).groupBy(*FEED)
-    return (
-        received.agg(F.count("*").alias("payloads"), F.count_if(F.col("status") != OK).alias("rejected"))
-        .join(
-            stored.agg(
-                F.count("*").alias("days_stored"),
-                F.sum("content_length").alias("stored_bytes"),
-                F.max("requested_date").alias("latest_day"),
-            ),
-            list(FEED),
-            "left",
+    received = (
+        raw.audit.read(PAYLOAD_LOG)
+        .groupBy(*FEED)
+        .agg(F.count("*").alias("payloads"), F.count_if(F.col("status") != OK).alias("rejected"))
+    )
+    stored = (
+        raw.audit.read(MANIFEST)
+        .groupBy(*FEED)
+        .agg(
+            F.count("*").alias("days_stored"),
+            F.sum("content_length").alias("stored_bytes"),
+            F.max("requested_date").alias("latest_day"),
         )
-        .fillna(0, ["days_stored", "stored_bytes"])
     )
+    return received.join(stored, list(FEED), "left").fillna(0, ["days_stored", "stored_bytes"])
 
 
 def _not_superseded(arrived: DataFrame, raw: RawZone) -> DataFrame:

@@ -5,18 +5,18 @@ state there is: nothing is dropped for lateness, and a row that arrives late or
 a better one. They lie beside the batch tables, which have no such columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridweather.functions.parsing import written_date
 from gridweather.layers import gold, silver
 from gridweather.layers.bronze import flatten_balance
 from gridweather.layers.payloads import DOWNLOAD_ORDER, usable_documents
-from gridweather.functions.parsing import written_date
-from gridweather.operators.dedupe import dedupe
+from gridweather.operators.dedupe import dedupe_with_earliest
 from gridweather.runtime import concurrently, materialize
 from gridweather.schemas import BALANCE_DATASET
 from gridweather.sources import tables
@@ -54,11 +54,12 @@ def start_climate_silver(
 
     def merge(batch: DataFrame) -> None:
         has_key = F.col("indicativo").isNotNull() & written_date(F.col("fecha")).isNotNull()
-        typed = silver.climate_deliveries(batch.where(has_key), [*silver.READINGS, "loaded_at"])
+        deliveries = silver.climate_deliveries(batch.where(has_key))
+        readings = deliveries.drop(*silver.STATION_ATTRIBUTES)
         concurrently(
             warehouse.spark,
             lambda: warehouse.append_new(QUARANTINE, batch.where(~has_key)),
-            lambda: _merge_ranked(warehouse, LIVE_WEATHER, typed, silver.DELIVERY_ORDER),
+            lambda: _merge_ranked(warehouse, LIVE_WEATHER, readings, silver.DELIVERY_ORDER),
         )
 
     return start_batches(climate, merge, checkpoint, every)
@@ -76,15 +77,15 @@ def start_daily_mart(
     A day is published once both feeds have it, and recomputed from its surviving rows whenever
     either touches it. The streams run as one query, so the mart has a single writer.
     """
-    energy_columns = ["generacion_mwh", "tecnologia_nombre", "grupo_energia_id"]
-    feeds = {
-        _MART_GENERATION: silver.generation_deliveries(balance, energy_columns),
-        _MART_WEATHER: silver.climate_deliveries(climate, list(gold.WEATHER_MEANS.values())),
-    }
-    generation, weather = (
-        rows.dropna(subset=list(table.keys)).select(F.struct("*").alias(table.name))
-        for table, rows in feeds.items()
-    )
+
+    def as_column(table: Table, deliveries: DataFrame, measures: Iterable[str]) -> DataFrame:
+        row = F.struct(*table.keys, *silver.DELIVERY_ORDER, *measures)
+        return deliveries.dropna(subset=table.keys).select(row.alias(table.name))
+
+    energy = ["generacion_mwh", "tecnologia_nombre", "grupo_energia_id"]
+    generation = as_column(_MART_GENERATION, silver.generation_deliveries(balance), energy)
+    readings = gold.WEATHER_MEANS.values()
+    weather = as_column(_MART_WEATHER, silver.climate_deliveries(climate), readings)
 
     def publish(batch: DataFrame) -> None:
         batch = materialize(batch)
@@ -108,12 +109,15 @@ def start_daily_mart(
     return start_batches(both, publish, checkpoint, every)
 
 
-def _merge_ranked(warehouse: Warehouse, table: Table, batch: DataFrame, rank: Sequence[str]) -> None:
+def _merge_ranked(
+    warehouse: Warehouse, table: Table, batch: DataFrame, rank: Sequence[str]
+) -> None:
     """Keep each key's best row of the table and the batch, with its earliest load time."""
 
     def best(rows: DataFrame) -> DataFrame:
-        return dedupe(rows, table.keys, rank, earliest=table.preserve)
+        return dedupe_with_earliest(rows, table.keys, rank, earliest=table.preserve)
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return best(stored.unionByName(arrived))
 
-    warehouse.merge(
-        table, best(batch), check_keys=False, combine=lambda old, new: best(old.unionByName(new))
-    )
+    warehouse.merge(table, silver.typed_numbers(best(batch)), check_keys=False, combine=combine)
