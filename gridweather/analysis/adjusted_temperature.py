@@ -1,9 +1,9 @@
 """A daily mean temperature that does not move when stations open, close or fall silent.
 
 Each reading is explained as its day's level plus its station's offset, by least squares. Given the
-levels, an offset is just the station's mean residual, so the offsets can be eliminated. What remains
-is one linear equation per day, whose coefficients Spark sums over the stations. Only those sums,
-which the calendar bounds, leave the cluster.
+levels, an offset is just the station's mean residual, so the offsets can be eliminated. What
+remains is one linear equation per day, whose coefficients Spark sums over the stations. Only those
+sums, which the calendar bounds, leave the cluster.
 """
 
 from collections.abc import Callable, Iterator

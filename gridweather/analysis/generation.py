@@ -7,6 +7,7 @@ from gridweather.functions.paths import zone_of
 from gridweather.functions.times import month_start
 from gridweather.layers.gold import ZONE_DAY, enrich_generation, zone_weather
 from gridweather.layers.silver import NON_RENEWABLE, RENEWABLE, Silver
+from gridweather.runtime import materialize
 
 
 def monthly_generation(generation: DataFrame, technologies: DataFrame) -> DataFrame:
@@ -31,10 +32,11 @@ def generation_mix(generation: DataFrame, technologies: DataFrame) -> DataFrame:
         .when(F.grouping("tecnologia_nombre") == 1, "group")
         .otherwise("technology")
     )
-    mix = months.rollup(*levels).agg(
-        grain.alias("grain"), F.sum("mwh").alias("generacion_mwh"), F.sum("days").alias("filas")
+    sums = F.sum("mwh").alias("generacion_mwh"), F.sum("days").alias("filas")
+    mix = materialize(months.rollup(*levels).agg(grain.alias("grain"), *sums))
+    totals = mix.where(F.col("grain") == "month").select(
+        "month_start", F.col("generacion_mwh").alias("month_mwh")
     )
-    totals = months.groupBy("month_start").agg(F.sum("mwh").alias("month_mwh"))
     share = F.try_divide("generacion_mwh", "month_mwh").alias("share_of_month")
     return mix.join(totals, "month_start", "left").select(
         "grain", *levels, "generacion_mwh", "filas", share
@@ -71,7 +73,8 @@ def peak_days(silver: Silver, per_year: int = 3) -> DataFrame:
     )
     peaks = (
         silver.generation.where(F.col("generacion_mwh").isNotNull())
-        .select("tecnologia_id", F.year("fecha").alias("anio"), "fecha", "generacion_mwh", zone_of())
+        .select("tecnologia_id", "fecha", "generacion_mwh", zone_of())
+        .withColumn("anio", F.year("fecha"))
         .join(renewables, "tecnologia_id")
         .withColumn("peak_rank", F.row_number().over(best_first))
         .where(F.col("peak_rank") <= per_year)

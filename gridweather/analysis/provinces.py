@@ -50,7 +50,7 @@ def monthly_climate(weather: DataFrame, stations: DataFrame) -> DataFrame:
 def weather_quantiles(weather: DataFrame, stations: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Estimate quantiles of each province's readings, to within 1 / ``accuracy`` of their rank.
 
-    Tasks exchange fixed-size sketches, so a large province costs no more to finish than a small one.
+    Tasks exchange fixed-size sketches, so a large province is as quick to finish as a small one.
     """
     fractions = list(_QUANTILES.values())
     sketches = (

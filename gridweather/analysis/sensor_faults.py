@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridweather.functions.paths import zone_of
 from gridweather.layers.gold import ZONE_DAY
+from gridweather.operators.sequences import group_medians
 
 TEMPERATURE = "temperatura_media_c"
 
@@ -49,17 +50,17 @@ def departure_series(weather: DataFrame, *by: str) -> DataFrame:
 def temperature_spikes(
     weather: DataFrame, threshold_c: float = 10.0, min_stations: int = 3
 ) -> DataFrame:
-    """List the readings that stray far from their zone's median plus the station's usual offset."""
+    """List the readings far from their zone's median plus their station's usual offset."""
     readings = zone_readings(weather)
-    # Tasks pass on counts per distinct temperature, which are few however large a zone is.
     medians = (
-        readings.groupBy(*ZONE_DAY)
-        .agg(F.median(TEMPERATURE).alias("zone_median_c"), F.count("*").alias("stations"))
-        .where(F.col("stations") >= min_stations)
+        group_medians(readings, ZONE_DAY, TEMPERATURE)
+        .where(F.col("filas") >= min_stations)
+        .withColumnRenamed("median", "zone_median_c")
     )
     departure = F.col(TEMPERATURE) - F.col("zone_median_c")
     return (
         readings.join(medians, list(ZONE_DAY))
+        # A station has one reading per day, so the calendar bounds this window.
         .withColumn("offset", F.median(departure).over(Window.partitionBy("estacion_id")))
         .select(
             "fecha",

@@ -22,7 +22,7 @@ _MIN_VARIANCE = 1e-12
 def similarity_groups(
     weather: DataFrame, min_correlation: float = 0.7, min_days: int = 60, block_size: int = 1_000
 ) -> DataFrame:
-    """Return each station's group, named by its least id, the group's size and the station's links."""
+    """Return each station's links and its group, which is named by its least id."""
     stars = materialize(_linked_stations(weather, min_correlation, min_days, block_size))
     groups = connected_components(stars.select("estacion_id", "hub")).toDF("estacion_id", "group")
     link_counts = stars.groupBy("estacion_id").agg(F.sum("links").alias("links"))
@@ -42,7 +42,7 @@ def similarity_groups(
 def _linked_stations(
     weather: DataFrame, min_correlation: float, min_days: int, block_size: int
 ) -> DataFrame:
-    """Return, per tile and linked station, its links there and a ``hub`` that they connect it to."""
+    """Return, per tile and linked station, its links there and a ``hub`` that they lead to."""
     readings = F.sum(F.array_size("days")).over(Window.partitionBy("estacion_id"))
     series = materialize(
         departure_series(weather, "estacion_id", "zone_id")

@@ -40,7 +40,7 @@ def generation_differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def balance_revisions(payloads: DataFrame) -> DataFrame:
     """Log the measurements 'added', 'removed' or 'changed' between downloads of the same day."""
     day = ["source", "requested_date"]
-    downloads = materialize(usable_documents(payloads, BALANCE.name).select(*day, *DOWNLOAD_ORDER))
+    downloads = usable_documents(payloads, BALANCE.name).select(*day, *DOWNLOAD_ORDER)
     pairs = with_previous(downloads, day, DOWNLOAD_ORDER, "payload_id", "previous_payload_id")
     pair = ["payload_id", "previous_payload_id"]
     revised = F.col("previous_payload_id").isNotNull()
@@ -66,15 +66,17 @@ def weather_restatements(climate: DataFrame, lag_days: int = CLIMATE.default_lag
     """Compare each day's mean temperature from the rows that came on time with its final value."""
     deliveries = climate_deliveries(climate)
     on_time = F.date_diff(utc_date(F.col("loaded_at")), "fecha") <= lag_days
-    reading = F.struct(*DELIVERY_ORDER, "temperatura_media_c")
+    order, reading = F.struct(*DELIVERY_ORDER), "temperatura_media_c"
     station_days = (
         deliveries.dropna(subset=STATION_DAY)
         .groupBy(*STATION_DAY)
-        .agg(F.max(F.when(on_time, reading)).alias("first"), F.max(reading).alias("final"))
+        .agg(
+            F.bool_or(on_time).alias("came_on_time"),
+            decimal_reading(F.max_by(reading, F.when(on_time, order))).alias("first"),
+            decimal_reading(F.max_by(reading, order)).alias("final"),
+        )
     )
-    came_on_time = F.col("first").isNotNull()
-    first = decimal_reading(F.col("first.temperatura_media_c"))
-    final = decimal_reading(F.col("final.temperatura_media_c"))
+    came_on_time, first, final = F.col("came_on_time"), F.col("first"), F.col("final")
     return station_days.groupBy("fecha").agg(
         F.count_if(came_on_time).alias("first_stations"),
         F.count("*").alias("final_stations"),

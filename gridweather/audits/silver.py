@@ -1,9 +1,10 @@
 """Audits of the silver tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweather.layers.gold import mart_days
 from gridweather.layers.silver import Silver
 from gridweather.operators.checks import orphans
 from gridweather.operators.profile import null_counts
@@ -13,14 +14,20 @@ from gridweather.operators.rollup import roll_up_days
 MAX_SUN_HOURS = 24
 
 
+class _Rule(NamedTuple):
+    name: str
+    readings: list[str]
+    broken: Column
+
+
 def orphan_keys(silver: Silver) -> DataFrame:
     """List fact ids that their dimension lacks, and fact days that the calendar leaves out."""
-    calendar = mart_days(silver.generation, silver.weather)
     relations = {
         "generation_technology": (silver.generation, silver.technologies, "tecnologia_id"),
         "weather_station": (silver.weather, silver.stations, "estacion_id"),
-        "generation_calendar": (silver.generation, calendar, "fecha"),
-        "weather_calendar": (silver.weather, calendar, "fecha"),
+        # The calendar has the days of both facts, so it lacks what the other fact lacks.
+        "generation_calendar": (silver.generation, silver.weather, "fecha"),
+        "weather_calendar": (silver.weather, silver.generation, "fecha"),
     }
 
     def lacking(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -34,20 +41,22 @@ def orphan_keys(silver: Silver) -> DataFrame:
 
 def implausible_readings(weather: DataFrame) -> DataFrame:
     """List the station days that break a law of nature, one row per rule; nulls break none."""
-    low, mean, high = (F.col(f"temperatura_{kind}_c") for kind in ("minima", "media", "maxima"))
-    humidities = [f"humedad_{kind}_pct" for kind in ("minima", "media", "maxima")]
-    rules = {
-        "temperature_order": (low > mean) | (low > high) | (mean > high),
-        "negative_rain": F.col("precipitacion_mm") < 0,
-        "gust_below_mean": F.col("racha_maxima_viento") < F.col("velocidad_media_viento"),
-        "humidity_range": (F.least(*humidities) < 0) | (F.greatest(*humidities) > 100),
-        "sun_range": ~F.col("horas_sol").between(0, MAX_SUN_HOURS),
-    }
-    findings = [(broken, {"rule_name": F.lit(name)}) for name, broken in rules.items()]
+    findings = [(rule.broken, {"rule_name": F.lit(rule.name)}) for rule in _physical_rules()]
     found = rows_where(weather, ["fecha", "estacion_id", "source_file"], findings)
     return found.select("fecha", "estacion_id", "rule_name", "source_file")
 
 
+def without_implausible_readings(weather: DataFrame) -> DataFrame:
+    """Blank the readings that a broken rule casts doubt on. Every row and other reading stays."""
+    return weather.withColumns(
+        {
+            name: F.when(rule.broken, None).otherwise(F.col(name))
+            for rule in _physical_rules()
+            for name in rule.readings
+        }
+    )
+
+
 def missing_readings(weather: DataFrame) -> DataFrame:
     """Count the rows without a mean temperature or rain, per day, per year and overall."""
     readings = weather.select(
@@ -63,5 +72,20 @@ def missing_readings(weather: DataFrame) -> DataFrame:
     )
 
 
+def _physical_rules() -> list[_Rule]:
+    temperatures = [f"temperatura_{kind}_c" for kind in ("minima", "media", "maxima")]
+    humidities = [f"humedad_{kind}_pct" for kind in ("minima", "media", "maxima")]
+    winds = ["velocidad_media_viento", "racha_maxima_viento"]
+    (low, mean, high), (wind, gust) = map(F.col, temperatures), map(F.col, winds)
+    driest, wettest = F.least(*humidities), F.greatest(*humidities)
+    return [
+        _Rule("temperature_order", temperatures, (low > mean) | (low > high) | (mean > high)),
+        _Rule("negative_rain", ["precipitacion_mm"], F.col("precipitacion_mm") < 0),
+        _Rule("gust_below_mean", winds, gust < wind),
+        _Rule("humidity_range", humidities, (driest < 0) | (wettest > 100)),
+        _Rule("sun_range", ["horas_sol"], ~F.col("horas_sol").between(0, MAX_SUN_HOURS)),
+    ]
+
+
 def _total(count: str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0)).alias(count)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridweather import schemas
 from gridweather.errors import GridWeatherError, InvalidArgument
-from gridweather.layers.datasets import DATASETS
+from gridweather.layers.datasets import CLIMATE, DATASETS
 from gridweather.periods import LOOKBACK_DAYS, DateRange
 from gridweather.plans import gold, ingest, refresh, update
 from gridweather.plans.daily import Stage, run_daily
@@ -36,7 +36,7 @@ _OPTIONS = {
     "raw-root": {"help": "folder of the raw zone"},
     "warehouse": {"help": "folder of the bronze, silver and gold tables"},
     "data-dir": {"help": "a warehouse, or a folder of <table>.parquet exports"},
-    "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+    "output": {"help": "new folder for the result as Parquet; else its first rows are shown"},
     "source": {"help": "work on this zone's feeds only"},
     "dataset": {"choices": list(DATASETS)},
     "day": {"help": "YYYY-MM-DD"},
@@ -52,6 +52,7 @@ _OPTIONS = {
     "stop-after": {"choices": [stage.name.lower() for stage in Stage], "default": "gold"},
     "overwrite": {**_SWITCH, "default": None, "help": "replace days that are stored"},
     "fail-fast": {**_SWITCH, "help": "stop each range at its first failed day"},
+    "strict": {**_SWITCH, "help": "refuse climate bronze that has a value which cannot be typed"},
     "resume": {**_SWITCH, "help": "continue requests that stopped"},
     "inbox": {"nargs": "+", "help": "folder in which files arrive; daily-mart: balance, climate"},
     "target": {"help": "the raw root for raw-landing, else the warehouse"},
@@ -98,9 +99,11 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest-day", _ingest_day, f"{landing} day", narrowing)
     command("backfill", _backfill, landing, f"{ranges} {narrowing}")
     command("catch-up", _catch_up, landing, f"run-date bootstrap-date fail-fast {narrowing}")
+    command("list-raw", _list_raw, "raw-root", "output")
     command("load-month", _load_month, f"{loading} year month", "loaded-at")
     command("refresh", _refresh, loading, "sample-day loaded-at")
     command("update", _update, f"{loading} start end", "feeds loaded-at")
+    command("silver", _silver, "dataset warehouse", "strict")
     command("gold", _gold, "warehouse")
     command("daily", _daily, f"{landing} warehouse", schedule)
     stream = command("stream", _stream, "inbox target checkpoint", "every max-batch-bytes")
@@ -141,6 +144,11 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
     _report(result)
 
 
+def _list_raw(spark: SparkSession, options: Namespace) -> None:
+    """List the raw zone's files with their sidecars, as the raw audits expect them."""
+    _deliver(RawZone(spark, options.raw_root).listing(), options)
+
+
 def _load_month(spark: SparkSession, options: Namespace) -> None:
     """Replace a bronze table with one month of raw files."""
     inputs = _load_inputs(spark, options)
@@ -159,6 +167,16 @@ def _update(spark: SparkSession, options: Namespace) -> None:
     update.update(*_load_inputs(spark, options), window, options.loaded_at, required_feeds=feeds)
 
 
+def _silver(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild a dataset's dimension and fact from its stored bronze table."""
+    dataset, warehouse = DATASETS[options.dataset], Warehouse(spark, options.warehouse)
+    bronze = warehouse.read(dataset.bronze)
+    if options.strict and dataset is CLIMATE:
+        refresh.load_weather_strictly(bronze, warehouse).raise_for_failures()
+    else:
+        refresh.build_silver(dataset, bronze, warehouse)
+
+
 def _gold(spark: SparkSession, options: Namespace) -> None:
     """Check silver, then replace the daily mart, the calendar and the zone mart."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -200,7 +218,10 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query."""
-    result = QUERIES[options.name](spark, options.data_dir)
+    _deliver(QUERIES[options.name](spark, options.data_dir), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -37,3 +37,10 @@ def written_date(text: Column) -> Column:
 
 
 PARSERS = {"double": decimal_reading, "int": whole_number, "date": written_date}
+
+# The usual spellings of each type, all of which its parser is certain to accept.
+USUAL_SPELLINGS = {
+    "double": rf"-?[0-9]{{1,9}}+,?+[0-9]*+|{TRACE_OF_RAIN}",
+    "int": r"-?[0-9]{1,9}+",
+    "date": r"2[0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}

@@ -37,7 +37,7 @@ def enrich_generation(generation: DataFrame, technologies: DataFrame) -> DataFra
 
 
 def daily_energy(enriched: DataFrame, by: Sequence[Column | str] = ("fecha",)) -> DataFrame:
-    """Sum generation by kind in one pass. The renewable share is a fraction, null without output."""
+    """Sum generation by kind. The renewable share is a fraction, null without output."""
     group, name = F.col("grupo_energia_id"), F.col("tecnologia_nombre")
     kinds = {
         "generacion_pura_mwh": group.isin(RENEWABLE, NON_RENEWABLE),

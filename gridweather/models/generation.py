@@ -1,4 +1,4 @@
-"""Predicting zone generation. Each model learns from days before ``split_day`` and scores the rest."""
+"""Predicting zone generation. Models learn from days before ``split_day`` and score the rest."""
 
 from datetime import date
 
@@ -28,11 +28,14 @@ _PRIOR_DAYS = 5
 
 
 def wind_and_solar_model(zone_mart: DataFrame, split_day: date | str) -> Backtest:
-    """Estimate each zone's wind and solar output from the day's weather, by its own response curves.
+    """Estimate each zone's wind and solar output from the weather, by its own response curves.
 
     The baseline is the zone's straight line from weather to output.
     """
-    kinds = {"eolica": (PAIRS["eolica_viento"], wind_curve), "solar": (PAIRS["solar_sol"], sun_curve)}
+    kinds = {
+        "eolica": (PAIRS["eolica_viento"], wind_curve),
+        "solar": (PAIRS["solar_sol"], sun_curve),
+    }
     needed = [column for pair, _ in kinds.values() for column in pair]
     days = materialize(zone_mart.select(*ZONE_DAY, *needed).dropna())
     training, scored = _split(days, split_day)
@@ -109,7 +112,8 @@ def low_day_classifier(
     """Estimate from the weather how likely a zone's renewable share is to stay below ``low_share``.
 
     The share is predicted by a model of all zones plus each zone's own correction, and compared
-    with the limit in units of the prediction's error. A new zone has no correction and a wide error.
+    with the limit in units of the prediction's error. A new zone has no correction, and so a
+    wide error.
     The baselines rank days by low wind alone, and always answer the past rate of low days.
     """
     share = F.col("porcentaje_renovable")
@@ -126,7 +130,8 @@ def low_day_classifier(
 
     sunshine = sun_curve(F.coalesce(sun, F.lit(usual_sun)))
     warmth = F.coalesce(temperature, F.lit(usual_temperature))
-    weather = [*wind_curve(wind), *sunshine, warmth, *season(), (F.weekday("fecha") >= 5).cast("int")]
+    weekend = (F.weekday("fecha") >= 5).cast("int")
+    weather = [*wind_curve(wind), *sunshine, warmth, *season(), weekend]
     general_fit = fit_line(training, share, weather, ridge=0.1)
     general = predict(general_fit, weather)
 

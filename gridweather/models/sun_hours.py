@@ -22,9 +22,9 @@ _MAX_DAILY_RANGE_C = 35
 def impute_sun_hours(weather: DataFrame, split_day: date | str) -> Backtest:
     """Estimate sun hours from the season and from signs of cloud at the station and in its zone.
 
-    Cloud narrows the day's temperature range, raises humidity and brings rain. The model learns from
-    plausible sun readings before ``split_day``. All other rows are returned, as 'test' if they have
-    such a reading and else as 'imputed'. The baseline always answers the training mean.
+    Cloud narrows the day's temperature range, raises humidity and brings rain. The model learns
+    from plausible sun readings before ``split_day``. All other rows are returned, as 'test' if they
+    have such a reading and else as 'imputed'. The baseline always answers the training mean.
     """
     sun, rain = F.col("horas_sol"), F.col("precipitacion_mm")
     humidity = F.col("humedad_media_pct")
@@ -36,9 +36,8 @@ def impute_sun_hours(weather: DataFrame, split_day: date | str) -> Backtest:
     }
     is_past = F.col("fecha") < as_day(split_day, "split day")
     role = F.when(sun.between(0, MAX_SUN_HOURS), F.when(is_past, "training").otherwise("test"))
-    rows = weather.select(
-        zone_of(), "fecha", "estacion_id", role.otherwise("imputed").alias("row_role"), sun, *named(signs)
-    )
+    row_role = role.otherwise("imputed").alias("row_role")
+    rows = weather.select(zone_of(), "fecha", "estacion_id", row_role, sun, *named(signs))
     is_training = F.col("row_role") == "training"
 
     zone_days = materialize(
@@ -48,10 +47,9 @@ def impute_sun_hours(weather: DataFrame, split_day: date | str) -> Backtest:
             F.count_if(is_training).alias("training_rows"),
         )
     )
-    usual = zone_days.agg(
-        *(F.avg(f"zone_{sign}").alias(sign) for sign in signs),
-        F.try_divide(F.sum("training_sun"), F.sum("training_rows")).alias("sun"),
-    ).fillna(0.0).first()
+    mean_sun = F.try_divide(F.sum("training_sun"), F.sum("training_rows")).alias("sun")
+    mean_signs = [F.avg(f"zone_{sign}").alias(sign) for sign in signs]
+    usual = zone_days.agg(mean_sun, *mean_signs).fillna(0.0).first()
 
     # A sign that a station lacks is taken from its zone, and one that the zone lacks from all days.
     in_zone = [F.coalesce(f"zone_{sign}", F.lit(usual[sign])) for sign in signs]

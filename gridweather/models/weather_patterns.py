@@ -26,7 +26,8 @@ def analog_days(
     days = _weather_points(zone_mart)
     is_past = F.col("fecha") < as_day(split_day, "split day")
     targets = days.where(~is_past).select(*ZONE_DAY, *WEATHER_AXES)
-    return nearest_neighbours(targets, days.where(is_past), WEATHER_AXES, analogs, tolerance).select(
+    nearest = nearest_neighbours(targets, days.where(is_past), WEATHER_AXES, analogs, tolerance)
+    return nearest.select(
         "target.*",
         F.col("rank").alias("analog_rank"),
         F.col("candidate.zone_id").alias("analog_zone_id"),
@@ -37,7 +38,7 @@ def analog_days(
 
 
 def weather_regimes(zone_mart: DataFrame, regimes: int = 6) -> DataFrame:
-    """Cluster zone days by k-means, numbering regimes from the coldest, with each one's mean share."""
+    """Cluster zone days by k-means, numbering regimes from the coldest, with their mean shares."""
     days = _weather_points(zone_mart)
     size = days.count()
     # k-means draws its first centres per partition. A layout that follows from the data alone, and

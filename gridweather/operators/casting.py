@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweather.functions.parsing import PARSERS
+from gridweather.functions.parsing import PARSERS, USUAL_SPELLINGS
 from gridweather.operators.reshape import rows_where
 
 
@@ -34,7 +34,14 @@ def untypable_values(rows: DataFrame, types: Mapping[str, str], keep: Sequence[s
         )
         for name, kind in types.items()
     ]
-    return rows_where(rows, keep, findings)
+    return rows_where(rows.where(~_all_usual(types)), keep, findings)
+
+
+def _all_usual(types: Mapping[str, str]) -> Column:
+    """Whether each text is null or spelled as usual. One match per row spares most rows parsing."""
+    marked = [F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("")) for name in types]
+    pattern = ";".join(f"(?:=(?:{USUAL_SPELLINGS[kind]}))?" for kind in types.values())
+    return F.concat_ws(";", *marked).rlike(rf"\A{pattern}\z")
 
 
 def _is_junk(name: str, kind: str) -> Column:

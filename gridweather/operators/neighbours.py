@@ -93,9 +93,8 @@ def _with_radius(targets: DataFrame, candidates: DataFrame, grid: _Grid, k: int)
         )
         .where((F.col("_points") >= k) | (F.col("level") == grid.top_level))
     )
-    far_corner = _length(
-        [F.greatest(F.col(a) - F.col(f"_low_{a}"), F.col(f"_high_{a}") - F.col(a)) for a in grid.axes]
-    )
+    to_edges = [(F.col(a) - F.col(f"_low_{a}"), F.col(f"_high_{a}") - F.col(a)) for a in grid.axes]
+    far_corner = _length([F.greatest(*distances) for distances in to_edges])
     level = F.ceil(F.log2(F.greatest(F.col("radius") / grid.unit, F.lit(1.0))))
     return (
         grid.on_levels(targets, levels)

@@ -1,5 +1,7 @@
 """Date ranges as filters and as rows."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,15 +13,24 @@ from gridweather.runtime import task_count
 
 def own_date(rows: DataFrame, column: str) -> Column:
     """A column as a date: itself if it is one, else the date that its text starts with."""
-    is_text = isinstance(rows.schema[column].dataType, StringType)
-    return written_date(F.col(column)) if is_text else F.col(column)
+    return written_date(F.col(column)) if _is_text(rows, column) else F.col(column)
 
 
 def date_window(rows: DataFrame, column: str, window: DateRange) -> DataFrame:
     """Keep the rows whose own date, whatever file they came in, lies in the window."""
+    if _is_text(rows, column):
+        # Dates sort as their text does, and only a plain comparison reaches the Parquet scan.
+        after_end = window.end + timedelta(days=1)
+        rows = rows.where((F.col(column) >= str(window.start)) & (F.col(column) < str(after_end)))
     return rows.where(own_date(rows, column).between(window.start, window.end))
 
 
+def span(ranges: DataFrame, start: str = "start_date", end: str = "end_date") -> DateRange | None:
+    """Fetch the shortest range that holds all these ranges, to prune files and partitions by."""
+    first, last = ranges.agg(F.min(start), F.max(end)).first()
+    return DateRange(first, last) if first else None
+
+
 def day_spine(
     ranges: DataFrame, start: str = "start_date", end: str = "end_date", day: str = "raw_date"
 ) -> DataFrame:
@@ -32,3 +43,7 @@ def day_spine(
     reversed_range = F.raise_error(F.concat_ws(" ", F.lit("reversed date range:"), first, last))
     days = F.when(first > last, reversed_range).otherwise(F.sequence(first, last))
     return ranges.repartition(task_count(ranges.sparkSession)).withColumn(day, F.explode(days))
+
+
+def _is_text(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, StringType)

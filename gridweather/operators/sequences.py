@@ -1,33 +1,81 @@
-"""Looking back along ordered rows when one key may hold any share of them."""
+"""Work that depends on the order of a key's rows, when one key may hold any share of a table.
 
-from collections.abc import Sequence
+A window would give each key a single task. Here the rows are cut into even, ordered slices; the
+window runs inside each slice, and one summary row per key and slice carries what came before it.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridweather.operators.upsert import look_up
 from gridweather.runtime import materialize, task_count
 
+# Spark's median keeps a count per distinct value of a group in memory; this many take some 3 MB.
+MAX_COUNTED_VALUES = 100_000
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
-    """Add, as ``name``, the ``column`` of the key's previous row; ``order`` must have no ties.
+    """Add, as ``name``, the ``column`` of the key's previous row; ``order`` must have no ties."""
+    last = F.max_by(column, F.struct(*order))
+    sliced, inside = _slices(rows, keys, order, last, lambda slices: F.lag("_summary").over(slices))
+    previous = F.when(F.row_number().over(inside) > 1, F.lag(column).over(inside))
+    return sliced.select(*rows.columns, previous.otherwise(F.col("_carried")).alias(name))
 
-    This is ``lag`` without its one task per key. The rows are cut into even, ordered slices; the
-    window runs inside each, and a slice's first row takes the last value of the slice before.
+
+def group_medians(
+    rows: DataFrame, keys: Sequence[str], column: str, max_values: int = MAX_COUNTED_VALUES
+) -> DataFrame:
+    """Return each key's exact ``median`` and its number of non-null values, ``filas``.
+
+    Instruments report few distinct values, and then one aggregate will do. A column with more than
+    ``max_values`` of them is ranked in slices instead, so no task holds all values of a key.
     """
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    rows = rows.select(*keys, column).dropna(subset=column)
+    if rows.agg(F.approx_count_distinct(column)).first()[0] <= max_values:
+        median = F.median(column).alias("median")
+        return rows.groupBy(*keys).agg(F.count("*").alias("filas"), median)
+
+    def position(slices: WindowSpec) -> Column:
+        before = F.sum("_summary").over(slices) - F.col("_summary")
+        total = F.sum("_summary").over(Window.partitionBy(*keys))
+        return F.struct(before.alias("before"), total.alias("filas"))
+
+    sliced, inside = _slices(rows, keys, [column], F.count("*"), position)
+    rank = F.col("_carried.before") + F.row_number().over(inside)
+    return (
+        sliced.select(*keys, column, "_carried.filas", rank.alias("rank"))
+        .where(F.abs(2 * F.col("rank") - F.col("filas") - 1) <= 1)
+        .groupBy(*keys, "filas")
+        .agg(F.avg(column).alias("median"))
+    )
+
+
+def _slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    summary: Column,
+    carry: Callable[[WindowSpec], Column],
+) -> tuple[DataFrame, WindowSpec]:
+    """Return the rows with what their slice has ``_carried`` in, and the window inside a slice.
+
+    ``carry`` computes that from the ``_summary`` column, given a window over a key's slices.
+    """
+    # The row's number lets a slice end inside a long run of ties.
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    ranged = materialize(numbered).repartitionByRange(
+        task_count(rows.sparkSession), *keys, *order, "_row"
+    )
     # Range bounds are sampled, so the slices are fixed before they are used twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
-
-    ends = sliced.groupBy(*piece).agg(F.max_by(column, F.struct(*order)).alias("_last"))
-    carried = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    carried_in = ends.select(*piece, carried.alias("_carried"))
-
-    inside = Window.partitionBy(*piece).orderBy(*order)
-    previous = F.when(F.row_number().over(inside) > 1, F.lag(column).over(inside))
-    return look_up(sliced, carried_in, piece).select(
-        *rows.columns, previous.otherwise(F.col("_carried")).alias(name)
+    carried = (
+        sliced.groupBy(*piece)
+        .agg(summary.alias("_summary"))
+        .select(*piece, carry(Window.partitionBy(*keys).orderBy("_slice")).alias("_carried"))
     )
+    return look_up(sliced, carried, piece), Window.partitionBy(*piece).orderBy(*order)

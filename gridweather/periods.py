@@ -4,6 +4,7 @@ import calendar
 import re
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from typing import Self
 
 from gridweather.errors import InvalidArgument
 
@@ -47,16 +48,16 @@ class DateRange:
             raise InvalidArgument(f"start {self.start} is after end {self.end}")
 
     @classmethod
-    def day(cls, day: date | str) -> "DateRange":
+    def day(cls, day: date | str) -> Self:
         return cls(day, day)
 
     @classmethod
-    def month(cls, year: int, month: int) -> "DateRange":
+    def month(cls, year: int, month: int) -> Self:
         first = as_day(f"{year:04d}-{month:02d}-01", "month")
         return cls(first, first.replace(day=calendar.monthrange(year, month)[1]))
 
     @classmethod
-    def lookback(cls, run_date: date | str, lag_days: int, days: int = LOOKBACK_DAYS) -> "DateRange":
+    def lookback(cls, run_date: date | str, lag_days: int, days: int = LOOKBACK_DAYS) -> Self:
         """The ``days`` days that end with the last one published by ``run_date``."""
         end = as_day(run_date, "run date") - timedelta(days=lag_days)
         return cls(end - timedelta(days=days - 1), end)

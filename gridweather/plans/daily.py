@@ -13,6 +13,7 @@ from gridweather.errors import ChecksFailed
 from gridweather.layers.datasets import DATASETS, Dataset
 from gridweather.layers.inventory import lookback_rows, lookback_windows
 from gridweather.operators.checks import FailedCheck
+from gridweather.operators.ranges import span
 from gridweather.periods import LOOKBACK_DAYS, DateRange, as_day, as_load_time
 from gridweather.plans.gold import build_calendar, build_gold
 from gridweather.plans.ingest import IngestResult, catch_up
@@ -76,15 +77,15 @@ def run_daily(
 
     def merge_windows(dataset: Dataset) -> None:
         own_windows = windows.where(F.col("dataset") == dataset.name)
-        span = _span(own_windows) or DateRange.day(run_date)
-        documents = lookback_rows(raw.scan(dataset.name, span), "raw_date", own_windows)
+        days = span(own_windows, "window_start", "window_end") or DateRange.day(run_date)
+        documents = lookback_rows(raw.scan(dataset.name, days), "raw_date", own_windows)
         merge_bronze(dataset, documents, warehouse, loaded_at)
 
-        merged = warehouse.read(dataset.bronze, span)
+        merged = warehouse.read(dataset.bronze, days)
         bronze = lookback_rows(merged, dataset.bronze.date_column, own_windows)
         steps = {
             Stage.DIMENSIONS: partial(merge_dimension, dataset, bronze, warehouse),
-            Stage.FACTS: partial(merge_fact, dataset, bronze, warehouse, span),
+            Stage.FACTS: partial(merge_fact, dataset, bronze, warehouse, days),
         }
         concurrently(raw.spark, *(step for stage, step in steps.items() if stage <= stop_after))
 
@@ -100,9 +101,3 @@ def run_daily(
         return DailyResult(ingest, failed_checks=error.failed)
     build_calendar(warehouse)
     return DailyResult(ingest, built.mart, built.failed_checks)
-
-
-def _span(windows: DataFrame) -> DateRange | None:
-    """The shortest range that holds all windows, by which files and partitions are pruned."""
-    start, end = windows.agg(F.min("window_start"), F.max("window_end")).first()
-    return DateRange(start, end) if start else None

@@ -25,7 +25,7 @@ from gridweather.layers.payloads import (
     raw_manifest,
     validate_payloads,
 )
-from gridweather.operators.ranges import day_spine
+from gridweather.operators.ranges import date_window, day_spine, span
 from gridweather.operators.upsert import with_match_flag
 from gridweather.periods import DateRange, as_day
 from gridweather.runtime import concurrently, materialize
@@ -236,8 +236,8 @@ def load_summary(ranges: DataFrame, days: DataFrame, by: Sequence[str]) -> DataF
 
 def _within_span(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
     """Spare validation the responses that are older or newer than every range."""
-    first, last = ranges.agg(F.min("start_date"), F.max("end_date")).first()
-    return payloads.where(F.col("requested_date").between(first, last))
+    days = span(ranges)
+    return date_window(payloads, "requested_date", days) if days else payloads.limit(0)
 
 
 def _decide(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gridweather.layers import inventory, silver
 from gridweather.layers.bronze import discover_climate_fields, field_columns
 from gridweather.layers.datasets import BALANCE, CLIMATE, Dataset
-from gridweather.operators.ranges import own_date
+from gridweather.operators.casting import cast_columns
+from gridweather.operators.ranges import date_window, own_date, span
 from gridweather.operators.reshape import as_rows
 from gridweather.operators.upsert import look_up
 from gridweather.periods import DateRange, as_day
@@ -63,6 +64,11 @@ def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.station_dim(Snapshot(spark, data_dir)["bronze_climate"])
 
 
+def typed_climate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every row of climate bronze, keeping the repeats and corrections that silver drops."""
+    return cast_columns(Snapshot(spark, data_dir)["bronze_climate"], silver.CLIMATE_TYPES)
+
+
 def strict_typing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a strict load of the weather fact and list the values that make it refuse."""
     work = Workspace(spark, data_dir)
@@ -84,11 +90,12 @@ def lookback_rows(
 ) -> DataFrame:
     """List the bronze rows that a run would reprocess, each with its feed's window."""
     windows = inventory.lookback_windows(Snapshot(spark, data_dir)["feeds"], as_day(run_date))
+    days = span(windows, "window_start", "window_end") or DateRange.day(run_date)
 
     def in_window(dataset: Dataset, bronze: DataFrame) -> DataFrame:
         column = dataset.bronze.date_column
         day = own_date(bronze, column).alias("fecha")
-        rows = inventory.lookback_rows(bronze, column, windows)
+        rows = inventory.lookback_rows(date_window(bronze, column, days), column, windows)
         return rows.select("row_id", "source", day, "window_start", "window_end").distinct()
 
     return per_bronze_table(spark, data_dir, in_window)
@@ -124,7 +131,8 @@ def climate_schema_growth(
 
     bronze = work.warehouse.read(CLIMATE.bronze)
     columns = field_columns(work.warehouse.schema(CLIMATE.bronze))
-    counts = bronze.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in columns.values()))
+    filled = [F.count(column).alias(column) for column in columns.values()]
+    counts = bronze.agg(F.count("*").alias("_rows"), *filled)
     report = as_rows(
         {
             "field_name": F.lit(field),
@@ -142,7 +150,8 @@ def _load_month(
 ) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.land(dataset)
-    result = refresh.load_month(dataset, work.raw, work.warehouse, year, month, scheduled_time(TODAY))
+    loaded_at = scheduled_time(TODAY)
+    result = refresh.load_month(dataset, work.raw, work.warehouse, year, month, loaded_at)
     return result.table.select(*work.snapshot[dataset.bronze.name].columns).drop("row_id")
 
 

@@ -78,7 +78,7 @@ def weather_nulls_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_listings(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
-    """List the first technologies by group and name, and the first stations by province and name."""
+    """List the first technologies by group and name, and stations by province and name."""
     snapshot = Snapshot(spark, data_dir)
     orders = {
         "technologies": ("grupo_energia_nombre", "tecnologia_nombre", "tecnologia_id"),

@@ -40,6 +40,12 @@ def raw_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.summary.drop("first_failure")
 
 
+def backfill_failed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the backfill requests and list the days to fetch again, with why each one failed."""
+    requests = Snapshot(spark, data_dir)["backfill_requests"]
+    return ingest.backfill(**_ingest_inputs(spark, data_dir), requests=requests).failed_days
+
+
 def raw_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each backfill request up to its first failed day, resume it, and count both runs."""
     inputs = _ingest_inputs(spark, data_dir)

@@ -4,6 +4,7 @@ The rows come in waves. After each wave the stream works off what has arrived an
 next it resumes from its checkpoint, just as it does under a scheduler.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,13 +74,12 @@ def _run(name: str, spark: SparkSession, data_dir: str) -> RawZone | Warehouse:
     stream, snapshot, folder = STREAMS[name], Snapshot(spark, data_dir), scratch_folder(spark, name)
     target = stream.target(spark, f"{folder}/target")
     inboxes = {table: f"{folder}/inbox/{table}" for table in stream.inputs}
-    deliveries = concurrently(
-        spark,
-        *(
-            partial(replay, snapshot[table], _ARRIVAL_TIME[table], inbox, WAVES)
-            for table, inbox in inboxes.items()
-        ),
-    )
+
+    def waves_of(table: str) -> Iterator[int]:
+        columns = stream.inputs[table].names
+        return replay(snapshot[table], columns, _ARRIVAL_TIME[table], inboxes[table], WAVES)
+
+    deliveries = concurrently(spark, *(partial(waves_of, table) for table in stream.inputs))
     for _ in zip(*deliveries):
         sources = [read_inbox(spark, inboxes[t], schema) for t, schema in stream.inputs.items()]
         stream.start(*sources, target, f"{folder}/checkpoint").awaitTermination()

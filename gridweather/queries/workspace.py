@@ -42,7 +42,7 @@ def per_bronze_table(
 
 
 class Workspace:
-    """A snapshot to read, and an empty raw zone and warehouse that last until the application ends."""
+    """A snapshot to read, and an empty raw zone and warehouse that end with the application."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.snapshot = Snapshot(spark, data_dir)

@@ -1,7 +1,8 @@
-"""What jobs need from the cluster: shared scratch space, durable intermediates, parallel actions."""
+"""What jobs need from the cluster: shared scratch space, durable results, parallel actions."""
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,8 @@ from gridweather.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
@@ -26,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise InvalidArgument(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gridweather-")
+        Folder(spark, folder).remove_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -41,8 +45,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def task_count(spark: SparkSession) -> int:

@@ -101,9 +101,12 @@ class Warehouse:
         return self.read(table)
 
     def replace_months(self, table: Table, months: Collection[int], rows: DataFrame) -> None:
-        """Replace months of a stored table with ``rows``; further columns widen the table."""
+        """Overwrite some months of a stored table with ``rows``, which must all lie in them.
+
+        A month without rows stays as it is. Further columns widen the table.
+        """
         live = self._repaired(table)
-        stored = _read_schema(live)
+        stored = self._required_schema(table, live)
         schema = widened(stored, rows.schema)
         filed = _filed(table, conform(rows, schema), gather=len(months) > _MONTHS_PER_TASK)
         if schema == stored and _stored_months(live).isdisjoint(months):
@@ -178,9 +181,7 @@ class Warehouse:
 
     def _scan(self, table: Table) -> DataFrame:
         live, copy = self.root / table.folder, self._copy_in_use(table)
-        schema = _read_schema(copy.folder if copy else live)
-        if schema is None:
-            raise MissingTable(f"{table.folder} does not exist under {self.root.path}")
+        schema = self._required_schema(table, copy.folder if copy else live)
         if copy is None:
             return self._scan_folder(live, schema)
         copied = self._scan_folder(copy.folder, schema)
@@ -189,6 +190,12 @@ class Warehouse:
         untouched = ~F.col(MONTH_COLUMN).isin(*_stored_months(copy.folder))
         return self._scan_folder(live, schema).where(untouched).union(copied)
 
+    def _required_schema(self, table: Table, folder: Folder) -> StructType:
+        schema = _read_schema(folder)
+        if schema is None:
+            raise MissingTable(f"{table.folder} does not exist under {self.root.path}")
+        return schema
+
     def _scan_folder(self, folder: Folder, schema: StructType) -> DataFrame:
         partitioned = StructType([*schema, StructField(MONTH_COLUMN, IntegerType())])
         return self.spark.read.schema(partitioned).parquet(folder.glob())

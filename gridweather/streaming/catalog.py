@@ -8,27 +8,47 @@ from pyspark.sql.types import StructType
 
 from gridweather import schemas
 from gridweather.sources.raw_zone import RawZone
+from gridweather.sources.snapshot import TABLE_SCHEMAS
 from gridweather.sources.warehouse import Warehouse
 from gridweather.streaming import landing, merges, monitors
 
 
 class Stream(NamedTuple):
-    """A job that is started as ``start(*input streams, target, checkpoint, every)``."""
+    """A job that is started as ``start(*input streams, target, checkpoint, every)``.
+
+    ``inputs`` declares the columns that it reads from the files of each input table.
+    """
 
     start: Callable[..., StreamingQuery]
     inputs: dict[str, StructType]
     target: type[RawZone] | type[Warehouse] = Warehouse
 
 
-_PAYLOADS = {"feed_payloads": schemas.PAYLOADS}
-_BALANCE = {"bronze_balance": schemas.BRONZE_BALANCE}
-_CLIMATE = {"bronze_climate": schemas.BRONZE_CLIMATE}
+def _part(table: str, *columns: str) -> dict[str, StructType]:
+    return {table: StructType([TABLE_SCHEMAS[table][name] for name in columns])}
+
+
+_DELIVERY = ("row_id", "source_file")
+_STATION_DAY = ("indicativo", "fecha")
+_ENERGY = ("technology_id", "datetime", "is_composite", "group_id", "technology_title", "value")
+_WEATHER = ("tmed", "tmin", "tmax", "prec", "velmedia", "racha", "sol")
 
 STREAMS = {
-    "raw-landing": Stream(landing.start_raw_landing, _PAYLOADS, RawZone),
-    "balance-bronze": Stream(merges.start_balance_bronze, _PAYLOADS),
-    "climate-silver": Stream(merges.start_climate_silver, _CLIMATE),
-    "daily-mart": Stream(merges.start_daily_mart, _BALANCE | _CLIMATE),
-    "load-monitor": Stream(monitors.start_load_monitor, _CLIMATE),
-    "station-tracker": Stream(monitors.start_station_tracker, _CLIMATE),
+    "raw-landing": Stream(landing.start_raw_landing, {"feed_payloads": schemas.PAYLOADS}, RawZone),
+    "balance-bronze": Stream(merges.start_balance_bronze, {"feed_payloads": schemas.PAYLOADS}),
+    "climate-silver": Stream(
+        merges.start_climate_silver, {"bronze_climate": schemas.BRONZE_CLIMATE}
+    ),
+    "daily-mart": Stream(
+        merges.start_daily_mart,
+        _part("bronze_balance", *_DELIVERY, *_ENERGY)
+        | _part("bronze_climate", *_DELIVERY, *_STATION_DAY, *_WEATHER),
+    ),
+    "load-monitor": Stream(
+        monitors.start_load_monitor,
+        _part("bronze_climate", *_DELIVERY, *monitors.WATCHED_COLUMNS, "loaded_at"),
+    ),
+    "station-tracker": Stream(
+        monitors.start_station_tracker, _part("bronze_climate", *_STATION_DAY)
+    ),
 }

@@ -1,6 +1,6 @@
 """A folder in which Parquet files arrive, and running streams over it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +40,10 @@ def start_batches(
     )
 
 
-def replay(rows: DataFrame, arrived_at: str, folder: str, waves: int) -> Iterator[int]:
-    """Deliver a stored table to an inbox in ``waves`` parts, one per step of the iterator.
+def replay(
+    rows: DataFrame, columns: Sequence[str], arrived_at: str, folder: str, waves: int
+) -> Iterator[int]:
+    """Deliver columns of a table to an inbox in ``waves`` parts, one per step of the iterator.
 
     The parts are cut at quantiles of the arrival time, so the rows are copied without a shuffle.
     """
@@ -51,13 +53,13 @@ def replay(rows: DataFrame, arrived_at: str, folder: str, waves: int) -> Iterato
     fractions = [wave / waves for wave in range(1, waves + 1)]
     ends = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
     wave_number = sum(((arrival > end).cast("int") for end in ends[:-1]), start=F.lit(0))
-    rows.withColumn("wave", wave_number).write.partitionBy("wave").parquet(held.path)
+    rows.select(*columns, wave_number.alias("wave")).write.partitionBy("wave").parquet(held.path)
 
     def deliver() -> Iterator[int]:
         for wave in range(waves):
             name = f"wave={wave}"
             if not held.holds(name):
-                rows.limit(0).write.parquet((held / name).path)
+                rows.select(*columns).limit(0).write.parquet((held / name).path)
             (held / name).move_into(inbox)
             yield wave
 

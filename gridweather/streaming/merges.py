@@ -1,8 +1,8 @@
 """Streams that keep bronze, silver and gold tables current.
 
 Each stored row keeps the columns that rank it against its rivals. The tables are therefore all the
-state there is: nothing is dropped for lateness, and a row that arrives late or twice cannot displace
-a better one. They lie beside the batch tables, which have no such columns.
+state there is: nothing is dropped for lateness, and a row that arrives late or twice cannot
+displace a better one. They lie beside the batch tables, which have no such columns.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,9 +16,10 @@ from gridweather.functions.parsing import written_date
 from gridweather.layers import gold, silver
 from gridweather.layers.bronze import flatten_balance
 from gridweather.layers.payloads import DOWNLOAD_ORDER, usable_documents
+from gridweather.operators.columns import conform
 from gridweather.operators.dedupe import dedupe_with_earliest
 from gridweather.runtime import concurrently, materialize
-from gridweather.schemas import BALANCE_DATASET
+from gridweather.schemas import BALANCE_DATASET, BRONZE_BALANCE, BRONZE_CLIMATE
 from gridweather.sources import tables
 from gridweather.sources.tables import Table
 from gridweather.sources.warehouse import Warehouse
@@ -82,18 +83,17 @@ def start_daily_mart(
         row = F.struct(*table.keys, *silver.DELIVERY_ORDER, *measures)
         return deliveries.dropna(subset=table.keys).select(row.alias(table.name))
 
+    # A stream may leave out the bronze columns that the mart does not use.
+    balance, climate = conform(balance, BRONZE_BALANCE), conform(climate, BRONZE_CLIMATE)
     energy = ["generacion_mwh", "tecnologia_nombre", "grupo_energia_id"]
     generation = as_column(_MART_GENERATION, silver.generation_deliveries(balance), energy)
     readings = gold.WEATHER_MEANS.values()
     weather = as_column(_MART_WEATHER, silver.climate_deliveries(climate), readings)
 
     def publish(batch: DataFrame) -> None:
-        batch = materialize(batch)
-
         def merge(table: Table) -> DataFrame:
             rows = batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
-            _merge_ranked(warehouse, table, rows, silver.DELIVERY_ORDER)
-            return rows.select("fecha")
+            return _merge_ranked(warehouse, table, rows, silver.DELIVERY_ORDER).select("fecha")
 
         energy_days, weather_days = concurrently(
             warehouse.spark, lambda: merge(_MART_GENERATION), lambda: merge(_MART_WEATHER)
@@ -111,8 +111,11 @@ def start_daily_mart(
 
 def _merge_ranked(
     warehouse: Warehouse, table: Table, batch: DataFrame, rank: Sequence[str]
-) -> None:
-    """Keep each key's best row of the table and the batch, with its earliest load time."""
+) -> DataFrame:
+    """Keep each key's best row of the table and the batch, with its earliest load time.
+
+    Returns the batch's own best rows.
+    """
 
     def best(rows: DataFrame) -> DataFrame:
         return dedupe_with_earliest(rows, table.keys, rank, earliest=table.preserve)
@@ -120,4 +123,6 @@ def _merge_ranked(
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return best(stored.unionByName(arrived))
 
-    warehouse.merge(table, silver.typed_numbers(best(batch)), check_keys=False, combine=combine)
+    survivors = materialize(silver.typed_numbers(best(batch)))
+    warehouse.merge(table, survivors, check_keys=False, combine=combine)
+    return survivors

@@ -21,7 +21,7 @@ _SEEN_ROWS = Table(
 )
 STATION_STATES = Table("station_states", "live/estado_estaciones", keys=("estacion_id",))
 
-_WATCHED = ("fecha", "indicativo", "tmed", "prec")
+WATCHED_COLUMNS = ("fecha", "indicativo", "tmed", "prec")
 
 
 def start_load_monitor(
@@ -36,10 +36,11 @@ def start_load_monitor(
         *_SEEN_ROWS.keys,
         "loaded_at",
         utc_date(F.col("loaded_at")).alias("load_date"),
-        *(F.col(name).isNull().alias(f"{name}_is_null") for name in _WATCHED),
+        *(F.col(name).isNull().alias(f"{name}_nulls") for name in WATCHED_COLUMNS),
     )
 
     def count(batch: DataFrame) -> None:
+        batch = materialize(batch)
         warehouse.append_new(_SEEN_ROWS, batch)
         touched = materialize(batch.select("load_date").distinct())
         counts = (
@@ -47,7 +48,7 @@ def start_load_monitor(
             .groupBy(zone_of(), "load_date")
             .agg(
                 F.count("*").alias("filas"),
-                *(F.count_if(f"{name}_is_null").alias(f"{name}_nulls") for name in _WATCHED),
+                *(F.count_if(f"{name}_nulls").alias(f"{name}_nulls") for name in WATCHED_COLUMNS),
                 F.min("loaded_at").alias("first_loaded_at"),
                 F.max("loaded_at").alias("last_loaded_at"),
             )

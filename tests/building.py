@@ -40,6 +40,19 @@ def write_snapshot(folder, tables):
     return str(folder)
 
 
+def put_file(raw, path, text):
+    """Write a file into a raw zone behind the library's back."""
+    file = Path(raw.root.path, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(text, encoding="utf-8")
+    return file
+
+
+def files_under(folder, pattern="**/*"):
+    """The matching files, each with the time at which it was last written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).glob(pattern) if file.is_file()}
+
+
 def feeds(spark, *sources, bootstrap=None):
     lags = {BALANCE_DATASET: 1, CLIMATE_DATASET: 3}
     rows = [(source, name, lag, bootstrap) for source in sources for name, lag in lags.items()]

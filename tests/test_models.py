@@ -305,8 +305,9 @@ def test_regimes_are_tight_and_settled(spark, snapshot):
 
 def test_regimes_do_not_depend_on_the_order_of_rows(spark):
     shuffled = as_frame(spark, zone_days().sample(frac=1, random_state=0)).repartition(5)
+    ordered = as_frame(spark, zone_days())
 
-    assert_same_rows(*map(weather_patterns.weather_regimes, (shuffled, as_frame(spark, zone_days()))))
+    assert_same_rows(*map(weather_patterns.weather_regimes, (shuffled, ordered)))
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])
