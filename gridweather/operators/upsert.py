@@ -14,12 +14,16 @@ def upsert(
     keys: Sequence[str],
     preserve: Sequence[str] = (),
     action_column: str | None = None,
+    target_repeats: bool = False,
 ) -> DataFrame:
     """Return ``target`` with a batch of unique keys merged in. Nothing is deleted.
 
     Matched rows take the batch's values, nulls too, except in the ``preserve`` columns. Null keys
     match each other, so that replaying a batch changes nothing. ``action_column`` names a further
     column that tells whether a row was 'updated', 'inserted' or 'kept'.
+
+    Set ``target_repeats`` if a key may have many rows in the target. Spark cannot split a hot key
+    of a full outer join, so matching and inserting are then two joins that it can split.
     """
     old = target.withColumn("_present", F.lit(True)).alias("old")
     new = batch.withColumn("_present", F.lit(True)).alias("new")
@@ -33,7 +37,13 @@ def upsert(
     if action_column:
         action = F.when(~in_batch, "kept").when(in_target, "updated").otherwise("inserted")
         columns.append(action.alias(action_column))
-    return old.join(new, _same_keys("old", "new", keys), "full").select(*columns)
+    same_keys = _same_keys("old", "new", keys)
+    if not target_repeats:
+        return old.join(new, same_keys, "full").select(*columns)
+
+    inserted = new.join(target.select(*keys).distinct().alias("old"), same_keys, "left_anti")
+    inserted = inserted.select(*target.columns, *([F.lit("inserted")] if action_column else []))
+    return old.join(new, same_keys, "left").select(*columns).union(inserted)
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

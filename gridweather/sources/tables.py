@@ -12,7 +12,8 @@ class Table:
 
     Rows are filed under the month of ``date_column``, a date or text that starts with one. That
     column is fixed by the key, so a merge never moves a row between months. A merge leaves the
-    ``preserve`` columns of matched rows as they are.
+    ``preserve`` columns of matched rows as they are. A table that ``keeps_repeats`` holds a key as
+    often as a full load found it.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Table:
     keys: tuple[str, ...]
     date_column: str | None = None
     preserve: tuple[str, ...] = ()
+    keeps_repeats: bool = False
 
 
 BRONZE_BALANCE = Table(
@@ -28,6 +30,7 @@ BRONZE_BALANCE = Table(
     keys=("source_file", "technology_id", "datetime"),
     date_column="datetime",
     preserve=("loaded_at",),
+    keeps_repeats=True,
 )
 BRONZE_CLIMATE = Table(
     "bronze_climate",
@@ -35,6 +38,7 @@ BRONZE_CLIMATE = Table(
     keys=("indicativo", "fecha"),
     date_column="fecha",
     preserve=("loaded_at",),
+    keeps_repeats=True,
 )
 
 TECHNOLOGIES = Table("technologies", "silver/dim_tecnologia_energia", keys=("tecnologia_id",))

@@ -152,7 +152,9 @@ class Warehouse:
             return
         merged = conform(batch, schema)
         if not _stored_months(self._repaired(table)).isdisjoint(months):
-            combine = combine or partial(upsert, keys=table.keys, preserve=table.preserve)
+            combine = combine or partial(
+                upsert, keys=table.keys, preserve=table.preserve, target_repeats=table.keeps_repeats
+            )
             merged = combine(conform(self.read_months(table, months), schema), merged)
         self.replace_months(table, months, conform(merged, schema))
 

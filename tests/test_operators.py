@@ -61,11 +61,12 @@ def test_dedupe_can_keep_the_earliest_load_of_the_losers(spark):
     assert rows_of(survivors) == [(None, 3, 9), ("a", 2, 5)]
 
 
-def test_upsert_overwrites_with_nulls_matches_null_keys_and_deletes_nothing(spark):
+@pytest.mark.parametrize("target_repeats", [False, True])
+def test_upsert_overwrites_with_nulls_matches_null_keys_and_deletes_nothing(spark, target_repeats):
     target = frame(spark, VERSIONS, [("a", 1, 0), ("b", 2, 0), ("c", 3, 0), (None, 5, 0)])
     batch = frame(spark, VERSIONS, [("a", 9, 1), ("b", None, 1), ("d", 4, 1), (None, 6, 1)])
 
-    merged = upsert(target, batch, ["key"], preserve=["loaded"], action_column="action")
+    merged = upsert(target, batch, ["key"], ["loaded"], "action", target_repeats)
 
     assert rows_of(merged) == [
         (None, 6, 0, "updated"),
@@ -191,4 +192,5 @@ def test_one_line_for_all_rows_copes_with_nulls_and_useless_features(spark):
 
     error = predict(fit_line(rows, target, features), features) - target
 
-    assert rows.agg(F.max(F.abs(error)), F.count(error)).first() == (pytest.approx(0, abs=1e-8), 199)
+    worst, predicted = rows.agg(F.max(F.abs(error)), F.count(error)).first()
+    assert worst < 1e-8 and predicted == 199
