@@ -21,7 +21,7 @@ from gridweather.plans.daily import Stage, run_daily
 from gridweather.queries.catalog import QUERIES
 from gridweather.session import build_session
 from gridweather.sources.raw_zone import RawZone
-from gridweather.sources.warehouse import Warehouse
+from gridweather.sources.warehouse import PARTITION_DIVISORS, Warehouse
 from gridweather.streaming.catalog import STREAMS
 from gridweather.streaming.inbox import read_inbox
 
@@ -81,6 +81,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridweather", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--partition-by",
+        choices=list(PARTITION_DIVISORS),
+        default="month",
+        help="how tables that do not exist yet are partitioned; take days for large data",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run, required: str, optional: str = "") -> argparse.ArgumentParser:
@@ -169,7 +175,7 @@ def _update(spark: SparkSession, options: Namespace) -> None:
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a dataset's dimension and fact from its stored bronze table."""
-    dataset, warehouse = DATASETS[options.dataset], Warehouse(spark, options.warehouse)
+    dataset, warehouse = DATASETS[options.dataset], _warehouse(spark, options)
     bronze = warehouse.read(dataset.bronze)
     if options.strict and dataset is CLIMATE:
         refresh.load_weather_strictly(bronze, warehouse).raise_for_failures()
@@ -179,7 +185,7 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
 
 def _gold(spark: SparkSession, options: Namespace) -> None:
     """Check silver, then replace the daily mart, the calendar and the zone mart."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     result = gold.build_gold(warehouse)
     gold.build_calendar(warehouse)
     gold.build_zone_mart(warehouse)
@@ -192,7 +198,7 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
         spark.read.schema(schemas.PAYLOADS).parquet(options.payloads),
         _feeds(spark, options),
         RawZone(spark, options.raw_root),
-        Warehouse(spark, options.warehouse),
+        _warehouse(spark, options),
         options.run_date or datetime.now(UTC).date(),
         lookback_days=options.lookback_days,
         loaded_at=options.loaded_at,
@@ -212,7 +218,10 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         read_inbox(spark, inbox, schema, options.max_batch_bytes)
         for inbox, schema in zip(options.inbox, stream.inputs.values())
     ]
-    target = stream.target(spark, options.target)
+    if stream.target is Warehouse:
+        target = Warehouse(spark, options.target, options.partition_by)
+    else:
+        target = RawZone(spark, options.target)
     stream.start(*sources, target, options.checkpoint, options.every).awaitTermination()
 
 
@@ -228,6 +237,10 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.partition_by)
+
+
 def _feeds(spark: SparkSession, options: Namespace) -> DataFrame:
     feeds = spark.read.schema(schemas.FEEDS).parquet(options.feeds)
     for column in schemas.FEED:
@@ -247,7 +260,7 @@ def _ingest_inputs(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _load_inputs(spark: SparkSession, options: Namespace) -> tuple:
-    raw, warehouse = RawZone(spark, options.raw_root), Warehouse(spark, options.warehouse)
+    raw, warehouse = RawZone(spark, options.raw_root), _warehouse(spark, options)
     return DATASETS[options.dataset], raw, warehouse
 
 

@@ -23,6 +23,11 @@ def utc_text(instant: Column) -> Column:
     )
 
 
+def date_number(day: Column) -> Column:
+    """A date as the integer YYYYMMDD."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month, named ``month_start``."""
     return F.trunc(day, "month").alias("month_start")

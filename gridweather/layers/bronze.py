@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from gridweather.errors import SchemaMismatch
 from gridweather.operators.reshape import named
 from gridweather.schemas import BALANCE_DOCUMENT, BRONZE_CLIMATE, CLIMATE_FIELDS
-from gridweather.sources.tables import MONTH_COLUMN
+from gridweather.sources.tables import PARTITION_COLUMN
 
 # A feed with more distinct fields than this is using data as keys; no table could follow it.
 MAX_CLIMATE_FIELDS = 1_000
@@ -117,7 +117,7 @@ def _column_names(extra_fields: Iterable[str], stored: StructType | None) -> dic
     """Choose a column for each field: the one it has, else a free name close to its spelling."""
     columns = {field: field.lower() for field in CLIMATE_FIELDS}
     columns |= field_columns(stored or StructType())
-    taken = {name.lower() for name in (*columns.values(), *BRONZE_CLIMATE.names, MONTH_COLUMN)}
+    taken = {*map(str.lower, columns.values()), *BRONZE_CLIMATE.names, PARTITION_COLUMN}
     for field in sorted(set(extra_fields) - set(columns)):
         name = re.sub(r"\W", "_", field, flags=re.ASCII)
         name = name if name[:1].isalpha() else f"field_{name}"

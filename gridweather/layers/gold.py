@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridweather import schemas
 from gridweather.functions.paths import zone_of
 from gridweather.functions.stats import sum_where
+from gridweather.functions.times import date_number
 from gridweather.layers.silver import EXCHANGES, NON_RENEWABLE, RENEWABLE, STORAGE, Silver
 
 # The names that the balance feed gives to wind and photovoltaic generation.
@@ -121,7 +122,7 @@ def calendar_dim(rows: DataFrame, column: str = "fecha") -> DataFrame:
         rows.select(F.col(column).alias("fecha"))
         .distinct()
         .select(
-            (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).alias("fecha_id"),
+            date_number(day).alias("fecha_id"),
             day,
             F.year(day).alias("anio"),
             F.month(day).alias("mes"),

@@ -1,6 +1,7 @@
 """Date ranges as filters and as rows."""
 
-from datetime import timedelta
+from collections.abc import Set
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from gridweather.functions.parsing import written_date
 from gridweather.periods import DateRange
 from gridweather.runtime import task_count
 
+# Distinct days, of which the calendar allows only so many. None stands for rows without a date.
+Days = Set[date | None]
+
 
 def own_date(rows: DataFrame, column: str) -> Column:
     """A column as a date: itself if it is one, else the date that its text starts with."""
@@ -25,6 +29,18 @@ def date_window(rows: DataFrame, column: str, window: DateRange) -> DataFrame:
     return rows.where(own_date(rows, column).between(window.start, window.end))
 
 
+def distinct_days(rows: DataFrame, column: str) -> Days:
+    """Fetch the own dates that occur among the rows."""
+    return {day for (day,) in rows.select(own_date(rows, column)).distinct().collect()}
+
+
+def on_days(rows: DataFrame, column: str, days: Days) -> Column:
+    """Whether a row's own date is one of the days; never null."""
+    day = own_date(rows, column)
+    listed = day.isNotNull() & day.isin(*sorted(filter(None, days)))
+    return listed | day.isNull() if None in days else listed
+
+
 def span(ranges: DataFrame, start: str = "start_date", end: str = "end_date") -> DateRange | None:
     """Fetch the shortest range that holds all these ranges, to prune files and partitions by."""
     first, last = ranges.agg(F.min(start), F.max(end)).first()

@@ -62,6 +62,9 @@ class DateRange:
         end = as_day(run_date, "run date") - timedelta(days=lag_days)
         return cls(end - timedelta(days=days - 1), end)
 
+    def days(self) -> set[date]:
+        return {self.start + timedelta(days=n) for n in range((self.end - self.start).days + 1)}
+
     def months(self) -> list[tuple[int, int]]:
         """The (year, month) pairs that the range touches."""
         first, last = (day.year * 12 + day.month - 1 for day in (self.start, self.end))

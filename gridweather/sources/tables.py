@@ -2,16 +2,16 @@
 
 from dataclasses import dataclass
 
-# The partition column of every table, as YYYYMM. Readers do not see it.
-MONTH_COLUMN = "year_month"
+# The partition column of every table, as YYYYMM or YYYYMMDD. Readers do not see it.
+PARTITION_COLUMN = "period"
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    Rows are filed under the month of ``date_column``, a date or text that starts with one. That
-    column is fixed by the key, so a merge never moves a row between months. A merge leaves the
+    Rows are partitioned by ``date_column``, a date or text that starts with one. That column is
+    fixed by the key, so a merge never moves a row between partitions. A merge leaves the
     ``preserve`` columns of matched rows as they are. A table that ``keeps_repeats`` holds a key as
     often as a full load found it.
     """

@@ -1,66 +1,52 @@
-"""Bronze, silver and gold tables as Parquet folders partitioned by month."""
+"""Reading, replacing and merging the bronze, silver and gold tables."""
 
-import json
-import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from gridweather.errors import MissingTable
+from gridweather.errors import InvalidArgument
+from gridweather.functions.times import date_number
 from gridweather.operators.columns import conform, require_same_columns, widened
-from gridweather.operators.ranges import date_window, own_date
+from gridweather.operators.ranges import Days, date_window, distinct_days, on_days, own_date
 from gridweather.operators.upsert import require_unique, upsert
 from gridweather.periods import DateRange
 from gridweather.runtime import concurrently, materialize
 from gridweather.sources.folders import Folder
-from gridweather.sources.tables import MONTH_COLUMN, Table
+from gridweather.sources.table_folder import Layout, TableFolder, in_partitions
+from gridweather.sources.tables import PARTITION_COLUMN, Table
 
+# What a date written as the number YYYYMMDD is divided by to give its partition.
+PARTITION_DIVISORS = {"month": 100, "day": 1}
 # The partition of rows without a date, and of tables that have no date column.
-_NO_MONTH = 0
-# A task may write to this many months; rows of more months are first gathered by month.
-_MONTHS_PER_TASK = 3
-
-# Spark's overwrite modes: the whole table, or only the partitions that are written.
-_ALL_MONTHS, _WRITTEN_MONTHS = "static", "dynamic"
-
-_SCHEMA_FILE = "_schema.json"
-_COMPLETE_FILE = "_complete"
-_OBSOLETE_FILE = "_obsolete"
-
-
-class _SafetyCopy(NamedTuple):
-    folder: Folder
-    scope: str
+_UNDATED = 0
+# A task may write to this many partitions; rows of more are first gathered by partition.
+_PARTITIONS_PER_TASK = 3
 
 
 class Warehouse:
     """The tables under one root folder. One job at a time may write to a table.
 
-    Spark's overwrite deletes the old files before the new ones are in place. While it runs, a
-    safety copy under ``_staging`` therefore holds the rows at risk. If a job stops in between,
-    readers use that copy, and the next writer puts it back.
+    New tables are partitioned as ``partition_by`` says, and keep that layout. Months make for few
+    files. Once a day fills files of its own, days spare a merge the rest of its months.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_by: str = "month"):
+        if partition_by not in PARTITION_DIVISORS:
+            raise InvalidArgument(f"tables are partitioned by month or day, not {partition_by!r}")
         self.spark = spark
         self.root = Folder(spark, root)
+        self.partition_by = partition_by
 
     def exists(self, table: Table) -> bool:
-        return self.schema(table) is not None
+        return self._folder(table).exists()
 
     def schema(self, table: Table) -> StructType | None:
-        """Return the table's columns, or None if it does not exist.
-
-        They are kept beside the data, so that an empty table has columns, and a table gains
-        columns without its older months being rewritten.
-        """
-        copy = self._copy_in_use(table)
-        return _read_schema(copy.folder if copy else self.root / table.folder)
+        """Return the table's columns, or None if it does not exist."""
+        folder = self._folder(table)
+        return folder.layout().columns if folder.exists() else None
 
     def require_columns(self, table: Table, schema: StructType) -> None:
         """Raise :class:`SchemaMismatch` if the table exists with other columns than these."""
@@ -70,73 +56,62 @@ class Warehouse:
     def read(self, table: Table, within: DateRange | None = None) -> DataFrame:
         """Scan a table, or only the rows whose own date lies ``within`` a range."""
         if within is None:
-            return self._scan(table).drop(MONTH_COLUMN)
-        return date_window(self.read_months(table, months_of(within)), table.date_column, within)
-
-    def read_months(
-        self, table: Table, months: Collection[int], *, others: bool = False
-    ) -> DataFrame:
-        """Scan only the given YYYYMM partitions of a table, or only the ``others``."""
-        chosen = F.col(MONTH_COLUMN).isin(*months)
-        return self._scan(table).where(~chosen if others else chosen).drop(MONTH_COLUMN)
-
-    def read_days(self, table: Table, days: DataFrame) -> DataFrame:
-        """Scan a table's rows of some distinct days, opening only their months."""
-        months = self.read_months(table, touched_months(table, days))
-        # Distinct dates are bounded by the calendar, whatever the size of the data.
-        return months.join(F.broadcast(days), table.date_column, "left_semi")
+            return self._folder(table).scan().drop(PARTITION_COLUMN)
+        return date_window(self._read_around(table, within.days()), table.date_column, within)
+
+    def read_days(self, table: Table, days: Days) -> DataFrame:
+        """Scan a table's rows of some days, opening only their partitions."""
+        rows = self._read_around(table, days)
+        return rows.where(on_days(rows, table.date_column, days)) if table.date_column else rows
 
     def replace(self, table: Table, rows: DataFrame, *, replace_schema: bool = False) -> DataFrame:
         """Replace all rows of a table and return it. Other columns need ``replace_schema``."""
-        live = self._repaired(table)
         if not replace_schema:
             self.require_columns(table, rows.schema)
-        filed = _filed(table, rows)
-        if live.holds(_SCHEMA_FILE):
-            # The new rows are the copy, so an error in computing them leaves the table alone.
-            with self._safety_copy(table, filed, rows.schema, _ALL_MONTHS) as copy:
-                self._restore(copy, live)
-        else:
-            _overwrite(live, filed, _ALL_MONTHS, rows.schema)
+        folder = self._folder(table)
+        partition_by = folder.layout().partition_by if folder.exists() else self.partition_by
+        folder.overwrite(_filed(table, rows, partition_by), Layout(rows.schema, partition_by))
         return self.read(table)
 
-    def replace_months(self, table: Table, months: Collection[int], rows: DataFrame) -> None:
-        """Overwrite some months of a stored table with ``rows``, which must all lie in them.
+    def rewrite_days(self, table: Table, days: Days, rows: DataFrame) -> None:
+        """Store ``rows`` in place of a table's rows of these days. Further columns widen it.
 
-        A month without rows stays as it is. Further columns widen the table.
+        This is for the result of a merge: a day that had rows must still have some.
         """
-        live = self._repaired(table)
-        stored = self._required_schema(table, live)
-        schema = widened(stored, rows.schema)
-        filed = _filed(table, conform(rows, schema), gather=len(months) > _MONTHS_PER_TASK)
-        if schema == stored and _stored_months(live).isdisjoint(months):
-            _overwrite(live, filed, _WRITTEN_MONTHS)
-            return
-        at_risk = self._scan(table).where(F.col(MONTH_COLUMN).isin(*months))
-        with self._safety_copy(table, at_risk, stored, _WRITTEN_MONTHS):
-            _overwrite(live, filed, _WRITTEN_MONTHS, schema)
+        folder = self._folder(table)
+        folder.repair()
+        stored = folder.layout()
+        layout = stored._replace(columns=widened(stored.columns, rows.schema))
+        partitions = _partitions_of(days, layout.partition_by)
+        gather = len(partitions) > _PARTITIONS_PER_TASK
+        filed = _filed(table, conform(rows, layout.columns), layout.partition_by, gather)
+        if table.date_column and layout.partition_by != "day":
+            # The other days of those months go from scan to file without a shuffle.
+            around = conform(self._read_around(table, days), layout.columns)
+            others = around.where(~on_days(around, table.date_column, days))
+            filed = filed.union(_filed(table, others, layout.partition_by, gather=False))
+        folder.overwrite_partitions(filed, partitions, layout)
 
     def merge(
         self,
         table: Table,
         batch: DataFrame,
         *,
-        within: DateRange | None = None,
+        days: Days | None = None,
         check_keys: bool = True,
         widen: bool = False,
         combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         """Upsert a batch into a table, creating the table on its first load.
 
-        Only the months that the batch touches are read and rewritten. A caller that knows a range
-        ``within`` which all its rows lie saves the pass that finds them. A repeated key is refused;
+        Only the days that the batch touches are joined, and only their partitions rewritten. A
+        caller that knows these ``days`` saves the pass that finds them. A repeated key is refused;
         callers that have just de-duplicated the batch may turn ``check_keys`` off. With ``widen``
         new columns join the table and columns the batch lacks count as null. ``combine(stored,
         batch)`` replaces the plain upsert as the rule for matched keys.
         """
-        stored = self.schema(table)
-        finds_months = stored is not None and table.date_column is not None and within is None
-        if finds_months or check_keys:
+        folder, stored = self._folder(table), self.schema(table)
+        if check_keys or (stored and table.date_column and days is None):
             batch = materialize(batch)
         if check_keys:
             require_unique(batch, table.keys)
@@ -144,31 +119,32 @@ class Warehouse:
             self.replace(table, batch)
             return
 
-        schema = widened(stored, batch.schema) if widen else stored
+        columns = widened(stored, batch.schema) if widen else stored
         given = widened(batch.schema, stored) if widen else batch.schema
-        require_same_columns(schema, given, table.folder)
-        months = months_of(within) if within else touched_months(table, batch)
-        if not months:
+        require_same_columns(columns, given, table.folder)
+        days = touched_days(table, batch) if days is None else days
+        if not days:
             return
-        merged = conform(batch, schema)
-        if not _stored_months(self._repaired(table)).isdisjoint(months):
+        folder.repair()
+        merged = conform(batch, columns)
+        if folder.partitions() & _partitions_of(days, folder.layout().partition_by):
             combine = combine or partial(
                 upsert, keys=table.keys, preserve=table.preserve, target_repeats=table.keeps_repeats
             )
-            merged = combine(conform(self.read_months(table, months), schema), merged)
-        self.replace_months(table, months, conform(merged, schema))
+            merged = combine(conform(self.read_days(table, days), columns), merged)
+        self.rewrite_days(table, days, conform(merged, columns))
 
-    def append_new(self, table: Table, rows: DataFrame) -> None:
+    def append_new(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
         """Add the rows whose key the table lacks, rewriting nothing. For rows that never change."""
-        if not self.exists(table):
+        folder = self._folder(table)
+        if not folder.exists():
             self.replace(table, rows.distinct())
             return
-        live = self._repaired(table)
         self.require_columns(table, rows.schema)
-        months = touched_months(table, rows)
-        new = rows.distinct().join(self.read_months(table, months), list(table.keys), "left_anti")
-        filed = _filed(table, new, gather=len(months) > _MONTHS_PER_TASK)
-        filed.write.partitionBy(MONTH_COLUMN).mode("append").parquet(live.path)
+        folder.repair()
+        days = touched_days(table, rows) if days is None else days
+        new = rows.distinct().join(self.read_days(table, days), list(table.keys), "left_anti")
+        folder.append(_filed(table, new, folder.layout().partition_by))
 
     def save_reports(self, job: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write a job's reports to ``reports/<job>/<name>`` and return them as stored."""
@@ -181,103 +157,35 @@ class Warehouse:
         saved = concurrently(self.spark, *(partial(save, name) for name in reports))
         return dict(zip(reports, saved))
 
-    def _scan(self, table: Table) -> DataFrame:
-        live, copy = self.root / table.folder, self._copy_in_use(table)
-        schema = self._required_schema(table, copy.folder if copy else live)
-        if copy is None:
-            return self._scan_folder(live, schema)
-        copied = self._scan_folder(copy.folder, schema)
-        if copy.scope == _ALL_MONTHS:
-            return copied
-        untouched = ~F.col(MONTH_COLUMN).isin(*_stored_months(copy.folder))
-        return self._scan_folder(live, schema).where(untouched).union(copied)
-
-    def _required_schema(self, table: Table, folder: Folder) -> StructType:
-        schema = _read_schema(folder)
-        if schema is None:
-            raise MissingTable(f"{table.folder} does not exist under {self.root.path}")
-        return schema
-
-    def _scan_folder(self, folder: Folder, schema: StructType) -> DataFrame:
-        partitioned = StructType([*schema, StructField(MONTH_COLUMN, IntegerType())])
-        return self.spark.read.schema(partitioned).parquet(folder.glob())
-
-    @contextmanager
-    def _safety_copy(
-        self, table: Table, filed: DataFrame, schema: StructType, scope: str
-    ) -> Iterator[_SafetyCopy]:
-        """Keep these rows in staging for a block, and beyond it if the block fails."""
-        folder = self.root / f"_staging/{table.folder}/{uuid.uuid4().hex}"
-        try:
-            _overwrite(folder, filed, _ALL_MONTHS, schema)
-            folder.write_text(f"{_COMPLETE_FILE}.{scope}", "")
-        except Exception:
-            folder.remove()
-            raise
-        yield _SafetyCopy(folder, scope)
-        # The marker goes first, so that a half-removed copy is never taken for a complete one.
-        (folder / f"{_COMPLETE_FILE}.{scope}").remove()
-        folder.remove()
-
-    def _copy_in_use(self, table: Table) -> _SafetyCopy | None:
-        for marker in self.root.find(f"_staging/{table.folder}/*/{_COMPLETE_FILE}.*"):
-            folder = Folder(self.spark, marker.rpartition("/")[0])
-            if not folder.holds(_OBSOLETE_FILE):
-                return _SafetyCopy(folder, scope=marker.rpartition(".")[2])
-        return None
-
-    def _repaired(self, table: Table) -> Folder:
-        """Return a table's folder, after putting back the copy that a stopped job has left."""
-        live = self.root / table.folder
-        if copy := self._copy_in_use(table):
-            self._restore(copy, live)
-            copy.folder.write_text(_OBSOLETE_FILE, "")
-        return live
-
-    def _restore(self, copy: _SafetyCopy, live: Folder) -> None:
-        schema = _read_schema(copy.folder)
-        _overwrite(live, self._scan_folder(copy.folder, schema), copy.scope, schema)
-
-
-def months_of(days: DateRange) -> list[int]:
-    """Return the YYYYMM partitions that a range of days reaches into."""
-    return [year * 100 + month for year, month in days.months()]
-
-
-def touched_months(table: Table, rows: DataFrame) -> list[int]:
-    """Return the YYYYMM partitions of ``table`` that these rows belong to."""
-    if table.date_column is None:
-        return [_NO_MONTH]
-    return sorted(rows.agg(F.collect_set(_month(table, rows))).first()[0])
-
+    def _folder(self, table: Table) -> TableFolder:
+        live, staging = self.root / table.folder, self.root / f"_staging/{table.folder}"
+        return TableFolder(self.spark, live, staging)
 
-def _month(table: Table, rows: DataFrame) -> Column:
-    if table.date_column is None:
-        return F.lit(_NO_MONTH)
-    day = own_date(rows, table.date_column)
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_NO_MONTH))
+    def _read_around(self, table: Table, days: Days) -> DataFrame:
+        """Scan the whole partitions that these days lie in."""
+        folder = self._folder(table)
+        partitions = _partitions_of(days, folder.layout().partition_by)
+        return folder.scan().where(in_partitions(partitions)).drop(PARTITION_COLUMN)
 
 
-def _filed(table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
-    """Add the partition column; ``gather`` puts a month in few files, yet splits a large one."""
-    filed = rows.withColumn(MONTH_COLUMN, _month(table, rows))
-    return filed.hint("rebalance", MONTH_COLUMN) if gather and table.date_column else filed
+def touched_days(table: Table, rows: DataFrame) -> Days:
+    """Fetch the days of ``table`` that these rows belong to."""
+    return distinct_days(rows, table.date_column) if table.date_column else {None}
 
 
-def _overwrite(
-    folder: Folder, filed: DataFrame, scope: str, schema: StructType | None = None
-) -> None:
-    writer = filed.write.partitionBy(MONTH_COLUMN).option("partitionOverwriteMode", scope)
-    writer.mode("overwrite").parquet(folder.path)
-    if schema is not None:
-        folder.write_text(_SCHEMA_FILE, schema.json())
+def _partitions_of(days: Days, partition_by: str) -> set[int]:
+    numbers = (day.year * 10_000 + day.month * 100 + day.day if day else _UNDATED for day in days)
+    return {number // PARTITION_DIVISORS[partition_by] for number in numbers}
 
 
-def _read_schema(folder: Folder) -> StructType | None:
-    if not folder.holds(_SCHEMA_FILE):
-        return None
-    return StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
+def _partition(table: Table, rows: DataFrame, partition_by: str) -> Column:
+    if table.date_column is None:
+        return F.lit(_UNDATED)
+    number = date_number(own_date(rows, table.date_column))
+    return F.coalesce((number / PARTITION_DIVISORS[partition_by]).cast("int"), F.lit(_UNDATED))
 
 
-def _stored_months(folder: Folder) -> set[int]:
-    return {int(path.rpartition("=")[2]) for path in folder.find(f"{MONTH_COLUMN}=*")}
+def _filed(table: Table, rows: DataFrame, partition_by: str, gather: bool = True) -> DataFrame:
+    """Add the partition column; ``gather`` puts a partition in few files but splits a large one."""
+    filed = rows.withColumn(PARTITION_COLUMN, _partition(table, rows, partition_by))
+    return filed.hint("rebalance", PARTITION_COLUMN) if gather and table.date_column else filed

@@ -17,7 +17,7 @@ from gridweather.plans.ingest import store_documents
 from gridweather.runtime import concurrently, materialize
 from gridweather.schemas import FEED
 from gridweather.sources.raw_zone import MANIFEST, PAYLOAD_LOG, RawZone
-from gridweather.sources.warehouse import touched_months
+from gridweather.sources.warehouse import touched_days
 from gridweather.streaming.inbox import start_batches
 
 
@@ -66,7 +66,7 @@ def _not_superseded(arrived: DataFrame, raw: RawZone) -> DataFrame:
     """Drop the arrivals older than the stored document. One that equals it is landed again."""
     if not raw.audit.exists(MANIFEST):
         return arrived
-    stored = raw.audit.read_months(MANIFEST, touched_months(MANIFEST, arrived))
+    stored = raw.audit.read_days(MANIFEST, touched_days(MANIFEST, arrived))
     both = arrived.withColumn("arrived", F.lit(True)).unionByName(
         stored.withColumn("arrived", F.lit(False))
     )

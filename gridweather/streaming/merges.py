@@ -18,11 +18,12 @@ from gridweather.layers.bronze import flatten_balance
 from gridweather.layers.payloads import DOWNLOAD_ORDER, usable_documents
 from gridweather.operators.columns import conform
 from gridweather.operators.dedupe import dedupe_with_earliest
+from gridweather.operators.ranges import Days
 from gridweather.runtime import concurrently, materialize
 from gridweather.schemas import BALANCE_DATASET, BRONZE_BALANCE, BRONZE_CLIMATE
 from gridweather.sources import tables
 from gridweather.sources.tables import Table
-from gridweather.sources.warehouse import Warehouse
+from gridweather.sources.warehouse import Warehouse, touched_days
 from gridweather.streaming.inbox import start_batches
 
 LIVE_BALANCE = replace(tables.BRONZE_BALANCE, folder="live/balance_electrico")
@@ -91,14 +92,14 @@ def start_daily_mart(
     weather = as_column(_MART_WEATHER, silver.climate_deliveries(climate), readings)
 
     def publish(batch: DataFrame) -> None:
-        def merge(table: Table) -> DataFrame:
+        def merge(table: Table) -> Days:
             rows = batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
-            return _merge_ranked(warehouse, table, rows, silver.DELIVERY_ORDER).select("fecha")
+            return _merge_ranked(warehouse, table, rows, silver.DELIVERY_ORDER)
 
         energy_days, weather_days = concurrently(
             warehouse.spark, lambda: merge(_MART_GENERATION), lambda: merge(_MART_WEATHER)
         )
-        touched = materialize(energy_days.union(weather_days).distinct())
+        touched = energy_days | weather_days
         days = gold.join_days(
             gold.daily_energy(warehouse.read_days(_MART_GENERATION, touched)),
             gold.daily_weather(warehouse.read_days(_MART_WEATHER, touched)),
@@ -111,10 +112,10 @@ def start_daily_mart(
 
 def _merge_ranked(
     warehouse: Warehouse, table: Table, batch: DataFrame, rank: Sequence[str]
-) -> DataFrame:
+) -> Days:
     """Keep each key's best row of the table and the batch, with its earliest load time.
 
-    Returns the batch's own best rows.
+    Returns the days that the batch has touched.
     """
 
     def best(rows: DataFrame) -> DataFrame:
@@ -124,5 +125,6 @@ def _merge_ranked(
         return best(stored.unionByName(arrived))
 
     survivors = materialize(silver.typed_numbers(best(batch)))
-    warehouse.merge(table, survivors, check_keys=False, combine=combine)
-    return survivors
+    days = touched_days(table, survivors)
+    warehouse.merge(table, survivors, days=days, check_keys=False, combine=combine)
+    return days

@@ -10,7 +10,7 @@ from gridweather.functions.times import utc_date
 from gridweather.periods import LOOKBACK_DAYS
 from gridweather.runtime import materialize
 from gridweather.sources.tables import Table
-from gridweather.sources.warehouse import Warehouse
+from gridweather.sources.warehouse import Warehouse, touched_days
 from gridweather.streaming.inbox import start_batches
 
 LOAD_COUNTS = Table(
@@ -41,8 +41,8 @@ def start_load_monitor(
 
     def count(batch: DataFrame) -> None:
         batch = materialize(batch)
-        warehouse.append_new(_SEEN_ROWS, batch)
-        touched = materialize(batch.select("load_date").distinct())
+        touched = touched_days(_SEEN_ROWS, batch)
+        warehouse.append_new(_SEEN_ROWS, batch, touched)
         counts = (
             warehouse.read_days(_SEEN_ROWS, touched)
             .groupBy(zone_of(), "load_date")
@@ -53,7 +53,7 @@ def start_load_monitor(
                 F.max("loaded_at").alias("last_loaded_at"),
             )
         )
-        warehouse.merge(LOAD_COUNTS, counts, check_keys=False)
+        warehouse.merge(LOAD_COUNTS, counts, days=touched, check_keys=False)
 
     return start_batches(arrivals, count, checkpoint, every)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridweather.errors import MissingTable, RepeatedKey, SchemaMismatch
 from gridweather.periods import DateRange
 from gridweather.plans.update import merge_with_actions
-from gridweather.sources import warehouse as storage
+from gridweather.sources import table_folder
 from gridweather.sources.tables import Table
 from gridweather.sources.warehouse import Warehouse
 from tests.building import day, files_under, frame
@@ -27,27 +27,28 @@ def rows(spark):
     return lambda values: frame(spark, "fecha date, id string, value int, loaded int", values)
 
 
-@pytest.fixture
-def filled(warehouse, rows):
-    warehouse.merge(TABLE, rows(STORED))
+@pytest.fixture(params=["month", "day"])
+def filled(spark, request, warehouse, rows):
+    """A warehouse whose table was created, by another job, with either partitioning."""
+    Warehouse(spark, warehouse.root.path, request.param).merge(TABLE, rows(STORED))
     return warehouse
 
 
 @pytest.fixture
 def crash(monkeypatch, warehouse):
     """Run a write that dies after February's old files are gone and before new ones are there."""
-    live, overwrite = Path(warehouse.root.path, TABLE.folder), storage._overwrite
+    live, overwrite = Path(warehouse.root.path, TABLE.folder), table_folder._write
 
     def dying(folder, *arguments):
         if Path(folder.path) != live:
             return overwrite(folder, *arguments)
-        shutil.rmtree(live / "year_month=202402")
-        (live / "_schema.json").write_text("")
+        shutil.rmtree(*live.glob("period=202402*"))
+        (live / "_layout.json").write_text("")
         raise OSError("storage went away")
 
     def run(write):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
-            patch.setattr(storage, "_overwrite", dying)
+            patch.setattr(table_folder, "_write", dying)
             write()
 
     return run
@@ -78,14 +79,27 @@ def test_other_columns_are_refused_unless_asked_for(filled, rows):
     assert filled.replace(TABLE, retyped, replace_schema=True).dtypes == retyped.dtypes
 
 
-def test_a_merge_rewrites_only_its_months_and_can_be_repeated(filled, rows):
-    january = files_under(filled.root.path, "**/year_month=202401/*")
+def test_a_merge_rewrites_only_its_partitions_and_can_be_repeated(filled, rows):
+    january = files_under(filled.root.path, "**/period=202401*/*")
 
     for _ in range(2):
         filled.merge(TABLE, rows(BATCH))
         assert rows_of(filled.read(TABLE)) == MERGED
 
-    assert january and files_under(filled.root.path, "**/year_month=202401/*") == january
+    assert january and files_under(filled.root.path, "**/period=202401*/*") == january
+
+
+@pytest.mark.parametrize("partition_by, rewritten", [("month", True), ("day", False)])
+def test_a_merge_keeps_the_other_days_of_its_month(spark, tmp_path, rows, partition_by, rewritten):
+    warehouse = Warehouse(spark, str(tmp_path), partition_by)
+    warehouse.merge(TABLE, rows(STORED))
+    february = files_under(tmp_path, "**/period=202402*/*")
+    batch = [(None, "x", 7, 1), (day(33), "a", 8, 1)]
+
+    warehouse.merge(TABLE, rows(batch))
+
+    assert rows_of(warehouse.read(TABLE)) == [(None, "x", 7, 0), *STORED[1:], batch[1]]
+    assert february.keys().isdisjoint(files_under(tmp_path)) == rewritten
 
 
 def test_a_batch_with_a_repeated_key_is_refused(filled, rows):
