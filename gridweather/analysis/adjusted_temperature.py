@@ -7,6 +7,7 @@ sums, which the calendar bounds, leave the cluster.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -72,30 +73,48 @@ def _normal_operator(
     """Return the left-hand side of the days' equations as a function of the levels."""
     numbers, readings = days["day"].to_numpy(), days["readings"].to_numpy()
     if len(numbers) <= max_matrix_days:
-        overlaps = _station_means(stations, numbers, levels=None)
+        overlaps = _sum_over_stations(stations, partial(_overlaps, numbers))
         return lambda levels: readings * levels - overlaps @ levels
-    return lambda levels: readings * levels - _station_means(stations, numbers, levels)[0]
 
+    def multiply(levels: np.ndarray) -> np.ndarray:
+        sums = _sum_over_stations(stations, partial(_mean_levels, numbers, levels))
+        return readings * levels - sums[0]
 
-def _station_means(stations: DataFrame, days: np.ndarray, levels: np.ndarray | None) -> np.ndarray:
-    """Per day, sum its stations' means of ``levels``; without levels, the matrix that does so."""
+    return multiply
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(days) if levels is None else 1, len(days)))
-        for batch in batches:
-            for start in range(0, len(batch), _STATIONS_PER_PRODUCT):
-                series = batch["day"].iloc[start : start + _STATIONS_PER_PRODUCT]
-                present = np.zeros((len(series), len(days)))
-                for row, reported in zip(present, series):
-                    row[np.searchsorted(days, reported)] = 1.0
-                averaging = present / present.sum(axis=1, keepdims=True)
-                total += (averaging if levels is None else averaging @ levels).T @ present
-        yield pd.DataFrame({"row": range(len(total)), "sums": list(total)})
+
+def _mean_levels(days: np.ndarray, levels: np.ndarray, reported: pd.Series) -> np.ndarray:
+    """One row that gives each day the sum of its stations' mean levels."""
+    sums = np.zeros((1, len(days)))
+    for own_days in reported.map(days.searchsorted):
+        sums[0, own_days] += levels[own_days].mean()
+    return sums
+
+
+def _overlaps(days: np.ndarray, reported: pd.Series) -> np.ndarray:
+    """The matrix that turns any levels into their :func:`_mean_levels`."""
+    present = np.zeros((len(reported), len(days)))
+    for row, own_days in zip(present, reported):
+        row[days.searchsorted(own_days)] = 1.0
+    return (present / present.sum(axis=1, keepdims=True)).T @ present
+
+
+def _sum_over_stations(stations: DataFrame, part: Callable[[pd.Series], np.ndarray]) -> np.ndarray:
+    """Add up the matrices that ``part`` makes from the reported days of a few stations each."""
+
+    def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(
+            part(batch["day"].iloc[start : start + _STATIONS_PER_PRODUCT])
+            for batch in batches
+            for start in range(0, len(batch), _STATIONS_PER_PRODUCT)
+        )
+        if isinstance(total, np.ndarray):
+            yield pd.DataFrame({"row": range(len(total)), "sums": list(total)})
 
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
     rows = (
         stations.select("series.day")
-        .mapInPandas(partial_sums, "row int, sums array<double>")
+        .mapInPandas(task_total, "row int, sums array<double>")
         .groupBy("row")
         .agg(total.alias("sums"))
         .toArrow()

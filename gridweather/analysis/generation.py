@@ -7,6 +7,7 @@ from gridweather.functions.paths import zone_of
 from gridweather.functions.times import month_start
 from gridweather.layers.gold import ZONE_DAY, enrich_generation, zone_weather
 from gridweather.layers.silver import NON_RENEWABLE, RENEWABLE, Silver
+from gridweather.operators.runs import spells
 from gridweather.runtime import materialize
 
 
@@ -113,21 +114,12 @@ def droughts(zone_mart: DataFrame, low_fraction: float = 0.6, min_days: int = 3)
     """Find runs of days on which a zone's wind and solar output stays well below its mean."""
     zone = Window.partitionBy("zone_id")
     output = F.col("generacion_eolica_mwh") + F.col("generacion_solar_fotovoltaica_mwh")
-    # Consecutive low days keep the same distance between their date and their rank.
-    spell = F.date_sub("fecha", F.row_number().over(zone.orderBy("fecha")))
-    return (
-        zone_mart.withColumn("normal", F.avg(output).over(zone))
-        .where(output < low_fraction * F.col("normal"))
-        .withColumn("spell", spell)
-        .groupBy("zone_id", "spell")
-        .agg(
-            F.min("fecha").alias("start_date"),
-            F.max("fecha").alias("end_date"),
-            F.count("*").cast("int").alias("dias"),
-            F.sum(F.col("normal") - output).alias("shortfall_mwh"),
-            F.avg("velocidad_media_viento").alias("mean_wind"),
-            F.avg("horas_sol_media").alias("mean_sun"),
-        )
-        .where(F.col("dias") >= min_days)
-        .drop("spell")
+    with_normal = zone_mart.withColumn("normal", F.avg(output).over(zone))
+    return spells(
+        with_normal.where(output < low_fraction * F.col("normal")),
+        "zone_id",
+        F.sum(F.col("normal") - output).alias("shortfall_mwh"),
+        F.avg("velocidad_media_viento").alias("mean_wind"),
+        F.avg("horas_sol_media").alias("mean_sun"),
+        min_days=min_days,
     )

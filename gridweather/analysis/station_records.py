@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridweather.layers import silver
 from gridweather.operators.dedupe import dedupe
+from gridweather.operators.runs import versions
 
 
 def attribute_history(climate: DataFrame) -> DataFrame:
@@ -16,18 +17,7 @@ def attribute_history(climate: DataFrame) -> DataFrame:
     deliveries = silver.climate_deliveries(climate).dropna(subset=silver.STATION_DAY)
     survivors = dedupe(deliveries, silver.STATION_DAY, silver.DELIVERY_ORDER)
     days = silver.typed_numbers(survivors.select(*silver.STATION_DAY, *attributes))
-
-    by_date = Window.partitionBy("estacion_id").orderBy("fecha")
-    changed = ~F.struct(*attributes).eqNullSafe(F.lag(F.struct(*attributes)).over(by_date))
-    valid_to = F.lead("valid_from").over(Window.partitionBy("estacion_id").orderBy("version_no"))
-    version = ["estacion_id", "version_no", *attributes]
-    return (
-        days.withColumn("changed", changed)
-        .withColumn("version_no", F.count_if("changed").over(by_date).cast("int"))
-        .groupBy(*version)
-        .agg(F.min("fecha").alias("valid_from"), F.count("*").alias("observed_days"))
-        .select(*version, "valid_from", valid_to.alias("valid_to"), "observed_days")
-    )
+    return versions(days, "estacion_id", attributes)
 
 
 def outages(weather: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from gridweather.runtime import materialize, task_count
 
 # A series whose variance is below this many squared degrees is constant but for summation noise.
 _MIN_VARIANCE = 1e-12
+# Longer histories are multiplied piece by piece, so that a tile's memory does not grow with them.
+_DAYS_PER_PRODUCT = 366
 
 
 def similarity_groups(
@@ -100,22 +102,27 @@ def _link_tile(
     return stars[links > 0]
 
 
-def _pair_moments(rows: pd.DataFrame, columns: pd.DataFrame) -> list[np.ndarray]:
+def _pair_moments(rows: pd.DataFrame, columns: pd.DataFrame) -> np.ndarray:
     """Count and sums of x, y, x², y² and xy over the shared days of every row and column."""
     days = np.unique(np.concatenate([*rows["days"], *columns["days"]]))
-
-    def dense(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        values, present = np.zeros((2, len(series), len(days)))
-        cells = (
-            np.repeat(np.arange(len(series)), series["days"].map(len)),
-            np.searchsorted(days, np.concatenate(series["days"].tolist())),
-        )
-        values[cells], present[cells] = np.concatenate(series["values"].tolist()), 1.0
-        return values, present
-
-    (x, has_x), (y, has_y) = dense(rows), dense(columns)
-    factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-    return [a @ b.T for a, b in factors]
+    moments = np.zeros((6, len(rows), len(columns)))
+    for start in range(0, len(days), _DAYS_PER_PRODUCT):
+        some_days = days[start : start + _DAYS_PER_PRODUCT]
+        (x, has_x), (y, has_y) = _dense(rows, some_days), _dense(columns, some_days)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        for total, (a, b) in zip(moments, factors):
+            total += a @ b.T
+    return moments
+
+
+def _dense(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    """Two matrices of stations by these days: the departures, and 1 where there is one."""
+    matrices = np.zeros((2, len(series), len(days)))
+    for row, (own_days, values) in enumerate(zip(series["days"], series["values"])):
+        part = slice(*own_days.searchsorted([days[0], days[-1] + 1]))
+        positions = days.searchsorted(own_days[part])
+        matrices[0, row, positions], matrices[1, row, positions] = values[part], 1.0
+    return matrices
 
 
 def _correlations(n, x, y, xx, yy, xy) -> np.ndarray:

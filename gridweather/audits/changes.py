@@ -8,8 +8,17 @@ from gridweather.functions.times import utc_date
 from gridweather.layers.bronze import flatten_balance
 from gridweather.layers.datasets import BALANCE, CLIMATE
 from gridweather.layers.payloads import DOWNLOAD_ORDER, usable_documents
-from gridweather.layers.silver import DELIVERY_ORDER, STATION_DAY, climate_deliveries
+from gridweather.layers.silver import (
+    DELIVERY_ORDER,
+    STATION_DAY,
+    TECHNOLOGY_ATTRIBUTES,
+    TECHNOLOGY_DAY,
+    climate_deliveries,
+    generation_deliveries,
+)
+from gridweather.operators.dedupe import dedupe
 from gridweather.operators.reshape import rows_where
+from gridweather.operators.runs import versions
 from gridweather.operators.sequences import with_previous
 from gridweather.runtime import materialize
 
@@ -62,6 +71,16 @@ def balance_revisions(payloads: DataFrame) -> DataFrame:
     return _changes(entries, measurement, "value", ("added", "removed"), position=F.col("row_id"))
 
 
+def technology_history(balance: DataFrame) -> DataFrame:
+    """Version each technology's name and group; ``valid_to`` is exclusive.
+
+    The mart applies the current name and group to all past days, so each change restates it.
+    """
+    deliveries = generation_deliveries(balance).dropna(subset=TECHNOLOGY_DAY)
+    days = dedupe(deliveries, TECHNOLOGY_DAY, DELIVERY_ORDER)
+    return versions(days, "tecnologia_id", list(TECHNOLOGY_ATTRIBUTES))
+
+
 def weather_restatements(climate: DataFrame, lag_days: int = CLIMATE.default_lag_days) -> DataFrame:
     """Compare each day's mean temperature from the rows that came on time with its final value."""
     deliveries = climate_deliveries(climate)

@@ -1,4 +1,4 @@
-"""Audits of the raw zone: its sidecars, and the fields that its documents really have."""
+"""Audits of the raw zone: how its feeds deliver, its sidecars, and its documents' fields."""
 
 import json
 from collections import Counter
@@ -10,10 +10,40 @@ from pyspark.sql import functions as F
 
 from gridweather.functions.json_text import is_json, is_object
 from gridweather.functions.paths import DATA_FILE, SIDECAR_FILE
+from gridweather.functions.times import utc_date
 from gridweather.layers.bronze import climate_values
 from gridweather.layers.inventory import day_folder_files
+from gridweather.layers.payloads import OK, REQUEST, validate_payloads
 from gridweather.operators.reshape import rows_where
-from gridweather.schemas import FEED_DAY, SIDECAR
+from gridweather.schemas import FEED, FEED_DAY, SIDECAR
+
+
+def feed_reliability(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Count each feed's failed downloads, and the days that became usable only after its lag."""
+    usable = F.col("status") == OK
+    wait = F.date_diff(utc_date(F.col("downloaded_at")), "requested_date")
+    days = (
+        validate_payloads(payloads)
+        .groupBy(*REQUEST)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~usable).alias("failed_attempts"),
+            F.min(F.when(usable, wait)).alias("wait"),
+        )
+    )
+    attempts = ["attempts", "failed_attempts"]
+    return (
+        feeds.join(days, list(FEED), "left")
+        .groupBy(*FEED, "lag_days")
+        .agg(
+            F.count("requested_date").alias("requested_days"),
+            *(F.sum(name).alias(name) for name in attempts),
+            F.count("wait").alias("usable_days"),
+            F.count_if(F.col("wait") > F.col("lag_days")).alias("late_days"),
+            F.max("wait").alias("longest_wait_days"),
+        )
+        .fillna(0, attempts)
+    )
 
 
 def sidecar_problems(listing: DataFrame) -> DataFrame:

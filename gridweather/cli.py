@@ -18,8 +18,10 @@ from gridweather.layers.datasets import CLIMATE, DATASETS
 from gridweather.periods import LOOKBACK_DAYS, DateRange
 from gridweather.plans import gold, ingest, refresh, update
 from gridweather.plans.daily import Stage, run_daily
+from gridweather.plans.reports import LoadResult
 from gridweather.queries.catalog import QUERIES
 from gridweather.session import build_session
+from gridweather.sources import tables
 from gridweather.sources.raw_zone import RawZone
 from gridweather.sources.warehouse import PARTITION_DIVISORS, Warehouse
 from gridweather.streaming.catalog import STREAMS
@@ -106,16 +108,18 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, landing, f"{ranges} {narrowing}")
     command("catch-up", _catch_up, landing, f"run-date bootstrap-date fail-fast {narrowing}")
     command("list-raw", _list_raw, "raw-root", "output")
+    command("infer-schema", _infer_schema, "raw-root dataset day")
     command("load-month", _load_month, f"{loading} year month", "loaded-at")
     command("refresh", _refresh, loading, "sample-day loaded-at")
     command("update", _update, f"{loading} start end", "feeds loaded-at")
     command("silver", _silver, "dataset warehouse", "strict")
-    command("gold", _gold, "warehouse")
+    command("gold", _gold, "warehouse", "start end")
     command("daily", _daily, f"{landing} warehouse", schedule)
     stream = command("stream", _stream, "inbox target checkpoint", "every max-batch-bytes")
     stream.add_argument("name", choices=list(STREAMS))
     query = command("query", _query, "data-dir", "output")
     query.add_argument("name", choices=list(QUERIES), metavar="NAME")
+    command("sql", _sql, "warehouse", "output").add_argument("statement")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 
@@ -155,22 +159,29 @@ def _list_raw(spark: SparkSession, options: Namespace) -> None:
     _deliver(RawZone(spark, options.raw_root).listing(), options)
 
 
+def _infer_schema(spark: SparkSession, options: Namespace) -> None:
+    """Print the schema that Spark infers from one day's raw documents."""
+    print(RawZone(spark, options.raw_root).infer_schema(options.dataset, options.day).treeString())
+
+
 def _load_month(spark: SparkSession, options: Namespace) -> None:
     """Replace a bronze table with one month of raw files."""
     inputs = _load_inputs(spark, options)
-    refresh.load_month(*inputs, options.year, options.month, options.loaded_at)
+    _show_reports(refresh.load_month(*inputs, options.year, options.month, options.loaded_at))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a dataset's bronze and silver tables from all its raw files."""
-    refresh.refresh(*_load_inputs(spark, options), options.loaded_at, sample_day=options.sample_day)
+    inputs = _load_inputs(spark, options)
+    _show_reports(refresh.refresh(*inputs, options.loaded_at, sample_day=options.sample_day))
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Merge a window of raw files into bronze and silver; with --feeds an absent day fails it."""
     window = DateRange(options.start, options.end)
     feeds = _feeds(spark, options) if options.feeds else None
-    update.update(*_load_inputs(spark, options), window, options.loaded_at, required_feeds=feeds)
+    inputs = _load_inputs(spark, options)
+    _show_reports(update.update(*inputs, window, options.loaded_at, required_feeds=feeds))
 
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
@@ -180,15 +191,18 @@ def _silver(spark: SparkSession, options: Namespace) -> None:
     if options.strict and dataset is CLIMATE:
         refresh.load_weather_strictly(bronze, warehouse).raise_for_failures()
     else:
-        refresh.build_silver(dataset, bronze, warehouse)
+        _show_reports(refresh.build_silver(dataset, bronze, warehouse))
 
 
 def _gold(spark: SparkSession, options: Namespace) -> None:
-    """Check silver, then replace the daily mart, the calendar and the zone mart."""
+    """Check silver and replace all gold tables, or recompute only a range of the daily mart."""
     warehouse = _warehouse(spark, options)
-    result = gold.build_gold(warehouse)
+    if options.start or options.end:
+        result = gold.rebuild_mart_days(warehouse, DateRange(options.start, options.end).days())
+    else:
+        result = gold.build_gold(warehouse)
+        gold.build_zone_mart(warehouse)
     gold.build_calendar(warehouse)
-    gold.build_zone_mart(warehouse)
     result.raise_for_failures()
 
 
@@ -230,6 +244,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(QUERIES[options.name](spark, options.data_dir), options)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run Spark SQL over the warehouse's tables, which are named like their folders."""
+    _warehouse(spark, options).register_views(tables.ALL)
+    _deliver(spark.sql(options.statement), options)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -264,6 +284,12 @@ def _load_inputs(spark: SparkSession, options: Namespace) -> tuple:
     return DATASETS[options.dataset], raw, warehouse
 
 
+def _show_reports(result: LoadResult) -> None:
+    for name, report in result.reports.items():
+        print(name)
+        report.orderBy(report.columns[0]).show(truncate=False)
+
+
 def _show(result: ingest.IngestResult) -> None:
     result.summary.show(truncate=False)
     if not result.ok:

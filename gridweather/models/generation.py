@@ -25,6 +25,8 @@ from gridweather.runtime import concurrently, materialize
 _LOGISTIC_SLOPE = 1.702
 # A zone's own correction gets half of its full weight once it rests on this many days.
 _PRIOR_DAYS = 5
+# A forecast that rests on fewer days than this stays close to repeating yesterday.
+_FORECAST_PRIOR_DAYS = 30
 
 
 def wind_and_solar_model(zone_mart: DataFrame, split_day: date | str) -> Backtest:
@@ -70,7 +72,8 @@ def next_day_share(zone_mart: DataFrame, split_day: date | str) -> Backtest:
     """Forecast each zone's renewable share from what was known the day before.
 
     One model for all zones learns how far the share falls back from yesterday's value towards its
-    recent and long-run means. The baseline repeats yesterday's value.
+    recent and long-run means. The recent mean follows the season, whereas seasonal terms would
+    run wild after a history of a few months. The baseline repeats yesterday's value.
     """
     share = F.col("porcentaje_renovable")
     by_day = Window.partitionBy("zone_id").orderBy(F.unix_date("fecha"))
@@ -95,8 +98,9 @@ def next_day_share(zone_mart: DataFrame, split_day: date | str) -> Backtest:
     )
     training, later = _split(days, split_day)
     actual, previous = F.col("actual_share"), F.col("previous_share")
-    features = [*map(F.col, pulls), *season()]
-    change = predict(fit_line(training, actual - previous, features, ridge=1.0), features)
+    features = [F.col(name) for name in pulls]
+    fit = fit_line(training, actual - previous, features, ridge=_FORECAST_PRIOR_DAYS)
+    change = predict(fit, features)
     forecast = F.round(clip(previous + change, 0.0, 1.0), 8)
     predictions = later.select(*ZONE_DAY, actual, previous, forecast.alias("forecast_share"))
     scores = {

@@ -34,11 +34,18 @@ def distinct_days(rows: DataFrame, column: str) -> Days:
     return {day for (day,) in rows.select(own_date(rows, column)).distinct().collect()}
 
 
-def on_days(rows: DataFrame, column: str, days: Days) -> Column:
-    """Whether a row's own date is one of the days; never null."""
-    day = own_date(rows, column)
-    listed = day.isNotNull() & day.isin(*sorted(filter(None, days)))
-    return listed | day.isNull() if None in days else listed
+def is_one_of(date_column: str, days: Days) -> Column:
+    """Whether a date is one of the days; never null."""
+    # As SQL text, hundreds of dates cost one call into the JVM.
+    literals = ", ".join(f"DATE'{day}'" for day in sorted(filter(None, days)))
+    listed = f"{date_column} IS NOT NULL AND {date_column} IN ({literals})" if literals else "false"
+    return F.expr(f"{listed} OR {date_column} IS NULL" if None in days else listed)
+
+
+def on_days(rows: DataFrame, column: str, days: Days) -> DataFrame:
+    """Keep the rows whose own date is one of the days."""
+    dated = rows.withColumn("_own_date", own_date(rows, column))
+    return dated.where(is_one_of("_own_date", days)).drop("_own_date")
 
 
 def span(ranges: DataFrame, start: str = "start_date", end: str = "end_date") -> DateRange | None:

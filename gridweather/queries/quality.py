@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridweather.audits import bronze as bronze_audits
 from gridweather.audits import changes
+from gridweather.audits import mart as mart_audits
 from gridweather.audits import silver as silver_audits
 from gridweather.layers import gold, quality, silver
 from gridweather.layers.datasets import BALANCE
@@ -64,6 +65,27 @@ def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_audits.implausible_readings(Snapshot(spark, data_dir)["silver_weather"])
 
 
+def days_with_missing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days whose generation totals are too low because a zone sent nothing."""
+    return mart_audits.missing_zones(Snapshot(spark, data_dir)["silver_generation"])
+
+
+def stuck_generation_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spells in which a technology's output did not change at all."""
+    return mart_audits.stuck_values(Snapshot(spark, data_dir)["silver_generation"])
+
+
+def misspelt_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the wind and solar output that the mart misses because a name is spelt differently."""
+    stored = silver_tables(spark, data_dir)
+    return mart_audits.misspelt_technologies(stored.generation, stored.technologies)
+
+
+def technology_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every version of each technology's name and group with its validity."""
+    return changes.technology_history(Snapshot(spark, data_dir)["bronze_balance"])
+
+
 def generation_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what rebuilding the generation fact from bronze would change."""
     snapshot = Snapshot(spark, data_dir)

@@ -22,6 +22,12 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("payload_id", *payloads.REQUEST, "status")
 
 
+def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each feed's downloads fail and whether its configured lag is long enough."""
+    snapshot = Snapshot(spark, data_dir)
+    return audits.feed_reliability(snapshot["feed_payloads"], snapshot["feeds"])
+
+
 def land_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feed day's newest usable response and return the manifest."""
     manifest = Workspace(spark, data_dir).land()

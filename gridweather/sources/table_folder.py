@@ -22,7 +22,9 @@ from gridweather.sources.tables import PARTITION_COLUMN
 # Spark's overwrite modes: the whole folder, or only the partitions that are written.
 _ALL, _WRITTEN = "static", "dynamic"
 
+# Written after the data, this file is what marks a table as complete.
 _LAYOUT_FILE = "_layout.json"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _COMPLETE_FILE = "_complete"
 _OBSOLETE_FILE = "_obsolete"
 
@@ -93,7 +95,7 @@ class TableFolder:
             return
         at_risk = self._scan(self._live, stored).where(in_partitions(partitions))
         with self._safety_copy(at_risk, stored, _WRITTEN):
-            _write(self._live, rows, _WRITTEN, layout)
+            _write(self._live, rows, _WRITTEN, None if layout == stored else layout)
 
     def append(self, rows: DataFrame) -> None:
         self.repair()
@@ -138,12 +140,13 @@ class TableFolder:
 
 def in_partitions(partitions: Collection[int]) -> Column:
     """A filter by which Spark opens only these partitions."""
-    return F.col(PARTITION_COLUMN).isin(*partitions)
+    listed = ", ".join(map(str, sorted(partitions)))
+    return F.expr(f"{PARTITION_COLUMN} IN ({listed})" if listed else "false")
 
 
 def _write(folder: Folder, rows: DataFrame, scope: str, layout: Layout | None = None) -> None:
     writer = rows.write.partitionBy(PARTITION_COLUMN).option("partitionOverwriteMode", scope)
-    writer.mode("overwrite").parquet(folder.path)
+    writer.options(**_NO_SUCCESS_FILE).mode("overwrite").parquet(folder.path)
     if layout is not None:
         described = {"columns": layout.columns.jsonValue(), "partition_by": layout.partition_by}
         folder.write_text(_LAYOUT_FILE, json.dumps(described))

@@ -67,3 +67,4 @@ STATION_SKETCHES = Table("station_sketches", "gold/resumen_estaciones_diario", k
 
 SILVER = (TECHNOLOGIES, GENERATION, STATIONS, WEATHER)
 DAILY_RUN = (BRONZE_BALANCE, BRONZE_CLIMATE, *SILVER, MART, CALENDAR)
+ALL = (*DAILY_RUN, ZONE_MART)

@@ -1,6 +1,7 @@
 """Reading, replacing and merging the bronze, silver and gold tables."""
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from gridweather.sources.folders import Folder
 from gridweather.sources.table_folder import Layout, TableFolder, in_partitions
 from gridweather.sources.tables import PARTITION_COLUMN, Table
 
+logger = logging.getLogger(__name__)
+
 # What a date written as the number YYYYMMDD is divided by to give its partition.
 PARTITION_DIVISORS = {"month": 100, "day": 1}
 # The partition of rows without a date, and of tables that have no date column.
@@ -62,7 +65,12 @@ class Warehouse:
     def read_days(self, table: Table, days: Days) -> DataFrame:
         """Scan a table's rows of some days, opening only their partitions."""
         rows = self._read_around(table, days)
-        return rows.where(on_days(rows, table.date_column, days)) if table.date_column else rows
+        return on_days(rows, table.date_column, days) if table.date_column else rows
+
+    def register_views(self, tables: Iterable[Table]) -> None:
+        """Make those of the tables that exist available to SQL, under their folders' names."""
+        for table in filter(self.exists, tables):
+            self.read(table).createOrReplaceTempView(table.folder.rpartition("/")[2])
 
     def replace(self, table: Table, rows: DataFrame, *, replace_schema: bool = False) -> DataFrame:
         """Replace all rows of a table and return it. Other columns need ``replace_schema``."""
@@ -71,6 +79,7 @@ class Warehouse:
         folder = self._folder(table)
         partition_by = folder.layout().partition_by if folder.exists() else self.partition_by
         folder.overwrite(_filed(table, rows, partition_by), Layout(rows.schema, partition_by))
+        logger.info("wrote all of %s", table.folder)
         return self.read(table)
 
     def rewrite_days(self, table: Table, days: Days, rows: DataFrame) -> None:
@@ -85,12 +94,12 @@ class Warehouse:
         partitions = _partitions_of(days, layout.partition_by)
         gather = len(partitions) > _PARTITIONS_PER_TASK
         filed = _filed(table, conform(rows, layout.columns), layout.partition_by, gather)
-        if table.date_column and layout.partition_by != "day":
-            # The other days of those months go from scan to file without a shuffle.
-            around = conform(self._read_around(table, days), layout.columns)
-            others = around.where(~on_days(around, table.date_column, days))
+        if layout.partition_by == "month" and (other_days := _rest_of_months(days)):
+            # These go from scan to file without a shuffle.
+            others = conform(self.read_days(table, other_days), layout.columns)
             filed = filed.union(_filed(table, others, layout.partition_by, gather=False))
         folder.overwrite_partitions(filed, partitions, layout)
+        logger.info("rewrote %d partitions of %s", len(partitions), table.folder)
 
     def merge(
         self,
@@ -178,6 +187,11 @@ def _partitions_of(days: Days, partition_by: str) -> set[int]:
     return {number // PARTITION_DIVISORS[partition_by] for number in numbers}
 
 
+def _rest_of_months(days: Days) -> Days:
+    months = {(day.year, day.month) for day in days if day}
+    return {day for month in months for day in DateRange.month(*month).days()} - days
+
+
 def _partition(table: Table, rows: DataFrame, partition_by: str) -> Column:
     if table.date_column is None:
         return F.lit(_UNDATED)

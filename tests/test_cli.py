@@ -1,6 +1,7 @@
 """The commands, chained as an operator would, and the exit status that a scheduler sees."""
 
 import re
+import shlex
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,7 @@ def run(spark, tmp_path, monkeypatch):
     payloads(spark, *responses).write.parquet(str(tmp_path / "payloads"))
     feeds(spark, "z1", bootstrap=day(1)).write.parquet(str(tmp_path / "feeds"))
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+    return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
 
 
 def test_every_query_is_listed_with_what_it_does(capsys):
@@ -56,6 +57,14 @@ def test_the_steps_one_by_one_lead_to_a_mart(run, warehouse):
     for table in (tables.MART, tables.ZONE_MART):
         assert rows_of(warehouse.read(table), "generacion_pura_mwh") == [(10,), (20,)]
 
+    third_day = "--start 2024-01-03 --end 2024-01-03"
+    assert run(f"backfill {LANDING} {third_day}") == 0
+    assert run(f"update {LOADING} --dataset {CLIMATE_DATASET} {third_day}") == 0
+    assert run(f"gold --warehouse @warehouse {third_day}") == 0
+
+    for table in (tables.MART, tables.CALENDAR):
+        assert rows_of(warehouse.read(table), "fecha") == [(day(1),), (day(2),), (day(3),)]
+
 
 def test_silver_is_rebuilt_from_stored_bronze_unless_strictness_refuses(run, warehouse):
     silver = f"silver --warehouse @warehouse --dataset {CLIMATE_DATASET}"
@@ -68,19 +77,27 @@ def test_silver_is_rebuilt_from_stored_bronze_unless_strictness_refuses(run, war
     assert warehouse.read(tables.WEATHER).count() == 1
 
 
-def test_queries_run_on_the_warehouse_of_a_daily_run(spark, run, tmp_path):
-    assert run(f"daily {LANDING} --warehouse @warehouse --run-date 2024-01-04") == 0
+def test_queries_and_sql_run_on_the_warehouse_of_a_daily_run(spark, run, tmp_path):
+    daily = f"daily {LANDING} --warehouse @warehouse --run-date 2024-01-04"
+    total = "'SELECT sum(generacion_mwh) AS mwh FROM fct_generacion_energia_diaria'"
+
+    assert run(f"--partition-by day {daily}") == 0
+    assert run(f"sql --warehouse @warehouse --output @total {total}") == 0
     assert run("query layer_coverage --data-dir @warehouse --output @result") == 0
 
     counts = dict(rows_of(spark.read.parquet(str(tmp_path / "result")), "table_name", "filas"))
     assert (counts["silver_generation"], counts["silver_weather"], counts["mart"]) == (3, 1, 1)
+    assert rows_of(spark.read.parquet(str(tmp_path / "total"))) == [(60,)]
+    assert (tmp_path / "warehouse" / tables.WEATHER.folder / "period=20240101").is_dir()
 
 
-def test_a_stream_fills_a_zone_that_can_then_be_listed(spark, run, tmp_path):
+def test_a_stream_fills_a_zone_that_can_then_be_inspected(spark, run, tmp_path, capsys):
     assert run("stream raw-landing --inbox @payloads --target @raw --checkpoint @progress") == 0
     assert run("list-raw --raw-root @raw --output @listing") == 0
+    assert run(f"infer-schema --raw-root @raw --dataset {CLIMATE_DATASET} --day 2024-01-02") == 0
 
     assert spark.read.parquet(str(tmp_path / "listing")).count() == 12
+    assert "tmed: string" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

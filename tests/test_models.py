@@ -186,6 +186,16 @@ def test_share_forecast_beats_repeating_yesterday(spark, snapshot):
     assert errors["forecast_share"].mean() < 0.95 * errors["previous_share"].mean()
 
 
+def test_share_forecast_beats_repeating_yesterday_after_a_short_history(spark):
+    days = zone_days("sf0.1")
+    newest_zone = days.groupby("zone_id").size().idxmin()
+
+    own_days = as_frame(spark, days[days["zone_id"] == newest_zone])
+    scores = generation.next_day_share(own_days, SPLIT_DAY).scores
+
+    assert scores["mse"] < scores["baseline_mse"]
+
+
 @pytest.mark.parametrize("snapshot", ["sf0.01", "sf0.1"])
 def test_low_day_probabilities_beat_wind_alone_and_the_past_rate(spark, snapshot):
     days = zone_days(snapshot).dropna(subset=AXES[1]).loc[lambda z: z[OUTPUTS[3]].between(0, 1)]
