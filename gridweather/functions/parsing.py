@@ -1,7 +1,5 @@
 """Typing of the text that the feeds send. Text that cannot be typed becomes null."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

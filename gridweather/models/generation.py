@@ -1,6 +1,7 @@
 """Predicting zone generation. Models learn from days before ``split_day`` and score the rest."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,12 @@ from gridweather.models.scoring import (
     mean_squared_error,
 )
 from gridweather.models.sensitivity import MIN_DAYS
-from gridweather.operators.least_squares import fit_line, fit_lines, predict
+from gridweather.operators.least_squares import (
+    fit_line,
+    fit_lines,
+    fit_lines_without_outliers,
+    predict,
+)
 from gridweather.periods import as_day
 from gridweather.runtime import concurrently, materialize
 
@@ -32,38 +38,41 @@ _FORECAST_PRIOR_DAYS = 30
 def wind_and_solar_model(zone_mart: DataFrame, split_day: date | str) -> Backtest:
     """Estimate each zone's wind and solar output from the weather, by its own response curves.
 
-    The baseline is the zone's straight line from weather to output.
+    Solar output follows the sun so closely that a day far off the line is a faulty figure, which
+    is not learnt from. The baseline is the zone's straight line from weather to output.
     """
     kinds = {
-        "eolica": (PAIRS["eolica_viento"], wind_curve),
-        "solar": (PAIRS["solar_sol"], sun_curve),
+        "eolica": (PAIRS["eolica_viento"], wind_curve, fit_lines),
+        "solar": (PAIRS["solar_sol"], sun_curve, fit_lines_without_outliers),
     }
-    needed = [column for pair, _ in kinds.values() for column in pair]
-    days = materialize(zone_mart.select(*ZONE_DAY, *needed).dropna())
+    pairs = [pair for pair, _, _ in kinds.values()]
+    days = materialize(zone_mart.select(*ZONE_DAY, *chain(*pairs)).dropna())
     training, scored = _split(days, split_day)
 
     scores = {}
-    for kind, (pair, curve) in kinds.items():
+    for kind, (pair, curve, fit) in kinds.items():
         output, weather = F.col(pair.output), F.col(pair.weather)
-        curves = fit_lines(training, ["zone_id"], output, curve(weather))
+        curves = fit(training, ["zone_id"], output, curve(weather))
         slope = F.coalesce(F.regr_slope(output, weather), F.lit(0.0))
         lines = training.groupBy("zone_id").agg(
-            slope.alias("slope"), (F.avg(output) - slope * F.avg(weather)).alias("intercept")
+            F.count("*").alias("training_days"),
+            slope.alias("slope"),
+            (F.avg(output) - slope * F.avg(weather)).alias("intercept"),
         )
         predicted, baseline = f"predicted_{kind}_mwh", f"baseline_{kind}_mwh"
         estimate = F.greatest(predict(F.col("fit"), curve(weather)), F.lit(0.0))
         scored = (
             scored.join(curves.join(lines, "zone_id"), "zone_id")
-            .where(F.col("fit.n") >= MIN_DAYS)
+            .where(F.col("training_days") >= MIN_DAYS)
             .withColumn(predicted, F.round(estimate, 4))
             .withColumn(baseline, F.col("intercept") + F.col("slope") * weather)
-            .drop("fit", "slope", "intercept")
+            .drop("fit", "training_days", "slope", "intercept")
         )
         scores[f"{kind}_mae"] = mean_absolute_error(output, F.col(predicted))
         scores[f"{kind}_baseline_mae"] = mean_absolute_error(output, F.col(baseline))
 
     scored = materialize(scored)
-    outputs = [pair.output for pair, _ in kinds.values()]
+    outputs = [pair.output for pair in pairs]
     predictions = scored.select(*ZONE_DAY, *outputs, *(f"predicted_{kind}_mwh" for kind in kinds))
     return Backtest(predictions, evaluate(scored, scores))
 
@@ -139,7 +148,7 @@ def low_day_classifier(
     general_fit = fit_line(training, share, weather, ridge=0.1)
     general = predict(general_fit, weather)
 
-    local = [general, sunshine[0] - sunshine[1]]
+    local = [general, sunshine[0]]
     corrections = fit_lines(training, ["zone_id"], share - general, local, ridge=_PRIOR_DAYS)
     trust = F.col("fit.n") / (F.col("fit.n") + _PRIOR_DAYS)
     expected = general + F.coalesce(trust * predict(F.col("fit"), local), F.lit(0.0))

@@ -136,8 +136,9 @@ def test_normalising_tells_new_capacity_from_a_windy_month(spark):
         invented_zone("growing", 731, lambda t, w, s, n: 100 * w + n),
         invented_zone("new", 10, lambda t, w, s, n: w),
     )
+    without_gauges = mart.withColumn("precipitacion_media_mm", F.lit(None).cast("double"))
 
-    months = sensitivity.normalised_generation(mart).toPandas()
+    months = sensitivity.normalised_generation(without_gauges).toPandas()
 
     march = months[months["month_start"] == day(426)].set_index("zone_id")
     assert march.loc["lucky", "actual_growth"] > 0.8
