@@ -20,6 +20,7 @@ from gridweather.errors import LoadFailed
 from gridweather.layers.inventory import data_files, high_water_marks, pending_ranges
 from gridweather.layers.payloads import (
     OK,
+    REQUEST,
     best_attempts,
     document_text,
     raw_manifest,
@@ -70,9 +71,7 @@ def store_documents(payloads: DataFrame, raw: RawZone, manifest: DataFrame) -> N
     Progress is read from the documents, so a job that stops in between repeats both writes.
     """
     raw.audit.merge(MANIFEST, manifest, check_keys=False)
-    chosen = payloads.join(manifest.select("payload_id"), "payload_id", "left_semi")
-    day, document = F.col("requested_date").alias("raw_date"), document_text().alias("document")
-    raw.write(chosen.select(*FEED, day, "downloaded_at", document))
+    _write_documents(payloads, raw, manifest)
 
 
 def ingest_day(
@@ -87,7 +86,8 @@ def ingest_day(
     day = as_day(day)
     payloads = payloads.where(F.col("requested_date") == day)
     wanted = feeds.select(*FEED, F.lit(day).alias("raw_date"))
-    stored = stored_days(raw, listing, DateRange.day(day))
+    stored = _with_listed(raw.stored_days(DateRange.day(day)), listing)
+    stored = stored.where(F.col("raw_date") == day)
     days = _decide(payloads, with_match_flag(wanted, stored, FEED_DAY, "stored"))
     outcome = (
         F.when(F.col("outcome") == FAILED, FAILED)
@@ -186,11 +186,13 @@ def catch_up(
 
     A feed without files starts at its own bootstrap date, or at ``bootstrap_date`` if that is
     given. With ``fail_fast`` a feed stops at its first failed day, and so never leaves a hole.
+    A landing that was interrupted is finished first.
     """
     today = as_day(today, "today")
     if bootstrap_date is not None:
         feeds = feeds.withColumn("bootstrap_date", F.lit(as_day(bootstrap_date, "bootstrap date")))
-    ranges = materialize(pending_ranges(high_water_marks(stored_days(raw, listing), feeds), today))
+    stored = _with_listed(_finish_landing(payloads, raw), listing)
+    ranges = materialize(pending_ranges(high_water_marks(stored, feeds), today))
     payloads = _within_span(payloads, ranges)
     wanted = day_spine(ranges.select(*FEED, "start_date", "end_date"))
     days = _decide(payloads, wanted, stop_by=FEED if fail_fast else None)
@@ -213,16 +215,6 @@ def catch_up(
     return _carry_out("catch_up", payloads, raw, days, summary, went_wrong)
 
 
-def stored_days(
-    raw: RawZone, listing: DataFrame | None, within: DateRange | None = None
-) -> DataFrame:
-    """Return the feed day of each data file under the raw root or in the listing."""
-    days = raw.stored_days(within)
-    if listing is not None:
-        days = days.union(data_files(listing).select(*FEED_DAY))
-    return days.where(F.col("raw_date").between(within.start, within.end)) if within else days
-
-
 def load_summary(ranges: DataFrame, days: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to each range its days per outcome, its ``first_failure`` and its ``last_download``."""
     outcome, day = F.col("outcome"), F.col("raw_date")
@@ -234,6 +226,36 @@ def load_summary(ranges: DataFrame, days: DataFrame, by: Sequence[str]) -> DataF
     return ranges.join(counts, list(by), "left").fillna(0, list(OUTCOMES))
 
 
+def _with_listed(in_zone: DataFrame, listing: DataFrame | None) -> DataFrame:
+    return in_zone if listing is None else in_zone.union(data_files(listing).select(*FEED_DAY))
+
+
+def _write_documents(payloads: DataFrame, raw: RawZone, manifest: DataFrame) -> None:
+    chosen = payloads.join(manifest.select("payload_id"), "payload_id", "left_semi")
+    day, document = F.col("requested_date").alias("raw_date"), document_text().alias("document")
+    raw.write(chosen.select(*FEED, day, "downloaded_at", document))
+
+
+def _finish_landing(payloads: DataFrame, raw: RawZone) -> DataFrame:
+    """Write the documents that the manifest has and the zone lacks; return the stored days.
+
+    Documents land in no order. After a stop, a feed's latest day may lie beyond unwritten ones.
+    """
+    in_zone = raw.stored_days()
+    if not raw.audit.exists(MANIFEST):
+        return in_zone
+    unwritten = materialize(
+        raw.audit.read(MANIFEST)
+        .join(in_zone.toDF(*REQUEST), list(REQUEST), "left_anti")
+        .join(payloads, ["payload_id", *REQUEST], "left_semi")
+    )
+    if unwritten.isEmpty():
+        return in_zone
+    logger.warning("finishing a landing that was interrupted")
+    _write_documents(payloads, raw, unwritten)
+    return raw.stored_days()
+
+
 def _within_span(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
     """Spare validation the responses that are older or newer than every range."""
     days = span(ranges)

@@ -33,15 +33,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._storage.exists(self._child(name))
 
-    def glob(self, pattern: str = "") -> str:
-        """Return a Hadoop glob below this folder, whose own name is taken literally."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        return f"{literal}/{pattern}"
-
     def find(self, pattern: str) -> list[str]:
-        """Return the paths below this folder that match a Hadoop glob. Meant for a few matches."""
-        matches = self._storage.globStatus(self._hadoop_path(self.glob(pattern))) or []
-        return [match.getPath().toString() for match in matches]
+        """Return the paths below this folder that match a Hadoop glob."""
+        matches = self._storage.globStatus(self._hadoop_path(f"{literally(self.path)}/{pattern}"))
+        return [match.getPath().toString() for match in matches or []]
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))
@@ -71,3 +66,8 @@ class Folder:
 
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
+
+
+def literally(path: str) -> str:
+    """Escape a path for Spark's readers, which would take some of its characters for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

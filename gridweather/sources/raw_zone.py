@@ -3,7 +3,6 @@
 from datetime import date
 from urllib.parse import unquote, urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +25,7 @@ from gridweather.periods import DateRange
 from gridweather.runtime import task_count
 from gridweather.schemas import FEED, FEED_DAY
 from gridweather.sources import named_files
-from gridweather.sources.folders import Folder
+from gridweather.sources.folders import Folder, literally
 from gridweather.sources.tables import Table
 from gridweather.sources.warehouse import Warehouse
 
@@ -65,9 +64,7 @@ class RawZone:
         These days are replaced and all others are left alone.
         """
         self.root.create()
-        # A feed's month has at most 31 documents, and one task makes its whole folder.
-        month = F.trunc("raw_date", "month")
-        documents = documents.repartition(task_count(self.spark), *FEED, month)
+        documents = documents.repartition(task_count(self.spark), *FEED_DAY)
         if named_files.can_write(self.root):
             named_files.write_files(_with_sidecars(documents), self.root)
         else:
@@ -147,12 +144,8 @@ class RawZone:
         return files.withColumn("uri", F.col("_metadata.file_path"))
 
     def _load(self, pattern: str, **options) -> DataFrame | None:
-        try:
-            return self.spark.read.load(self.root.glob(pattern), **options)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        paths = [literally(path) for path in self.root.find(pattern)]
+        return self.spark.read.load(paths, **options) if paths else None
 
 
 def _with_sidecars(documents: DataFrame) -> DataFrame:

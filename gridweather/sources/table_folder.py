@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gridweather.errors import MissingTable
-from gridweather.sources.folders import Folder
+from gridweather.sources.folders import Folder, literally
 from gridweather.sources.tables import PARTITION_COLUMN
 
 # Spark's overwrite modes: the whole folder, or only the partitions that are written.
@@ -135,7 +135,7 @@ class TableFolder:
 
     def _scan(self, folder: Folder, layout: Layout) -> DataFrame:
         columns = StructType([*layout.columns, StructField(PARTITION_COLUMN, IntegerType())])
-        return self._spark.read.schema(columns).parquet(folder.glob())
+        return self._spark.read.schema(columns).parquet(literally(folder.path))
 
 
 def in_partitions(partitions: Collection[int]) -> Column:

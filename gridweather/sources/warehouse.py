@@ -15,7 +15,7 @@ from gridweather.operators.ranges import Days, date_window, distinct_days, on_da
 from gridweather.operators.upsert import require_unique, upsert
 from gridweather.periods import DateRange
 from gridweather.runtime import concurrently, materialize
-from gridweather.sources.folders import Folder
+from gridweather.sources.folders import Folder, literally
 from gridweather.sources.table_folder import Layout, TableFolder, in_partitions
 from gridweather.sources.tables import PARTITION_COLUMN, Table
 
@@ -161,7 +161,7 @@ class Warehouse:
         def save(name: str) -> DataFrame:
             folder = self.root / f"reports/{job}/{name}"
             reports[name].write.mode("overwrite").parquet(folder.path)
-            return self.spark.read.schema(reports[name].schema).parquet(folder.glob())
+            return self.spark.read.schema(reports[name].schema).parquet(literally(folder.path))
 
         saved = concurrently(self.spark, *(partial(save, name) for name in reports))
         return dict(zip(reports, saved))

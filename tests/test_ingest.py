@@ -132,6 +132,23 @@ def test_catch_up_respects_the_lag_and_leaves_holes_to_a_backfill(raw, climate_f
     assert rows_of(missing, "missing_date", "kind") == [(day(3), "hole"), (day(5), "pending")]
 
 
+def test_catch_up_finishes_a_landing_that_stopped_after_writing_only_its_last_day(
+    monkeypatch, raw, climate_feed, fetched
+):
+    write = raw.write
+
+    def dying(documents):
+        write(documents.where(documents.raw_date == day(4)))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(raw, "write", dying)
+        ingest.catch_up(fetched, raw, climate_feed, day(7))
+
+    assert ingest.catch_up(fetched, raw, climate_feed, day(7)).ok
+    assert list(contents(raw)) == [1, 2, 4]
+
+
 def test_a_catch_up_that_fails_fast_leaves_no_hole(raw, climate_feed, fetched):
     ingest.catch_up(fetched, raw, climate_feed, day(8), fail_fast=True)
 
