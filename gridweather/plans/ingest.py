@@ -118,7 +118,8 @@ def backfill(
     requests = _reviewed(requests, feeds)
     accepted = requests.where("accepted")
     payloads = _within_span(payloads, accepted)
-    wanted = with_match_flag(day_spine(accepted), stored_days(raw, listing), FEED_DAY, "stored")
+    stored = _with_listed(raw.stored_days(), listing)
+    wanted = with_match_flag(day_spine(accepted), stored, FEED_DAY, "stored")
     replace = F.col("replace_existing").eqNullSafe(True) if overwrite is None else F.lit(overwrite)
     stop_by = ["request_id"] if fail_fast else None
     days = _decide(payloads, wanted, skip=F.col("stored") & ~replace, stop_by=stop_by)

@@ -46,15 +46,19 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._storage.create(self._child(name), True)
+        """Write a small file. A new one appears whole or not at all."""
+        in_place = not text or self.holds(name)
+        draft = self._child(name if in_place else f".{name}.tmp")
+        stream = self._storage.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not in_place:
+            self._rename(draft, self._child(name))
 
     def move_into(self, parent: "Folder") -> None:
-        if not self._storage.rename(self._location, parent._child(self.name)):
-            raise OSError(f"could not move {self.path} into {parent.path}")
+        self._rename(self._location, parent._child(self.name))
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller made in this run."""
@@ -64,6 +68,10 @@ class Folder:
         """Delete the folder when the application ends. Only for folders made in this run."""
         self._storage.deleteOnExit(self._location)
 
+    def _rename(self, source, target) -> None:
+        if not self._storage.rename(source, target):
+            raise OSError(f"could not rename {source} to {target}")
+
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
 

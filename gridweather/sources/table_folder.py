@@ -25,6 +25,8 @@ _ALL, _WRITTEN = "static", "dynamic"
 # Written after the data, this file is what marks a table as complete.
 _LAYOUT_FILE = "_layout.json"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# By default a job commits all finished tasks in the folder, including those of a killed job.
+_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", **_NO_SUCCESS_FILE}
 _COMPLETE_FILE = "_complete"
 _OBSOLETE_FILE = "_obsolete"
 
@@ -98,8 +100,10 @@ class TableFolder:
             _write(self._live, rows, _WRITTEN, None if layout == stored else layout)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. After a stop some of them may be stored, but none will turn up later."""
         self.repair()
-        rows.write.partitionBy(PARTITION_COLUMN).mode("append").parquet(self._live.path)
+        writer = rows.write.partitionBy(PARTITION_COLUMN).options(**_COMMIT_PER_TASK)
+        writer.mode("append").parquet(self._live.path)
 
     def repair(self) -> None:
         """Put back the copy that a stopped job has left, if any. That copy is not removed."""

@@ -135,6 +135,15 @@ def test_appending_adds_each_new_key_once(filled, rows):
     assert rows_of(filled.read(TABLE)) == [*STORED, BATCH[1]]
 
 
+def test_appending_does_not_adopt_the_finished_tasks_of_a_killed_append(filled, rows):
+    task = f"{filled.root.path}/{TABLE.folder}/_temporary/0/task_202401010000_0001_m_000000"
+    rows(BATCH[1:]).write.parquet(f"{task}/period=202403")
+
+    filled.append_new(TABLE, rows(BATCH[1:]))
+
+    assert rows_of(filled.read(TABLE)) == [*STORED, BATCH[1]]
+
+
 def test_an_error_in_the_new_rows_leaves_the_table_alone(filled, rows):
     def failing(stored, batch):
         return stored.withColumn("value", F.raise_error("bad row").cast("int"))
