@@ -29,7 +29,7 @@ from gridweather.layers.payloads import (
 from gridweather.operators.ranges import date_window, day_spine, span
 from gridweather.operators.upsert import with_match_flag
 from gridweather.periods import DateRange, as_day
-from gridweather.runtime import concurrently, materialize
+from gridweather.runtime import concurrently, materialize, task_count
 from gridweather.schemas import FEED, FEED_DAY
 from gridweather.sources.raw_zone import BACKFILL_JOURNAL, MANIFEST, RawZone
 
@@ -232,7 +232,9 @@ def _with_listed(in_zone: DataFrame, listing: DataFrame | None) -> DataFrame:
 
 
 def _write_documents(payloads: DataFrame, raw: RawZone, manifest: DataFrame) -> None:
-    chosen = payloads.join(manifest.select("payload_id"), "payload_id", "left_semi")
+    # This one shuffle of the bodies serves the join and spreads the writing over the cluster.
+    spread = payloads.repartition(task_count(raw.spark), "payload_id")
+    chosen = spread.join(manifest.select("payload_id"), "payload_id", "left_semi")
     day, document = F.col("requested_date").alias("raw_date"), document_text().alias("document")
     raw.write(chosen.select(*FEED, day, "downloaded_at", document))
 

@@ -16,7 +16,7 @@ from gridweather.operators.upsert import look_up
 from gridweather.periods import DateRange, as_day
 from gridweather.plans import refresh, update
 from gridweather.queries.workspace import TODAY, Workspace, per_bronze_table, scheduled_time
-from gridweather.runtime import concurrently
+from gridweather.runtime import concurrently, materialize
 from gridweather.sources.snapshot import Snapshot
 
 WEEKLY_RUNS = (date(2025, 1, 3), TODAY)
@@ -119,6 +119,7 @@ def climate_schema_growth(
     is_early = F.col("raw_date") < as_day(second_load_from)
 
     def load(part: DataFrame, run_date: date | str) -> list[str]:
+        part = materialize(part)
         fields, _ = concurrently(
             spark,
             lambda: discover_climate_fields(part),

@@ -10,13 +10,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
+        self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._storage = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}")
 
     @property
     def name(self) -> str:

@@ -1,5 +1,7 @@
 """The raw zone: one JSON document per feed and day, kept as it was received."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote, urlparse
 
@@ -21,10 +23,10 @@ from gridweather.functions.paths import (
 from gridweather.functions.times import utc_text
 from gridweather.operators.dedupe import dedupe
 from gridweather.operators.reshape import as_rows
-from gridweather.periods import DateRange
-from gridweather.runtime import task_count
-from gridweather.schemas import FEED, FEED_DAY
-from gridweather.sources import named_files
+from gridweather.periods import DateRange, as_day
+from gridweather.runtime import materialize, task_count
+from gridweather.schemas import BALANCE_DATASET, CLIMATE_DATASET, FEED, FEED_DAY
+from gridweather.sources import small_files
 from gridweather.sources.folders import Folder, literally
 from gridweather.sources.tables import Table
 from gridweather.sources.warehouse import Warehouse
@@ -39,18 +41,18 @@ PAYLOAD_LOG = Table(
     "payload_log", "payload_log", keys=("payload_id",), date_column="requested_date"
 )
 
-_DOCUMENT_FILES = f"{{{DATA_FILE},part-*}}"
-_STANDARD_PATH = rf"/[^/%=]+/[^/%=]+/year=\d{{4}}/month=\d\d/day=\d\d/{DATA_FILE}\z"
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_DOCUMENT_PATH = rf"\A(?:[^/]+/){{5}}(?:{re.escape(DATA_FILE)}|part-[^/]*)\z"
+_FILE_COLUMNS = "path string, size_bytes bigint, modified_at timestamp, content binary"
 
 
 class RawZone:
     """Dated folders of documents under one root, with their audit tables in ``_audit``.
 
     A document is ``SOURCE/DATASET/year=YYYY/month=MM/day=DD/data.json``, beside a ``metadata.json``
-    that describes it. On storage that only Hadoop can reach, Spark's partitioned writer is used,
-    which spells this ``source=SOURCE/dataset=DATASET/.../part-*`` and writes no sidecar. Both
-    spellings and unpadded folders are read; of several files for one day the newest counts.
+    that describes it. On storage that only Hadoop can reach, Spark's own file source and writer
+    are used; that writer spells the path ``source=SOURCE/dataset=DATASET/.../part-*`` and leaves no
+    sidecar. Both spellings and unpadded folders are read; of several files for a day the newest
+    counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -64,15 +66,14 @@ class RawZone:
         These days are replaced and all others are left alone.
         """
         self.root.create()
-        documents = documents.repartition(task_count(self.spark), *FEED_DAY)
-        if named_files.can_write(self.root):
-            named_files.write_files(_with_sidecars(documents), self.root)
+        if small_files.is_reachable(self.root):
+            small_files.write_files(_with_sidecars(documents), self.root)
         else:
             self._write_partitioned(documents)
 
     def stored_days(self, within: DateRange | None = None) -> DataFrame:
-        """Return the (source, dataset, raw_date) of every stored file, without opening any."""
-        return _identified(self._document_files(None, within)).select(*FEED_DAY)
+        """Return the (source, dataset, raw_date) of every file stored now, without opening any."""
+        return self._document_files(None, within).select(*FEED_DAY)
 
     def scan(self, dataset: str | None = None, within: DateRange | None = None) -> DataFrame:
         """Read documents as (source, dataset, raw_date, source_file, document), one per feed day.
@@ -80,43 +81,40 @@ class RawZone:
         Only the folders of the range's months are listed, and only its days' files are opened. A
         file that is not valid JSON fails the job, since it would otherwise pass for an empty day.
         """
-        found = self._document_files(dataset, within)
-        files = _identified(found)
-        if not found.where(~F.col("uri").rlike(_STANDARD_PATH)).isEmpty():
-            newest = dedupe(files.drop("content"), FEED_DAY, ["modificationTime", "path"])
-            files = files.join(newest.select("path"), "path", "left_semi")
+        files = self._document_files(dataset, within)
+        spread = files.drop("content").repartition(task_count(self.spark), *FEED_DAY)
+        newest = dedupe(spread, FEED_DAY, ["modified_at", "path"])
         text = F.col("content").cast("string")
         corrupt = F.raise_error(F.concat(F.lit("corrupt raw file "), F.col("path")))
-        return files.select(
+        return self._opened(newest, files).select(
             *FEED_DAY,
             document_name(*map(F.col, FEED_DAY)).alias("source_file"),
             F.when(is_json(text), text).otherwise(corrupt).alias("document"),
         )
 
     def listing(self) -> DataFrame:
-        """Return (path, size_bytes, modified_at, sidecar) for the files of the dated folders.
+        """Return (path, size_bytes, modified_at, sidecar) for all files of all sources.
 
-        Paths are relative to the root. Only sidecars are opened. Spark lists no empty files.
+        Paths are relative to the root. Only sidecars are opened.
         """
-        root = F.lit(unquote(urlparse(self.root.uri).path).rstrip("/") + "/")
-        relative = F.substr("path", F.position(root, "path") + F.length(root))
-        files = self._files("*/*/year=*", "*").drop("content")
-        sidecars = self._files("*/*/year=*", SIDECAR_FILE)
-        others = files.where(path_part(F.col("path"), 1) != SIDECAR_FILE)
-        return sidecars.unionByName(others, allowMissingColumns=True).select(
-            relative.alias("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").cast("string").alias("sidecar"),
+        files = self._files(_subfolders(None, None))
+        is_sidecar = path_part(F.col("path"), 1) == SIDECAR_FILE
+        unopened = files.drop("content")
+        return (
+            self._opened(unopened.where(is_sidecar), files.where(is_sidecar))
+            .select(*unopened.columns, F.col("content").cast("string").alias("sidecar"))
+            .unionByName(unopened.where(~is_sidecar), allowMissingColumns=True)
         )
 
     def infer_schema(self, dataset: str, day: date | str) -> StructType:
-        """Return the schema that Spark infers from all sources' documents of one day."""
-        within = DateRange.day(day)
-        days = ",".join(_spellings(within.start.day))
-        pattern = f"{_folder_pattern(dataset, within)}/day={{{days}}}/{_DOCUMENT_FILES}"
-        documents = self._load(pattern, format="json", multiLine=True)
-        return StructType() if documents is None else documents.schema
+        """Return the schema that Spark's JSON reader infers from the documents of one day."""
+        day = as_day(day)
+        months = ",".join(_subfolders(dataset, DateRange.day(day)))
+        days = ",".join(_spellings(day.day))
+        files = self.root.find(f"*/{{{months}}}/day={{{days}}}/{{{DATA_FILE},part-*}}")
+        if not files:
+            return StructType()
+        return self.spark.read.json([literally(file) for file in files], multiLine=True).schema
 
     def _write_partitioned(self, documents: DataFrame) -> None:
         parts = F.split(F.col("raw_date").cast("string"), "-")
@@ -131,21 +129,42 @@ class RawZone:
         )
 
     def _document_files(self, dataset: str | None, within: DateRange | None) -> DataFrame:
-        files = self._files(_folder_pattern(dataset, within), _DOCUMENT_FILES)
-        day = folder_date(F.col("uri"))
-        return files.where(day.between(within.start, within.end) if within else day.isNotNull())
-
-    def _files(self, folders: str, names: str) -> DataFrame:
-        """Scan whole files. A filter on ``uri`` prunes the listing before any task is planned."""
-        options = {"recursiveFileLookup": True, "pathGlobFilter": names}
-        files = self._load(folders, format="binaryFile", **options)
-        if files is None:
-            return self.spark.createDataFrame([], f"{_FILE_COLUMNS}, uri string").limit(0)
-        return files.withColumn("uri", F.col("_metadata.file_path"))
+        """List the documents' files with the source, dataset and raw_date in their paths."""
+        path, day = F.col("path"), F.col("raw_date")
+        feed_day = {
+            "source": _folder_value(path_part(path, 6), "source"),
+            "dataset": _folder_value(path_part(path, 5), "dataset"),
+            "raw_date": folder_date(path),
+        }
+        files = self._files(_subfolders(dataset, within)).where(path.rlike(_DOCUMENT_PATH))
+        in_range = day.between(within.start, within.end) if within else day.isNotNull()
+        return files.withColumns(feed_day).where(in_range)
+
+    def _files(self, subfolders: Sequence[str]) -> DataFrame:
+        """List these subfolders of every source now. Spark's own source adds a lazy ``content``."""
+        if small_files.is_reachable(self.root):
+            return materialize(small_files.list_files(self.root, subfolders))
+        folders = [path for name in subfolders for path in self.root.find(f"[^._]*/{name}")]
+        if not folders:
+            return self.spark.createDataFrame([], _FILE_COLUMNS).limit(0)
+        files = self.spark.read.load(
+            [literally(folder) for folder in folders], "binaryFile", recursiveFileLookup=True
+        )
+        # Filters on a path taken from the metadata prune the listing before any file is opened.
+        absolute = unescape_name(F.parse_url("_metadata.file_path", F.lit("PATH")))
+        root = unquote(urlparse(self.root.uri).path).rstrip("/")
+        return files.select(
+            F.substr(absolute, F.lit(len(root) + 2)).alias("path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+            "content",
+        )
 
-    def _load(self, pattern: str, **options) -> DataFrame | None:
-        paths = [literally(path) for path in self.root.find(pattern)]
-        return self.spark.read.load(paths, **options) if paths else None
+    def _opened(self, chosen: DataFrame, files: DataFrame) -> DataFrame:
+        """Add the ``content`` to some rows that were chosen from :meth:`_files`."""
+        if "content" in files.columns:
+            return chosen.join(files.select("path", "content"), "path")
+        return small_files.read_files(chosen, self.root)
 
 
 def _with_sidecars(documents: DataFrame) -> DataFrame:
@@ -166,33 +185,24 @@ def _with_sidecars(documents: DataFrame) -> DataFrame:
     )
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    """Add the source, dataset and raw_date that each file's path names."""
-    path = F.col("path")
-    return files.withColumns(
-        {
-            "source": _folder_value(path_part(path, 6), "source"),
-            "dataset": _folder_value(path_part(path, 5), "dataset"),
-            "raw_date": folder_date(path),
-        }
-    )
-
-
 def _folder_value(folder: Column, column: str) -> Column:
     return unescape_name(F.regexp_replace(folder, rf"\A{column}=", ""))
 
 
-def _folder_pattern(dataset: str | None, within: DateRange | None) -> str:
-    """A glob of the folders from which Spark's tasks list the files."""
-    feeds = f"*/{{{dataset},dataset={dataset}}}" if dataset else "*/*"
+def _subfolders(dataset: str | None, within: DateRange | None) -> list[str]:
+    """The folders below a source that may hold these documents, in all their spellings."""
+    if dataset is None and within is None:
+        return [""]
+    names = [dataset] if dataset else [BALANCE_DATASET, CLIMATE_DATASET]
+    feeds = [folder for name in names for folder in (name, f"dataset={name}")]
     if within is None:
-        return f"{feeds}/year=*"
-    months = ",".join(
-        f"year={year:04d}/month={spelling}"
+        return feeds
+    return [
+        f"{feed}/year={year:04d}/month={spelling}"
+        for feed in feeds
         for year, month in within.months()
         for spelling in _spellings(month)
-    )
-    return f"{feeds}/{{{months}}}"
+    ]
 
 
 def _spellings(number: int) -> list[str]:

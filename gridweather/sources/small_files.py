@@ -1,0 +1,131 @@
+"""Listing, reading and writing very many small files from Spark's tasks, through Arrow.
+
+Spark's file sources hold the whole listing in one process, and its writers end by moving every
+partition folder into place one after the other. With a file and a folder per document, these
+serial steps outlast the rest of a job. Here paths are ordinary rows, relative to a root folder,
+which Spark filters and shuffles like any others.
+"""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from gridweather.runtime import task_count
+from gridweather.sources.folders import Folder
+
+# Storage on which an upload becomes visible only once it is complete.
+_OBJECT_STORES = ("s3", "gcs")
+_BATCH_BYTES = 16 << 20
+_ENTRIES = "path string, size_bytes bigint, modified_micros bigint"
+
+
+def is_reachable(root: Folder) -> bool:
+    """Whether Arrow finds an existing folder, although it does not see Hadoop's settings."""
+    try:
+        storage, path = _connect(root.uri)
+        return storage.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def list_files(root: Folder, subfolders: Sequence[str]) -> DataFrame:
+    """Return (path, size_bytes, modified_at) for the files below ``root/*/subfolder``.
+
+    One task fetches the names in the root; all further listing is spread over the cluster.
+    """
+    start = root.spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    tops = _in_tasks(start, root, partial(_list, kind=FileType.Directory), _ENTRIES)
+    folders = (
+        tops.where(~F.col("path").rlike(r"\A[._]"))
+        .repartition(task_count(root.spark), "path")
+        .select("path", F.explode(F.lit(list(subfolders))).alias("subfolder"))
+        .select(F.concat_ws("/", "path", "subfolder").alias("path"))
+    )
+    return _in_tasks(folders, root, partial(_list, kind=FileType.File), _ENTRIES).select(
+        "path", "size_bytes", F.timestamp_micros("modified_micros").alias("modified_at")
+    )
+
+
+def read_files(files: DataFrame, root: Folder) -> DataFrame:
+    """Add to each row the ``content`` of the file at its ``path``."""
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return _in_tasks(files, root, _read, schema)
+
+
+def write_files(files: DataFrame, root: Folder) -> None:
+    """Write (path, text) rows, in each task's row order, replacing those files.
+
+    A file appears whole or not at all, and writing it again gives the same file, so there is
+    nothing to commit and a lost task is simply repeated.
+    """
+    written = _in_tasks(files.select("path", "text"), root, _write, "path string")
+    written.write.format("noop").mode("overwrite").save()
+
+
+def _in_tasks(
+    rows: DataFrame,
+    root: Folder,
+    step: Callable[[FileSystem, str, pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    uri = root.uri
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = _connect(uri)
+        for batch in batches:
+            yield from step(storage, f"{base}/", batch)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _connect(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
+def _list(
+    storage: FileSystem, base: str, folders: pa.RecordBatch, kind: FileType
+) -> Iterator[pa.RecordBatch]:
+    """List the files anywhere below these folders, or the folders directly in them."""
+    for folder in folders["path"].to_pylist():
+        below = FileSelector(
+            (base + folder).rstrip("/"), allow_not_found=True, recursive=kind == FileType.File
+        )
+        entries = [
+            (entry.path.removeprefix(base), entry.size or 0, (entry.mtime_ns or 0) // 1_000)
+            for entry in storage.get_file_info(below)
+            if entry.type == kind
+        ]
+        if entries:
+            yield pa.record_batch(list(zip(*entries)), ["path", "size_bytes", "modified_micros"])
+
+
+def _read(storage: FileSystem, base: str, files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    contents, size = [], 0
+    for end, path in enumerate(files["path"].to_pylist(), start=1):
+        with storage.open_input_file(base + path) as file:
+            contents.append(file.read())
+        size += len(contents[-1])
+        if size >= _BATCH_BYTES or end == len(files):
+            yield files[end - len(contents) : end].append_column("content", pa.array(contents))
+            contents, size = [], 0
+
+
+def _write(storage: FileSystem, base: str, files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for path, text in zip(files["path"].to_pylist(), files["text"]):
+        draft = final = base + path
+        if storage.type_name not in _OBJECT_STORES:
+            storage.create_dir(posixpath.dirname(final))
+            draft = f"{posixpath.dirname(final)}/.{uuid.uuid4().hex}.tmp"
+        with storage.open_output_stream(draft, compression=None) as stream:
+            stream.write(text.as_buffer())
+        if draft != final:
+            storage.move(draft, final)
+    yield files.select(["path"])
