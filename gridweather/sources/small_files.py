@@ -41,11 +41,14 @@ def list_files(root: Folder, subfolders: Sequence[str]) -> DataFrame:
 
     One task fetches the names in the root; all further listing is spread over the cluster.
     """
-    start = root.spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    spark = root.spark
+    # Spark sizes everything that follows by this row. Were it known to be one row, and not an RDD
+    # of unknown size, whole listings and their files would pass for small enough to broadcast.
+    start = spark.createDataFrame(spark.sparkContext.parallelize([("",)], 1), "path string")
     tops = _in_tasks(start, root, partial(_list, kind=FileType.Directory), _ENTRIES)
     folders = (
         tops.where(~F.col("path").rlike(r"\A[._]"))
-        .repartition(task_count(root.spark), "path")
+        .repartition(task_count(spark), "path")
         .select("path", F.explode(F.lit(list(subfolders))).alias("subfolder"))
         .select(F.concat_ws("/", "path", "subfolder").alias("path"))
     )

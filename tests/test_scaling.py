@@ -10,11 +10,12 @@ from gridweather import runtime, schemas
 from gridweather.errors import InvalidArgument
 from gridweather.layers import quality, silver
 from gridweather.periods import DateRange
+from gridweather.plans.ingest import land_raw
 from gridweather.queries.catalog import QUERIES
 from gridweather.queries.workspace import silver_tables
 from gridweather.sources import tables
 from gridweather.sources.snapshot import Snapshot
-from tests.building import climate_row, day, files_under, frame
+from tests.building import climate_payload, climate_row, day, files_under, frame, payloads
 from tests.comparing import snapshot_dir
 
 
@@ -91,6 +92,16 @@ def test_a_window_of_bronze_prunes_months_and_row_groups(spark, plan, warehouse)
     assert "GreaterThanOrEqual(fecha,2024-02-04), LessThan(fecha,2024-02-15)" in text
 
 
+def test_the_raw_zone_is_never_taken_to_be_small(spark, capsys, raw):
+    land_raw(payloads(spark, climate_payload(1)), raw)
+    huge = spark.range(10**12).select(F.col("id").cast("string").alias("source"))
+
+    for rows in (raw.stored_days(), raw.scan(), runtime.materialize(raw.scan())):
+        huge.join(rows, "source").explain()
+
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_intermediate_results_go_to_the_shared_folder_once(spark):
     folder = spark.conf.get(runtime.CHECKPOINT_SETTING)
     before = files_under(folder, "*/rdd-*/part-*").keys()
