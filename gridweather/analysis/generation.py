@@ -7,6 +7,7 @@ from gridweather.functions.paths import zone_of
 from gridweather.functions.times import month_start
 from gridweather.layers.gold import ZONE_DAY, enrich_generation, zone_weather
 from gridweather.layers.silver import NON_RENEWABLE, RENEWABLE, Silver
+from gridweather.operators.joins import salted_join
 from gridweather.operators.runs import spells
 from gridweather.runtime import materialize
 
@@ -72,15 +73,15 @@ def peak_days(silver: Silver, per_year: int = 3) -> DataFrame:
     best_first = Window.partitionBy("tecnologia_id", "anio").orderBy(
         F.desc("generacion_mwh"), "fecha"
     )
-    peaks = (
+    peaks = materialize(
         silver.generation.where(F.col("generacion_mwh").isNotNull())
         .select("tecnologia_id", "fecha", "generacion_mwh", zone_of())
         .withColumn("anio", F.year("fecha"))
-        .join(renewables, "tecnologia_id")
+        .join(renewables.select("tecnologia_id", "tecnologia_nombre"), "tecnologia_id")
         .withColumn("peak_rank", F.row_number().over(best_first))
         .where(F.col("peak_rank") <= per_year)
     )
-    return peaks.join(zone_weather(silver.weather), list(ZONE_DAY), "left").select(
+    return salted_join(peaks, zone_weather(silver.weather), ZONE_DAY, "left").select(
         "tecnologia_id",
         "anio",
         "peak_rank",

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gridweather.functions.paths import zone_of
 from gridweather.layers.gold import ZONE_DAY
+from gridweather.operators.joins import salted_join
 from gridweather.operators.sequences import group_medians
+from gridweather.runtime import materialize
 
 TEMPERATURE = "temperatura_media_c"
 
@@ -26,8 +28,9 @@ def departures(weather: DataFrame) -> DataFrame:
     The means are aggregated and joined back, where a window would put a zone's day in one task.
     """
     readings = zone_readings(weather)
-    means = readings.groupBy(*ZONE_DAY).agg(F.avg(TEMPERATURE).alias("zone_mean"))
-    return readings.join(means, list(ZONE_DAY)).select(
+    summary = F.avg(TEMPERATURE).alias("zone_mean"), F.count("*").alias("filas")
+    means = materialize(readings.groupBy(*ZONE_DAY).agg(*summary))
+    return salted_join(readings, means, ZONE_DAY, sizes=means).select(
         "zone_id",
         "estacion_id",
         F.unix_date("fecha").alias("day"),
@@ -52,14 +55,14 @@ def temperature_spikes(
 ) -> DataFrame:
     """List the readings far from their zone's median plus their station's usual offset."""
     readings = zone_readings(weather)
-    medians = (
+    medians = materialize(
         group_medians(readings, ZONE_DAY, TEMPERATURE)
         .where(F.col("filas") >= min_stations)
         .withColumnRenamed("median", "zone_median_c")
     )
     departure = F.col(TEMPERATURE) - F.col("zone_median_c")
     return (
-        readings.join(medians, list(ZONE_DAY))
+        salted_join(readings, medians, ZONE_DAY, sizes=medians)
         # A station has one reading per day, so the calendar bounds this window.
         .withColumn("offset", F.median(departure).over(Window.partitionBy("estacion_id")))
         .select(

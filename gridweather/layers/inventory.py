@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gridweather.errors import InvalidArgument
 from gridweather.functions.paths import DATA_FILE, dataset_of, folder_date, zone_of
+from gridweather.operators.joins import salted_join
 from gridweather.operators.ranges import day_spine, own_date
 from gridweather.periods import LOOKBACK_DAYS
+from gridweather.runtime import materialize
 from gridweather.schemas import FEED, FEED_DAY
 
 
@@ -35,12 +37,12 @@ def data_files(listing: DataFrame) -> DataFrame:
 
 
 def raw_inventory(listing: DataFrame) -> DataFrame:
-    """Return the data files of a listing; ``is_latest`` marks each feed's most recent day.
-
-    Paths are unique and a day has at most four spellings, so the calendar bounds a feed's window.
-    """
-    latest = F.max("raw_date").over(Window.partitionBy(*FEED))
-    return data_files(listing).withColumn("is_latest", F.col("raw_date") == latest)
+    """Return the data files of a listing; ``is_latest`` marks each feed's most recent day."""
+    files = materialize(data_files(listing))
+    summary = F.max("raw_date").alias("latest_day"), F.count("*").alias("filas")
+    marks = materialize(files.groupBy(*FEED).agg(*summary))
+    is_latest = (F.col("raw_date") == F.col("latest_day")).alias("is_latest")
+    return salted_join(files, marks, FEED, sizes=marks).select(*files.columns, is_latest)
 
 
 def high_water_marks(stored: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -79,6 +81,7 @@ def missing_days(stored: DataFrame, feeds: DataFrame, today: date) -> DataFrame:
     A 'pending' day will be fetched by the next catch-up. A 'hole' lies behind the high-water mark,
     where only a backfill reaches it.
     """
+    stored = materialize(stored.select(*FEED_DAY))
     expected = (
         high_water_marks(stored, feeds)
         .withColumn("start_date", F.coalesce("bootstrap_date", "earliest_day"))
@@ -106,7 +109,8 @@ def lookback_windows(feeds: DataFrame, run_date: date, days: int = LOOKBACK_DAYS
 def lookback_rows(rows: DataFrame, date_column: str, windows: DataFrame) -> DataFrame:
     """Keep the rows whose own date lies in the window of the feed that their file belongs to.
 
-    The result has the feed and its window as further columns.
+    The result has the feed and its window as further columns. If there are too many feeds to
+    broadcast, adaptive execution splits the rows of a large one.
     """
     fed = rows.withColumns({"source": zone_of(), "dataset": dataset_of()})
     in_window = own_date(rows, date_column).between(F.col("window_start"), F.col("window_end"))

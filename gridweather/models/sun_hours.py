@@ -11,6 +11,7 @@ from gridweather.functions.stats import clip
 from gridweather.layers.gold import ZONE_DAY
 from gridweather.models.features import season
 from gridweather.models.scoring import Backtest, evaluate, mean_absolute_error
+from gridweather.operators.joins import salted_join
 from gridweather.operators.least_squares import fit_line, predict
 from gridweather.operators.reshape import named
 from gridweather.periods import as_day
@@ -45,6 +46,7 @@ def impute_sun_hours(weather: DataFrame, split_day: date | str) -> Backtest:
             *(F.avg(sign).alias(f"zone_{sign}") for sign in signs),
             F.sum(F.when(is_training, sun)).alias("training_sun"),
             F.count_if(is_training).alias("training_rows"),
+            F.count("*").alias("filas"),
         )
     )
     mean_sun = F.try_divide(F.sum("training_sun"), F.sum("training_rows")).alias("sun")
@@ -58,7 +60,7 @@ def impute_sun_hours(weather: DataFrame, split_day: date | str) -> Backtest:
     # Clear skies add more hours to a long day than to a short one.
     features = [winter, spring, *in_zone, *at_station, in_zone[0] * winter, in_zone[1] * winter]
 
-    rows = rows.join(zone_days, list(ZONE_DAY))
+    rows = salted_join(rows, zone_days, ZONE_DAY, sizes=zone_days)
     fit = fit_line(rows.where(is_training), sun, features, ridge=1.0)
     estimate = F.round(clip(predict(fit, features), 0.0, float(MAX_SUN_HOURS)), 4)
     estimates = rows.where(~is_training).select(

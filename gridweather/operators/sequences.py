@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridweather.operators.upsert import look_up
+from gridweather.operators.joins import look_up
 from gridweather.runtime import materialize, task_count
 
 # Spark's median keeps a count per distinct value of a group in memory; this many take some 3 MB.

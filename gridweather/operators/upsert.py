@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridweather.errors import RepeatedKey
+from gridweather.operators.joins import same_keys
 
 
 def upsert(
@@ -37,29 +38,13 @@ def upsert(
     if action_column:
         action = F.when(~in_batch, "kept").when(in_target, "updated").otherwise("inserted")
         columns.append(action.alias(action_column))
-    same_keys = _same_keys("old", "new", keys)
+    matches = same_keys("old", "new", keys)
     if not target_repeats:
-        return old.join(new, same_keys, "full").select(*columns)
+        return old.join(new, matches, "full").select(*columns)
 
-    inserted = new.join(target.select(*keys).distinct().alias("old"), same_keys, "left_anti")
+    inserted = new.join(target.select(*keys).distinct().alias("old"), matches, "left_anti")
     inserted = inserted.select(*target.columns, *([F.lit("inserted")] if action_column else []))
-    return old.join(new, same_keys, "left").select(*columns).union(inserted)
-
-
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the other columns of ``lookup`` to every row, with null keys matching each other."""
-    added = [f"lookup.{name}" for name in lookup.columns if name not in keys]
-    return (
-        rows.alias("rows")
-        .join(lookup.alias("lookup"), _same_keys("rows", "lookup", keys), "left")
-        .select("rows.*", *added)
-    )
-
-
-def with_match_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add a column that tells whether ``other`` has each row's key."""
-    found = other.select(*keys).distinct().withColumn(name, F.lit(True))
-    return rows.join(found, list(keys), "left").fillna({name: False})
+    return old.join(new, matches, "left").select(*columns).union(inserted)
 
 
 def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
@@ -68,7 +53,3 @@ def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
     example = sizes.where(F.col("_rows") > 1).select(*keys).first()
     if example is not None:
         raise RepeatedKey(f"the batch repeats the key {example.asDict()}")
-
-
-def _same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
-    return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]

@@ -26,8 +26,8 @@ from gridweather.layers.payloads import (
     raw_manifest,
     validate_payloads,
 )
+from gridweather.operators.joins import key_flags, salted_join, with_match_flag
 from gridweather.operators.ranges import date_window, day_spine, span
-from gridweather.operators.upsert import with_match_flag
 from gridweather.periods import DateRange, as_day
 from gridweather.runtime import concurrently, materialize, task_count
 from gridweather.schemas import FEED, FEED_DAY
@@ -88,7 +88,7 @@ def ingest_day(
     wanted = feeds.select(*FEED, F.lit(day).alias("raw_date"))
     stored = _with_listed(raw.stored_days(DateRange.day(day)), listing)
     stored = stored.where(F.col("raw_date") == day)
-    days = _decide(payloads, with_match_flag(wanted, stored, FEED_DAY, "stored"))
+    days = _decide(wanted.join(_known_days(payloads, stored=stored), list(FEED_DAY), "left"))
     outcome = (
         F.when(F.col("outcome") == FAILED, FAILED)
         .when(F.col("stored"), "replaced")
@@ -118,11 +118,11 @@ def backfill(
     requests = _reviewed(requests, feeds)
     accepted = requests.where("accepted")
     payloads = _within_span(payloads, accepted)
-    stored = _with_listed(raw.stored_days(), listing)
-    wanted = with_match_flag(day_spine(accepted), stored, FEED_DAY, "stored")
+    known = _known_days(payloads, stored=_with_listed(raw.stored_days(), listing))
+    wanted = salted_join(day_spine(accepted), known, FEED_DAY, "left")
     replace = F.col("replace_existing").eqNullSafe(True) if overwrite is None else F.lit(overwrite)
     stop_by = ["request_id"] if fail_fast else None
-    days = _decide(payloads, wanted, skip=F.col("stored") & ~replace, stop_by=stop_by)
+    days = _decide(wanted, skip=F.col("stored") & ~replace, stop_by=stop_by)
     summary = _request_summary(requests, days)
     result = _carry_out("backfill", payloads, raw, days, summary, F.col("status") != OK)
     if fail_fast:
@@ -157,17 +157,17 @@ def resume_backfill(
     requests = _reviewed(requests, feeds)
     accepted = requests.where("accepted")
     payloads = _within_span(payloads, accepted)
-    wanted = with_match_flag(day_spine(accepted), raw.stored_days(), FEED_DAY, "in_zone")
-    skip = F.col("in_zone")
-    if listing is not None:
-        wanted = with_match_flag(wanted, data_files(listing), FEED_DAY, "listed")
-        skip = F.col("listed")
+    in_zone = raw.stored_days()
+    began_with = in_zone if listing is None else data_files(listing)
+    known = _known_days(payloads, in_zone=in_zone, began_with=began_with)
+    wanted = salted_join(day_spine(accepted), known, FEED_DAY, "left")
+    skip = F.col("began_with")
     if raw.audit.exists(BACKFILL_JOURNAL):
         journal = raw.audit.read(BACKFILL_JOURNAL)
         wanted = with_match_flag(wanted, journal, BACKFILL_JOURNAL.keys, "done")
         skip |= F.col("done")
-    days = _decide(payloads, wanted, skip=skip)
-    summary, unstored = _request_summary(requests, days), days.where(~F.col("in_zone"))
+    days = _decide(wanted, skip=skip)
+    summary, unstored = _request_summary(requests, days), days.where(F.col("in_zone").isNull())
     result = _carry_out("backfill_resume", payloads, raw, unstored, summary, F.col("status") != OK)
     _journal(raw, days)
     return result
@@ -196,7 +196,8 @@ def catch_up(
     ranges = materialize(pending_ranges(high_water_marks(stored, feeds), today))
     payloads = _within_span(payloads, ranges)
     wanted = day_spine(ranges.select(*FEED, "start_date", "end_date"))
-    days = _decide(payloads, wanted, stop_by=FEED if fail_fast else None)
+    wanted = wanted.join(_known_days(payloads), list(FEED_DAY), "left")
+    days = _decide(wanted, stop_by=FEED if fail_fast else None)
     status = (
         F.when(F.col("status") != "pending", F.col("status"))
         .when(F.col(FAILED) > 0, FAILED)
@@ -265,23 +266,27 @@ def _within_span(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
     return date_window(payloads, "requested_date", days) if days else payloads.limit(0)
 
 
+def _known_days(payloads: DataFrame, **flags: DataFrame) -> DataFrame:
+    """One row per feed day, with its best attempt and, as true or null, the tables that have it."""
+    attempts = best_attempts(validate_payloads(payloads))
+    known = attempts.withColumn("raw_date", F.col("requested_date"))
+    for name, days in flags.items():
+        known = known.join(key_flags(days, FEED_DAY, name), list(FEED_DAY), "full")
+    return known
+
+
 def _decide(
-    payloads: DataFrame,
-    wanted: DataFrame,
-    skip: Column | None = None,
-    stop_by: Sequence[str] | None = None,
+    wanted: DataFrame, skip: Column | None = None, stop_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Give each wanted feed day its ``outcome`` and the columns of its best attempt.
+    """Fix the ``outcome`` of wanted feed days that have the columns of :func:`_known_days`.
 
     With ``stop_by``, the days after the first failure of each such range are not attempted and
     left out. A range has one row per day, so the calendar bounds that window.
     """
-    attempts = best_attempts(validate_payloads(payloads))
-    attempts = attempts.withColumn("raw_date", F.col("requested_date"))
     outcome = F.when(F.col("status") == OK, DOWNLOADED).otherwise(FAILED)
     if skip is not None:
         outcome = F.when(skip, SKIPPED).otherwise(outcome)
-    days = wanted.join(attempts, list(FEED_DAY), "left").withColumn("outcome", outcome)
+    days = wanted.withColumn("outcome", outcome)
     if stop_by:
         failed_day = F.when(F.col("outcome") == FAILED, F.col("raw_date"))
         days = days.withColumn("stop", F.min(failed_day).over(Window.partitionBy(*stop_by)))
@@ -319,9 +324,9 @@ def _manifest(days: DataFrame) -> DataFrame:
 
 def _reviewed(requests: DataFrame, feeds: DataFrame) -> DataFrame:
     """Mark as ``accepted`` the requests for a known feed with two bounds in the right order."""
-    in_order = (F.col("start_date") <= F.col("end_date")).eqNullSafe(True)
-    reviewed = with_match_flag(requests, feeds, FEED, "accepted")
-    return materialize(reviewed.withColumn("accepted", F.col("accepted") & in_order))
+    accepted = F.col("accepted") & (F.col("start_date") <= F.col("end_date"))
+    reviewed = salted_join(requests, key_flags(feeds, FEED, "accepted"), FEED, "left")
+    return materialize(reviewed.withColumn("accepted", accepted.eqNullSafe(True)))
 
 
 def _request_summary(requests: DataFrame, days: DataFrame) -> DataFrame:

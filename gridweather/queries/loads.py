@@ -10,9 +10,9 @@ from gridweather.layers import inventory, silver
 from gridweather.layers.bronze import discover_climate_fields, field_columns
 from gridweather.layers.datasets import BALANCE, CLIMATE, Dataset
 from gridweather.operators.casting import cast_columns
+from gridweather.operators.joins import look_up
 from gridweather.operators.ranges import date_window, own_date, span
 from gridweather.operators.reshape import as_rows
-from gridweather.operators.upsert import look_up
 from gridweather.periods import DateRange, as_day
 from gridweather.plans import refresh, update
 from gridweather.queries.workspace import TODAY, Workspace, per_bronze_table, scheduled_time

@@ -87,15 +87,17 @@ def raw_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_ranges(spark: SparkSession, data_dir: str, today: date | str = TODAY) -> DataFrame:
     """Show, without writing, each feed's high-water mark and the days a catch-up would fetch."""
-    feeds = Snapshot(spark, data_dir)["feeds"]
-    marks = inventory.high_water_marks(raw_inventory(spark, data_dir), feeds)
+    snapshot = Snapshot(spark, data_dir)
+    stored = inventory.data_files(snapshot["raw_listing"])
+    marks = inventory.high_water_marks(stored, snapshot["feeds"])
     return inventory.pending_ranges(marks, as_day(today))
 
 
 def missing_raw_days(spark: SparkSession, data_dir: str, today: date | str = TODAY) -> DataFrame:
     """List the published days that each feed lacks, as holes or as still pending."""
-    feeds = Snapshot(spark, data_dir)["feeds"]
-    return inventory.missing_days(raw_inventory(spark, data_dir), feeds, as_day(today))
+    snapshot = Snapshot(spark, data_dir)
+    stored = inventory.data_files(snapshot["raw_listing"])
+    return inventory.missing_days(stored, snapshot["feeds"], as_day(today))
 
 
 def sidecar_audit(spark: SparkSession, data_dir: str) -> DataFrame:

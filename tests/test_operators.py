@@ -14,6 +14,7 @@ from gridweather.operators import checks, profile
 from gridweather.operators.casting import cast_columns
 from gridweather.operators.components import connected_components
 from gridweather.operators.dedupe import dedupe, dedupe_with_earliest
+from gridweather.operators.joins import salted_join
 from gridweather.operators.least_squares import fit_line, predict
 from gridweather.operators.ranges import date_window, day_spine
 from gridweather.operators.sequences import group_medians, with_previous
@@ -176,6 +177,21 @@ def test_medians_are_exact_whether_counted_or_ranked_in_slices(spark, skewed, ma
     }
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_leaves_no_task_a_hot_key(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    key = F.expr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 101 > 0 THEN id % 500 END").alias("key")
+    rows = spark.range(40_000).select(key, "id")
+    lookup = spark.range(400).selectExpr("id AS key", "-id AS value")
+
+    joined = salted_join(rows, lookup, ["key"], how)
+
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert per_task.agg(F.max("count")).first()[0] < 10_000
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (999, 999)]

@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 from gridweather import runtime, schemas
 from gridweather.errors import InvalidArgument
 from gridweather.layers import quality, silver
+from gridweather.layers.inventory import lookback_rows, lookback_windows
 from gridweather.periods import DateRange
 from gridweather.plans.ingest import land_raw
 from gridweather.queries.catalog import QUERIES
 from gridweather.queries.workspace import silver_tables
 from gridweather.sources import tables
 from gridweather.sources.snapshot import Snapshot
-from tests.building import climate_payload, climate_row, day, files_under, frame, payloads
+from tests.building import (
+    climate_payload,
+    climate_row,
+    day,
+    feeds,
+    file_of,
+    files_under,
+    frame,
+    payloads,
+)
 from tests.comparing import snapshot_dir
 
 
@@ -92,6 +102,23 @@ def test_a_window_of_bronze_prunes_months_and_row_groups(spark, plan, warehouse)
     assert "GreaterThanOrEqual(fecha,2024-02-04), LessThan(fecha,2024-02-15)" in text
 
 
+def test_a_large_feed_is_split_when_the_feeds_are_too_many_to_broadcast(spark, configure, plan):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    bronze = spark.range(20_000, numPartitions=4).select(
+        F.lit(file_of("z1", schemas.CLIMATE_DATASET, 1)).alias("source_file"),
+        F.date_add(F.lit(day(1)), (F.col("id") % 20).cast("int")).alias("fecha"),
+        "id",
+    )
+    windows = lookback_windows(feeds(spark, "z1", "z2"), day(17))
+
+    rows = lookback_rows(runtime.materialize(bronze), "fecha", windows)
+
+    assert len(rows.collect()) == 14_000
+    assert "skew=true" in plan(rows)
+
+
 def test_the_raw_zone_is_never_taken_to_be_small(spark, capsys, raw):
     land_raw(payloads(spark, climate_payload(1)), raw)
     huge = spark.range(10**12).select(F.col("id").cast("string").alias("source"))
