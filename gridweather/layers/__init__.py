@@ -1 +1 @@
-"""The transformations between layers, as pure functions from DataFrames to DataFrames."""
+"""The transformations between layers, as functions from DataFrames to DataFrames."""

@@ -14,7 +14,11 @@ from gridweather.sources.tables import Table
 
 @dataclass(frozen=True)
 class Dataset:
-    """A dataset's tables, the steps between them, and what its load reports look at."""
+    """A dataset's tables, the steps between them, and what its load reports look at.
+
+    Reports count bronze rows by ``breakdown``, and nulls in bronze's ``watched_values`` and the
+    fact's ``watched_measures``. ``discover_fields`` is set where records may gain fields.
+    """
 
     name: str
     default_lag_days: int
@@ -37,6 +41,7 @@ class Dataset:
         return dedupe(rows, self.bronze.keys, order)
 
 
+# Balance is usually published the next day, and climate after three days.
 BALANCE = Dataset(
     name=BALANCE_DATASET,
     default_lag_days=1,
@@ -50,6 +55,7 @@ BALANCE = Dataset(
     breakdown="is_composite",
     watched_values=("value",),
     watched_measures=("generacion_mwh",),
+    # A full document has 17 technologies and 4 subtotals.
     rows_per_file=21,
 )
 

@@ -8,6 +8,7 @@ from typing import Self
 
 from gridweather.errors import InvalidArgument
 
+# How many published days a daily run merges again, to pick up late and corrected rows.
 LOOKBACK_DAYS = 14
 
 

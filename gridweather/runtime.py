@@ -44,7 +44,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A DataFrame that came from this function is returned as it is.
+    """
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
         rows = rows.checkpoint()

@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream makes checkpoints in every batch; Spark removes each once it is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the number of stations, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A job runs many similar plans, which can then share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -21,6 +21,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from gridweather.runtime import task_count
 from gridweather.sources.folders import Folder
 
+# Set to false where the executors lack the credentials or libraries that Arrow would need.
+ARROW_SETTING = "spark.gridweather.raw.useArrow"
+
 # Storage on which an upload becomes visible only once it is complete.
 _OBJECT_STORES = ("s3", "gcs")
 _BATCH_BYTES = 16 << 20
@@ -29,6 +32,8 @@ _ENTRIES = "path string, size_bytes bigint, modified_micros bigint"
 
 def is_reachable(root: Folder) -> bool:
     """Whether Arrow finds an existing folder, although it does not see Hadoop's settings."""
+    if root.spark.conf.get(ARROW_SETTING, "true").lower() == "false":
+        return False
     try:
         storage, path = _connect(root.uri)
         return storage.get_file_info(path).type == FileType.Directory
