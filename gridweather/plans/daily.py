@@ -19,6 +19,7 @@ from gridweather.plans.gold import build_calendar, build_gold
 from gridweather.plans.ingest import IngestResult, catch_up
 from gridweather.plans.update import merge_bronze, merge_dimension, merge_fact
 from gridweather.runtime import concurrently
+from gridweather.schemas import FEED
 from gridweather.sources.raw_zone import RawZone
 from gridweather.sources.warehouse import Warehouse
 
@@ -37,9 +38,14 @@ class Stage(IntEnum):
 
 @dataclass(frozen=True)
 class DailyResult:
-    """How the catch-up went, the mart if gold was built, and the checks that failed."""
+    """How the catch-up went, the mart if gold was built, and the checks that failed.
+
+    ``unmerged_from`` is set if the catch-up reached back further than the lookback, as on a first
+    run or after a long pause. From that day on, raw days need an update or a refresh of their own.
+    """
 
     ingest: IngestResult
+    unmerged_from: date | None
     mart: DataFrame | None = None
     failed_checks: tuple[FailedCheck, ...] = ()
 
@@ -74,6 +80,9 @@ def run_daily(
     run_date, loaded_at = as_day(run_date, "run date"), as_load_time(loaded_at)
     windows = lookback_windows(feeds, run_date, lookback_days)
     ingest = catch_up(payloads, raw, feeds, run_date, bootstrap_date=bootstrap_date)
+    unmerged_from = _first_day_before_windows(ingest, windows)
+    if unmerged_from:
+        logger.warning("days from %s on lie before the lookback and are not merged", unmerged_from)
 
     def merge_windows(dataset: Dataset) -> None:
         own_windows = windows.where(F.col("dataset") == dataset.name)
@@ -92,12 +101,18 @@ def run_daily(
     if stop_after >= Stage.BRONZE:
         concurrently(raw.spark, *(partial(merge_windows, each) for each in DATASETS.values()))
     if stop_after < Stage.GOLD:
-        return DailyResult(ingest)
+        return DailyResult(ingest, unmerged_from)
 
     try:
         built = build_gold(warehouse)
     except ChecksFailed as error:
         logger.error("gold was not built; %s", error)
-        return DailyResult(ingest, failed_checks=error.failed)
+        return DailyResult(ingest, unmerged_from, failed_checks=error.failed)
     build_calendar(warehouse)
-    return DailyResult(ingest, built.mart, built.failed_checks)
+    return DailyResult(ingest, unmerged_from, built.mart, built.failed_checks)
+
+
+def _first_day_before_windows(ingest: IngestResult, windows: DataFrame) -> date | None:
+    loaded = ingest.summary.where(F.col("downloaded") > 0).join(windows, list(FEED))
+    early = loaded.where(F.col("start_date") < F.col("window_start"))
+    return early.agg(F.min("start_date")).first()[0]

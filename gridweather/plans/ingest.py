@@ -152,7 +152,7 @@ def resume_backfill(
     """Go through stopped requests again, replacing nothing and carrying on after failures.
 
     A request skips the days that the journal shows it has stored, and those in the ``listing``
-    that it began with or, without one, in the zone. No stored document is written again.
+    that it began with or, without one, in the zone. No stored day fails or is written again.
     """
     requests = _reviewed(requests, feeds)
     accepted = requests.where("accepted")
@@ -161,7 +161,7 @@ def resume_backfill(
     began_with = in_zone if listing is None else data_files(listing)
     known = _known_days(payloads, in_zone=in_zone, began_with=began_with)
     wanted = salted_join(day_spine(accepted), known, FEED_DAY, "left")
-    skip = F.col("began_with")
+    skip = F.col("began_with") | (F.col("in_zone") & ~F.col("status").eqNullSafe(OK))
     if raw.audit.exists(BACKFILL_JOURNAL):
         journal = raw.audit.read(BACKFILL_JOURNAL)
         wanted = with_match_flag(wanted, journal, BACKFILL_JOURNAL.keys, "done")

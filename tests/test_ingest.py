@@ -119,6 +119,17 @@ def test_a_stopped_backfill_resumes_without_writing_a_day_again(spark, raw, clim
     assert written.items() < files_under(raw.root.path, "z1/**/*").items()
 
 
+def test_a_resumed_backfill_does_not_fail_a_stored_day_that_its_listing_lacks(
+    spark, raw, climate_feed, fetched, store_old
+):
+    store_old(3)
+    wanted, listing = requests(spark, (day(3), day(4), None)), frame(spark, schemas.RAW_LISTING, [])
+
+    resumed = ingest.resume_backfill(fetched, raw, climate_feed, wanted, listing=listing)
+
+    assert rows_of(resumed.summary, *COUNTS) == [(1, "ok", 1, 1, 0)]
+
+
 def test_catch_up_respects_the_lag_and_leaves_holes_to_a_backfill(raw, climate_feed, fetched):
     def catch_up(today):
         result = ingest.catch_up(fetched, raw, climate_feed, day(today))

@@ -232,6 +232,13 @@ def test_a_restarted_daily_run_ends_like_an_unbroken_one(
     assert files_under(raw.root.path, "z1/**/*") == documents
 
 
+def test_a_daily_run_tells_when_it_stored_days_that_its_lookback_misses(spark, raw, warehouse):
+    run = partial(daily_runner(spark, raw, warehouse), lookback_days=2, stop_after=Stage.RAW)
+
+    assert run(run_date=day(34)).unmerged_from == day(29)
+    assert run(run_date=day(35)).unmerged_from is None
+
+
 def test_a_null_key_stops_a_daily_run_before_gold(spark, raw, warehouse):
     result = daily_runner(spark, raw, warehouse, climate_payload(30, record(None, 30)))()
 
