@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridweather.operators.joins import salted_join
 from gridweather.runtime import materialize
 
 
@@ -12,11 +13,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by its least node, which itself gets no row. This alternates the
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014): the edges never grow in number, and even a long chain needs only a logarithmic
-    number of passes. Neighbours are reduced to their minimum, never listed, so hubs are harmless.
+    number of passes. Neighbours are reduced to their minimum, never listed, and a hub's edges are
+    spread over many tasks wherever they are joined.
     """
     links = materialize(_downward(edges.toDF("node", "parent")))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links.withColumnRenamed("parent", "component")
 
 
@@ -34,7 +36,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every edge past its parent, at that parent's lowest parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select(
+    return salted_join(links, grandparents, ["parent"], "left").select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
@@ -42,7 +44,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its lowest parent, and hang its other parents below that one."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_lowest_parents(links), "node", "left")
+    joined = salted_join(links, _lowest_parents(links), ["node"], "left")
     return _downward(joined.select(moved.alias("node"), F.col("lowest").alias("parent")))
 
 
