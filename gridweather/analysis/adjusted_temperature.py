@@ -2,31 +2,24 @@
 
 Each reading is explained as its day's level plus its station's offset, by least squares. Given the
 levels, an offset is just the station's mean residual, so the offsets can be eliminated. What
-remains is one linear equation per day, whose coefficients Spark sums over the stations. Only those
-sums, which the calendar bounds, leave the cluster.
+remains is one linear equation per day. Its matrix is never formed: each step of the solver is one
+pass over the stations, and only a sum per day leaves the cluster.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweather.runtime import materialize
 
-# Up to this many days the day-by-day matrix (32 MB) is summed in a single pass. Beyond, it is never
-# formed, and each step of the solver is a pass over the stations instead.
-MAX_MATRIX_DAYS = 2_000
-
-_STATIONS_PER_PRODUCT = 1_000
 _RELATIVE_TOLERANCE = 1e-11
 
 
-def adjusted_temperature(weather: DataFrame, max_matrix_days: int = MAX_MATRIX_DAYS) -> DataFrame:
+def adjusted_temperature(weather: DataFrame) -> DataFrame:
     """Return each day's readings, their plain mean and the day's level, ``adjusted_mean_c``.
 
     Among stations that are connected through shared days, the offsets average 0.
@@ -56,7 +49,8 @@ def adjusted_temperature(weather: DataFrame, max_matrix_days: int = MAX_MATRIX_D
         .sort_values("day")
     )
     if len(days):
-        multiply = _normal_operator(stations, days, max_matrix_days)
+        reported = materialize(stations.select("series.day"))
+        multiply = partial(_left_sides, reported, *days[["day", "readings"]].to_numpy().T)
         system = (days[name].to_numpy() for name in ("excess", "weight", "adjusted_mean_c"))
         days["adjusted_mean_c"] = _conjugate_gradient(multiply, *system)
 
@@ -67,60 +61,23 @@ def adjusted_temperature(weather: DataFrame, max_matrix_days: int = MAX_MATRIX_D
     ).select(F.date_from_unix_date("day").alias("fecha"), *result)
 
 
-def _normal_operator(
-    stations: DataFrame, days: pd.DataFrame, max_matrix_days: int
-) -> Callable[[np.ndarray], np.ndarray]:
-    """Return the left-hand side of the days' equations as a function of the levels."""
-    numbers, readings = days["day"].to_numpy(), days["readings"].to_numpy()
-    if len(numbers) <= max_matrix_days:
-        overlaps = _sum_over_stations(stations, partial(_overlaps, numbers))
-        return lambda levels: readings * levels - overlaps @ levels
-
-    def multiply(levels: np.ndarray) -> np.ndarray:
-        sums = _sum_over_stations(stations, partial(_mean_levels, numbers, levels))
-        return readings * levels - sums[0]
-
-    return multiply
-
-
-def _mean_levels(days: np.ndarray, levels: np.ndarray, reported: pd.Series) -> np.ndarray:
-    """One row that gives each day the sum of its stations' mean levels."""
-    sums = np.zeros((1, len(days)))
-    for own_days in reported.map(days.searchsorted):
-        sums[0, own_days] += levels[own_days].mean()
-    return sums
-
-
-def _overlaps(days: np.ndarray, reported: pd.Series) -> np.ndarray:
-    """The matrix that turns any levels into their :func:`_mean_levels`."""
-    present = np.zeros((len(reported), len(days)))
-    for row, own_days in zip(present, reported):
-        row[days.searchsorted(own_days)] = 1.0
-    return (present / present.sum(axis=1, keepdims=True)).T @ present
-
-
-def _sum_over_stations(stations: DataFrame, part: Callable[[pd.Series], np.ndarray]) -> np.ndarray:
-    """Add up the matrices that ``part`` makes from the reported days of a few stations each."""
-
-    def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(
-            part(batch["day"].iloc[start : start + _STATIONS_PER_PRODUCT])
-            for batch in batches
-            for start in range(0, len(batch), _STATIONS_PER_PRODUCT)
-        )
-        if isinstance(total, np.ndarray):
-            yield pd.DataFrame({"row": range(len(total)), "sums": list(total)})
-
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
-    rows = (
-        stations.select("series.day")
-        .mapInPandas(task_total, "row int, sums array<double>")
-        .groupBy("row")
-        .agg(total.alias("sums"))
-        .toArrow()
-        .sort_by("row")
-    )
-    return np.stack(rows["sums"].to_numpy())
+def _left_sides(
+    reported: DataFrame, days: np.ndarray, readings: np.ndarray, levels: np.ndarray
+) -> np.ndarray:
+    """For each day, its level less the mean level of each station that reported on it, summed."""
+
+    def mean_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(days))
+        for batch in batches:
+            stations = batch["day"].value_parent_indices().to_numpy()
+            places = days.searchsorted(batch["day"].flatten().to_numpy())
+            means = np.bincount(stations, levels[places]) / np.bincount(stations)
+            sums += np.bincount(places, means[stations], len(days))
+        yield pa.record_batch({"day": days, "part": sums})
+
+    parts = reported.mapInArrow(mean_levels, "day bigint, part double")
+    sums = parts.groupBy("day").agg(F.sum("part").alias("sum")).toArrow().sort_by("day")
+    return readings * levels - sums["sum"].to_numpy()
 
 
 def _conjugate_gradient(

@@ -38,6 +38,6 @@ def mean_squared_error(actual: Column, estimate: Column | float) -> Column:
 
 
 def area_under_roc(rows: DataFrame, label: Column, score: Column) -> float:
-    """The chance that a positive row scores above a negative one."""
+    """The chance that a positive row scores above a negative one, from the whole ROC curve."""
     ranked = rows.select(label.cast("double").alias("label"), score.alias("rawPrediction"))
-    return BinaryClassificationEvaluator().evaluate(ranked)
+    return BinaryClassificationEvaluator(numBins=0).evaluate(ranked)

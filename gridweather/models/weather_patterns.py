@@ -13,8 +13,6 @@ from gridweather.operators.neighbours import nearest_neighbours
 from gridweather.periods import as_day
 from gridweather.runtime import materialize
 
-_POINTS_PER_TASK = 200_000
-
 
 def analog_days(
     zone_mart: DataFrame, split_day: date | str, analogs: int = 5, tolerance: float = 0.005
@@ -37,19 +35,20 @@ def analog_days(
     )
 
 
-def weather_regimes(zone_mart: DataFrame, regimes: int = 6) -> DataFrame:
-    """Cluster zone days by k-means, numbering regimes from the coldest, with their mean shares."""
-    days = _weather_points(zone_mart)
-    size = days.count()
-    # k-means draws its first centres per partition. A layout that follows from the data alone, and
-    # points free of summation noise, make it find the same regimes on any cluster.
+def weather_regimes(zone_mart: DataFrame, regimes: int = 6, partitions: int = 32) -> DataFrame:
+    """Cluster zone days by k-means, numbering regimes from the coldest, with their mean shares.
+
+    k-means draws its first centres per partition. A fixed number of hash ``partitions``, and points
+    free of summation noise, make it find the same regimes on any cluster.
+    """
     point = array_to_vector(F.array(*(F.round(axis, 6) for axis in WEATHER_AXES)))
     points = materialize(
-        days.repartition(size // _POINTS_PER_TASK + 1, *ZONE_DAY)
+        _weather_points(zone_mart)
+        .repartition(partitions, *ZONE_DAY)
         .sortWithinPartitions(*ZONE_DAY)
         .select(*ZONE_DAY, "porcentaje_renovable", point.alias("features"))
     )
-    if size:
+    if not points.isEmpty():
         model = KMeans(k=regimes, seed=1, initSteps=regimes - 1, tol=0.01, maxIter=50).fit(points)
         centres = [tuple(centre) for centre in model.clusterCenters()]
         numbers = F.lit([sorted(centres).index(centre) for centre in centres])

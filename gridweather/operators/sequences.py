@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from gridweather.operators.joins import look_up
 from gridweather.runtime import materialize, task_count
 
-# Spark's median keeps a count per distinct value of a group in memory; this many take some 3 MB.
-MAX_COUNTED_VALUES = 100_000
-
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
@@ -26,29 +23,24 @@ def with_previous(
     return sliced.select(*rows.columns, previous.otherwise(F.col("_carried")).alias(name))
 
 
-def group_medians(
-    rows: DataFrame, keys: Sequence[str], column: str, max_values: int = MAX_COUNTED_VALUES
-) -> DataFrame:
+def group_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Return each key's exact ``median`` and its number of non-null values, ``filas``.
 
-    Instruments report few distinct values, and then one aggregate will do. A column with more than
-    ``max_values`` of them is ranked in slices instead, so no task holds all values of a key.
+    Rows are counted per key and value, which leaves few of an instrument's readings. Those counts
+    are ranked in slices, so no task holds all values of a key.
     """
-    rows = rows.select(*keys, column).dropna(subset=column)
-    if rows.agg(F.approx_count_distinct(column)).first()[0] <= max_values:
-        median = F.median(column).alias("median")
-        return rows.groupBy(*keys).agg(F.count("*").alias("filas"), median)
+    counts = rows.dropna(subset=column).groupBy(*keys, column).agg(F.count("*").alias("_copies"))
 
     def position(slices: WindowSpec) -> Column:
         before = F.sum("_summary").over(slices) - F.col("_summary")
         total = F.sum("_summary").over(Window.partitionBy(*keys))
         return F.struct(before.alias("before"), total.alias("filas"))
 
-    sliced, inside = _slices(rows, keys, [column], F.count("*"), position)
-    rank = F.col("_carried.before") + F.row_number().over(inside)
+    sliced, inside = _slices(counts, keys, [column], F.sum("_copies"), position)
+    up_to = F.col("_carried.before") + F.sum("_copies").over(inside)
     return (
-        sliced.select(*keys, column, "_carried.filas", rank.alias("rank"))
-        .where(F.abs(2 * F.col("rank") - F.col("filas") - 1) <= 1)
+        sliced.select(*keys, column, "_copies", "_carried.filas", up_to.alias("_up_to"))
+        .where("filas BETWEEN 2 * (_up_to - _copies) AND 2 * _up_to")
         .groupBy(*keys, "filas")
         .agg(F.avg(column).alias("median"))
     )
@@ -65,11 +57,7 @@ def _slices(
 
     ``carry`` computes that from the ``_summary`` column, given a window over a key's slices.
     """
-    # The row's number lets a slice end inside a long run of ties.
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    ranged = materialize(numbered).repartitionByRange(
-        task_count(rows.sparkSession), *keys, *order, "_row"
-    )
+    ranged = materialize(rows).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     # Range bounds are sampled, so the slices are fixed before they are used twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]

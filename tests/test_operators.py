@@ -165,11 +165,10 @@ def test_previous_values_carry_across_the_slices_of_a_hot_key(spark, skewed):
     assert rows_of(result, "key", "position", "previous") == rows_of(as_table(spark, shifted))
 
 
-@pytest.mark.parametrize("max_values", [0, 100_000])
-def test_medians_are_exact_whether_counted_or_ranked_in_slices(spark, skewed, max_values):
+def test_medians_are_exact_across_the_slices_of_a_hot_key(spark, skewed):
     rows = as_table(spark, {**skewed, "hot": [*skewed["hot"], None], "empty": [None]})
 
-    medians = group_medians(rows, ["key"], "value", max_values)
+    medians = group_medians(rows, ["key"], "value")
 
     assert {key: (count, median) for key, count, median in rows_of(medians)} == {
         key: (len(values), pytest.approx(statistics.median(values)))

@@ -159,8 +159,7 @@ def test_level_shifts_of_a_snapshot(spark):
     assert_same_rows(shifts, table(shifts.columns, expected))
 
 
-@pytest.mark.parametrize("max_matrix_days", [0, 1_000])
-def test_adjusted_temperature_centres_each_connected_set_of_stations(spark, max_matrix_days):
+def test_adjusted_temperature_centres_each_connected_set_of_stations(spark):
     rng = np.random.default_rng(3)
     spans = [
         {"A": range(1, 5), "B": range(4, 7), "C": range(6, 9), "D": [2]},
@@ -173,7 +172,7 @@ def test_adjusted_temperature_centres_each_connected_set_of_stations(spark, max_
     ]
     weather = frame(spark, schemas.WEATHER, [*sum(parts, []), weather_row("A", 40)])
 
-    levels = adjusted_temperature(weather, max_matrix_days)
+    levels = adjusted_temperature(weather)
 
     expected = {}
     for part in parts:
