@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridweather.analysis.sensor_faults import departure_series
 from gridweather.operators.components import connected_components
+from gridweather.operators.joins import salted_join
 from gridweather.runtime import materialize, task_count
 
 # A series whose variance is below this many squared degrees is constant but for summation noise.
@@ -28,16 +29,18 @@ def similarity_groups(
     stars = materialize(_linked_stations(weather, min_correlation, min_days, block_size))
     groups = connected_components(stars.select("estacion_id", "hub")).toDF("estacion_id", "group")
     link_counts = stars.groupBy("estacion_id").agg(F.sum("links").alias("links"))
-    sizes = groups.groupBy(F.col("group").alias("group_id")).agg(F.count("*").alias("others"))
-    return (
+    sizes = groups.groupBy(F.col("group").alias("group_id")).agg(F.count("*").alias("filas"))
+    stations = (
         weather.select("estacion_id")
         .distinct()
         .join(link_counts, "estacion_id", "left")
         .join(groups, "estacion_id", "left")
         .withColumn("group_id", F.coalesce("group", "estacion_id"))
-        .join(sizes, "group_id", "left")
-        .fillna(0, ["others", "links"])
-        .select("estacion_id", "group_id", (F.col("others") + 1).alias("group_size"), "links")
+    )
+    return (
+        salted_join(stations, sizes, ["group_id"], "left", sizes)
+        .fillna(0, ["filas", "links"])
+        .select("estacion_id", "group_id", (F.col("filas") + 1).alias("group_size"), "links")
     )
 
 
@@ -53,10 +56,11 @@ def _linked_stations(
         .drop("readings")
     )
     members = series.select("estacion_id", F.col("zone_id").alias("tile_zone"))
-    zones = members.groupBy("tile_zone").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    zones = members.groupBy("tile_zone").agg(F.count("*").alias("filas"))
     # A station that changed zones takes its whole record to the tiles of each of them.
     tiles = (
-        members.join(zones, "tile_zone")
+        salted_join(members, zones, ["tile_zone"], sizes=zones)
+        .withColumn("blocks", F.ceil(F.col("filas") / block_size))
         .join(series, "estacion_id")
         .withColumn("block", F.pmod(F.xxhash64("estacion_id"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

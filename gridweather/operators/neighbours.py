@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridweather.operators.joins import salted_join
 from gridweather.runtime import materialize, task_count
 
 
@@ -97,8 +98,8 @@ def _with_radius(targets: DataFrame, candidates: DataFrame, grid: _Grid, k: int)
     far_corner = _length([F.greatest(*distances) for distances in to_edges])
     level = F.ceil(F.log2(F.greatest(F.col("radius") / grid.unit, F.lit(1.0))))
     return (
-        grid.on_levels(targets, levels)
-        .join(boxes.hint("merge"), grid.key)
+        # The few cells of the coarse levels hold nearly all targets.
+        salted_join(grid.on_levels(targets, levels), boxes.hint("merge"), grid.key)
         .groupBy("target", *grid.axes)
         # The slack keeps a candidate on the very corner inside, whatever the last bit does.
         .agg((F.min(far_corner) + 1e-9).alias("radius"))
