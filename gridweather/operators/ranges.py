@@ -5,9 +5,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from gridweather.functions.parsing import written_date
+from gridweather.functions.times import utc_date
 from gridweather.periods import DateRange
 from gridweather.runtime import task_count
 
@@ -16,7 +17,9 @@ Days = Set[date | None]
 
 
 def own_date(rows: DataFrame, column: str) -> Column:
-    """A column as a date: itself if it is one, else the date that its text starts with."""
+    """A column as a date: itself, the date that its text starts with, or its day in UTC."""
+    if isinstance(rows.schema[column].dataType, TimestampType):
+        return utc_date(F.col(column))
     return written_date(F.col(column)) if _is_text(rows, column) else F.col(column)
 
 

@@ -11,32 +11,30 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._hadoop_path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._storage = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
     @property
     def uri(self) -> str:
         """The path with its scheme and host, which means the same on every machine."""
         return self._storage.makeQualified(self._location).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._storage.exists(self._location)
+
     def create(self) -> None:
         self._storage.mkdirs(self._location)
 
     def holds(self, name: str) -> bool:
         return self._storage.exists(self._child(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """Return the paths below this folder that match a Hadoop glob."""
-        matches = self._storage.globStatus(self._hadoop_path(f"{literally(self.path)}/{pattern}"))
-        return [match.getPath().toString() for match in matches or []]
+    def names(self) -> list[str]:
+        """Return what lies directly in the folder; nothing if it does not exist."""
+        entries = self._storage.listStatus(self._location) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))
@@ -46,19 +44,18 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file. A new one appears whole or not at all."""
-        in_place = not text or self.holds(name)
-        draft = self._child(name if in_place else f".{name}.tmp")
-        stream = self._storage.create(draft, True)
+        """Write a small file that does not exist yet."""
+        stream = self._storage.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not in_place:
-            self._rename(draft, self._child(name))
 
-    def move_into(self, parent: "Folder") -> None:
-        self._rename(self._location, parent._child(self.name))
+    def move_to(self, target: "Folder") -> None:
+        """Rename this to a path that does not exist yet."""
+        self._storage.mkdirs(target._location.getParent())
+        if target.exists() or not self._storage.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller made in this run."""
@@ -68,10 +65,6 @@ class Folder:
         """Delete the folder when the application ends. Only for folders made in this run."""
         self._storage.deleteOnExit(self._location)
 
-    def _rename(self, source, target) -> None:
-        if not self._storage.rename(source, target):
-            raise OSError(f"could not rename {source} to {target}")
-
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
 

@@ -1,34 +1,30 @@
-"""A partitioned Parquet folder that loses nothing when an overwrite stops halfway.
+"""A partitioned Parquet folder whose partitions are written once and then renamed into place.
 
-Spark's overwrite deletes the old files before the new ones are in place. While it runs, a safety
-copy in a staging folder therefore holds the rows at risk. If the job stops in between, readers use
-that copy, and the next writer puts it back.
+A finished draft is renamed to ``pending``. From then on its partitions stand for their namesakes in
+the table, and are swapped with them one by one. A job that stops at any point thus leaves either all
+the old rows or all the new ones, and the next writer finishes the swap. Nothing is deleted: what was
+swapped out stays under ``_replaced``.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from gridweather.errors import MissingTable
 from gridweather.sources.folders import Folder, literally
 from gridweather.sources.tables import PARTITION_COLUMN
 
-# Spark's overwrite modes: the whole folder, or only the partitions that are written.
-_ALL, _WRITTEN = "static", "dynamic"
-
-# Written after the data, this file is what marks a table as complete.
 _LAYOUT_FILE = "_layout.json"
-_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # By default a job commits all finished tasks in the folder, including those of a killed job.
-_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", **_NO_SUCCESS_FILE}
-_COMPLETE_FILE = "_complete"
-_OBSOLETE_FILE = "_obsolete"
+_COMMIT_PER_TASK = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 class Layout(NamedTuple):
@@ -42,126 +38,72 @@ class Layout(NamedTuple):
     partition_by: str
 
 
-class _SafetyCopy(NamedTuple):
-    folder: Folder
-    scope: str
-
-
 class TableFolder:
-    """The files of one table. Rows go in and come out with their ``PARTITION_COLUMN``."""
+    """The files of one table. Rows go in with their ``PARTITION_COLUMN`` and come out without."""
 
-    def __init__(self, spark: SparkSession, live: Folder, staging: Folder):
-        self._spark = spark
-        self._live = live
-        self._staging = staging
+    def __init__(self, root: Folder, name: str):
+        self._root, self._name = root, name
+        self._live = root / name
+        self._incoming = root / f"_staging/{name}/pending/new"
 
     def exists(self) -> bool:
-        return self._live.holds(_LAYOUT_FILE) or self._copy_in_use() is not None
+        return self._incoming.holds(_LAYOUT_FILE) or self._live.holds(_LAYOUT_FILE)
 
     def layout(self) -> Layout:
-        copy = self._copy_in_use()
-        return _read_layout(copy.folder if copy else self._live)
-
-    def partitions(self) -> set[int]:
-        copy = self._copy_in_use()
-        return _partitions(self._live) | (_partitions(copy.folder) if copy else set())
-
-    def scan(self) -> DataFrame:
-        copy = self._copy_in_use()
-        if copy is None:
-            return self._scan(self._live, _read_layout(self._live))
-        layout = _read_layout(copy.folder)
-        copied = self._scan(copy.folder, layout)
-        if copy.scope == _ALL:
-            return copied
-        untouched = ~in_partitions(_partitions(copy.folder))
-        return self._scan(self._live, layout).where(untouched).union(copied)
-
-    def overwrite(self, rows: DataFrame, layout: Layout) -> None:
-        """Replace everything. An error in computing the rows leaves the table as it was."""
-        self.repair()
-        if not self._live.holds(_LAYOUT_FILE):
-            _write(self._live, rows, _ALL, layout)
-            return
-        with self._safety_copy(rows, layout, _ALL) as copy:
-            self._restore(copy)
-
-    def overwrite_partitions(
-        self, rows: DataFrame, partitions: Collection[int], layout: Layout
-    ) -> None:
-        """Replace the partitions that the rows lie in, which must be among ``partitions``."""
-        self.repair()
-        stored = _read_layout(self._live)
-        if layout == stored and _partitions(self._live).isdisjoint(partitions):
-            _write(self._live, rows, _WRITTEN)
-            return
-        at_risk = self._scan(self._live, stored).where(in_partitions(partitions))
-        with self._safety_copy(at_risk, stored, _WRITTEN):
-            _write(self._live, rows, _WRITTEN, None if layout == stored else layout)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. After a stop some of them may be stored, but none will turn up later."""
-        self.repair()
-        writer = rows.write.partitionBy(PARTITION_COLUMN).options(**_COMMIT_PER_TASK)
-        writer.mode("append").parquet(self._live.path)
-
-    def repair(self) -> None:
-        """Put back the copy that a stopped job has left, if any. That copy is not removed."""
-        if copy := self._copy_in_use():
-            self._restore(copy)
-            copy.folder.write_text(_OBSOLETE_FILE, "")
-
-    @contextmanager
-    def _safety_copy(self, rows: DataFrame, layout: Layout, scope: str) -> Iterator[_SafetyCopy]:
-        """Keep these rows in staging for a block, and beyond it if the block fails."""
-        folder, marker = self._staging / uuid.uuid4().hex, f"{_COMPLETE_FILE}.{scope}"
+        for folder in (self._incoming, self._live):
+            if folder.holds(_LAYOUT_FILE):
+                described = json.loads(folder.read_text(_LAYOUT_FILE))
+                return Layout(StructType.fromJson(described["columns"]), described["partition_by"])
+        raise MissingTable(f"there is no table at {self._live.path}")
+
+    def partitions(self) -> dict[int, str]:
+        """Return the path of each partition."""
+        return {
+            int(name.partition("=")[2]): f"{folder.path}/{name}"
+            for folder in (self._live, self._incoming)
+            for name in folder.names()
+            if name.startswith(f"{PARTITION_COLUMN}=")
+        }
+
+    def scan(self, only: Collection[int] | None = None) -> DataFrame:
+        """Read all partitions, or ``only`` some without even listing the others' files."""
+        paths = [path for key, path in self.partitions().items() if only is None or key in only]
+        return self._root.spark.read.schema(self.layout().columns).parquet(*map(literally, paths))
+
+    def overwrite(self, rows: DataFrame, layout: Layout, partitions: Collection[int]) -> None:
+        """Store rows in place of these partitions. An error in computing them changes nothing."""
+        draft = self._staged(uuid.uuid4().hex)
+        new = draft / "new"
         try:
-            _write(folder, rows, _ALL, layout)
-            folder.write_text(marker, "")
+            rows.write.partitionBy(PARTITION_COLUMN).options(**_COMMIT_PER_TASK).parquet(new.path)
         except Exception:
-            folder.remove()
+            draft.remove()
             raise
-        yield _SafetyCopy(folder, scope)
-        # The marker goes first, so that a half-removed copy is never taken for a complete one.
-        (folder / marker).remove()
-        folder.remove()
-
-    def _copy_in_use(self) -> _SafetyCopy | None:
-        for marker in self._staging.find(f"*/{_COMPLETE_FILE}.*"):
-            folder = Folder(self._spark, marker.rpartition("/")[0])
-            if not folder.holds(_OBSOLETE_FILE):
-                return _SafetyCopy(folder, scope=marker.rpartition(".")[2])
-        return None
-
-    def _restore(self, copy: _SafetyCopy) -> None:
-        layout = _read_layout(copy.folder)
-        _write(self._live, self._scan(copy.folder, layout), copy.scope, layout)
-
-    def _scan(self, folder: Folder, layout: Layout) -> DataFrame:
-        columns = StructType([*layout.columns, StructField(PARTITION_COLUMN, IntegerType())])
-        return self._spark.read.schema(columns).parquet(literally(folder.path))
-
-
-def in_partitions(partitions: Collection[int]) -> Column:
-    """A filter by which Spark opens only these partitions."""
-    listed = ", ".join(map(str, sorted(partitions)))
-    return F.expr(f"{PARTITION_COLUMN} IN ({listed})" if listed else "false")
-
-
-def _write(folder: Folder, rows: DataFrame, scope: str, layout: Layout | None = None) -> None:
-    writer = rows.write.partitionBy(PARTITION_COLUMN).option("partitionOverwriteMode", scope)
-    writer.options(**_NO_SUCCESS_FILE).mode("overwrite").parquet(folder.path)
-    if layout is not None:
+        # A partition that gets no rows is replaced by an empty one.
+        for key in self.partitions().keys() & set(partitions):
+            (new / f"{PARTITION_COLUMN}={key}").create()
         described = {"columns": layout.columns.jsonValue(), "partition_by": layout.partition_by}
-        folder.write_text(_LAYOUT_FILE, json.dumps(described))
-
-
-def _read_layout(folder: Folder) -> Layout:
-    if not folder.holds(_LAYOUT_FILE):
-        raise MissingTable(f"there is no table at {folder.path}")
-    described = json.loads(folder.read_text(_LAYOUT_FILE))
-    return Layout(StructType.fromJson(described["columns"]), described["partition_by"])
+        new.write_text(_LAYOUT_FILE, json.dumps(described))
+        self.swap_in_pending()
+        draft.move_to(self._staged("pending"))
+        self.swap_in_pending()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table with no pending write. A stop may leave some of them stored."""
+        writer = rows.write.partitionBy(PARTITION_COLUMN).options(**_COMMIT_PER_TASK)
+        writer.mode("append").parquet(self._live.path)
 
-def _partitions(folder: Folder) -> set[int]:
-    return {int(path.rpartition("=")[2]) for path in folder.find(f"{PARTITION_COLUMN}=*")}
+    def swap_in_pending(self) -> None:
+        """Finish the pending write, if there is one."""
+        pending = self._staged("pending")
+        if not pending.exists():
+            return
+        for name in self._incoming.names():
+            if self._live.holds(name):
+                (self._live / name).move_to(pending / f"old/{name}")
+            (self._incoming / name).move_to(self._live / name)
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        pending.move_to(self._root / f"_replaced/{self._name}/{stamp}")
+
+    def _staged(self, name: str) -> Folder:
+        return self._root / f"_staging/{self._name}/{name}"

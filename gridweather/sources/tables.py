@@ -10,10 +10,10 @@ PARTITION_COLUMN = "period"
 class Table:
     """A stored table.
 
-    Rows are partitioned by ``date_column``, a date or text that starts with one. That column is
-    fixed by the key, so a merge never moves a row between partitions. A merge leaves the
-    ``preserve`` columns of matched rows as they are. A table that ``keeps_repeats`` holds a key as
-    often as a full load found it.
+    Rows are partitioned by ``date_column``, a date, a timestamp or text that starts with a date.
+    That column is fixed by the key, so a merge never moves a row between partitions. A merge leaves
+    the ``preserve`` columns of matched rows as they are. A table that ``keeps_repeats`` holds a key
+    as often as a full load found it.
     """
 
     name: str
@@ -23,6 +23,11 @@ class Table:
     preserve: tuple[str, ...] = ()
     keeps_repeats: bool = False
 
+    @property
+    def quarantine(self) -> "Table":
+        """Where a rebuild may set aside the rows of this table that have a null key."""
+        return Table(f"{self.name}_quarantine", f"quarantine/{self.folder}_cuarentena", self.keys)
+
 
 BRONZE_BALANCE = Table(
     "bronze_balance",
@@ -65,6 +70,9 @@ ZONE_MART = Table(
 )
 STATION_SKETCHES = Table("station_sketches", "gold/resumen_estaciones_diario", keys=("fecha",))
 
+# Raw days that a daily run stored but did not merge, as they lay before its lookback.
+UNMERGED_DAYS = Table("unmerged_days", "audit/unmerged_days", keys=("source", "dataset", "raw_date"))
+
 SILVER = (TECHNOLOGIES, GENERATION, STATIONS, WEATHER)
 DAILY_RUN = (BRONZE_BALANCE, BRONZE_CLIMATE, *SILVER, MART, CALENDAR)
-ALL = (*DAILY_RUN, ZONE_MART)
+ALL = (*DAILY_RUN, ZONE_MART, UNMERGED_DAYS, *(table.quarantine for table in SILVER))

@@ -16,7 +16,7 @@ from gridweather.operators.upsert import require_unique, upsert
 from gridweather.periods import DateRange
 from gridweather.runtime import concurrently, materialize
 from gridweather.sources.folders import Folder, literally
-from gridweather.sources.table_folder import Layout, TableFolder, in_partitions
+from gridweather.sources.table_folder import Layout, TableFolder
 from gridweather.sources.tables import PARTITION_COLUMN, Table
 
 logger = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ class Warehouse:
     def read(self, table: Table, within: DateRange | None = None) -> DataFrame:
         """Scan a table, or only the rows whose own date lies ``within`` a range."""
         if within is None:
-            return self._folder(table).scan().drop(PARTITION_COLUMN)
+            return self._folder(table).scan()
         return date_window(self._read_around(table, within.days()), table.date_column, within)
 
     def read_days(self, table: Table, days: Days) -> DataFrame:
@@ -78,17 +78,14 @@ class Warehouse:
             self.require_columns(table, rows.schema)
         folder = self._folder(table)
         partition_by = folder.layout().partition_by if folder.exists() else self.partition_by
-        folder.overwrite(_filed(table, rows, partition_by), Layout(rows.schema, partition_by))
+        layout = Layout(rows.schema, partition_by)
+        folder.overwrite(_filed(table, rows, partition_by), layout, folder.partitions())
         logger.info("wrote all of %s", table.folder)
         return self.read(table)
 
     def rewrite_days(self, table: Table, days: Days, rows: DataFrame) -> None:
-        """Store ``rows`` in place of a table's rows of these days. Further columns widen it.
-
-        This is for the result of a merge: a day that had rows must still have some.
-        """
+        """Store ``rows`` in place of a table's rows of these days. Further columns widen it."""
         folder = self._folder(table)
-        folder.repair()
         stored = folder.layout()
         layout = stored._replace(columns=widened(stored.columns, rows.schema))
         partitions = _partitions_of(days, layout.partition_by)
@@ -98,7 +95,7 @@ class Warehouse:
             # These go from scan to file without a shuffle.
             others = conform(self.read_days(table, other_days), layout.columns)
             filed = filed.union(_filed(table, others, layout.partition_by, gather=False))
-        folder.overwrite_partitions(filed, partitions, layout)
+        folder.overwrite(filed, layout, partitions)
         logger.info("rewrote %d partitions of %s", len(partitions), table.folder)
 
     def merge(
@@ -134,9 +131,8 @@ class Warehouse:
         days = touched_days(table, batch) if days is None else days
         if not days:
             return
-        folder.repair()
         merged = conform(batch, columns)
-        if folder.partitions() & _partitions_of(days, folder.layout().partition_by):
+        if folder.partitions().keys() & _partitions_of(days, folder.layout().partition_by):
             combine = combine or partial(
                 upsert, keys=table.keys, preserve=table.preserve, target_repeats=table.keeps_repeats
             )
@@ -150,7 +146,7 @@ class Warehouse:
             self.replace(table, rows.distinct())
             return
         self.require_columns(table, rows.schema)
-        folder.repair()
+        folder.swap_in_pending()
         days = touched_days(table, rows) if days is None else days
         new = rows.distinct().join(self.read_days(table, days), list(table.keys), "left_anti")
         folder.append(_filed(table, new, folder.layout().partition_by))
@@ -167,14 +163,12 @@ class Warehouse:
         return dict(zip(reports, saved))
 
     def _folder(self, table: Table) -> TableFolder:
-        live, staging = self.root / table.folder, self.root / f"_staging/{table.folder}"
-        return TableFolder(self.spark, live, staging)
+        return TableFolder(self.root, table.folder)
 
     def _read_around(self, table: Table, days: Days) -> DataFrame:
         """Scan the whole partitions that these days lie in."""
         folder = self._folder(table)
-        partitions = _partitions_of(days, folder.layout().partition_by)
-        return folder.scan().where(in_partitions(partitions)).drop(PARTITION_COLUMN)
+        return folder.scan(_partitions_of(days, folder.layout().partition_by))
 
 
 def touched_days(table: Table, rows: DataFrame) -> Days:

@@ -60,7 +60,7 @@ def replay(
             name = f"wave={wave}"
             if not held.holds(name):
                 rows.select(*columns).limit(0).write.parquet((held / name).path)
-            (held / name).move_into(inbox)
+            (held / name).move_to(inbox / name)
             yield wave
 
     return deliver()

@@ -28,7 +28,9 @@ from gridweather.streaming.inbox import start_batches
 
 LIVE_BALANCE = replace(tables.BRONZE_BALANCE, folder="live/balance_electrico")
 LIVE_WEATHER = replace(tables.WEATHER, folder="live/fct_climatologia_diaria")
-QUARANTINE = Table("quarantine", "live/climatologia_cuarentena", keys=("row_id", "source_file"))
+QUARANTINE = Table(
+    "quarantine", "live/climatologia_cuarentena", ("row_id", "source_file"), date_column="loaded_at"
+)
 
 LIVE_MART = replace(tables.MART, folder="live/mart_energia_clima_diario")
 _MART_GENERATION = replace(tables.GENERATION, folder="live/mart_generacion", preserve=())

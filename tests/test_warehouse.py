@@ -1,15 +1,15 @@
 """Stored tables: replacing, merging, and what is left when a write stops halfway."""
 
-import shutil
-from pathlib import Path
+from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridweather.errors import MissingTable, RepeatedKey, SchemaMismatch
 from gridweather.periods import DateRange
 from gridweather.plans.update import merge_with_actions
-from gridweather.sources import table_folder
+from gridweather.sources.folders import Folder
 from gridweather.sources.tables import Table
 from gridweather.sources.warehouse import Warehouse
 from tests.building import day, files_under, frame
@@ -35,20 +35,20 @@ def filled(spark, request, warehouse, rows):
 
 
 @pytest.fixture
-def crash(monkeypatch, warehouse):
-    """Run a write that dies after February's old files are gone and before new ones are there."""
-    live, overwrite = Path(warehouse.root.path, TABLE.folder), table_folder._write
-
-    def dying(folder, *arguments):
-        if Path(folder.path) != live:
-            return overwrite(folder, *arguments)
-        shutil.rmtree(*live.glob("period=202402*"))
-        (live / "_layout.json").write_text("")
-        raise OSError("storage went away")
-
-    def run(write):
+def crash(monkeypatch):
+    """Run a write that dies after so many renames."""
+    rename = Folder.move_to
+
+    def run(write, renames):
+        done = count()
+
+        def dying(folder, target):
+            if next(done) == renames:
+                raise OSError("storage went away")
+            rename(folder, target)
+
         with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
-            patch.setattr(table_folder, "_write", dying)
+            patch.setattr(Folder, "move_to", dying)
             write()
 
     return run
@@ -156,23 +156,42 @@ def test_an_error_in_the_new_rows_leaves_the_table_alone(filled, rows):
     assert rows_of(filled.read(TABLE)) == STORED
 
 
-def test_a_stopped_merge_loses_no_row_and_can_be_run_again(spark, filled, rows, crash):
-    crash(lambda: filled.merge(TABLE, rows(BATCH)))
-    restarted, left_behind = Warehouse(spark, filled.root.path), files_under(filled.root.path)
+# One rename commits, two swap the layout, two February, one adds March and one clears the staging.
+@pytest.mark.parametrize("renames", range(7))
+def test_a_stopped_merge_loses_no_row_and_can_be_run_again(spark, warehouse, rows, crash, renames):
+    warehouse.replace(TABLE, rows(STORED))
 
-    assert rows_of(restarted.read(TABLE)) == STORED
-    assert files_under(filled.root.path) == left_behind
+    crash(lambda: warehouse.merge(TABLE, rows(BATCH)), renames)
+    restarted, left_behind = Warehouse(spark, warehouse.root.path), files_under(warehouse.root.path)
+
+    assert rows_of(restarted.read(TABLE)) == (MERGED if renames else STORED)
+    assert files_under(warehouse.root.path) == left_behind
 
     restarted.merge(TABLE, rows(BATCH))
     assert rows_of(restarted.read(TABLE)) == MERGED
 
 
-def test_a_stopped_replacement_is_finished_by_the_next_writer(filled, rows, crash):
-    crash(lambda: filled.replace(TABLE, rows(BATCH)))
+@pytest.mark.parametrize("renames", [1, 4, 7])
+def test_a_stopped_replacement_is_finished_by_the_next_writer(spark, filled, rows, crash, renames):
+    crash(lambda: filled.replace(TABLE, rows(BATCH)), renames)
     assert rows_of(filled.read(TABLE)) == BATCH
 
-    filled.merge(TABLE, rows(STORED[:1]))
-    assert rows_of(filled.read(TABLE)) == [STORED[0], *BATCH]
+    filled.append_new(TABLE, rows(STORED[:1]))
+
+    plain_parquet = spark.read.parquet(f"{filled.root.path}/{TABLE.folder}").drop("period")
+    assert rows_of(plain_parquet) == rows_of(filled.read(TABLE)) == [STORED[0], *BATCH]
+
+
+def test_a_merge_or_replacement_writes_once_and_deletes_nothing(monkeypatch, filled, rows):
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, to: (paths.append(to), write(w, to)))
+    before = {file.name for file in files_under(filled.root.path, "**/*.parquet")}
+
+    filled.merge(TABLE, rows(BATCH))
+    filled.replace(TABLE, rows(BATCH))
+
+    assert len(paths) == 2
+    assert before <= {file.name for file in files_under(filled.root.path, "_replaced/**/*")}
 
 
 def test_a_root_may_look_like_a_pattern(spark, tmp_path, rows):
