@@ -1,10 +1,7 @@
 """Audits of the raw zone: how its feeds deliver, its sidecars, and its documents' fields."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +12,12 @@ from gridweather.layers.bronze import climate_values
 from gridweather.layers.inventory import day_folder_files
 from gridweather.layers.payloads import OK, REQUEST, validate_payloads
 from gridweather.operators.reshape import rows_where
+from gridweather.runtime import materialize, session_setting
 from gridweather.schemas import FEED, FEED_DAY, SIDECAR
 
+# Enough for both feeds' documents; deeper ones take further passes over their deep parts alone.
+_LEVELS_PER_PASS = 10
+
 
 def feed_reliability(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     """Count each feed's failed downloads, and the days that became usable only after its lag."""
@@ -80,15 +81,23 @@ def field_types(documents: DataFrame) -> DataFrame:
     """Report every path at which the documents of a dataset hold values, with type and count.
 
     Paths look like ``included[].attributes.title``. One with values of several types is a
-    'string', as Spark would read it. Built-in functions cannot walk JSON of unknown depth, so each
-    task does that in Python and passes on only its counts.
+    'string', as Spark would read it. Of a key that an object repeats, the last value counts.
     """
-    counts = documents.select("dataset", "document").mapInPandas(
-        _count_values, "dataset string, field_path string, value_type string, value_count bigint"
-    )
+    nested = documents.selectExpr("dataset", "'' AS path", "document AS json", "1L AS value_count")
+    leaves = []
+    with session_setting(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        while not leaves or not nested.isEmpty():
+            values = materialize(_unnested(nested))
+            leaves.append(values.where(F.col("json").isNull()))
+            nested = values.where(~F.col("json").isin("{}", "[]"))
     only_type = F.when(F.min("value_type") == F.max("value_type"), F.min("value_type"))
-    return counts.groupBy("dataset", "field_path").agg(
-        only_type.otherwise("string").alias("value_type"), F.sum("value_count").alias("value_count")
+    return (
+        reduce(DataFrame.union, leaves)
+        .groupBy("dataset", F.regexp_replace("path", r"\A\.", "").alias("field_path"))
+        .agg(
+            only_type.otherwise("string").alias("value_type"),
+            F.sum("value_count").alias("value_count"),
+        )
     )
 
 
@@ -116,25 +125,24 @@ def sample_losses(sample: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _count_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts = Counter(
-            (dataset, *leaf)
-            for dataset, document in batch.itertuples(index=False)
-            for leaf in _leaves(json.loads(document, parse_int=float))
+def _unnested(nested: DataFrame) -> DataFrame:
+    """Count the values some levels down by path and type; what is still nested keeps its ``json``."""
+    rows = nested.select("dataset", "value_count", "path", F.parse_json("json").alias("node"))
+    step = F.when(F.col("pos").isNotNull(), F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]")))
+    for _ in range(_LEVELS_PER_PASS):
+        children = nested.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+        rows = rows.lateralJoin(children).select(
+            "dataset",
+            "value_count",
+            F.concat_ws("", "path", step).alias("path"),
+            F.coalesce("value", "node").alias("node"),
         )
-        if counts:
-            yield pd.DataFrame([(*key, count) for key, count in counts.items()])
-
-
-def _leaves(document: object) -> Iterator[tuple[str, str]]:
-    type_names = {str: "string", float: "number", bool: "boolean"}
-    pending = [("", document)]
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{key}", child) for key, child in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", child) for child in value)
-        elif value is not None:
-            yield path.removeprefix("."), type_names[type(value)]
+    first = F.left("json", F.lit(1))
+    kind = F.when(first == '"', "string").when(first.isin("t", "f"), "boolean").otherwise("number")
+    still_nested = F.when(first.isin("{", "["), F.col("json"))
+    return (
+        rows.where(~F.is_variant_null("node"))
+        .withColumn("json", F.to_json("node"))
+        .groupBy("dataset", "path", kind.alias("value_type"), still_nested.alias("json"))
+        .agg(F.sum("value_count").alias("value_count"))
+    )

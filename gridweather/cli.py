@@ -18,6 +18,7 @@ from gridweather.layers.datasets import CLIMATE, DATASETS
 from gridweather.periods import LOOKBACK_DAYS, DateRange
 from gridweather.plans import gold, ingest, refresh, update
 from gridweather.plans.daily import Stage, run_daily
+from gridweather.plans.rebuild import rebuild
 from gridweather.plans.reports import LoadResult
 from gridweather.queries.catalog import QUERIES
 from gridweather.session import build_session
@@ -55,6 +56,7 @@ _OPTIONS = {
     "overwrite": {**_SWITCH, "default": None, "help": "replace days that are stored"},
     "fail-fast": {**_SWITCH, "help": "stop each range at its first failed day"},
     "strict": {**_SWITCH, "help": "refuse climate bronze that has a value which cannot be typed"},
+    "quarantine": {**_SWITCH, "help": "set aside silver rows with a null key, which stop gold"},
     "resume": {**_SWITCH, "help": "continue requests that stopped"},
     "inbox": {"nargs": "+", "help": "folder in which files arrive; daily-mart: balance, climate"},
     "target": {"help": "the raw root for raw-landing, else the warehouse"},
@@ -107,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest-day", _ingest_day, f"{landing} day", narrowing)
     command("backfill", _backfill, landing, f"{ranges} {narrowing}")
     command("catch-up", _catch_up, landing, f"run-date bootstrap-date fail-fast {narrowing}")
-    command("list-raw", _list_raw, "raw-root", "output")
+    command("list-raw", _list_raw, "raw-root feeds", "source output")
     command("infer-schema", _infer_schema, "raw-root dataset day")
     command("load-month", _load_month, f"{loading} year month", "loaded-at")
     command("refresh", _refresh, loading, "sample-day loaded-at")
@@ -115,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, "dataset warehouse", "strict")
     command("gold", _gold, "warehouse", "start end")
     command("daily", _daily, f"{landing} warehouse", schedule)
+    command("rebuild", _rebuild, "raw-root warehouse", "quarantine loaded-at")
     stream = command("stream", _stream, "inbox target checkpoint", "every max-batch-bytes")
     stream.add_argument("name", choices=list(STREAMS))
     query = command("query", _query, "data-dir", "output")
@@ -155,8 +158,8 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
 
 
 def _list_raw(spark: SparkSession, options: Namespace) -> None:
-    """List the raw zone's files with their sidecars, as the raw audits expect them."""
-    _deliver(RawZone(spark, options.raw_root).listing(), options)
+    """List the files of the feeds' zones with their sidecars, as the raw audits expect them."""
+    _deliver(RawZone(spark, options.raw_root).listing(_feeds(spark, options)), options)
 
 
 def _infer_schema(spark: SparkSession, options: Namespace) -> None:
@@ -220,6 +223,16 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
         stop_after=Stage[options.stop_after.upper()],
     )
     _show(result.ingest)
+    print("days that the tables lack")
+    result.missing_days.orderBy(*result.missing_days.columns).show(truncate=False)
+    result.raise_for_failures()
+
+
+def _rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Replace bronze, silver and gold from all raw files of both datasets."""
+    raw, warehouse = RawZone(spark, options.raw_root), _warehouse(spark, options)
+    result = rebuild(raw, warehouse, options.loaded_at, quarantine=options.quarantine)
+    logger.info("rows in quarantine: %s", result.quarantined)
     result.raise_for_failures()
 
 

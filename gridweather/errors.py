@@ -25,6 +25,10 @@ class MissingDocuments(GridWeatherError):
     """A strict scan found feed days without a raw document."""
 
 
+class UnreachableStorage(GridWeatherError):
+    """Tasks cannot open a folder in which they must read or write files by name."""
+
+
 class LoadFailed(GridWeatherError):
     """Some of the requested data could not be loaded."""
 

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def parses(text: Column) -> Column:
+    """Whether a JSON parser gets to the end of the text, as it does not in a cut-off file."""
+    as_member = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
+    return F.from_json(as_member, "reached boolean", _STANDARD_JSON)["reached"]
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value; never null.
 
     Spark's parsers stop after the first value and overlook what follows. Text that is valid both
     as an object's member and as an array's only element can have nothing after that value.
     """
-    as_member = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
     as_element = F.concat(F.lit("["), text, F.lit("]"))
-    well_formed = F.from_json(as_member, "reached boolean", _STANDARD_JSON)["reached"]
-    return F.coalesce(well_formed & (F.json_array_length(as_element) == 1), F.lit(False))
+    return F.coalesce(parses(text) & (F.json_array_length(as_element) == 1), F.lit(False))
 
 
 def is_array(json: Column) -> Column:
@@ -24,8 +28,8 @@ def is_array(json: Column) -> Column:
 
 
 def is_object(json: Column) -> Column:
-    """Whether valid JSON text is an object."""
-    return json.rlike(r"\A\s*\{")
+    """Whether text starts like a JSON object, as valid JSON does only if it is one."""
+    return json.rlike(r'\A\s*\{\s*["}]')
 
 
 def has_keys(json: Column, *keys: str) -> Column:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 DATA_FILE = "data.json"
 SIDECAR_FILE = "metadata.json"
 
-_DAY_FOLDER = r"/year=(?!0000)[0-9]{4}/month=[0-9]{1,2}/day=[0-9]{1,2}/[^/]+\z"
+_IN_DAY_FOLDER = r"\A[^/]+/[^/]+/year=(?!0000)[0-9]{4}/month=[0-9]{1,2}/day=[0-9]{1,2}/[^/]+\z"
 
 # Names that Spark would hide or that cannot be a folder as they are.
 _UNSAFE_NAME = r"\A[._]|[/\\:%=\p{Cntrl}]"
-# The folder of the empty name: as written here, and by Spark's partitioned writer.
-_EMPTY_NAMES = ("%", "__HIVE_DEFAULT_PARTITION__")
+# The folder of the empty name.
+_EMPTY_NAME = "%"
 
 
 def day_folder(source: Column, dataset: Column, day: Column) -> Column:
@@ -26,19 +26,26 @@ def document_name(source: Column, dataset: Column, day: Column) -> Column:
     return F.concat(day_folder(source, dataset, day), F.lit(f"/{DATA_FILE}"))
 
 
+def document_spellings(source: Column, dataset: Column, day: Column) -> Column:
+    """The paths that a day's document may have, with and without zero padding."""
+    parts, widths = (source, dataset, F.year(day), F.month(day), F.day(day)), ("%02d", "%d")
+    patterns = [f"%s/%s/year=%04d/month={m}/day={d}/{DATA_FILE}" for m in widths for d in widths]
+    return F.array_distinct(F.array(*(F.format_string(pattern, *parts) for pattern in patterns)))
+
+
 def escape_name(name: Column) -> Column:
     """A name as one visible folder, percent-encoded only where it has to be."""
     encoded = F.url_encode(name)
     for character, code in {"+": "%20", ".": "%2E", "_": "%5F"}.items():
         encoded = F.replace(encoded, F.lit(character), F.lit(code))
-    escaped = F.when(name == "", _EMPTY_NAMES[0]).when(name.rlike(_UNSAFE_NAME), encoded)
+    escaped = F.when(name == "", _EMPTY_NAME).when(name.rlike(_UNSAFE_NAME), encoded)
     return escaped.otherwise(name)
 
 
 def unescape_name(folder: Column) -> Column:
     """The name that a folder stands for; the inverse of :func:`escape_name`."""
     decoded = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    return F.when(folder.isin(*_EMPTY_NAMES), "").otherwise(F.coalesce(decoded, folder))
+    return F.when(folder == _EMPTY_NAME, "").otherwise(F.coalesce(decoded, folder))
 
 
 def path_part(path: Column, from_end: int) -> Column:
@@ -47,9 +54,9 @@ def path_part(path: Column, from_end: int) -> Column:
 
 
 def folder_date(path: Column) -> Column:
-    """The date of the day folder that a file lies in, padded or not; null if there is none."""
+    """The date of the feed's day folder, padded or not, that a file lies directly in; else null."""
     numbers = [F.substring_index(path_part(path, level), "=", -1) for level in (4, 3, 2)]
-    return F.when(path.rlike(_DAY_FOLDER), F.concat_ws("-", *numbers).try_cast("date"))
+    return F.when(path.rlike(_IN_DAY_FOLDER), F.concat_ws("-", *numbers).try_cast("date"))
 
 
 def zone_of(source_file: Column | str = "source_file") -> Column:

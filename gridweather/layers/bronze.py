@@ -1,7 +1,10 @@
 """From raw documents to bronze: one row per entry, values untouched.
 
+Arrays are split into their elements, and each element is parsed alone. One that is not an object
+costs its neighbours nothing; it is an entry that is not ``usable``, which loads count and leave out.
+
 Every row gets a ``row_id`` that grows with its position in the document, so that a correction
-further down a file wins over the entry it corrects.
+further down a file wins over the entry it corrects. Only with ``source_file`` does it name a row.
 """
 
 import re
@@ -10,19 +13,39 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from gridweather.errors import SchemaMismatch
-from gridweather.operators.reshape import named
-from gridweather.schemas import BALANCE_DOCUMENT, BRONZE_CLIMATE, CLIMATE_FIELDS
+from gridweather import schemas
+from gridweather.functions.json_text import is_object
+from gridweather.schemas import BRONZE_CLIMATE, CLIMATE_FIELDS
 from gridweather.sources.tables import PARTITION_COLUMN
 
-# A feed with more distinct fields than this is using data as keys; no table could follow it.
-MAX_CLIMATE_FIELDS = 1_000
-
 _POSITION_BITS = 21
 _FIELD_METADATA = "field"
 
+# Balance bronze columns and the fields that they come from, at each level of a document.
+_DOCUMENT_COLUMNS = {
+    "dataset_type": "data.type",
+    "dataset_id": "data.id",
+    "dataset_title": "data.attributes.title",
+    "dataset_last_update": "data.attributes.last-update",
+}
+_GROUP_COLUMNS = {"group_id": "id", "group_type": "type", "group_title": "attributes.title"}
+_SERIES_COLUMNS = {
+    "technology_id": "id",
+    "technology_type": "type",
+    "technology_group_id": "groupId",
+    "technology_title": "attributes.title",
+    "is_composite": "attributes.composite",
+    "total": "attributes.total",
+    "total_percentage": "attributes.total-percentage",
+}
+_BALANCE_LEVELS = (
+    (schemas.BALANCE_DOCUMENT, _DOCUMENT_COLUMNS, "included"),
+    (schemas.BALANCE_GROUP, _GROUP_COLUMNS, "attributes.content"),
+    (schemas.BALANCE_SERIES, _SERIES_COLUMNS, "attributes.values"),
+)
+
 
 def with_lineage(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     """Stamp rows, which already name their ``source_file``, with the load time of the run."""
@@ -30,82 +53,73 @@ def with_lineage(rows: DataFrame, loaded_at: datetime) -> DataFrame:
 
 
 def flatten_balance(documents: DataFrame, keep: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Give each measurement of each series of each energy group a row."""
+    return usable(balance_entries(documents, keep))
+
+
+def flatten_climate(documents: DataFrame, keep: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Give each station record a row, with a text column for every field declared or found."""
+    entries = climate_entries(documents, keep)
+    return with_field_columns(usable(entries), field_names(entries))
+
+
+def usable(entries: DataFrame) -> DataFrame:
+    return entries.where("usable").drop("usable")
+
+
+def balance_entries(documents: DataFrame, keep: Sequence[str] = ("source_file",)) -> DataFrame:
     """Unnest energy groups, their series and each series' measurements.
 
-    An empty or absent array gives no row, and a field of an unexpected type is null.
+    An empty or absent array gives no entry, and a field of an unexpected type is null.
     """
-    parsed = documents.select(*keep, F.from_json("document", BALANCE_DOCUMENT).alias("body"))
-    entries = (
-        parsed.select(*keep, "body.data", F.posexplode("body.included").alias("i", "group"))
-        .select("*", F.posexplode("group.attributes.content").alias("j", "series"))
-        .select("*", F.posexplode("series.attributes.values").alias("k", "entry"))
-    )
-    step = 1 << _POSITION_BITS
-    columns = {
-        "dataset_type": "data.type",
-        "dataset_id": "data.id",
-        "dataset_title": "data.attributes.title",
-        "dataset_last_update": "data.attributes.last-update",
-        "group_id": "group.id",
-        "group_type": "group.type",
-        "group_title": "group.attributes.title",
-        "technology_id": "series.id",
-        "technology_type": "series.type",
-        "technology_group_id": "series.groupId",
-        "technology_title": "series.attributes.title",
-        "is_composite": "series.attributes.composite",
-        "total": "series.attributes.total",
-        "total_percentage": "series.attributes.total-percentage",
-    }
-    return entries.select(
-        ((F.col("i").cast("bigint") * step + F.col("j")) * step + F.col("k")).alias("row_id"),
-        *keep,
-        *named({name: F.col(path) for name, path in columns.items()}),
-        "entry.*",
+    rows = documents.select(F.expr("0L AS row_id"), *keep, F.col("document").alias("element"))
+    for schema, columns, array in _BALANCE_LEVELS:
+        # What is not an object goes on as a single null, and so ends as one unusable entry.
+        elements = F.when(F.col("usable"), F.col(f"element.{array}")).otherwise(F.lit([None]))
+        rows = (
+            _parsed(rows, schema)
+            .withColumns({name: F.col(f"element.{path}") for name, path in columns.items()})
+            .select("*", F.posexplode(elements).alias("position", "child"))
+            .withColumn("row_id", F.shiftleft("row_id", _POSITION_BITS) + F.col("position"))
+            .drop("element", "usable", "position")
+            .withColumnRenamed("child", "element")
+        )
+    return _parsed(rows, schemas.BALANCE_MEASUREMENT).select("*", "element.*").drop("element")
+
+
+def climate_entries(documents: DataFrame, keep: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Unnest station records, each as a ``record`` that maps whatever keys it has to text."""
+    elements = F.from_json("document", schemas.CLIMATE_DOCUMENT)["data"]
+    rows = documents.select(*keep, F.posexplode(elements).alias("row_id", "element"))
+    return _parsed(rows, "map<string, string>").select(
+        F.col("row_id").cast("bigint"), *keep, F.col("element").alias("record"), "usable"
     )
 
 
-def flatten_climate(
-    documents: DataFrame,
-    keep: Sequence[str] = ("source_file",),
-    extra_fields: Iterable[str] = (),
-    stored: StructType | None = None,
+def field_names(entries: DataFrame) -> list[str]:
+    """Fetch the keys that occur in any of these climate entries, each to become a column."""
+    names = entries.select(F.explode(F.map_keys("record"))).distinct()
+    return sorted(name for (name,) in names.collect())
+
+
+def with_field_columns(
+    records: DataFrame, extra_fields: Iterable[str], stored: StructType | None = None
 ) -> DataFrame:
-    """Give each station record a row, with a text column per declared and per extra field.
+    """Replace each climate ``record`` by a column per declared and per extra field.
 
     ``stored`` is the schema of the table that the rows are bound for, if it exists.
     """
-    columns = _column_names(extra_fields, stored)
-    record = StructType([StructField(field, StringType()) for field in columns])
-    body = F.from_json("document", StructType([StructField("data", ArrayType(record))]))
-    records = documents.select(*keep, F.posexplode(body["data"]).alias("position", "record"))
-    # Casting renames by position, which also works for fields that differ only in case.
-    renamed = StructType([StructField(name, StringType()) for name in columns.values()])
-    return records.withColumn("record", F.col("record").cast(renamed)).select(
-        F.col("position").cast("bigint").alias("row_id"),
-        *keep,
-        *(
-            F.col(f"record.{name}").alias(name, metadata={_FIELD_METADATA: field})
-            for field, name in columns.items()
-        ),
+    columns = (
+        F.col("record")[field].alias(name, metadata={_FIELD_METADATA: field})
+        for field, name in _column_names(extra_fields, stored).items()
     )
+    return records.select(*records.drop("record").columns, *columns)
 
 
 def climate_values(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return (field_name, value) for every key of every station record, whatever the keys are."""
-    records = F.from_json("document", "data array<map<string, string>>")["data"]
-    return documents.select(*keep, F.explode(records).alias("record")).select(
-        *keep, F.explode("record").alias("field_name", "value")
-    )
-
-
-def discover_climate_fields(documents: DataFrame) -> list[str]:
-    """Return the keys that occur in any station record of the documents."""
-    fields = climate_values(documents).select("field_name").distinct()
-    found = fields.orderBy("field_name").take(MAX_CLIMATE_FIELDS + 1)
-    if len(found) > MAX_CLIMATE_FIELDS:
-        raise SchemaMismatch(f"the documents have more than {MAX_CLIMATE_FIELDS} distinct fields")
-    return [row.field_name for row in found]
+    pairs = F.explode("record").alias("field_name", "value")
+    return climate_entries(documents, keep).select(*keep, pairs)
 
 
 def field_columns(schema: StructType) -> dict[str, str]:
@@ -113,6 +127,14 @@ def field_columns(schema: StructType) -> dict[str, str]:
     return {c.metadata[_FIELD_METADATA]: c.name for c in schema if _FIELD_METADATA in c.metadata}
 
 
+def _parsed(rows: DataFrame, schema: DataType | str) -> DataFrame:
+    """Parse the JSON text in ``element``, and tell whether it was ``usable``."""
+    parsed = F.when(F.col("usable"), F.from_json("element", schema))
+    return rows.withColumn("usable", is_object(F.col("element")).eqNullSafe(True)).withColumn(
+        "element", parsed
+    )
+
+
 def _column_names(extra_fields: Iterable[str], stored: StructType | None) -> dict[str, str]:
     """Choose a column for each field: the one it has, else a free name close to its spelling."""
     columns = {field: field.lower() for field in CLIMATE_FIELDS}

@@ -17,7 +17,7 @@ class Dataset:
     """A dataset's tables, the steps between them, and what its load reports look at.
 
     Reports count bronze rows by ``breakdown``, and nulls in bronze's ``watched_values`` and the
-    fact's ``watched_measures``. ``discover_fields`` is set where records may gain fields.
+    fact's ``watched_measures``. The records of an ``open_ended`` dataset may gain fields.
     """
 
     name: str
@@ -25,7 +25,7 @@ class Dataset:
     bronze: Table
     dimension: Table
     fact: Table
-    flatten: Callable[..., DataFrame]
+    entries: Callable[..., DataFrame]
     to_dimension: Callable[[DataFrame], DataFrame]
     to_fact: Callable[[DataFrame], DataFrame]
     id_column: str
@@ -33,7 +33,7 @@ class Dataset:
     watched_values: tuple[str, ...]
     watched_measures: tuple[str, ...]
     rows_per_file: int | None = None
-    discover_fields: Callable[[DataFrame], list[str]] | None = None
+    open_ended: bool = False
 
     def latest_deliveries(self, rows: DataFrame) -> DataFrame:
         """Keep one bronze row per merge key: the last one of the latest file."""
@@ -48,7 +48,7 @@ BALANCE = Dataset(
     bronze=tables.BRONZE_BALANCE,
     dimension=tables.TECHNOLOGIES,
     fact=tables.GENERATION,
-    flatten=bronze.flatten_balance,
+    entries=bronze.balance_entries,
     to_dimension=silver.technology_dim,
     to_fact=silver.generation_fact,
     id_column="technology_id",
@@ -65,14 +65,14 @@ CLIMATE = Dataset(
     bronze=tables.BRONZE_CLIMATE,
     dimension=tables.STATIONS,
     fact=tables.WEATHER,
-    flatten=bronze.flatten_climate,
+    entries=bronze.climate_entries,
     to_dimension=silver.station_dim,
     to_fact=silver.climate_fact,
     id_column="indicativo",
     breakdown="fecha",
     watched_values=("tmed", "prec"),
     watched_measures=("temperatura_media_c", "precipitacion_mm"),
-    discover_fields=bronze.discover_climate_fields,
+    open_ended=True,
 )
 
 DATASETS = {dataset.name: dataset for dataset in (BALANCE, CLIMATE)}

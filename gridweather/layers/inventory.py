@@ -27,7 +27,7 @@ def day_folder_files(listing: DataFrame) -> DataFrame:
             "raw_date": folder_date(path),
             "file_name": F.substring_index(path, "/", -1),
         }
-    ).where(path.rlike(r"\A(?:[^/]+/){5}[^/]+\z") & F.col("raw_date").isNotNull())
+    ).where(F.col("raw_date").isNotNull())
 
 
 def data_files(listing: DataFrame) -> DataFrame:

@@ -9,18 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweather.errors import ChecksFailed
+from gridweather.errors import ChecksFailed, LoadFailed
 from gridweather.layers.datasets import DATASETS, Dataset
 from gridweather.layers.inventory import lookback_rows, lookback_windows
 from gridweather.operators.checks import FailedCheck
-from gridweather.operators.ranges import span
-from gridweather.periods import LOOKBACK_DAYS, DateRange, as_day, as_load_time
+from gridweather.operators.ranges import day_spine, distinct_days
+from gridweather.operators.reshape import stack
+from gridweather.periods import LOOKBACK_DAYS, as_day, as_load_time
 from gridweather.plans.gold import build_calendar, build_gold
 from gridweather.plans.ingest import IngestResult, catch_up
-from gridweather.plans.update import merge_bronze, merge_dimension, merge_fact
-from gridweather.runtime import concurrently
-from gridweather.schemas import FEED
+from gridweather.plans.reports import entry_counts
+from gridweather.plans.update import merge_bronze, merge_dimension, merge_fact, note_merged
+from gridweather.runtime import concurrently, materialize
+from gridweather.schemas import FEED, FEED_DAY
 from gridweather.sources.raw_zone import RawZone
+from gridweather.sources.tables import UNMERGED_DAYS
 from gridweather.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,25 +41,29 @@ class Stage(IntEnum):
 
 @dataclass(frozen=True)
 class DailyResult:
-    """How the catch-up went, the mart if gold was built, and the checks that failed.
+    """How the catch-up went, which days the tables lack, the mart if built, and failed checks.
 
-    ``unmerged_from`` is set if the catch-up reached back further than the lookback, as on a first
-    run or after a long pause. From that day on, raw days need an update or a refresh of their own.
+    ``missing_days`` has (reason, source, dataset, raw_date). An 'absent' day lies in its feed's
+    window, not before its bootstrap date, and has no document. An 'unmerged' day was stored by a run
+    whose lookback it preceded, and stays listed until an update or a refresh loads it. Both follow
+    from what is stored, so a restarted run reports them again.
     """
 
     ingest: IngestResult
-    unmerged_from: date | None
+    missing_days: DataFrame
     mart: DataFrame | None = None
     failed_checks: tuple[FailedCheck, ...] = ()
 
     @property
     def ok(self) -> bool:
-        return self.ingest.ok and not self.failed_checks
+        return self.ingest.ok and not self.failed_checks and self.missing_days.isEmpty()
 
     def raise_for_failures(self) -> None:
         if self.failed_checks:
             raise ChecksFailed(self.failed_checks)
         self.ingest.raise_for_failures()
+        if missing := self.missing_days.count():
+            raise LoadFailed(f"{missing} feed days are absent or were never merged")
 
 
 def run_daily(
@@ -78,20 +85,30 @@ def run_daily(
     stop at any point it is simply started again.
     """
     run_date, loaded_at = as_day(run_date, "run date"), as_load_time(loaded_at)
+    if bootstrap_date is not None:
+        feeds = feeds.withColumn("bootstrap_date", F.lit(as_day(bootstrap_date, "bootstrap date")))
     windows = lookback_windows(feeds, run_date, lookback_days)
-    ingest = catch_up(payloads, raw, feeds, run_date, bootstrap_date=bootstrap_date)
-    unmerged_from = _first_day_before_windows(ingest, windows)
-    if unmerged_from:
-        logger.warning("days from %s on lie before the lookback and are not merged", unmerged_from)
 
-    def merge_windows(dataset: Dataset) -> None:
-        own_windows = windows.where(F.col("dataset") == dataset.name)
-        days = span(own_windows, "window_start", "window_end") or DateRange.day(run_date)
-        documents = lookback_rows(raw.scan(dataset.name, days), "raw_date", own_windows)
-        merge_bronze(dataset, documents, warehouse, loaded_at)
+    def note_unmerged(landing: DataFrame) -> None:
+        early = landing.join(windows, list(FEED)).where(F.col("raw_date") < F.col("window_start"))
+        warehouse.append_new(UNMERGED_DAYS, early.select(*FEED_DAY))
+
+    ingest = catch_up(payloads, raw, feeds, run_date, before_landing=note_unmerged)
+    window_days = day_spine(windows, "window_start", "window_end").select(*FEED_DAY)
+    files = materialize(raw.locate(window_days))
 
-        merged = warehouse.read(dataset.bronze, days)
-        bronze = lookback_rows(merged, dataset.bronze.date_column, own_windows)
+    def merge_windows(dataset: Dataset) -> None:
+        own_files = files.where(F.col("dataset") == dataset.name)
+        entries = materialize(dataset.entries(raw.read(own_files)))
+        counts = {"entries": entries.groupBy("source_file").agg(*entry_counts())}
+        days, *_ = concurrently(
+            raw.spark,
+            lambda: distinct_days(own_files, "raw_date"),
+            lambda: merge_bronze(dataset, entries, warehouse, loaded_at),
+            lambda: warehouse.save_reports(f"daily/{dataset.name}", counts),
+        )
+        merged = warehouse.read_days(dataset.bronze, days)
+        bronze = lookback_rows(merged, dataset.bronze.date_column, windows)
         steps = {
             Stage.DIMENSIONS: partial(merge_dimension, dataset, bronze, warehouse),
             Stage.FACTS: partial(merge_fact, dataset, bronze, warehouse, days),
@@ -100,19 +117,30 @@ def run_daily(
 
     if stop_after >= Stage.BRONZE:
         concurrently(raw.spark, *(partial(merge_windows, each) for each in DATASETS.values()))
-    if stop_after < Stage.GOLD:
-        return DailyResult(ingest, unmerged_from)
-
+    if stop_after >= Stage.FACTS:
+        note_merged(warehouse, files)
+    missing, gold = concurrently(
+        raw.spark,
+        lambda: _report_missing_days(files, feeds, warehouse),
+        lambda: _try_gold(warehouse) if stop_after >= Stage.GOLD else (),
+    )
+    return DailyResult(ingest, missing, *gold)
+
+
+def _report_missing_days(files: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> DataFrame:
+    is_due = F.col("raw_date") >= F.coalesce("bootstrap_date", "raw_date")
+    absent = files.where(F.col("path").isNull()).join(feeds, list(FEED)).where(is_due)
+    missing = {"absent": absent.select(*FEED_DAY), "unmerged": warehouse.read(UNMERGED_DAYS)}
+    days = materialize(stack("reason", missing))
+    warehouse.save_reports("daily", {"missing_days": days})
+    return days
+
+
+def _try_gold(warehouse: Warehouse) -> tuple[DataFrame | None, tuple[FailedCheck, ...]]:
     try:
         built = build_gold(warehouse)
     except ChecksFailed as error:
         logger.error("gold was not built; %s", error)
-        return DailyResult(ingest, unmerged_from, failed_checks=error.failed)
+        return None, error.failed
     build_calendar(warehouse)
-    return DailyResult(ingest, unmerged_from, built.mart, built.failed_checks)
-
-
-def _first_day_before_windows(ingest: IngestResult, windows: DataFrame) -> date | None:
-    loaded = ingest.summary.where(F.col("downloaded") > 0).join(windows, list(FEED))
-    early = loaded.where(F.col("start_date") < F.col("window_start"))
-    return early.agg(F.min("start_date")).first()[0]
+    return built.mart, built.failed_checks

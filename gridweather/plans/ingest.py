@@ -9,7 +9,7 @@ addition to those found under the raw root.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,11 +27,12 @@ from gridweather.layers.payloads import (
     validate_payloads,
 )
 from gridweather.operators.joins import key_flags, salted_join, with_match_flag
-from gridweather.operators.ranges import date_window, day_spine, span
+from gridweather.operators.ranges import date_window, day_spine, on_days, span
 from gridweather.periods import DateRange, as_day
 from gridweather.runtime import concurrently, materialize, task_count
 from gridweather.schemas import FEED, FEED_DAY
-from gridweather.sources.raw_zone import BACKFILL_JOURNAL, MANIFEST, RawZone
+from gridweather.sources.raw_zone import BACKFILL_JOURNAL, MANIFEST, PENDING_MANIFEST, RawZone
+from gridweather.sources.warehouse import touched_days
 
 logger = logging.getLogger(__name__)
 
@@ -43,35 +44,51 @@ class IngestResult:
     """What a job did: a row per feed or request, and how many of those rows went wrong.
 
     ``failed_days`` has the reason for each; it is also kept under the raw zone's ``_audit``.
+    ``unfinished`` counts the documents of a stopped job for which this one had no response.
     """
 
     summary: DataFrame
     failed_days: DataFrame
     failures: int
+    unfinished: int
 
     @property
     def ok(self) -> bool:
-        return self.failures == 0
+        return not (self.failures or self.unfinished)
 
     def raise_for_failures(self) -> None:
-        if not self.ok:
+        if self.failures:
             raise LoadFailed(f"{self.failures} feeds or requests were not loaded in full")
+        if self.unfinished:
+            raise LoadFailed(f"{self.unfinished} documents of a stopped job are still pending")
 
 
 def land_raw(payloads: DataFrame, raw: RawZone) -> DataFrame:
     """Store every feed day's newest usable response and return the stored manifest."""
-    attempts = materialize(best_attempts(validate_payloads(payloads)))
-    store_documents(payloads, raw, raw_manifest(attempts))
+    store_documents(payloads, raw, raw_manifest(best_attempts(validate_payloads(payloads))))
     return raw.audit.read(MANIFEST)
 
 
-def store_documents(payloads: DataFrame, raw: RawZone, manifest: DataFrame) -> None:
-    """Write the audit records in ``manifest`` and then the documents that they describe.
+def store_documents(payloads: DataFrame, raw: RawZone, manifest: DataFrame) -> DataFrame:
+    """Write the documents that ``manifest`` describes, and those that a stopped job has left.
 
-    Progress is read from the documents, so a job that stops in between repeats both writes.
+    Audit records stand in the pending manifest until their documents are written, and only then in
+    the manifest. Returns those that stay pending, because the payloads lack their responses.
     """
-    raw.audit.merge(MANIFEST, manifest, check_keys=False)
-    _write_documents(payloads, raw, manifest)
+    raw.audit.merge(PENDING_MANIFEST, manifest, check_keys=False)
+    pending, response = raw.audit.read(PENDING_MANIFEST), ["payload_id", *REQUEST]
+    days = touched_days(MANIFEST, pending)
+    day, document = F.col("requested_date").alias("raw_date"), document_text().alias("document")
+    written = raw.write(
+        on_days(payloads, "requested_date", days)
+        # This one shuffle of the bodies serves the join and spreads the writing over the cluster.
+        .repartition(task_count(raw.spark), *response)
+        .join(pending, response, "left_semi")
+        .select(*FEED, day, "downloaded_at", document)
+    ).toDF(*REQUEST)
+    finished = pending.join(written, list(REQUEST), "left_semi")
+    raw.audit.merge(MANIFEST, finished, days=days, check_keys=False)
+    return raw.audit.replace(PENDING_MANIFEST, pending.join(written, list(REQUEST), "left_anti"))
 
 
 def ingest_day(
@@ -84,11 +101,10 @@ def ingest_day(
 ) -> IngestResult:
     """Store one day of every feed, replacing what is there. A failure leaves the old file."""
     day = as_day(day)
-    payloads = payloads.where(F.col("requested_date") == day)
     wanted = feeds.select(*FEED, F.lit(day).alias("raw_date"))
-    stored = _with_listed(raw.stored_days(DateRange.day(day)), listing)
-    stored = stored.where(F.col("raw_date") == day)
-    days = _decide(wanted.join(_known_days(payloads, stored=stored), list(FEED_DAY), "left"))
+    stored = _with_listed(raw.stored_days(wanted), listing).where(F.col("raw_date") == day)
+    known = _known_days(payloads.where(F.col("requested_date") == day), stored=stored)
+    days = _decide(wanted.join(known, list(FEED_DAY), "left"))
     outcome = (
         F.when(F.col("outcome") == FAILED, FAILED)
         .when(F.col("stored"), "replaced")
@@ -117,8 +133,8 @@ def backfill(
     """
     requests = _reviewed(requests, feeds)
     accepted = requests.where("accepted")
-    payloads = _within_span(payloads, accepted)
-    known = _known_days(payloads, stored=_with_listed(raw.stored_days(), listing))
+    stored = _with_listed(raw.stored_days(day_spine(accepted)), listing)
+    known = _known_days(_responses_within(payloads, _feed_spans(accepted)), stored=stored)
     wanted = salted_join(day_spine(accepted), known, FEED_DAY, "left")
     replace = F.col("replace_existing").eqNullSafe(True) if overwrite is None else F.lit(overwrite)
     stop_by = ["request_id"] if fail_fast else None
@@ -156,10 +172,10 @@ def resume_backfill(
     """
     requests = _reviewed(requests, feeds)
     accepted = requests.where("accepted")
-    payloads = _within_span(payloads, accepted)
-    in_zone = raw.stored_days()
+    in_zone = materialize(raw.stored_days(day_spine(accepted)))
     began_with = in_zone if listing is None else data_files(listing)
-    known = _known_days(payloads, in_zone=in_zone, began_with=began_with)
+    responses = _responses_within(payloads, _feed_spans(accepted))
+    known = _known_days(responses, in_zone=in_zone, began_with=began_with)
     wanted = salted_join(day_spine(accepted), known, FEED_DAY, "left")
     skip = F.col("began_with") | (F.col("in_zone") & ~F.col("status").eqNullSafe(OK))
     if raw.audit.exists(BACKFILL_JOURNAL):
@@ -182,22 +198,24 @@ def catch_up(
     bootstrap_date: date | str | None = None,
     fail_fast: bool = False,
     listing: DataFrame | None = None,
+    before_landing: Callable[[DataFrame], None] | None = None,
 ) -> IngestResult:
     """Store the days that each feed has published since its latest stored one.
 
     A feed without files starts at its own bootstrap date, or at ``bootstrap_date`` if that is
     given. With ``fail_fast`` a feed stops at its first failed day, and so never leaves a hole.
-    A landing that was interrupted is finished first.
+    ``before_landing`` is given the feed days that are about to be stored.
     """
     today = as_day(today, "today")
     if bootstrap_date is not None:
         feeds = feeds.withColumn("bootstrap_date", F.lit(as_day(bootstrap_date, "bootstrap date")))
-    stored = _with_listed(_finish_landing(payloads, raw), listing)
+    stored = _with_listed(raw.latest_days(feeds), listing)
     ranges = materialize(pending_ranges(high_water_marks(stored, feeds), today))
-    payloads = _within_span(payloads, ranges)
     wanted = day_spine(ranges.select(*FEED, "start_date", "end_date"))
-    wanted = wanted.join(_known_days(payloads), list(FEED_DAY), "left")
+    wanted = wanted.join(_known_days(_responses_within(payloads, ranges)), list(FEED_DAY), "left")
     days = _decide(wanted, stop_by=FEED if fail_fast else None)
+    if before_landing:
+        before_landing(days.where(F.col("outcome") == DOWNLOADED).select(*FEED_DAY))
     status = (
         F.when(F.col("status") != "pending", F.col("status"))
         .when(F.col(FAILED) > 0, FAILED)
@@ -232,38 +250,22 @@ def _with_listed(in_zone: DataFrame, listing: DataFrame | None) -> DataFrame:
     return in_zone if listing is None else in_zone.union(data_files(listing).select(*FEED_DAY))
 
 
-def _write_documents(payloads: DataFrame, raw: RawZone, manifest: DataFrame) -> None:
-    # This one shuffle of the bodies serves the join and spreads the writing over the cluster.
-    spread = payloads.repartition(task_count(raw.spark), "payload_id")
-    chosen = spread.join(manifest.select("payload_id"), "payload_id", "left_semi")
-    day, document = F.col("requested_date").alias("raw_date"), document_text().alias("document")
-    raw.write(chosen.select(*FEED, day, "downloaded_at", document))
-
-
-def _finish_landing(payloads: DataFrame, raw: RawZone) -> DataFrame:
-    """Write the documents that the manifest has and the zone lacks; return the stored days.
+def _feed_spans(ranges: DataFrame) -> DataFrame:
+    """One range per feed that holds all of that feed's ranges."""
+    bounds = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
+    return materialize(ranges.groupBy(*FEED).agg(*bounds))
 
-    Documents land in no order. After a stop, a feed's latest day may lie beyond unwritten ones.
-    """
-    in_zone = raw.stored_days()
-    if not raw.audit.exists(MANIFEST):
-        return in_zone
-    unwritten = materialize(
-        raw.audit.read(MANIFEST)
-        .join(in_zone.toDF(*REQUEST), list(REQUEST), "left_anti")
-        .join(payloads, ["payload_id", *REQUEST], "left_semi")
-    )
-    if unwritten.isEmpty():
-        return in_zone
-    logger.warning("finishing a landing that was interrupted")
-    _write_documents(payloads, raw, unwritten)
-    return raw.stored_days()
 
-
-def _within_span(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Spare validation the responses that are older or newer than every range."""
+def _responses_within(payloads: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Spare validation the responses that lie outside the one range of their own feed."""
     days = span(ranges)
-    return date_window(payloads, "requested_date", days) if days else payloads.limit(0)
+    if days is None:
+        return payloads.limit(0)
+    return (
+        date_window(payloads, "requested_date", days)
+        .join(ranges.select(*FEED, "start_date", "end_date"), list(FEED))
+        .where(F.col("requested_date").between(F.col("start_date"), F.col("end_date")))
+    )
 
 
 def _known_days(payloads: DataFrame, **flags: DataFrame) -> DataFrame:
@@ -305,16 +307,16 @@ def _carry_out(
     """Store the downloaded days, save the failed ones, and count the summary's bad rows."""
     reason = F.coalesce("status", F.lit("no_payload")).alias("reason")
     failed_days = days.where(F.col("outcome") == FAILED).select(*FEED_DAY, reason).distinct()
-    _, reports, summary = concurrently(
+    unfinished, reports, summary = concurrently(
         raw.spark,
-        lambda: store_documents(payloads, raw, _manifest(days)),
+        lambda: store_documents(payloads, raw, _manifest(days)).count(),
         lambda: raw.audit.save_reports(job, {"failed_days": failed_days}),
         lambda: materialize(summary),
     )
     failures = summary.where(went_wrong).count()
     if failures:
         logger.warning("%s: %d feeds or requests were not loaded in full", job, failures)
-    return IngestResult(summary, reports["failed_days"], failures)
+    return IngestResult(summary, reports["failed_days"], failures, unfinished)
 
 
 def _manifest(days: DataFrame) -> DataFrame:

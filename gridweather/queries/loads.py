@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather.layers import inventory, silver
-from gridweather.layers.bronze import discover_climate_fields, field_columns
+from gridweather.layers.bronze import field_columns, field_names
 from gridweather.layers.datasets import BALANCE, CLIMATE, Dataset
 from gridweather.operators.casting import cast_columns
 from gridweather.operators.joins import look_up
@@ -96,7 +96,8 @@ def lookback_rows(
         column = dataset.bronze.date_column
         day = own_date(bronze, column).alias("fecha")
         rows = inventory.lookback_rows(date_window(bronze, column, days), column, windows)
-        return rows.select("row_id", "source", day, "window_start", "window_end").distinct()
+        listed = rows.select("source_file", "row_id", "source", day, "window_start", "window_end")
+        return listed.distinct().drop("source_file")
 
     return per_bronze_table(spark, data_dir, in_window)
 
@@ -119,11 +120,11 @@ def climate_schema_growth(
     is_early = F.col("raw_date") < as_day(second_load_from)
 
     def load(part: DataFrame, run_date: date | str) -> list[str]:
-        part = materialize(part)
+        entries = materialize(CLIMATE.entries(part))
         fields, _ = concurrently(
             spark,
-            lambda: discover_climate_fields(part),
-            lambda: update.merge_bronze(CLIMATE, part, work.warehouse, scheduled_time(run_date)),
+            lambda: field_names(entries),
+            lambda: update.merge_bronze(CLIMATE, entries, work.warehouse, scheduled_time(run_date)),
         )
         return fields
 

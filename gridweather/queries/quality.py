@@ -1,28 +1,26 @@
 """Checks and audits. Unless a query says otherwise, no rows means that nothing is wrong."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridweather.audits import bronze as bronze_audits
-from gridweather.audits import changes
+from gridweather.audits import changes, lineage
 from gridweather.audits import mart as mart_audits
 from gridweather.audits import silver as silver_audits
 from gridweather.layers import gold, quality, silver
 from gridweather.layers.datasets import BALANCE
+from gridweather.layers.inventory import lookback_windows
 from gridweather.operators.reshape import stack
-from gridweather.queries.workspace import per_bronze_table, silver_tables
+from gridweather.periods import as_day
+from gridweather.queries.workspace import TODAY, per_bronze_table, silver_tables
 from gridweather.sources.snapshot import Snapshot
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of every silver and mart check, as stored and as rebuilt from bronze."""
     snapshot = Snapshot(spark, data_dir)
-    balance, climate = snapshot["bronze_balance"], snapshot["bronze_climate"]
-    rebuilt = silver.Silver(
-        silver.technology_dim(balance),
-        silver.generation_fact(balance),
-        silver.station_dim(climate),
-        silver.climate_fact(climate),
-    )
+    rebuilt = quality.trial_silver(snapshot["bronze_balance"], snapshot["bronze_climate"])
     reports = {
         state: quality.silver_report(tables).union(quality.mart_report(gold.daily_mart(tables)))
         for state, tables in {"stored": silver_tables(spark, data_dir), "rebuilt": rebuilt}.items()
@@ -60,6 +58,19 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_audits.orphan_keys(silver_tables(spark, data_dir))
 
 
+def lineage_reconciliation(
+    spark: SparkSession, data_dir: str, today: date | str = TODAY
+) -> DataFrame:
+    """Trace every feed day from raw to silver, finding days never merged and rows without a file."""
+    snapshot = Snapshot(spark, data_dir)
+    return lineage.trace_feed_days(
+        snapshot["raw_listing"],
+        bronze=[snapshot["bronze_balance"], snapshot["bronze_climate"]],
+        facts=[snapshot["silver_generation"], snapshot["silver_weather"]],
+        windows=lookback_windows(snapshot["feeds"], as_day(today)),
+    )
+
+
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the physically impossible readings that go into the daily means."""
     return silver_audits.implausible_readings(Snapshot(spark, data_dir)["silver_weather"])

@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows that are far larger than those they were made from."""
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks keep the cluster busy.
 
@@ -65,6 +72,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the actions that run within a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -17,22 +17,25 @@ def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-_MEASUREMENT = _struct(datetime=_TEXT, value=_DOUBLE, percentage=_DOUBLE)
-_SERIES = _struct(
+# The levels of a balance document. An array is read as the JSON text of each element, since one
+# element of the wrong type would make Spark's parser give up on all of them.
+_ELEMENTS = T.ArrayType(_TEXT)
+BALANCE_DOCUMENT = _struct(
+    data=_struct(type=_TEXT, id=_TEXT, attributes=_struct(title=_TEXT).add("last-update", _TEXT)),
+    included=_ELEMENTS,
+)
+BALANCE_GROUP = _struct(id=_TEXT, type=_TEXT, attributes=_struct(title=_TEXT, content=_ELEMENTS))
+BALANCE_SERIES = _struct(
     id=_TEXT,
     type=_TEXT,
     groupId=_TEXT,
-    attributes=_struct(
-        title=_TEXT, composite=_FLAG, values=T.ArrayType(_MEASUREMENT), total=_DOUBLE
-    ).add("total-percentage", _DOUBLE),
-)
-_GROUP = _struct(
-    id=_TEXT, type=_TEXT, attributes=_struct(title=_TEXT, content=T.ArrayType(_SERIES))
-)
-BALANCE_DOCUMENT = _struct(
-    data=_struct(type=_TEXT, id=_TEXT, attributes=_struct(title=_TEXT).add("last-update", _TEXT)),
-    included=T.ArrayType(_GROUP),
+    attributes=_struct(title=_TEXT, composite=_FLAG, values=_ELEMENTS, total=_DOUBLE).add(
+        "total-percentage", _DOUBLE
+    ),
 )
+BALANCE_MEASUREMENT = _struct(datetime=_TEXT, value=_DOUBLE, percentage=_DOUBLE)
+
+CLIMATE_DOCUMENT = _struct(data=_ELEMENTS)
 
 # The text fields of a station record that silver is built from, spelled as the feed sends them.
 # Their bronze columns are the same names in lower case.

@@ -1,32 +1,34 @@
 """The raw zone: one JSON document per feed and day, kept as it was received."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date
 from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridweather.functions.json_text import is_json
+from gridweather.functions.json_text import parses
 from gridweather.functions.paths import (
     DATA_FILE,
     SIDECAR_FILE,
+    dataset_of,
     day_folder,
     document_name,
+    document_spellings,
     escape_name,
     folder_date,
     path_part,
     unescape_name,
+    zone_of,
 )
 from gridweather.functions.times import utc_text
 from gridweather.operators.dedupe import dedupe
-from gridweather.operators.reshape import as_rows
 from gridweather.periods import DateRange, as_day
-from gridweather.runtime import materialize, task_count
+from gridweather.runtime import materialize, of_unknown_size, task_count
 from gridweather.schemas import BALANCE_DATASET, CLIMATE_DATASET, FEED, FEED_DAY
-from gridweather.sources import small_files
+from gridweather.sources import named_files
 from gridweather.sources.folders import Folder, literally
 from gridweather.sources.tables import Table
 from gridweather.sources.warehouse import Warehouse
@@ -34,6 +36,7 @@ from gridweather.sources.warehouse import Warehouse
 MANIFEST = Table(
     "manifest", "manifest", keys=(*FEED, "requested_date"), date_column="requested_date"
 )
+PENDING_MANIFEST = Table("pending_manifest", "pending_manifest", keys=MANIFEST.keys)
 BACKFILL_JOURNAL = Table(
     "backfill_journal", "backfill_journal", keys=("request_id", *FEED_DAY), date_column="raw_date"
 )
@@ -41,18 +44,16 @@ PAYLOAD_LOG = Table(
     "payload_log", "payload_log", keys=("payload_id",), date_column="requested_date"
 )
 
-_DOCUMENT_PATH = rf"\A(?:[^/]+/){{5}}(?:{re.escape(DATA_FILE)}|part-[^/]*)\z"
-_FILE_COLUMNS = "path string, size_bytes bigint, modified_at timestamp, content binary"
-
 
 class RawZone:
     """Dated folders of documents under one root, with their audit tables in ``_audit``.
 
     A document is ``SOURCE/DATASET/year=YYYY/month=MM/day=DD/data.json``, beside a ``metadata.json``
-    that describes it. On storage that only Hadoop can reach, Spark's own file source and writer
-    are used; that writer spells the path ``source=SOURCE/dataset=DATASET/.../part-*`` and leaves no
-    sidecar. Both spellings and unpadded folders are read; of several files for a day the newest
-    counts.
+    that describes it. Unpadded folders are read too; of several files for a day the newest counts.
+
+    :meth:`scan` and :meth:`infer_schema` read all sources alike, through Spark's file sources. The
+    other methods visit only the folders that given rows name, and raise :class:`UnreachableStorage`
+    if tasks cannot open the root.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -60,150 +61,142 @@ class RawZone:
         self.root = Folder(spark, root)
         self.audit = Warehouse(spark, f"{self.root.path}/_audit")
 
-    def write(self, documents: DataFrame) -> None:
-        """Store (source, dataset, raw_date, downloaded_at, document) rows, one per feed day.
-
-        These days are replaced and all others are left alone.
-        """
-        self.root.create()
-        if small_files.is_reachable(self.root):
-            small_files.write_files(_with_sidecars(documents), self.root)
-        else:
-            self._write_partitioned(documents)
-
-    def stored_days(self, within: DateRange | None = None) -> DataFrame:
-        """Return the (source, dataset, raw_date) of every file stored now, without opening any."""
-        return self._document_files(None, within).select(*FEED_DAY)
-
     def scan(self, dataset: str | None = None, within: DateRange | None = None) -> DataFrame:
         """Read documents as (source, dataset, raw_date, source_file, document), one per feed day.
 
         Only the folders of the range's months are listed, and only its days' files are opened. A
-        file that is not valid JSON fails the job, since it would otherwise pass for an empty day.
+        file that does not parse fails the job, since it would otherwise pass for an empty day.
         """
-        files = self._document_files(dataset, within)
-        spread = files.drop("content").repartition(task_count(self.spark), *FEED_DAY)
-        newest = dedupe(spread, FEED_DAY, ["modified_at", "path"])
-        text = F.col("content").cast("string")
-        corrupt = F.raise_error(F.concat(F.lit("corrupt raw file "), F.col("path")))
-        return self._opened(newest, files).select(
-            *FEED_DAY,
-            document_name(*map(F.col, FEED_DAY)).alias("source_file"),
-            F.when(is_json(text), text).otherwise(corrupt).alias("document"),
-        )
-
-    def listing(self) -> DataFrame:
-        """Return (path, size_bytes, modified_at, sidecar) for all files of all sources.
-
-        Paths are relative to the root. Only sidecars are opened.
-        """
-        files = self._files(_subfolders(None, None))
-        is_sidecar = path_part(F.col("path"), 1) == SIDECAR_FILE
-        unopened = files.drop("content")
-        return (
-            self._opened(unopened.where(is_sidecar), files.where(is_sidecar))
-            .select(*unopened.columns, F.col("content").cast("string").alias("sidecar"))
-            .unionByName(unopened.where(~is_sidecar), allowMissingColumns=True)
+        months = f"/{_month_folders(within)}" if within else ""
+        files = self._load("binaryFile", dataset, months) or self.spark.read.load([], "binaryFile")
+        # Filters on a path taken from the metadata prune the listing before any file is opened.
+        absolute = unescape_name(F.parse_url("_metadata.file_path", F.lit("PATH")))
+        root = unquote(urlparse(self.root.uri).path).rstrip("/")
+        path, day = F.col("path"), F.col("raw_date")
+        files = (
+            files.withColumn("path", F.substr(absolute, F.lit(len(root) + 2)))
+            .withColumn("source", unescape_name(zone_of(path)))
+            .withColumn("dataset", dataset_of(path))
+            .withColumn("raw_date", folder_date(path))
+            .where(day.between(within.start, within.end) if within else day.isNotNull())
         )
+        return _documents(_without_superseded(files))
 
     def infer_schema(self, dataset: str, day: date | str) -> StructType:
         """Return the schema that Spark's JSON reader infers from the documents of one day."""
         day = as_day(day)
-        months = ",".join(_subfolders(dataset, DateRange.day(day)))
-        days = ",".join(_spellings(day.day))
-        files = self.root.find(f"*/{{{months}}}/day={{{days}}}/{{{DATA_FILE},part-*}}")
-        if not files:
-            return StructType()
-        return self.spark.read.json([literally(file) for file in files], multiLine=True).schema
-
-    def _write_partitioned(self, documents: DataFrame) -> None:
-        parts = F.split(F.col("raw_date").cast("string"), "-")
-        folders = {name: parts[index] for index, name in enumerate(["year", "month", "day"])}
-        (
-            documents.withColumns(folders)
-            .select(*FEED, *folders, "document")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*FEED, *folders)
-            .text(self.root.path)
-        )
+        folders = f"/{_month_folders(DateRange.day(day))}/day={_any_of(_spellings(day.day))}"
+        documents = self._load("json", dataset, folders, multiLine=True)
+        return documents.schema if documents else StructType()
 
-    def _document_files(self, dataset: str | None, within: DateRange | None) -> DataFrame:
-        """List the documents' files with the source, dataset and raw_date in their paths."""
-        path, day = F.col("path"), F.col("raw_date")
-        feed_day = {
-            "source": _folder_value(path_part(path, 6), "source"),
-            "dataset": _folder_value(path_part(path, 5), "dataset"),
-            "raw_date": folder_date(path),
-        }
-        files = self._files(_subfolders(dataset, within)).where(path.rlike(_DOCUMENT_PATH))
-        in_range = day.between(within.start, within.end) if within else day.isNotNull()
-        return files.withColumns(feed_day).where(in_range)
-
-    def _files(self, subfolders: Sequence[str]) -> DataFrame:
-        """List these subfolders of every source now. Spark's own source adds a lazy ``content``."""
-        if small_files.is_reachable(self.root):
-            return materialize(small_files.list_files(self.root, subfolders))
-        folders = [path for name in subfolders for path in self.root.find(f"[^._]*/{name}")]
-        if not folders:
-            return self.spark.createDataFrame([], _FILE_COLUMNS).limit(0)
-        files = self.spark.read.load(
-            [literally(folder) for folder in folders], "binaryFile", recursiveFileLookup=True
+    def write(self, documents: DataFrame) -> DataFrame:
+        """Store (source, dataset, raw_date, downloaded_at, document) rows, one per feed day.
+
+        These days are replaced and all others are left alone. Returns the feed days written.
+        """
+        folder = day_folder(*_feed_folders(), F.col("raw_date"))
+        sidecar = F.struct(
+            *FEED,
+            F.col("raw_date").cast("string").alias("requested_date"),
+            utc_text(F.col("downloaded_at")).alias("downloaded_at"),
+            F.octet_length("document").alias("content_length"),
         )
-        # Filters on a path taken from the metadata prune the listing before any file is opened.
-        absolute = unescape_name(F.parse_url("_metadata.file_path", F.lit("PATH")))
-        root = unquote(urlparse(self.root.uri).path).rstrip("/")
-        return files.select(
-            F.substr(absolute, F.lit(len(root) + 2)).alias("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-            "content",
+        # The document comes last, as it is what marks a day as stored.
+        paths = F.transform(F.lit([SIDECAR_FILE, DATA_FILE]), lambda f: F.concat_ws("/", folder, f))
+        contents = F.array(F.to_json(sidecar), "document").cast("array<binary>")
+        files = documents.select(*FEED_DAY, F.map_from_arrays(paths, contents).alias("files"))
+        self.root.create()
+        written = self._in_tasks(files, named_files.write_files, "files", "written int")
+        return materialize(written.select(*FEED_DAY))
+
+    def locate(self, feed_days: DataFrame) -> DataFrame:
+        """Add to each (source, dataset, raw_date) the ``path`` of its document, null without one."""
+        spelt = self._spread(feed_days, *FEED_DAY).withColumn(
+            "spellings", document_spellings(*_feed_folders(), F.col("raw_date"))
         )
+        return self._in_tasks(spelt, named_files.newest_file, "spellings", "path string")
 
-    def _opened(self, chosen: DataFrame, files: DataFrame) -> DataFrame:
-        """Add the ``content`` to some rows that were chosen from :meth:`_files`."""
-        if "content" in files.columns:
-            return chosen.join(files.select("path", "content"), "path")
-        return small_files.read_files(chosen, self.root)
-
-
-def _with_sidecars(documents: DataFrame) -> DataFrame:
-    """Two (path, text) rows per document. It comes last, as it is what marks a day as stored."""
-    folder = day_folder(*(escape_name(F.col(name)) for name in FEED), F.col("raw_date"))
-    sidecar = F.struct(
-        *FEED,
-        F.col("raw_date").cast("string").alias("requested_date"),
-        utc_text(F.col("downloaded_at")).alias("downloaded_at"),
-        F.octet_length("document").alias("content_length"),
-    )
-    texts = {SIDECAR_FILE: F.to_json(sidecar), DATA_FILE: F.col("document")}
-    return documents.select(
-        as_rows(
-            {"path": F.concat(folder, F.lit(f"/{name}")), "text": text}
-            for name, text in texts.items()
+    def stored_days(self, feed_days: DataFrame) -> DataFrame:
+        """Return those (source, dataset, raw_date) that have a document, without opening any."""
+        located = self.locate(feed_days.select(*FEED_DAY).distinct())
+        return located.dropna(subset="path").drop("path")
+
+    def read(self, located: DataFrame) -> DataFrame:
+        """Open the documents that :meth:`locate` has found; the result is like :meth:`scan`'s."""
+        files = located.dropna(subset="path").select(*FEED_DAY, "path", F.col("path").alias("file"))
+        opened = self._in_tasks(of_unknown_size(files), named_files.read_bytes, "file", "content binary")
+        return _documents(opened)
+
+    def latest_days(self, feeds: DataFrame) -> DataFrame:
+        """Return each feed's last stored day as ``raw_date``, without listing its older months."""
+        folder = F.array(F.concat_ws("/", *_feed_folders())).alias("folder")
+        folders = self._spread(feeds.select(*FEED, folder), *FEED)
+        return self._in_tasks(folders, named_files.latest_day, "folder", "raw_date date")
+
+    def listing(self, feeds: DataFrame) -> DataFrame:
+        """Return (path, size_bytes, modified_at, sidecar) for all files of these feeds' sources.
+
+        Paths are relative to the root. Only sidecars are opened.
+        """
+        sources = self._spread(feeds.select(_feed_folders()[0].alias("folder")), "folder").distinct()
+        found = "files array<struct<path: string, size_bytes: bigint, modified_at: timestamp>>"
+        files = (
+            self._in_tasks(sources, named_files.files_below, "folder", found)
+            .select(F.inline("files"))
+            .withColumn("file", F.when(path_part(F.col("path"), 1) == SIDECAR_FILE, F.col("path")))
         )
+        opened = self._in_tasks(files, named_files.read_bytes, "file", "sidecar binary")
+        return opened.withColumn("sidecar", F.col("sidecar").cast("string"))
+
+    def _load(self, format_: str, dataset: str | None, below: str, **options) -> DataFrame | None:
+        """Load the documents in some folders of every source's feed; None if there is no folder."""
+        datasets = dataset or _any_of([BALANCE_DATASET, CLIMATE_DATASET])
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=DATA_FILE)
+        folders = f"{literally(self.root.path)}/[^._]*/{datasets}{below}"
+        try:
+            return reader.load(folders, format_, **options)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    def _spread(self, rows: DataFrame, *by: str) -> DataFrame:
+        return rows.repartition(task_count(self.spark), *by)
+
+    def _in_tasks(self, rows: DataFrame, step: Callable, argument: str, result: str) -> DataFrame:
+        return named_files.map_column(rows, self.root, step, argument, result)
+
+
+def _documents(files: DataFrame) -> DataFrame:
+    text = F.col("content").cast("string")
+    corrupt = F.raise_error(F.concat(F.lit("corrupt raw file "), F.col("path")))
+    return files.select(
+        *FEED_DAY,
+        document_name(*map(F.col, FEED_DAY)).alias("source_file"),
+        F.when(parses(text), text).otherwise(corrupt).alias("document"),
     )
 
 
-def _folder_value(folder: Column, column: str) -> Column:
-    return unescape_name(F.regexp_replace(folder, rf"\A{column}=", ""))
+def _without_superseded(files: DataFrame) -> DataFrame:
+    """Keep each day's newest file. Only an unpadded folder can give a day a second one."""
+    if files.where(F.col("path").rlike("/(month|day)=[0-9]/")).isEmpty():
+        return files
+    newest = dedupe(files, FEED_DAY, ["modificationTime", "path"]).select("path")
+    return files.join(materialize(files.select("path").subtract(newest)), "path", "left_anti")
 
 
-def _subfolders(dataset: str | None, within: DateRange | None) -> list[str]:
-    """The folders below a source that may hold these documents, in all their spellings."""
-    if dataset is None and within is None:
-        return [""]
-    names = [dataset] if dataset else [BALANCE_DATASET, CLIMATE_DATASET]
-    feeds = [folder for name in names for folder in (name, f"dataset={name}")]
-    if within is None:
-        return feeds
-    return [
-        f"{feed}/year={year:04d}/month={spelling}"
-        for feed in feeds
-        for year, month in within.months()
-        for spelling in _spellings(month)
-    ]
+def _feed_folders() -> list[Column]:
+    return [escape_name(F.col(name)) for name in FEED]
+
+
+def _month_folders(within: DateRange) -> str:
+    months = [(year, spelt) for year, month in within.months() for spelt in _spellings(month)]
+    return _any_of([f"year={year:04d}/month={month}" for year, month in months])
 
 
 def _spellings(number: int) -> list[str]:
     return sorted({f"{number:02d}", str(number)})
+
+
+def _any_of(names: list[str]) -> str:
+    return "{" + ",".join(names) + "}"
