@@ -86,10 +86,13 @@ def climate_payload(number, *records, source="z1", **columns):
     return _payload(source, CLIMATE_DATASET, number, json.dumps(records)) | columns
 
 
-def payloads(spark, *rows):
-    """A table of responses, numbered in the order given unless they bring an id."""
-    numbered = [{"payload_id": index, **row} for index, row in enumerate(rows, start=1)]
-    return frame(spark, schemas.PAYLOADS, numbered)
+def numbered(*responses):
+    """Responses, numbered in the order given unless they bring an id."""
+    return [{"payload_id": index, **row} for index, row in enumerate(responses, start=1)]
+
+
+def payloads(spark, *responses):
+    return frame(spark, schemas.PAYLOADS, numbered(*responses))
 
 
 def climate_row(row_id, station, number, source="z1", **columns):
@@ -112,6 +115,14 @@ def balance_row(row_id, technology, number, value, source="z1", **columns):
     }
 
 
+def technology(id_, name, group="Renovable"):
+    return id_, name, group, group, group == "Renovable", group == "Almacenamiento"
+
+
+def generation_row(technology, number, mwh, source="z1"):
+    return day(number), technology, mwh, None, file_of(source, BALANCE_DATASET, number), at(number)
+
+
 def weather_row(station, number, temperature=None, source="z1", **columns):
     return {
         "fecha": day(number),

@@ -6,11 +6,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from gridweather.sources.snapshot import TABLE_SCHEMAS
 
 
 def snapshot_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

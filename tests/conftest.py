@@ -2,9 +2,11 @@
 
 import pytest
 
+from gridweather.queries.catalog import QUERIES
 from gridweather.session import build_session
 from gridweather.sources.raw_zone import RawZone
 from gridweather.sources.warehouse import Warehouse
+from tests.building import write_snapshot
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -43,3 +45,16 @@ def raw(spark, tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a query on the given tables; its rows come as a set, with floats to six decimals."""
+
+    def run(name, gather=set, **tables):
+        rows = QUERIES[name](spark, write_snapshot(tmp_path_factory.mktemp(name), tables)).collect()
+        result = gather(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+        assert len(result) == len(rows)
+        return result
+
+    return run

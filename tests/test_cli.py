@@ -91,9 +91,20 @@ def test_queries_and_sql_run_on_the_warehouse_of_a_daily_run(spark, run, tmp_pat
     assert (tmp_path / "warehouse" / tables.WEATHER.folder / "period=20240101").is_dir()
 
 
+def test_the_daily_command_shows_unmerged_days_until_a_rebuild(run, warehouse, capsys):
+    daily = f"daily {LANDING} --warehouse @warehouse --run-date 2024-01-04 --lookback-days 2"
+
+    assert run(f"{daily} --stop-after raw") == 1
+    assert re.search(rf"unmerged\|z1 *\|{BALANCE_DATASET}\|2024-01-01", capsys.readouterr().out)
+
+    assert run(f"rebuild {LOADING} --quarantine") == 0
+    assert run(f"{daily} --stop-after raw") == 0
+    assert rows_of(warehouse.read(tables.MART), "fecha") == [(day(1),)]
+
+
 def test_a_stream_fills_a_zone_that_can_then_be_inspected(spark, run, tmp_path, capsys):
     assert run("stream raw-landing --inbox @payloads --target @raw --checkpoint @progress") == 0
-    assert run("list-raw --raw-root @raw --output @listing") == 0
+    assert run("list-raw --raw-root @raw --feeds @feeds --output @listing") == 0
     assert run(f"infer-schema --raw-root @raw --dataset {CLIMATE_DATASET} --day 2024-01-02") == 0
 
     assert spark.read.parquet(str(tmp_path / "listing")).count() == 12

@@ -1,6 +1,7 @@
 """What the ingest jobs store, leave alone and report. Broken bodies are made up for the tests."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
@@ -139,7 +140,7 @@ def test_catch_up_respects_the_lag_and_leaves_holes_to_a_backfill(raw, climate_f
     assert catch_up(7) == (False, "failed", 2, day(4))
     assert catch_up(7) == (True, "up_to_date", 0, day(4))
     assert list(contents(raw)) == [1, 2, 4]
-    missing = missing_days(raw.stored_days(), climate_feed, day(8))
+    missing = missing_days(raw.scan(), climate_feed, day(8))
     assert rows_of(missing, "missing_date", "kind") == [(day(3), "hole"), (day(5), "pending")]
 
 
@@ -160,6 +161,47 @@ def test_catch_up_finishes_a_landing_that_stopped_after_writing_only_its_last_da
     assert list(contents(raw)) == [1, 2, 4]
 
 
+@pytest.mark.parametrize("written", [False, True])
+def test_a_stopped_replacement_stays_pending_until_file_and_manifest_agree(
+    monkeypatch, raw, climate_feed, fetched, store_old, written
+):
+    store_old(1)
+    write = raw.write
+
+    def dying(documents):
+        write(documents.limit(int(written)))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(raw, "write", dying)
+        ingest.ingest_day(fetched, raw, climate_feed, day(1))
+
+    with pytest.raises(LoadFailed, match="1 documents of a stopped job"):
+        ingest.catch_up(fetched.limit(0), raw, climate_feed, day(4)).raise_for_failures()
+    assert rows_of(raw.audit.read(MANIFEST), "payload_id") == [(101,)]
+
+    assert ingest.catch_up(fetched, raw, climate_feed, day(4)).ok
+    assert rows_of(raw.audit.read(MANIFEST), "payload_id") == [(1,)]
+    assert contents(raw) == {1: "new"}
+
+
+def test_a_stalled_feed_makes_no_other_feeds_old_responses_be_validated(
+    spark, monkeypatch, raw, store_old
+):
+    store_old(3)
+    responses = (climate_payload(n, source=zone) for zone in ("z1", "stalled") for n in range(1, 6))
+    validate = Mock(wraps=ingest.validate_payloads)
+    monkeypatch.setattr(ingest, "validate_payloads", validate)
+    both = feeds(spark, "z1", "stalled", bootstrap=day(2))
+
+    ingest.catch_up(payloads(spark, *responses), raw, both, day(7))
+
+    assert rows_of(*validate.call_args.args, "source", "requested_date") == [
+        *(("stalled", day(number)) for number in (2, 3, 4)),
+        ("z1", day(4)),
+    ]
+
+
 def test_a_catch_up_that_fails_fast_leaves_no_hole(raw, climate_feed, fetched):
     ingest.catch_up(fetched, raw, climate_feed, day(8), fail_fast=True)
 

@@ -2,11 +2,11 @@
 
 import json
 from datetime import date
+from itertools import product
 
 import pytest
 
 from gridweather import schemas
-from gridweather.errors import SchemaMismatch
 from gridweather.layers import bronze, gold, inventory, quality, silver
 from gridweather.layers.payloads import validate_payloads
 from gridweather.schemas import BALANCE_DATASET, CLIMATE_DATASET
@@ -117,17 +117,40 @@ def test_awkward_field_names_get_columns_of_their_own(spark):
     fields = {"TMED": "1", "pres max": "2", "loaded_at": "3", "2m.x": "4"}
     document = documents(spark, climate_document(record("A", 1, tmed="0", **fields)))
 
-    rows = bronze.flatten_climate(document, extra_fields=bronze.discover_climate_fields(document))
+    rows = bronze.flatten_climate(document)
 
     columns, row = bronze.field_columns(rows.schema), rows.first()
     assert {field: row[columns[field]] for field in [*fields, "tmed"]} == {**fields, "tmed": "0"}
 
 
-def test_a_feed_that_uses_data_as_keys_is_refused(spark):
-    fields = {f"station_{number}": "1" for number in range(bronze.MAX_CLIMATE_FIELDS + 1)}
+@pytest.mark.parametrize("stray", ["x", "{x}", "", 7, True, None, [], [{"id": "nested"}]])
+def test_a_stray_element_at_any_level_costs_its_neighbours_nothing(spark, stray):
+    def around(make):
+        return [make(1), stray, make(2)]
 
-    with pytest.raises(SchemaMismatch):
-        bronze.discover_climate_fields(documents(spark, climate_document(fields)))
+    values = around(lambda number: {"value": number})
+    content = around(lambda number: {"id": f"t{number}", "attributes": {"values": values}})
+    included = around(lambda number: {"id": f"g{number}", "attributes": {"content": content}})
+    balance = documents(spark, json.dumps({"included": included, "data": {"id": "d"}}))
+    climate = documents(spark, climate_document(*around(lambda number: record(f"s{number}", 1))))
+
+    measurements = bronze.flatten_balance(balance).orderBy("row_id")
+    assert measurements.select("dataset_id", "group_id", "technology_id", "value").collect() == [
+        ("d", f"g{group}", f"t{series}", value) for group, series, value in product([1, 2], repeat=3)
+    ]
+    assert rows_of(bronze.flatten_climate(climate), "row_id", "indicativo") == [(0, "s1"), (2, "s2")]
+    assert bronze.balance_entries(balance).where("NOT usable").count() == 1 + 2 + 4
+    assert bronze.climate_entries(climate).where("NOT usable").count() == 1
+
+
+def test_a_field_of_the_wrong_type_costs_only_itself(spark):
+    values = [{"value": {"a": [1]}, "datetime": "kept"}]
+    content = [{"attributes": 5}, {"attributes": {"total": [], "values": values}, "id": "t"}]
+    groups = [{"attributes": {"content": "none"}}, {"attributes": {"content": content}}]
+
+    rows = bronze.flatten_balance(documents(spark, json.dumps({"data": [1], "included": groups})))
+
+    assert rows_of(rows, "technology_id", "datetime", "value") == [("t", "kept", None)]
 
 
 def test_a_later_file_corrects_a_day_and_repeats_are_not_summed(spark):

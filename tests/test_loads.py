@@ -19,6 +19,7 @@ from gridweather.periods import DateRange
 from gridweather.plans import gold, refresh
 from gridweather.plans.daily import Stage, run_daily
 from gridweather.plans.ingest import land_raw
+from gridweather.plans.rebuild import rebuild
 from gridweather.plans.update import update
 from gridweather.sources import tables
 from gridweather.sources.raw_zone import RawZone
@@ -163,6 +164,28 @@ def test_a_refresh_replaces_schemas_too_and_a_sample_day_limits_the_fields(lande
     assert per_year == [(2024, 1)]
 
 
+def test_a_document_with_over_a_thousand_fields_loads_whole(spark, raw, warehouse):
+    fields = {f"sensor_{number}": str(number) for number in range(1_001)}
+    land_raw(payloads(spark, climate_payload(1, record("A", 1, **fields))), raw)
+
+    update(CLIMATE, raw, warehouse, DateRange.day(day(1)))
+
+    assert fields.items() <= warehouse.read(tables.BRONZE_CLIMATE).first().asDict().items()
+
+
+@pytest.mark.parametrize("stations", ["AB", ""])
+def test_loads_count_the_entries_that_they_cannot_use(spark, raw, warehouse, stations):
+    records = [record(station, 1) for station in stations]
+    land_raw(payloads(spark, climate_payload(1, "x", *records, None, [1])), raw)
+
+    refreshed = refresh.refresh(CLIMATE, raw, warehouse)
+    assert rows_of(refreshed.table, "estacion_id") == [(station,) for station in stations]
+
+    for result in (refreshed, update(CLIMATE, raw, warehouse, DateRange.day(day(1)))):
+        counts = rows_of(result.reports["entries"], "entries", "unusable_entries")
+        assert counts == [(len(stations) + 3, 3)]
+
+
 @both_datasets
 def test_a_corrupt_file_fails_a_refresh_and_leaves_the_tables(spark, raw, warehouse, dataset):
     land_raw(payloads(spark, *RESPONSES[:2]), raw)
@@ -232,11 +255,77 @@ def test_a_restarted_daily_run_ends_like_an_unbroken_one(
     assert files_under(raw.root.path, "z1/**/*") == documents
 
 
-def test_a_daily_run_tells_when_it_stored_days_that_its_lookback_misses(spark, raw, warehouse):
-    run = partial(daily_runner(spark, raw, warehouse), lookback_days=2, stop_after=Stage.RAW)
+def test_days_stored_before_the_lookback_are_reported_until_they_are_loaded(spark, raw, warehouse):
+    run = partial(daily_runner(spark, raw, warehouse), lookback_days=3, stop_after=Stage.RAW)
+    balance = [("unmerged", "z1", BALANCE.name, day(number)) for number in (29, 30, 31)]
+    climate = ("unmerged", "z1", CLIMATE.name, day(29))
+
+    assert rows_of(run().missing_days) == [*balance, climate]
+
+    update(BALANCE, raw, warehouse, DateRange(day(30), day(34)))
+    refresh.refresh(CLIMATE, raw, warehouse)
+    later = run()
+
+    assert rows_of(later.missing_days) == balance[:1]
+    assert later.ingest.ok and not later.ok
 
-    assert run(run_date=day(34)).unmerged_from == day(29)
-    assert run(run_date=day(35)).unmerged_from is None
+
+def test_a_restarted_daily_run_still_reports_the_absent_days(spark, raw, warehouse):
+    without_balance_of_day_30 = payloads(spark, *RESPONSES[:2], *RESPONSES[3:])
+    configured = feeds(spark, "z1", bootstrap=day(29))
+    run = partial(run_daily, without_balance_of_day_30, configured, raw, warehouse, day(35))
+
+    stopped, restarted = run(stop_after=Stage.RAW), run()
+
+    for result in (stopped, restarted):
+        assert rows_of(result.missing_days) == [("absent", "z1", BALANCE.name, day(30))]
+    assert rows_of(restarted.mart, "generacion_eolica_mwh") == [(0,), (29,), (31,), (32,)]
+    with pytest.raises(LoadFailed, match="1 feed days are absent"):
+        restarted.raise_for_failures()
+
+
+def test_a_long_lag_widens_neither_what_other_feeds_read_nor_what_is_rewritten(spark, raw, warehouse):
+    slow_feed = frame(spark, schemas.FEEDS, [("slow", CLIMATE.name, 100, day(-65))])
+    configured = feeds(spark, "z1", bootstrap=day(29)).union(slow_feed)
+    responses = payloads(spark, *RESPONSES, climate_payload(-65, record("S", -65), source="slow"))
+    warehouse.replace(tables.WEATHER, frame(spark, schemas.WEATHER, [weather_row("A", -10)]))
+    december = files_under(warehouse.root.path, "silver/*/period=202312/*")
+    # The cut-off documents are made up for the test.
+    for source, number in [("z1", -65), ("slow", -80), ("not_a_feed", 30)]:
+        put_file(raw, file_of(source, CLIMATE.name, number), '{"data": [')
+
+    run_daily(responses, configured, raw, warehouse, day(35), stop_after=Stage.FACTS)
+
+    days = {when for (when,) in rows_of(warehouse.read(tables.WEATHER), "fecha")}
+    assert days == set(map(day, [-65, -10, 29, 30, 31, 32]))
+    assert december and files_under(warehouse.root.path, "silver/*/period=202312/*") == december
+
+
+def test_a_rebuild_keeps_the_old_gold_unless_null_keys_are_quarantined(
+    spark, raw, warehouse, unbroken
+):
+    for table in tables.DAILY_RUN:
+        warehouse.replace(table, unbroken.read(table))
+    records = record("C", 1, tmed="4"), *[record(None, 1, tmed="9")] * 2, record("D", 1, fecha="?")
+    land_raw(payloads(spark, balance_payload(1, series("new", 1, 5)), climate_payload(1, *records)), raw)
+    old_gold = [tables.MART, tables.CALENDAR]
+
+    with pytest.raises(ChecksFailed, match="weather.not_null_fecha"):
+        rebuild(raw, warehouse, at(40))
+    assert stored(warehouse, old_gold) == stored(unbroken, old_gold)
+
+    result = rebuild(raw, warehouse, at(40), quarantine=True)
+
+    assert result.ok
+    assert result.quarantined == {"technologies": 0, "generation": 0, "stations": 1, "weather": 2}
+    assert rows_of(result.mart, "fecha", "temperatura_media_espana_c") == [(day(1), 4)]
+    assert rows_of(warehouse.read(tables.CALENDAR), "fecha") == [(day(1),)]
+    assert rows_of(warehouse.read(tables.STATIONS), "estacion_id") == [("C",), ("D",)]
+
+    everything = [*tables.DAILY_RUN, tables.STATIONS.quarantine, tables.WEATHER.quarantine]
+    first = stored(warehouse, everything)
+    rebuild(raw, warehouse, at(40), quarantine=True)
+    assert stored(warehouse, everything) == first
 
 
 def test_a_null_key_stops_a_daily_run_before_gold(spark, raw, warehouse):

@@ -4,14 +4,22 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridweather import runtime, schemas
+from gridweather.analysis.station_similarity import similarity_groups
+from gridweather.audits.raw import field_types
 from gridweather.errors import InvalidArgument
 from gridweather.layers import quality, silver
+from gridweather.layers.datasets import CLIMATE
 from gridweather.layers.inventory import lookback_rows, lookback_windows
+from gridweather.operators import joins, neighbours
+from gridweather.operators.components import connected_components
 from gridweather.periods import DateRange
 from gridweather.plans.ingest import land_raw
+from gridweather.plans.refresh import refresh
+from gridweather.plans.update import update
 from gridweather.queries.catalog import QUERIES
 from gridweather.queries.workspace import silver_tables
 from gridweather.sources import tables
@@ -25,6 +33,8 @@ from tests.building import (
     files_under,
     frame,
     payloads,
+    record,
+    weather_row,
 )
 from tests.comparing import snapshot_dir
 
@@ -47,6 +57,44 @@ def plan(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every DataFrame that is checkpointed or written as Parquet from now on."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint, write = kind.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, to: frames.append(w._df) or write(w, to))
+    return frames
+
+
+@pytest.fixture
+def busiest_task(spark, monkeypatch, configure):
+    """The largest share that one task has of any join which some work makes on a column."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
+    kind = type(spark.range(0))
+    join = kind.join
+
+    def measure(work, *columns):
+        made = []
+
+        def recording(left, right, on, *how):
+            joined = join(left, right, on, *how)
+            keys = map(str, on if isinstance(on, list) else [on])
+            if set(keys) & set(columns) and "_parts" not in right.columns:
+                made.append(joined)
+            return joined
+
+        with monkeypatch.context() as patch:
+            patch.setattr(kind, "join", recording)
+            work()
+        tasks = (rows.withColumn("task", F.spark_partition_id()).toPandas()["task"] for rows in made)
+        return max(task.value_counts(normalize=True).max() for task in tasks)
+
+    return measure
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -96,10 +144,68 @@ def test_a_window_of_bronze_prunes_months_and_row_groups(spark, plan, warehouse)
     rows = frame(spark, schemas.BRONZE_CLIMATE, [climate_row(n, "A", n) for n in (1, 40)])
     warehouse.replace(tables.BRONZE_CLIMATE, rows)
 
-    text = plan(warehouse.read(tables.BRONZE_CLIMATE, DateRange(day(35), day(45))))
+    window = warehouse.read(tables.BRONZE_CLIMATE, DateRange(day(35), day(45)))
+
+    assert {file.split("/")[-2] for file in window.inputFiles()} == {"period=202402"}
+    assert "GreaterThanOrEqual(fecha,2024-02-04), LessThan(fecha,2024-02-15)" in plan(window)
+
+
+def test_the_quality_report_scans_each_bronze_table_once(spark, plan, written, data_dir):
+    report = QUERIES["quality_report"](spark, data_dir)
+
+    scanned = re.findall(r"bronze_\w+(?=\.parquet)", "".join(map(plan, [report, *written])))
+
+    assert set(scanned) == {"bronze_balance", "bronze_climate"}
+    assert "bronze_" not in plan(report) and len(written) == 2
+
 
-    assert re.search(r"PartitionFilters: \[[^]]*202402", text)
-    assert "GreaterThanOrEqual(fecha,2024-02-04), LessThan(fecha,2024-02-15)" in text
+def test_a_load_flattens_its_documents_once_and_keeps_no_copy_of_them(
+    spark, plan, raw, warehouse, written
+):
+    land_raw(payloads(spark, climate_payload(1, record("A", 1))), raw)
+
+    for load in (refresh, lambda *inputs: update(*inputs, DateRange.day(day(1)))):
+        written.clear()
+        load(CLIMATE, raw, warehouse)
+
+        assert sum("FileScan binaryFile" in plan(rows) for rows in written) == 1
+        assert not any("document" in rows.columns for rows in written)
+
+
+def test_field_types_are_found_in_one_scan_without_python(spark, plan, raw, written):
+    land_raw(payloads(spark, climate_payload(1, record("A", 1))), raw)
+    written.clear()
+
+    plans = [plan(rows) for rows in (field_types(raw.scan()), *written)]
+
+    assert sum("FileScan" in text for text in plans) == 1
+    assert not re.search("Python|Pandas|Arrow|Join", "".join(plans))
+
+
+def test_no_task_holds_most_edges_of_a_hub(spark, busiest_task):
+    edges = spark.range(1_000).selectExpr("500L", "id")
+
+    assert busiest_task(lambda: connected_components(edges), "node", "parent") < 0.35
+
+
+def test_no_task_holds_most_targets_of_a_crowded_cell(spark, busiest_task):
+    points = spark.range(1_000).selectExpr("id AS target", "0D * id AS x")
+    grid = neighbours._Grid(points, ["x"], diagonal=1.0)
+
+    assert busiest_task(lambda: neighbours._with_radius(points, points, grid, 1), "level") < 0.35
+
+
+def test_no_task_holds_most_stations_of_a_giant_zone_or_group(spark, busiest_task):
+    rows = [
+        weather_row(f"s{station}", number, float(number % 3 if station else -999 * (number % 3)))
+        for station in range(400)
+        for number in range(6)
+    ]
+
+    def group():
+        similarity_groups(frame(spark, schemas.WEATHER, rows), min_days=6, block_size=100)
+
+    assert busiest_task(group, "tile_zone", "group_id") < 0.35
 
 
 def test_a_large_feed_is_split_when_the_feeds_are_too_many_to_broadcast(spark, configure, plan):
@@ -119,11 +225,13 @@ def test_a_large_feed_is_split_when_the_feeds_are_too_many_to_broadcast(spark, c
     assert "skew=true" in plan(rows)
 
 
-def test_the_raw_zone_is_never_taken_to_be_small(spark, capsys, raw):
+def test_documents_opened_by_name_are_never_taken_to_be_small(spark, capsys, raw):
     land_raw(payloads(spark, climate_payload(1)), raw)
     huge = spark.range(10**12).select(F.col("id").cast("string").alias("source"))
 
-    for rows in (raw.stored_days(), raw.scan(), runtime.materialize(raw.scan())):
+    documents = raw.read(raw.locate(feeds(spark, "z1").withColumn("raw_date", F.lit(day(1)))))
+
+    for rows in (documents, runtime.materialize(CLIMATE.entries(documents, ["source"]))):
         huge.join(rows, "source").explain()
 
     assert "Broadcast" not in capsys.readouterr().out
