@@ -36,7 +36,7 @@ def map_column(
     uri, field = reachable_uri(root), to_arrow_schema(schema)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = FileSystem.from_uri(uri)
+        storage, base = open_storage(uri)
         storage = SubTreeFileSystem(base, storage)
         for batch in batches:
             values, size = [], 0
@@ -104,11 +104,16 @@ def latest_day(storage: FileSystem, folders: list[str], numbers: tuple = ()) ->
     return next(filter(None, days), None)
 
 
+def open_storage(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system, and the path in it, that one of Hadoop's URIs stands for."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 def reachable_uri(root: Folder) -> str:
-    """The root as Arrow addresses it. Arrow does not see Hadoop's mounts and credentials."""
-    uri, existed = re.sub(r"\As3a:", "s3:", root.uri), root.exists()
+    """The root's URI, if Arrow can open it. Arrow does not see Hadoop's mounts and credentials."""
+    uri, existed = root.uri, root.exists()
     try:
-        storage, base = FileSystem.from_uri(uri)
+        storage, base = open_storage(uri)
         found = storage.get_file_info(base).type == FileType.Directory
     except (OSError, pa.ArrowException) as error:
         raise UnreachableStorage(f"PyArrow cannot open {root.path}: {error}") from error
