@@ -19,7 +19,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from gridweather.errors import GridWeatherError
 from gridweather.llm.frames import div, let, require, store
 from gridweather.runtime import task_count
 from gridweather.sources.folders import Folder, literally
+from gridweather.sources.named_files import open_storage, reachable_uri
 
 CHUNK_BYTES = 2**16
 
@@ -108,14 +108,14 @@ def write_archives(chunks: DataFrame, folder: str, date: datetime | None = None)
     """
     target = Folder(chunks.sparkSession, folder)
     target.create()
-    uri, run = target.uri, uuid.uuid4().hex[:12]
+    uri, run = reachable_uri(target), uuid.uuid4().hex[:12]
     written_at = f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches)
         if (first := next(rows, None)) is None:
             return
-        storage, root = FileSystem.from_uri(uri)
+        storage, root = open_storage(uri)
         task = TaskContext.get()
         name = f"{run}-{task.partitionId():06}.warc.gz"
         draft = f"{root}/.{name}.{task.taskAttemptId()}"
@@ -142,7 +142,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     require(chunk_bytes >= 1, "a chunk needs at least one byte")
 
     def chunks_in(path: str) -> Iterator[dict]:
-        storage, name = FileSystem.from_uri(path)
+        storage, name = open_storage(path)
         with storage.open_input_stream(name, compression="detect") as archive:
             yield from read_records(io.BufferedReader(archive, 2**18), chunk_bytes)
 
