@@ -70,16 +70,26 @@ class ScoredTrie:
         if len(self) >= self._max_nodes:
             self._clear()
         children, node, path = self._children, 0, [0]
-        for character in pre_token:
+        for character in pre_token[: self._max_nodes]:
             edge = node * _CODE_POINTS + ord(character)
             node = children.get(edge)
             if node is None:
                 node = children[edge] = len(self._forward)
                 self._score(pre_token, path)
             path.append(node)
-        return self._tokens[node]
-
-    def _score(self, pre_token: str, path: list[int]) -> None:
+        return self._tokens[node] if len(path) > len(pre_token) else self._count_on(pre_token, path)
+
+    def _count_on(self, pre_token: str, inserted: list[int]) -> int:
+        """Finish a pre-token that is too long for the trie, with nodes that are not kept."""
+        path, first = array("q", inserted), len(self._forward)
+        while len(path) <= len(pre_token):
+            self._score(pre_token, path)
+            path.append(len(self._forward) - 1)
+        tokens = self._tokens[-1]
+        del self._forward[first:], self._tokens[first:]
+        return tokens
+
+    def _score(self, pre_token: str, path: Sequence[int]) -> None:
         """Append the node below ``path``: the cheapest ancestor plus one piece, then the shortest."""
         costs, forward, tokens, end = self._costs, self._forward, self._tokens, len(path)
         best, fewest = math.inf, 0

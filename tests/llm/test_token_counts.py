@@ -46,6 +46,13 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie) == len("▁abab") + len("ba")
 
 
+def test_a_text_without_spaces_does_not_swell_the_trie():
+    trie = ScoredTrie(MODEL, max_nodes=10)
+
+    assert trie.count("ab" * 1000) == 1000
+    assert len(trie) == 10
+
+
 def test_the_snapshot_has_the_counts_of_an_independent_unigram_tokenizer(spark):
     model = UnigramModel.from_sentencepiece(queries.tokenizer_file("piece_bpe_32k.model"))
     fallback = [(f"<0x{byte:02X}>", model.byte_log_probability) for byte in range(256)]
