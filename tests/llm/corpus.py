@@ -3,13 +3,14 @@
 import random
 import re
 
+import duckdb
 import pyarrow.parquet as pq
+from pyarrow import Table
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from pyarrow import Table
 
-from tests.comparing import snapshot_dir
+from tests.comparing import rows_of, snapshot_dir
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ["version", "spans", "start", "end", "size", "key", "group", "length", "doc", "a.b"]
@@ -53,6 +54,13 @@ def snapshot_rows(name, *columns, scale="sf0.01"):
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
+def stated_rows(statement, name):
+    """What DuckDB SQL over one table of the snapshot returns."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{snapshot_dir('sf0.01')}/{name}.parquet").create_view(name)
+        return rows_of(database.sql(statement).to_arrow_table())
+
+
 def runs_python(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("EvalPython|InPandas|InArrow", plan))

@@ -8,10 +8,18 @@ import pyarrow as pa
 import pytest
 
 from gridweather.errors import InvalidArgument
-from gridweather.llm import jaccard_join, queries
+from gridweather.llm import jaccard_join, queries, statements
 from gridweather.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from tests.comparing import rows_of, snapshot_dir
-from tests.llm.corpus import documents, edited, prose, snapshot_rows, with_clashing_columns, words
+from tests.llm.corpus import (
+    documents,
+    edited,
+    prose,
+    snapshot_rows,
+    stated_rows,
+    with_clashing_columns,
+    words,
+)
 
 
 def brute_force(rows, length=5, threshold=0.8):
@@ -40,9 +48,10 @@ def tile_of(*signatures):
 
 
 def test_the_snapshot_has_the_classes_and_links_of_all_pairs(spark):
-    classes = queries.near_duplicate_classes(spark, snapshot_dir("sf0.01"))
+    classes = rows_of(queries.near_duplicate_classes(spark, snapshot_dir("sf0.01")))
 
-    assert rows_of(classes) == brute_force(snapshot_rows("documents", "doc_id", "text"))
+    assert classes == brute_force(snapshot_rows("documents", "doc_id", "text"))
+    assert classes == stated_rows(statements.NEAR_DUPLICATE_CLASSES, "documents")
 
 
 def test_crowds_chains_and_borderline_pairs_survive_being_cut_into_tiles(spark):

@@ -9,9 +9,9 @@ from datetime import UTC, datetime
 
 import pytest
 
-from gridweather.llm import queries, warc
+from gridweather.llm import queries, statements, warc
 from tests.comparing import rows_of, snapshot_dir
-from tests.llm.corpus import snapshot_rows, table, with_clashing_columns
+from tests.llm.corpus import snapshot_rows, stated_rows, table, with_clashing_columns
 
 SCHEMA = "page_id long, url string, html string"
 FOREIGN = (
@@ -44,9 +44,10 @@ def round_trip(pages, folder, **options):
 
 
 def test_the_snapshot_reads_back(spark):
-    pages = queries.archive_round_trip(spark, snapshot_dir("sf0.01"))
+    pages = rows_of(queries.archive_round_trip(spark, snapshot_dir("sf0.01")))
 
-    assert rows_of(pages) == expected_pages(snapshot_rows("pages", "page_id", "url", "html"))
+    assert pages == expected_pages(snapshot_rows("pages", "page_id", "url", "html"))
+    assert pages == stated_rows(statements.ARCHIVED_PAGES, "pages")
 
 
 @pytest.mark.parametrize("min_bytes", [0, 5])
