@@ -6,6 +6,7 @@ compress to almost nothing.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,57 @@ from gridweather.runtime import task_count
 
 PACKED = "bucket long, records binary"
 
+# Every record needs this field, in which it carries the rest of its way.
+ROUTE = ("grid_column", "<u2")
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One ``PACKED`` row for each bucket that gets any of the records."""
+# A batch of some million records is cut into at most this many values.
+FAN_OUT = 2**12
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Buckets laid out as a grid of at most ``fan_out`` rows.
+
+    With millions of buckets a batch would have one record for each, and packing would save nothing.
+    So a batch sends its records only to one column of the grid, from where they move along their rows.
+    """
+
+    count: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def columns(self) -> int:
+        return min(-(-self.count // self.fan_out), 2**16)
+
+    def pack(self, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        """``PACKED`` rows that take each record to the bucket of its key, which must be a hash."""
+        row, column = np.divmod(keys % self.count, self.columns)
+        records["grid_column"] = column
+        return _packed(records, row * self.columns + int(keys.sum()) % self.columns)
+
+    def apply(
+        self, packed: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Bring each bucket's records together, in no particular order, and apply ``work`` to them."""
+
+        def pass_on(bucket: pa.Table) -> pa.Table:
+            records, row = _unpacked(bucket, dtype), bucket["bucket"][0].as_py() // self.columns
+            return pa.table(_packed(records, row * self.columns + records["grid_column"].astype(np.int64)))
+
+        def finish(bucket: pa.Table) -> pa.Table:
+            return pa.table(work(_unpacked(bucket, dtype)))
+
+        if self.columns > 1:
+            packed = _per_bucket(packed, pass_on, PACKED)
+        return _per_bucket(packed, finish, schema)
+
+
+def _per_bucket(packed: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    dealt = packed.repartition(task_count(packed.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(work, schema)
+
+
+def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order].astype(np.int64)
     firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
@@ -26,18 +75,7 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[firsts], "records": pa.array(planes, pa.binary())})
 
 
-def unpack(values: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(v, np.uint8).reshape(dtype.itemsize, -1) for v in values.to_pylist()]
+def _unpacked(bucket: pa.Table, dtype: np.dtype) -> np.ndarray:
+    values = bucket["records"].to_pylist()
+    planes = [np.frombuffer(value, np.uint8).reshape(dtype.itemsize, -1) for value in values]
     return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(dtype).ravel()
-
-
-def map_buckets(
-    packed: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Bring each bucket's records together, in no particular order, and apply ``work`` to them."""
-
-    def apply(bucket: pa.Table) -> pa.Table:
-        return pa.table(work(unpack(bucket["records"], dtype)))
-
-    dealt = packed.repartition(task_count(packed.sparkSession), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(apply, schema)

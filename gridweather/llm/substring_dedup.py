@@ -11,7 +11,7 @@ million documents costs a million steps, not their square. Tasks settle what rec
 texts and send each value once, so no bucket is flooded by a common one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +28,21 @@ from gridweather.llm.frames import (
     with_results,
     without_spans,
 )
-from gridweather.llm.records import PACKED, map_buckets, pack
+from gridweather.llm.records import FAN_OUT, PACKED, ROUTE, Buckets
 from gridweather.llm.words import SPACE, Words, spaced_words
 
 # The corpus gets one bucket for this much text, some million words.
 BUCKET_BYTES = 6 * 2**20
 
 _SLICE_BYTES = 2**22
-_PLACE = [("doc_id", "<i8"), ("position", "<i4")]
+_PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ROUTE])
 # A false hit only costs an extension, so 32 bits besides the bucket are enough for a block.
-_PROBE = np.dtype([*_PLACE, ("hash", "<u4"), ("is_anchor", "?"), ("is_settled", "?")])
-_EXTENSION = np.dtype([*_PLACE, ("high", "<u8"), ("low", "<u8"), ("is_settled", "?")])
+_PROBE = np.dtype([*_PLACE.descr, ("hash", "<u4"), ("is_anchor", "?"), ("is_settled", "?")])
+_EXTENSION = np.dtype([*_PLACE.descr, ("high", "<u8"), ("low", "<u8"), ("is_settled", "?")])
 
 
 def find_repeats(
-    docs: DataFrame, min_words: int = 20, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, min_words: int = 20, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Return (doc_id, start, end): the maximal runs of words [start, end) that are repeats.
 
@@ -52,7 +52,8 @@ def find_repeats(
     require(min_words >= 1, "a repeat needs at least one word")
     block = (min_words + 1) // 2
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = Buckets(text_bytes // bucket_bytes + 1, fan_out)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_probes(batch, block, buckets) for batch in text_slices(batches, _SLICE_BYTES))
@@ -61,10 +62,10 @@ def find_repeats(
         slices = text_slices(batches, _SLICE_BYTES)
         return (_extensions(batch, min_words, buckets) for batch in slices)
 
-    def spans(packed: DataFrame, dtype: np.dtype, matched, before: int, after: int) -> DataFrame:
-        places = map_buckets(packed, dtype, lambda own: _by_document(matched(own), buckets), PACKED)
+    def spans(packed: DataFrame, dtype: np.dtype, matched: Callable, before: int, after: int) -> DataFrame:
+        places = buckets.apply(packed, dtype, lambda own: _by_document(matched(own), buckets), PACKED)
         schema = "doc_id long, start int, end int"
-        return store(map_buckets(places, np.dtype(_PLACE), lambda own: _runs(own, before, after), schema))
+        return store(buckets.apply(places, _PLACE, lambda own: _runs(own, before, after), schema))
 
     # The extensions of a hit start up to a block before it.
     reach = spans(texts.mapInArrow(probe, PACKED), _PROBE, _hits, before=block - 1, after=1)
@@ -105,7 +106,7 @@ def _located(
     return records
 
 
-def _probes(batch: pa.RecordBatch, block: int, buckets: int) -> pa.RecordBatch:
+def _probes(batch: pa.RecordBatch, block: int, buckets: Buckets) -> pa.RecordBatch:
     """One record per distinct window, and a settled hit for each that recurs within the batch."""
     words = Words.of(batch["text"])
     owners, starts = words.windows(block)
@@ -131,7 +132,7 @@ def _hits(records: np.ndarray) -> np.ndarray:
     return records.take(np.concatenate([found[np.bincount(blocks)[blocks] > 1], np.flatnonzero(~is_open)]))
 
 
-def _extensions(batch: pa.RecordBatch, min_words: int, buckets: int) -> pa.RecordBatch:
+def _extensions(batch: pa.RecordBatch, min_words: int, buckets: Buckets) -> pa.RecordBatch:
     """A record for each window of full length that starts within a document's ``spans``."""
     words, spans = Words.of(batch["text"]), batch["spans"].flatten()
     owners = batch["spans"].value_parent_indices().to_numpy()
@@ -166,20 +167,20 @@ def _earliest_and_later(extensions: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return extensions.take(firsts), extensions[is_later]
 
 
-def _routed(open_: np.ndarray, keys: np.ndarray, settled: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _routed(open_: np.ndarray, keys: np.ndarray, settled: np.ndarray, buckets: Buckets) -> pa.RecordBatch:
     """Send open records to the bucket of their key; settled ones only pass through any bucket."""
     settled["is_settled"] = True
     keys = np.concatenate([keys, _document_keys(settled)])
-    return pack(np.concatenate([open_, settled]), keys % buckets)
+    return buckets.pack(np.concatenate([open_, settled]), keys)
 
 
 def _document_keys(records: np.ndarray) -> np.ndarray:
     return records["doc_id"].astype(np.uint64) * odd_multipliers(1, seed=0) >> 32
 
 
-def _by_document(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    places = records[["doc_id", "position"]].astype(_PLACE)
-    return pack(places, _document_keys(places) % buckets)
+def _by_document(records: np.ndarray, buckets: Buckets) -> pa.RecordBatch:
+    places = records[list(_PLACE.names)].astype(_PLACE)
+    return buckets.pack(places, _document_keys(places))
 
 
 def _runs(places: np.ndarray, before: int, after: int) -> pa.RecordBatch:

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridweather.llm import queries, records, substring_dedup
+from gridweather.llm import queries, records, statements, substring_dedup
 from gridweather.llm.substring_dedup import find_repeats, remove_repeats
 from tests.comparing import rows_of, snapshot_dir
-from tests.llm.corpus import documents, prose, snapshot_rows, with_clashing_columns, words
+from tests.llm.corpus import documents, prose, snapshot_rows, stated_rows, with_clashing_columns, words
 
 
 def brute_force(rows, length=20):
@@ -38,9 +38,11 @@ def test_the_snapshot_loses_exactly_the_words_of_repeated_windows(spark):
     ]
 
     assert rows_of(queries.without_repeated_passages(spark, snapshot_dir("sf0.01"))) == expected
+    assert stated_rows(statements.WITHOUT_REPEATED_PASSAGES, "documents") == expected
 
 
-def test_a_repeat_is_found_whole_at_every_alignment_and_a_shorter_one_never(spark):
+@pytest.mark.parametrize("fan_out", [3, records.FAN_OUT])
+def test_a_repeat_is_found_whole_at_every_alignment_and_a_shorter_one_never(spark, fan_out):
     rows, expected = [], []
     for case, (shift, length) in enumerate((s, n) for s in range(11) for n in (19, 20, 21, 57)):
         passage = prose(length, f"passage {case}")
@@ -48,7 +50,9 @@ def test_a_repeat_is_found_whole_at_every_alignment_and_a_shorter_one_never(spar
         rows.append((case, f"{prose(case % 7, f'c{case}')} {passage} {prose(case % 2, f'd{case}')}"))
         expected += [(case, case % 7, case % 7 + length)] * (length >= 20)
 
-    assert rows_of(find_repeats(documents(spark, rows, partitions=8), bucket_bytes=2000)) == expected
+    found = find_repeats(documents(spark, rows, partitions=8), bucket_bytes=2000, fan_out=fan_out)
+
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("length", [1, 7, 12])
@@ -80,17 +84,25 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_a_phrase_in_every_document_floods_no_bucket():
     texts = [f"{prose(10, 'phrase')} {prose(2, number)}" for number in range(3000)]
+    batch = pa.record_batch({"doc_id": range(3000), "text": texts})
 
-    packed = substring_dedup._probes(pa.record_batch({"doc_id": range(3000), "text": texts}), 10, 20)
+    packed = substring_dedup._probes(batch, 10, records.Buckets(20))
 
     sizes = [len(value) for value in packed["records"].to_pylist()]
     assert max(sizes) < 1.3 * np.mean(sizes)
 
 
-def test_packed_records_come_back_in_their_buckets():
-    sent = np.array([(n, -n) for n in range(1000)], [("a", "<u2"), ("b", "<i8")])
+def test_records_reach_their_buckets_although_a_batch_sends_to_few(spark):
+    sent = np.array([(n, -n, 0) for n in range(1000)], [("a", "<u2"), ("b", "<i8"), records.ROUTE])
+    buckets = records.Buckets(300, fan_out=16)
 
-    packed = pa.table(records.pack(sent, sent["a"] % 300))
+    packed = pa.table(buckets.pack(sent, sent["a"]))
+    gathered = buckets.apply(
+        spark.createDataFrame(packed),
+        sent.dtype,
+        lambda own: pa.record_batch({"b": [np.sort(own["b"])]}),
+        "b array<long>",
+    )
 
-    assert packed["bucket"].to_pylist() == list(range(300))
-    assert (records.unpack(packed["records"][7:8], sent.dtype) == sent[7::300]).all()
+    assert packed.num_rows <= 16
+    assert rows_of(gathered) == sorted((sorted(sent["b"][first::300]),) for first in range(300))
