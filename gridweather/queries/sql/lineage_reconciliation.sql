@@ -5,11 +5,13 @@ WITH mentions AS (
     UNION ALL SELECT 'silver', source_file FROM silver_generation
     UNION ALL SELECT 'silver', source_file FROM silver_weather
 ), parsed AS (
-    SELECT layer,
-           regexp_extract(path, '^([^/]+)/([^/]+)/year=(\d{4})/month=(\d{1,2})/day=(\d{1,2})/data\.json$',
-                          ['source', 'dataset', 'y', 'm', 'd']) AS p,
-           try_cast(p.y || '-' || p.m || '-' || p.d AS DATE) AS raw_date
-    FROM mentions
+    SELECT *, try_cast(p.y || '-' || p.m || '-' || p.d AS DATE) AS raw_date
+    FROM (
+        SELECT layer, regexp_extract(path,
+            '^([^/]+)/([^/]+)/year=(\d{4})/month=(\d{1,2})/day=(\d{1,2})/data\.json$',
+            ['source', 'dataset', 'y', 'm', 'd']) AS p
+        FROM mentions
+    )
 ), days AS (
     SELECT if(raw_date IS NULL, NULL, p.source) AS source,
            if(raw_date IS NULL, NULL, p.dataset) AS dataset, raw_date,
