@@ -89,7 +89,8 @@ def test_the_fit_is_the_best_half_of_a_small_group_and_the_clean_part_of_a_split
     random = np.random.default_rng(0)
     small = np.vstack([random.normal(size=(9, 2)) * 8, random.normal(size=(4, 2)) * 8 + 70])
     covariance = np.array([[400.0, 300.0], [300.0, 400.0]])
-    large = np.vstack([random.multivariate_normal([5, -5], covariance, 4000), np.tile([40.0, -60.0], (400, 1))])
+    junk = np.tile([40.0, -60.0], (400, 1))
+    large = np.vstack([random.multivariate_normal([5, -5], covariance, 4000), junk])
     rows = [("small", p) for p in small.tolist()] + [("large", p) for p in large.tolist()]
 
     fitted = fit_groups(table(spark, rows, "group string, point array<double>"), 2, block_points=1000)
