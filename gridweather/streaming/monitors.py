@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridweather.functions.parsing import written_date
 from gridweather.functions.paths import zone_of
 from gridweather.functions.times import utc_date
+from gridweather.operators.dedupe import dedupe
 from gridweather.periods import LOOKBACK_DAYS
 from gridweather.runtime import materialize
 from gridweather.sources.tables import Table
@@ -19,7 +20,9 @@ LOAD_COUNTS = Table(
 _SEEN_ROWS = Table(
     "seen_rows", "live/filas_vistas", keys=("row_id", "source_file"), date_column="load_date"
 )
-STATION_STATES = Table("station_states", "live/estado_estaciones", keys=("estacion_id",))
+STATION_STATES = Table(
+    "station_states", "live/estado_estaciones", ("estacion_id", "reported_days"), date_column="last_day"
+)
 
 WATCHED_COLUMNS = ("fecha", "indicativo", "tmed", "prec")
 
@@ -64,7 +67,8 @@ def start_station_tracker(
     """Keep ``STATION_STATES`` current: each station's first and last day, days and longest gap.
 
     The streaming state is each station's set of reported days. The calendar bounds it, repeats
-    collapse before the shuffle, and a late day simply closes or splits a gap.
+    collapse before the shuffle, and a late day simply closes or splits a gap. A batch appends the
+    states that it changed and rewrites no other; that with the most days is a station's current one.
     """
     reports = climate.select(
         F.col("indicativo").alias("estacion_id"), written_date(F.col("fecha")).alias("day")
@@ -84,14 +88,15 @@ def start_station_tracker(
     )
 
     def store(changed: DataFrame) -> None:
-        warehouse.merge(STATION_STATES, changed, check_keys=False)
+        warehouse.append_new(STATION_STATES, materialize(changed))
 
     return start_batches(states, store, checkpoint, every)
 
 
 def silent_stations(states: DataFrame, after_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Add how long each station has been silent, measured from the newest day of any station."""
-    silent_days = F.date_diff(states.agg(F.max("last_day")).scalar(), "last_day")
-    return states.withColumn("silent_days", silent_days).withColumn(
-        "is_silent", F.col("silent_days") >= after_days
+    """Give each station's current state and its silence, measured from any station's newest day."""
+    return (
+        dedupe(states, ["estacion_id"], ["reported_days"])
+        .withColumn("silent_days", F.date_diff(states.agg(F.max("last_day")).scalar(), "last_day"))
+        .withColumn("is_silent", F.col("silent_days") >= after_days)
     )
