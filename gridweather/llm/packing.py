@@ -11,7 +11,6 @@ pieces, and those too few for a last sequence of their class, are laid end to en
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,11 @@ from pyspark.sql import functions as F
 
 from gridweather.llm.arrays import offsets, text_slices
 from gridweather.llm.frames import div, require, sum_before
-from gridweather.llm.tokenizing import WordwiseEncoder, require_wordwise
+from gridweather.llm.tokenizing import Vocabulary, WordwiseEncoder
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 12 * 2**20
+_SLICE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -60,8 +59,8 @@ def pack_documents(
     """Tokenise (doc_id, text) rows, end each with ``end_id``, and give every piece its place.
 
     Returns (doc_id, start, length, doc_tokens, sequence_id, offset, ids), ``ids`` being little-endian
-    unsigned 32-bit numbers. Sequence ids are unique but not consecutive. Only the driver reads the
-    tokenizer's file. The result does not depend on the rows' order or partitioning.
+    unsigned 32-bit numbers. Sequence ids are unique but not consecutive. Executors need no copy of
+    the tokenizer's file. The result does not depend on the rows' order or partitioning.
 
     Every row is a document, also a repeated one or one with a null id. A null text is empty, and
     bytes that are not UTF-8 are read as replacement characters. Other columns are ignored.
@@ -80,14 +79,12 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, packing: Packing) -> DataFrame:
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    require_wordwise(definition)
-    shared_definition = docs.sparkSession.sparkContext.broadcast(definition)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary.from_file(tokenizer_path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or WordwiseEncoder(shared_definition.value)
+            encoder = encoder or WordwiseEncoder(Vocabulary(**vocabulary.value))
             ids, counts = encoder.encode(batch["text"])
             ids, tokens = np.insert(ids, np.cumsum(counts), end_id), counts.astype(np.int64) + 1
             cuts = [packing.piece_lengths(own) for own in tokens.tolist()]

@@ -1,48 +1,72 @@
-"""Token ids of a byte-level BPE tokenizer, with each distinct word of a batch encoded only once."""
+"""Token ids of a byte-level BPE tokenizer, with each distinct word of a batch encoded only once.
+
+The tokenizer is defined by a ``tokenizers`` JSON file. Its merges are applied by ``tiktoken``, which
+gives the same ids in a third of the time and in constant memory.
+"""
 
 import json
-from itertools import chain
+from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import tiktoken
 
 from gridweather.llm.arrays import offsets
 from gridweather.llm.frames import require
 
+# How byte-level BPE splits a text before merging. White space is matched a thousand characters at a
+# time, as a very long run would overflow the matcher's stack.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|(?>\s{1,1000}(?!\S))+|\s"
+# The bytes that a byte-level vocabulary writes as themselves; the others are numbered on from 256.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 2**14
-_WORDS_PER_STRING = 64
-
+_WORDS_PER_STRING = 1024
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The id of each token's bytes, which is also its rank among the merges, and of added tokens."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+    @classmethod
+    def from_file(cls, path: str) -> "Vocabulary":
+        """Read a tokenizer, refusing one whose tokens could span the space before a word."""
+        parts = json.loads(Path(path).read_text(encoding="utf-8"))
+        splitter, added, model = parts["pre_tokenizer"] or {}, parts["added_tokens"], parts["model"]
+        require(
+            parts["normalizer"] is None
+            and splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter["add_prefix_space"]
+            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added),
+            "the tokenizer must be byte-level BPE that splits before spaces and has no normalizer",
+        )
+        added = {token["content"]: token["id"] for token in added}
+        tokens = {token: id_ for token, id_ in model["vocab"].items() if token not in added}
+        merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+        by_id = [token for token in sorted(tokens, key=tokens.get) if len(token) > 1]
+        require(merged == by_id, "the tokenizer's ids must follow the order of its merges")
 
-def require_wordwise(definition: str) -> None:
-    """Refuse a tokenizer, given as JSON, whose tokens could span the space before a word."""
-    parts = json.loads(definition)
-    splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
-    require(
-        parts["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added),
-        "the tokenizer must be byte-level BPE that splits before spaces and has no normalizer",
-    )
+        unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+        spelt = dict(enumerate(unprintable, start=256))
+        return cls({token.translate(spelt).encode("latin-1"): id_ for token, id_ in tokens.items()}, added)
 
 
 class WordwiseEncoder:
-    """Gives the ids that the tokenizer gives to whole texts, without added special tokens."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        # A byte-level vocabulary writes each byte as one character; added tokens are plain text.
-        sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
-        added = self._tokenizer.get_added_tokens_decoder()
-        sizes |= {id_: len(token.content.encode()) for id_, token in added.items()}
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int32)
-        self._token_bytes[list(sizes)] = list(sizes.values())
+    """Gives the ids that the tokenizer gives to whole texts, without adding special tokens."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks, added = vocabulary.ranks, vocabulary.added
+        self._merger = tiktoken.Encoding(
+            "byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=added
+        )
+        tokens = ranks | {token.encode(): id_ for token, id_ in added.items()}
+        self._token_bytes = np.zeros(self._merger.n_vocab, np.int32)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of valid UTF-8 texts, one text after the other, and how many each text has."""
@@ -56,14 +80,8 @@ class WordwiseEncoder:
         data, bounds = _buffers(words)
         may_follow = _starts_word(data, bounds[:-1]) & (np.diff(bounds) > 1)
         may_follow[::_WORDS_PER_STRING] = False
-        strings = _cut(data, np.append(bounds[:-1][~may_follow], len(data))).to_pylist()
-
-        step = _WORDS_PER_CALL // _WORDS_PER_STRING
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(strings[first : first + step], add_special_tokens=False)
-            for first in range(0, len(strings), step)
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        strings = _cut(data, np.append(bounds[:-1][~may_follow], len(data))).to_pylist() or [""]
+        ids = np.concatenate([self._merger.encode_to_numpy(own, allowed_special="all") for own in strings])
         return pa.ListArray.from_arrays(np.searchsorted(offsets(self._token_bytes[ids]), bounds), ids)
 
 
@@ -71,7 +89,8 @@ def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before every space that a word follows; also give each text's range of pieces."""
     data, bounds = _buffers(texts)
     is_cut = np.append(data == ord(" "), False)
-    is_cut[:-2] &= ~np.isin(np.arange(256), _SPACE_LEADS)[data[1:]]
+    spaces = np.flatnonzero(is_cut)
+    is_cut[spaces] = _starts_word(data, spaces)
     is_cut[bounds[bounds > 0] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)

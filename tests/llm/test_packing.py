@@ -2,7 +2,6 @@
 
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from tokenizers import Tokenizer
 from gridweather.errors import InvalidArgument
 from gridweather.llm import queries
 from gridweather.llm.packing import Packing, assemble_sequences, pack_documents
-from gridweather.llm.tokenizing import WordwiseEncoder
+from gridweather.llm.tokenizing import Vocabulary, WordwiseEncoder
 from tests.comparing import rows_of, snapshot_dir
 from tests.llm.corpus import documents, prose, snapshot_rows, with_clashing_columns
 
@@ -34,7 +33,7 @@ def ids_of(path):
 
 @pytest.fixture(scope="module")
 def encoder(path):
-    return WordwiseEncoder(Path(path).read_text(encoding="utf-8"))
+    return WordwiseEncoder(Vocabulary.from_file(path))
 
 
 def sequences_of(pieces, capacity):
@@ -55,6 +54,11 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, ids_of, tex
     assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("run", [*("\n" * n for n in (1000, 1001, 1002, 1_100_001)), "ab" * 550_000], ids=len)
+def test_very_long_runs_get_the_tokenizers_ids(encoder, ids_of, run):
+    assert encoder.encode(pa.array([f"{run}x"]))[0].tolist() == ids_of(f"{run}x")
+
+
 def test_the_snapshot_is_packed_whole_with_little_padding(spark, ids_of):
     ids = {i: [*ids_of(text), 1] for i, text in snapshot_rows("documents", "doc_id", "text")}
 
