@@ -25,6 +25,7 @@ class Dataset:
     bronze: Table
     dimension: Table
     fact: Table
+    unmerged_days: Table
     entries: Callable[..., DataFrame]
     to_dimension: Callable[[DataFrame], DataFrame]
     to_fact: Callable[[DataFrame], DataFrame]
@@ -48,6 +49,7 @@ BALANCE = Dataset(
     bronze=tables.BRONZE_BALANCE,
     dimension=tables.TECHNOLOGIES,
     fact=tables.GENERATION,
+    unmerged_days=tables.UNMERGED_BALANCE,
     entries=bronze.balance_entries,
     to_dimension=silver.technology_dim,
     to_fact=silver.generation_fact,
@@ -65,6 +67,7 @@ CLIMATE = Dataset(
     bronze=tables.BRONZE_CLIMATE,
     dimension=tables.STATIONS,
     fact=tables.WEATHER,
+    unmerged_days=tables.UNMERGED_CLIMATE,
     entries=bronze.climate_entries,
     to_dimension=silver.station_dim,
     to_fact=silver.climate_fact,

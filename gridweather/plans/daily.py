@@ -1,10 +1,11 @@
 """The daily run: raw catch-up, windowed merges of both datasets, then the checked gold build."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from enum import IntEnum
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from gridweather.plans.update import merge_bronze, merge_dimension, merge_fact,
 from gridweather.runtime import concurrently, materialize
 from gridweather.schemas import FEED, FEED_DAY
 from gridweather.sources.raw_zone import RawZone
-from gridweather.sources.tables import UNMERGED_DAYS
 from gridweather.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -89,11 +89,15 @@ def run_daily(
         feeds = feeds.withColumn("bootstrap_date", F.lit(as_day(bootstrap_date, "bootstrap date")))
     windows = lookback_windows(feeds, run_date, lookback_days)
 
-    def note_unmerged(landing: DataFrame) -> None:
-        early = landing.join(windows, list(FEED)).where(F.col("raw_date") < F.col("window_start"))
-        warehouse.append_new(UNMERGED_DAYS, early.select(*FEED_DAY))
+    def for_each_dataset(step: Callable, *arguments) -> None:
+        concurrently(raw.spark, *(partial(step, dataset, *arguments) for dataset in DATASETS.values()))
 
-    ingest = catch_up(payloads, raw, feeds, run_date, before_landing=note_unmerged)
+    def note_unmerged(dataset: Dataset, landing: DataFrame) -> None:
+        own = landing.where(F.col("dataset") == dataset.name).join(windows, list(FEED))
+        early = own.where(F.col("raw_date") < F.col("window_start"))
+        warehouse.append_new(dataset.unmerged_days, early.select(*FEED_DAY))
+
+    ingest = catch_up(payloads, raw, feeds, run_date, before_landing=partial(for_each_dataset, note_unmerged))
     window_days = day_spine(windows, "window_start", "window_end").select(*FEED_DAY)
     files = materialize(raw.locate(window_days))
 
@@ -114,11 +118,11 @@ def run_daily(
             Stage.FACTS: partial(merge_fact, dataset, bronze, warehouse, days),
         }
         concurrently(raw.spark, *(step for stage, step in steps.items() if stage <= stop_after))
+        if stop_after >= Stage.FACTS:
+            note_merged(dataset, own_files, warehouse)
 
     if stop_after >= Stage.BRONZE:
-        concurrently(raw.spark, *(partial(merge_windows, each) for each in DATASETS.values()))
-    if stop_after >= Stage.FACTS:
-        note_merged(warehouse, files)
+        for_each_dataset(merge_windows)
     missing, gold = concurrently(
         raw.spark,
         lambda: _report_missing_days(files, feeds, warehouse),
@@ -130,8 +134,8 @@ def run_daily(
 def _report_missing_days(files: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> DataFrame:
     is_due = F.col("raw_date") >= F.coalesce("bootstrap_date", "raw_date")
     absent = files.where(F.col("path").isNull()).join(feeds, list(FEED)).where(is_due)
-    missing = {"absent": absent.select(*FEED_DAY), "unmerged": warehouse.read(UNMERGED_DAYS)}
-    days = materialize(stack("reason", missing))
+    unmerged = reduce(DataFrame.union, (warehouse.read(d.unmerged_days) for d in DATASETS.values()))
+    days = materialize(stack("reason", {"absent": absent.select(*FEED_DAY), "unmerged": unmerged}))
     warehouse.save_reports("daily", {"missing_days": days})
     return days
 

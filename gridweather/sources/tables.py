@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from gridweather.schemas import FEED_DAY
+
 # The partition column of every table, as YYYYMM or YYYYMMDD. Readers do not see it.
 PARTITION_COLUMN = "period"
 
@@ -70,9 +72,11 @@ ZONE_MART = Table(
 )
 STATION_SKETCHES = Table("station_sketches", "gold/resumen_estaciones_diario", keys=("fecha",))
 
-# Raw days that a daily run stored but did not merge, as they lay before its lookback.
-UNMERGED_DAYS = Table("unmerged_days", "audit/unmerged_days", keys=("source", "dataset", "raw_date"))
+# Raw days that a daily run stored but did not merge, as they lay before its lookback. Each dataset has
+# its own list, so that the loads of the two can run side by side.
+UNMERGED_BALANCE = Table("unmerged_balance", "audit/unmerged_balance_days", keys=FEED_DAY)
+UNMERGED_CLIMATE = Table("unmerged_climate", "audit/unmerged_climate_days", keys=FEED_DAY)
 
 SILVER = (TECHNOLOGIES, GENERATION, STATIONS, WEATHER)
 DAILY_RUN = (BRONZE_BALANCE, BRONZE_CLIMATE, *SILVER, MART, CALENDAR)
-ALL = (*DAILY_RUN, ZONE_MART, UNMERGED_DAYS, *(table.quarantine for table in SILVER))
+ALL = (*DAILY_RUN, ZONE_MART, UNMERGED_BALANCE, UNMERGED_CLIMATE, *(table.quarantine for table in SILVER))
