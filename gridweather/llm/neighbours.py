@@ -115,7 +115,7 @@ def nearest_neighbours(
     values = rows.agg(F.sum("dimensions")).first()[0] or 0
     cells = 2 * values * hashing.tables // cell_values + 1
 
-    entries, probes = _index(rows, hashing, cells), _probe(queries, hashing, cells, recall)
+    entries, probes = _index(rows, hashing, cells), store(_probe(queries, hashing, cells, recall))
     found = store(_rerank(entries, probes, k, cell_values))
     satisfied = found.where(F.col("rank") == k).select("query_id")
     starved = queries.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
@@ -256,14 +256,26 @@ def _nearest_in_tile(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
         vectors = _matrix(entries["embedding"].combine_chunks().take(firsts))
         buckets = entries["buckets"].combine_chunks().flatten().to_numpy()
         vector_of, buckets = vector_of[np.argsort(buckets)], np.sort(buckets)
-        targets = _matrix(queries["embedding"].combine_chunks())
+        targets, squares = _matrix(queries["embedding"].combine_chunks()), np.square(vectors).sum(axis=1)
 
         for own, target, probes in zip(queries["vec_id"].to_numpy(), targets, queries["buckets"]):
             probes = probes.values.to_numpy()
             low, high = np.searchsorted(buckets, probes), np.searchsorted(buckets, probes, "right")
-            merged = np.unique(vector_of[ranges(low, high - low)])
-            merged = merged[ids[merged] != own]
+            merged = np.flatnonzero(np.bincount(vector_of[ranges(low, high - low)]))
+            merged = _contenders(merged[ids[merged] != own], vectors, squares, target, k)
             distances = np.sqrt(np.square(vectors[merged] - target).sum(axis=1))
             best = np.argsort(distances, kind="stable")[:k]
             found.append((np.full(len(best), own), ids[merged[best]], distances[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+
+def _contenders(
+    candidates: np.ndarray, vectors: np.ndarray, squares: np.ndarray, target: np.ndarray, k: int
+) -> np.ndarray:
+    """The candidates that dot products, give or take their rounding, leave among the ``k`` nearest."""
+    if len(candidates) <= k:
+        return candidates
+    lengths = squares[candidates] + target @ target
+    estimates = lengths - 2 * (vectors.take(candidates, axis=0) @ target)
+    rounding = 8 * (len(target) + 2) * np.spacing(lengths)
+    return candidates[~(estimates - rounding > np.partition(estimates + rounding, k - 1)[k - 1])]

@@ -66,6 +66,13 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     assert rows_of(nearest_neighbours(rows, rows)) == brute_force(usable, range(1, 6), 10)
 
 
+def test_close_vectors_far_from_the_origin_are_ranked_exactly(spark):
+    rows = list(enumerate((1e9 + np.random.default_rng(4).normal(size=(200, 8))).tolist()))
+    every = table(spark, rows, SCHEMA)
+
+    assert rows_of(exact_neighbours(every.where("vec_id < 5"), every)) == brute_force(rows, range(5), 10)
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     nothing = table(spark, [], SCHEMA)
 
@@ -84,7 +91,8 @@ def test_probes_are_the_likeliest_buckets_and_find_neighbours_as_often_as_promis
     assert np.isin(buckets, hashing.buckets(coordinates + steps)).all()
     assert [(neighbours == b).sum() / 40_000 for b in buckets] == pytest.approx(chances, abs=0.01)
     assert np.isin(neighbours, buckets).any(axis=1).mean() == pytest.approx(0.9, abs=0.01)
-    assert np.unique(neighbours[~np.isin(neighbours, buckets)], return_counts=True)[1].max() < 40_000 * 2 * chances[-1]
+    unvisited = neighbours[~np.isin(neighbours, buckets)]
+    assert np.unique(unvisited, return_counts=True)[1].max() < 40_000 * 2 * chances[-1]
 
 
 def test_a_query_among_clusters_meets_a_small_share_of_the_rows():
