@@ -72,26 +72,23 @@ def balance_entries(documents: DataFrame, keep: Sequence[str] = ("source_file",)
 
     An empty or absent array gives no entry, and a field of an unexpected type is null.
     """
-    rows = documents.select(F.expr("0L AS row_id"), *keep, F.col("document").alias("element"))
+    rows, kept = documents.select(F.expr("0L AS row_id"), *keep, F.col("document").alias("element")), keep
     for schema, columns, array in _BALANCE_LEVELS:
+        fields = (F.col(f"element.{path}").alias(name) for name, path in columns.items())
         # What is not an object goes on as a single null, and so ends as one unusable entry.
-        elements = F.when(F.col("usable"), F.col(f"element.{array}")).otherwise(F.lit([None]))
-        rows = (
-            _parsed(rows, schema)
-            .withColumns({name: F.col(f"element.{path}") for name, path in columns.items()})
-            .select("*", F.posexplode(elements).alias("position", "child"))
-            .withColumn("row_id", F.shiftleft("row_id", _POSITION_BITS) + F.col("position"))
-            .drop("element", "usable", "position")
-            .withColumnRenamed("child", "element")
-        )
-    return _parsed(rows, schemas.BALANCE_MEASUREMENT).select("*", "element.*").drop("element")
+        children = F.expr(f"posexplode(if(usable, element.{array}, array(NULL))) AS (position, child)")
+        rows = _parsed(rows, kept, schema).select("row_id", *kept, *fields, children)
+        kept = [*kept, *columns]
+        row_id = F.expr(f"shiftleft(row_id, {_POSITION_BITS}) + position AS row_id")
+        rows = rows.select(row_id, *kept, F.col("child").alias("element"))
+    return _parsed(rows, kept, schemas.BALANCE_MEASUREMENT).select("row_id", *kept, "element.*", "usable")
 
 
 def climate_entries(documents: DataFrame, keep: Sequence[str] = ("source_file",)) -> DataFrame:
     """Unnest station records, each as a ``record`` that maps whatever keys it has to text."""
     elements = F.from_json("document", schemas.CLIMATE_DOCUMENT)["data"]
     rows = documents.select(*keep, F.posexplode(elements).alias("row_id", "element"))
-    return _parsed(rows, "map<string, string>").select(
+    return _parsed(rows, keep, "map<string, string>").select(
         F.col("row_id").cast("bigint"), *keep, F.col("element").alias("record"), "usable"
     )
 
@@ -127,12 +124,11 @@ def field_columns(schema: StructType) -> dict[str, str]:
     return {c.metadata[_FIELD_METADATA]: c.name for c in schema if _FIELD_METADATA in c.metadata}
 
 
-def _parsed(rows: DataFrame, schema: DataType | str) -> DataFrame:
+def _parsed(rows: DataFrame, keep: Sequence[str], schema: DataType | str) -> DataFrame:
     """Parse the JSON text in ``element``, and tell whether it was ``usable``."""
-    parsed = F.when(F.col("usable"), F.from_json("element", schema))
-    return rows.withColumn("usable", is_object(F.col("element")).eqNullSafe(True)).withColumn(
-        "element", parsed
-    )
+    is_usable = is_object(F.col("element")).eqNullSafe(True)
+    parsed = F.when(is_usable, F.from_json("element", schema))
+    return rows.select("row_id", *keep, parsed.alias("element"), is_usable.alias("usable"))
 
 
 def _column_names(extra_fields: Iterable[str], stored: StructType | None) -> dict[str, str]:

@@ -118,20 +118,21 @@ def run_daily(
             Stage.FACTS: partial(merge_fact, dataset, bronze, warehouse, days),
         }
         concurrently(raw.spark, *(step for stage, step in steps.items() if stage <= stop_after))
+
+    def report_missing_days() -> DataFrame:
         if stop_after >= Stage.FACTS:
-            note_merged(dataset, own_files, warehouse)
+            for_each_dataset(note_merged, files, warehouse)
+        return _save_missing_days(files, feeds, warehouse)
 
     if stop_after >= Stage.BRONZE:
         for_each_dataset(merge_windows)
     missing, gold = concurrently(
-        raw.spark,
-        lambda: _report_missing_days(files, feeds, warehouse),
-        lambda: _try_gold(warehouse) if stop_after >= Stage.GOLD else (),
+        raw.spark, report_missing_days, lambda: _try_gold(warehouse) if stop_after >= Stage.GOLD else ()
     )
     return DailyResult(ingest, missing, *gold)
 
 
-def _report_missing_days(files: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _save_missing_days(files: DataFrame, feeds: DataFrame, warehouse: Warehouse) -> DataFrame:
     is_due = F.col("raw_date") >= F.coalesce("bootstrap_date", "raw_date")
     absent = files.where(F.col("path").isNull()).join(feeds, list(FEED)).where(is_due)
     unmerged = reduce(DataFrame.union, (warehouse.read(d.unmerged_days) for d in DATASETS.values()))

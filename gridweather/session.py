@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the following aggregate an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw documents are small; by default a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     # A stream makes checkpoints in every batch; Spark removes each once it is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of stations, so it is kept off the heap.

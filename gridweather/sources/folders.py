@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +16,20 @@ class Folder:
         self._storage = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path, child._location = f"{self.path}/{name}", self._child(name)
+        return child
 
     @property
     def uri(self) -> str:
         """The path with its scheme and host, which means the same on every machine."""
         return self._storage.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def listed_as(self) -> str:
+        """The same without escapes, as the paths of the files below it start in a listing."""
+        return self._storage.makeQualified(self._location).toString().rstrip("/")
+
     def exists(self) -> bool:
         return self._storage.exists(self._location)
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date
-from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,18 +68,21 @@ class RawZone:
         """
         months = f"/{_month_folders(within)}" if within else ""
         files = self._load("binaryFile", dataset, months) or self.spark.read.load([], "binaryFile")
-        # Filters on a path taken from the metadata prune the listing before any file is opened.
-        absolute = unescape_name(F.parse_url("_metadata.file_path", F.lit("PATH")))
-        root = unquote(urlparse(self.root.uri).path).rstrip("/")
-        path, day = F.col("path"), F.col("raw_date")
+        # A filter on the metadata prunes the listing before any file is opened. One process applies it
+        # to all files, so it is kept cheap, and the exact rules are left to the tasks.
+        listed, path = F.substring_index("_metadata.file_path", "/", -4), F.col("path")
+        if within:
+            day = F.regexp_replace(listed, "year=(.*?)/month=(.*?)/day=(.*?)/.*", "$1-$2-$3")
+            files = files.where(day.try_cast("date").between(within.start, within.end))
+        all_padded = files.where(listed.rlike("=[0-9]/")).isEmpty()
+        feed_day = zip(FEED_DAY, [unescape_name(zone_of(path)), dataset_of(path), folder_date(path)])
         files = (
-            files.withColumn("path", F.substr(absolute, F.lit(len(root) + 2)))
-            .withColumn("source", unescape_name(zone_of(path)))
-            .withColumn("dataset", dataset_of(path))
-            .withColumn("raw_date", folder_date(path))
-            .where(day.between(within.start, within.end) if within else day.isNotNull())
+            files.withColumn("path", F.substr(path, F.lit(len(self.root.listed_as) + 2)))
+            .withColumns(dict(feed_day))
+            .dropna(subset="raw_date")
         )
-        return _documents(_without_superseded(files))
+        # Only an unpadded folder can give a day a second file.
+        return _documents(files if all_padded else _without_superseded(files))
 
     def infer_schema(self, dataset: str, day: date | str) -> StructType:
         """Return the schema that Spark's JSON reader infers from the documents of one day."""
@@ -178,9 +180,7 @@ def _documents(files: DataFrame) -> DataFrame:
 
 
 def _without_superseded(files: DataFrame) -> DataFrame:
-    """Keep each day's newest file. Only an unpadded folder can give a day a second one."""
-    if files.where(F.col("path").rlike("/(month|day)=[0-9]/")).isEmpty():
-        return files
+    """Keep each day's newest file, which is found without opening any."""
     newest = dedupe(files, FEED_DAY, ["modificationTime", "path"]).select("path")
     return files.join(materialize(files.select("path").subtract(newest)), "path", "left_anti")
 
