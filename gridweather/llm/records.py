@@ -19,7 +19,7 @@ PACKED = "bucket long, records binary"
 # Every record needs this field, in which it carries the rest of its way.
 ROUTE = ("grid_column", "<u2")
 
-# A batch of some million records is cut into at most this many values.
+# A batch, of a few hundred thousand records, is cut into at most this many values.
 FAN_OUT = 2**12
 
 

@@ -30,11 +30,12 @@ from gridweather.llm.frames import (
 )
 from gridweather.llm.records import FAN_OUT, PACKED, ROUTE, Buckets
 from gridweather.llm.words import SPACE, Words, spaced_words
+from gridweather.runtime import session_setting
 
-# The corpus gets one bucket for this much text, some million words.
-BUCKET_BYTES = 6 * 2**20
+# The corpus gets one bucket for this much text, half a million words.
+BUCKET_BYTES = 3 * 2**20
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 _PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ROUTE])
 # A false hit only costs an extension, so 32 bits besides the bucket are enough for a block.
 _PROBE = np.dtype([*_PLACE.descr, ("hash", "<u4"), ("is_anchor", "?"), ("is_settled", "?")])
@@ -67,10 +68,11 @@ def find_repeats(
         schema = "doc_id long, start int, end int"
         return store(buckets.apply(places, _PLACE, lambda own: _runs(own, before, after), schema))
 
-    # The extensions of a hit start up to a block before it.
-    reach = spans(texts.mapInArrow(probe, PACKED), _PROBE, _hits, before=block - 1, after=1)
-    hit_texts = texts.join(spans_by_document(reach, ["doc_id"]), "doc_id")
-    return spans(hit_texts.mapInArrow(extend, PACKED), _EXTENSION, _repeats, before=0, after=min_words)
+    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SLICE_BYTES)):
+        # The extensions of a hit start up to a block before it.
+        reach = spans(texts.mapInArrow(probe, PACKED), _PROBE, _hits, before=block - 1, after=1)
+        hit_texts = texts.join(spans_by_document(reach, ["doc_id"]), "doc_id")
+        return spans(hit_texts.mapInArrow(extend, PACKED), _EXTENSION, _repeats, before=0, after=min_words)
 
 
 def remove_repeats(
