@@ -1,6 +1,6 @@
 """Files that the rows of a DataFrame name, for which Spark has neither a source nor a writer.
 
-Spark's sources take their paths from the driver and skip empty files, and its writers choose the
+Spark's sources cannot take their paths from a table and skip empty files, and its writers choose the
 files' names themselves. Each function here is one step inside tasks, on paths relative to a root.
 """
 
