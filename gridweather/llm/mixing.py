@@ -86,7 +86,7 @@ class Mix:
         def cut(words: Column) -> Column:
             return F.transform("spans", lambda span: span.withField("text", _excerpt(words, span)))
 
-        texts = _keyed(docs).join(wanted, "key")
+        texts = self._keyed(docs).join(wanted, "key")
         pieces = texts.select(F.inline(let(spaced_words(F.col("document.text")), cut)))
         ordered = F.sort_array(F.collect_list(F.struct("offset", "text")))
         return pieces.groupBy("shard", "slot").agg(ordered["text"].alias("texts"))
@@ -105,9 +105,14 @@ class Mix:
 
         text = F.col("document.text")
         taken = F.when(F.col("whole"), text).otherwise(let(spaced_words(text), cut))
-        joined = _keyed(docs).join(takes, "key")
+        joined = self._keyed(docs).join(takes, "key")
         return joined.select(with_results(docs, "document", {"text": taken}))
 
+    def _keyed(self, docs: DataFrame) -> DataFrame:
+        """Each document once. With the stored type of the key, a join on it needs no second shuffle."""
+        key = _key().cast(self.pieces.schema["key"].dataType).alias("key")
+        return docs.select(key, F.struct("*").alias("document")).dropDuplicates(["key"]).hint("merge")
+
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     """Plan the mix of (doc_id, text, source) rows. Each source gives its target, rounded to a word.
@@ -145,11 +150,6 @@ def _key() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("version"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    keyed = docs.select(_key().alias("key"), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["key"]).hint("merge")
-
-
 def _excerpt(words: Column, span: Column) -> Column:
     first, length = span["start"].cast("int") + 1, span["length"].cast("int")
     return F.array_join(F.slice(words, first, length), "")
