@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridweather.llm.frames import ceil_div, div, require, sum_before
+from gridweather.llm.frames import ceil_div, div, lookup_side, require, store, sum_before
 
 PART = (
     "struct<type: string, text: string, uri: string,"
@@ -144,27 +144,40 @@ def text_under_loss(text: Column, spans: Column) -> Column:
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and return checksums of their turns and loss masks.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, puts the segments of
-    each conversation together.
+    A conversation of one segment is hashed where it lies. SHA-256 cannot be computed in parts, so
+    this audit, unlike the formatting, puts the segments of a longer one together.
     """
+    keyed = formatted.select(*_SEGMENT, "text", "loss_spans", F.xxhash64("conv_id").alias("key"))
+    counted = keyed.groupBy("key").agg((F.count("*") > 1).alias("is_long"))
+    marked = keyed.join(lookup_side(store(counted.where("is_long"))), "key", "left")
+
+    def sent(text: Column) -> Column:
+        return F.when(F.col("is_long"), text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+    def digest(name: str) -> Column:
+        entries = F.collect_list(F.struct(F.isnull("segment"), "segment", name))
+        whole = F.array_join(F.sort_array(entries)[name].cast("array<string>"), "")
+        return F.when(F.bool_or("is_long"), F.sha2(whole, 256)).otherwise(F.lower(F.hex(entries[0][name])))
+
     line_break = F.lit("\n")
     listing = F.transform("turns", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
-    segments = formatted.withColumn("turns", read_turns(F.col("text"))).select(
+    read_back = {
+        "turns": read_turns(F.col("text")),
+        "loss": text_under_loss(F.col("text"), F.col("loss_spans")),
+    }
+    segments = marked.withColumns(read_back).select(
         *_SEGMENT,
+        "is_long",
         F.size("turns").alias("n_turns"),
-        F.array_join(listing, "").alias("listing"),
-        text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
+        sent(F.array_join(listing, "")).alias("listing"),
+        F.length("loss").alias("loss_chars"),
+        sent(F.col("loss")).alias("loss"),
         F.length("text").alias("chars"),
     )
-
-    def digest(name: str) -> Column:
-        entries = F.collect_list(F.struct(F.isnull("segment"), "segment", name))
-        return F.sha2(F.array_join(F.sort_array(entries)[name], ""), 256)
-
     return segments.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         digest("listing").alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum("loss_chars").alias("loss_chars"),
         digest("loss").alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
