@@ -1,17 +1,21 @@
 """DataFrame plumbing that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridweather.errors import InvalidArgument
-from gridweather.runtime import scratch_folder
+from gridweather.runtime import scratch_folder, session_setting
 from gridweather.sources.folders import literally
 
 # The most numbers that a lookup table may hold and still be broadcast; they take some 50 MB.
 MAX_BROADCAST_VALUES = 3_000_000
 
+# How much text a Python worker takes at a time; its word arrays are many times as large.
+BATCH_BYTES = 2**21
+
 
 def require(condition: bool, message: str) -> None:
     if not condition:
@@ -30,6 +34,11 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literally(path))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, send texts to Python in small batches, as both sides keep their buffers."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def broadcast_if_small(lookup: DataFrame, values: int) -> DataFrame:
     """Broadcast a table that is known to hold ``values`` numbers; a larger one is shuffled."""
     return F.broadcast(lookup) if values <= MAX_BROADCAST_VALUES else lookup.hint("merge")

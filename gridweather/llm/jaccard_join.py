@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweather.llm.arrays import odd_multipliers, offsets, ranges, text_slices
-from gridweather.llm.frames import broadcast_if_small, ceil_div, lookup_side, require, store
+from gridweather.llm.frames import (
+    BATCH_BYTES,
+    broadcast_if_small,
+    ceil_div,
+    lookup_side,
+    require,
+    small_batches,
+    store,
+)
 from gridweather.llm.words import Words
 from gridweather.operators.components import connected_components
 from gridweather.runtime import task_count
@@ -32,7 +40,6 @@ HASHES, BANDS, HASHES_PER_ROUND = 128, 32, 16
 # A block holds about this many shingles, a short document counting as ``_LEAST_WEIGHT`` of them.
 BLOCK_SHINGLES = 2**19
 _LEAST_WEIGHT = 2**10
-_SLICE_BYTES = 2**21
 _PAIRS_AT_ONCE = 2**15
 _TILE = ("leader", "low_block", "high_block")
 
@@ -82,7 +89,8 @@ def similarity_classes(
     with a null id are left out. Rows that share an id give one row, for which one of their texts,
     chosen by its hash, stands. Other columns are ignored.
     """
-    sketches = store(_sketches(docs, similarity))
+    with small_batches(docs.sparkSession):
+        sketches = store(_sketches(docs, similarity))
     standing = F.min_by(F.struct("version", "size", "signature"), "doc_id").alias("standing")
     distinct = store(
         sketches.where("size > 0")
@@ -91,7 +99,8 @@ def similarity_classes(
         .select("digest", "doc_id", "copies", "standing.*")
     )
     tiles = _tiles(distinct, similarity, block_shingles)
-    links = store(_verify(store(_prune(tiles, similarity)), docs, similarity))
+    with small_batches(docs.sparkSession):
+        links = store(_verify(store(_prune(tiles, similarity)), docs, similarity))
 
     components = connected_components(links.select("doc_id", "root")).toDF("doc_id", "component")
     others = links.groupBy("doc_id").agg(F.sum("links").alias("others"))
@@ -123,7 +132,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each id's shingle set as its digest, size and signature; ``version`` names the text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             words = Words.of(batch["text"]).padded(similarity.shingle_words)
             owners, starts = words.windows(similarity.shingle_words)
             shingles = words.window_hashes(starts, similarity.shingle_words)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridweather.llm.arrays import dense_ids, run_sums, text_slices
-from gridweather.llm.frames import broadcast_if_small, lookup_side, require, store
+from gridweather.llm.frames import BATCH_BYTES, broadcast_if_small, lookup_side, require, small_batches, store
 from gridweather.llm.robust_covariance import (
     BLOCK_POINTS,
     chi_square_quantile,
@@ -48,8 +48,6 @@ FEATURE_NOISE = {
     "sqrt(n_repeat_words / n_words)": 0.2,
 }
 
-_SLICE_BYTES = 2**22
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -93,9 +91,9 @@ def _judged(docs: DataFrame, rules: QualityRules, block_points: int) -> DataFram
     words, repeats, features = F.col("n_words"), F.col("n_repeat_words"), len(FEATURE_NOISE)
     failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     point = F.array(*(F.expr(feature) / noise for feature, noise in FEATURE_NOISE.items()))
-    measured = store(_measured(docs)).withColumns(
-        {"base_failed": failed, "point": F.when(~failed, point)}
-    )
+    with small_batches(docs.sparkSession):
+        measured = store(_measured(docs))
+    measured = measured.withColumns({"base_failed": failed, "point": F.when(~failed, point)})
     models = fit_groups(measured.where(~failed).select("group", "point"), features, block_points)
     distance = mahalanobis(F.col("point"), F.col("centre"), F.col("whitening"))
     return (
@@ -116,7 +114,7 @@ def _group(docs: DataFrame) -> Column:
 
 def _measured(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             kept = {name: batch[name] for name in ("doc_id", "version", "group")}
             yield pa.record_batch(kept | _statistics(batch["text"].fill_null("")))
 

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from gridweather.llm.arrays import dense_ids, odd_multipliers, ranges, text_slices
 from gridweather.llm.frames import (
+    BATCH_BYTES,
     require,
+    small_batches,
     spans_by_document,
     store,
     total_length,
@@ -30,12 +32,10 @@ from gridweather.llm.frames import (
 )
 from gridweather.llm.records import FAN_OUT, PACKED, ROUTE, Buckets
 from gridweather.llm.words import SPACE, Words, spaced_words
-from gridweather.runtime import session_setting
 
 # The corpus gets one bucket for this much text, half a million words.
 BUCKET_BYTES = 3 * 2**20
 
-_SLICE_BYTES = 2**21
 _PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ROUTE])
 # A false hit only costs an extension, so 32 bits besides the bucket are enough for a block.
 _PROBE = np.dtype([*_PLACE.descr, ("hash", "<u4"), ("is_anchor", "?"), ("is_settled", "?")])
@@ -57,10 +57,10 @@ def find_repeats(
     buckets = Buckets(text_bytes // bucket_bytes + 1, fan_out)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_probes(batch, block, buckets) for batch in text_slices(batches, _SLICE_BYTES))
+        return (_probes(batch, block, buckets) for batch in text_slices(batches, BATCH_BYTES))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches, _SLICE_BYTES)
+        slices = text_slices(batches, BATCH_BYTES)
         return (_extensions(batch, min_words, buckets) for batch in slices)
 
     def spans(packed: DataFrame, dtype: np.dtype, matched: Callable, before: int, after: int) -> DataFrame:
@@ -68,7 +68,7 @@ def find_repeats(
         schema = "doc_id long, start int, end int"
         return store(buckets.apply(places, _PLACE, lambda own: _runs(own, before, after), schema))
 
-    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SLICE_BYTES)):
+    with small_batches(docs.sparkSession):
         # The extensions of a hit start up to a block before it.
         reach = spans(texts.mapInArrow(probe, PACKED), _PROBE, _hits, before=block - 1, after=1)
         hit_texts = texts.join(spans_by_document(reach, ["doc_id"]), "doc_id")
