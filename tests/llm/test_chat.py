@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from gridweather.llm import chat
+from gridweather.llm import chat, frames
 from tests.comparing import rows_of
 from tests.llm.corpus import runs_python, snapshot_rows, table, with_clashing_columns
 
@@ -115,5 +115,16 @@ def test_a_long_conversation_is_formatted_in_bounded_segments(spark):
     assert digests_of(formatted) == expected_digests(rows)
 
 
+def test_long_and_short_conversations_read_back_without_a_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", 0)
+    lengths = {None: 9, 1: 4, 2: 5, 3: 1}
+    rows = [(id_, turn, "assistant", f"é\0{turn}") for id_, count in lengths.items() for turn in range(count)]
+
+    formatted = chat.format_conversations(chat.text_messages(table(spark, rows, TURNS)), segment_turns=4)
+
+    assert digests_of(formatted) == expected_digests(rows)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert digests_of(chat.format_conversations(chat.text_messages(table(spark, [], TURNS)))) == {}
