@@ -36,9 +36,20 @@ def odd_multipliers(count: int, seed: int) -> np.ndarray:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that a slice holds about ``max_bytes`` of ``text``."""
+    """Cut batches between rows so that a slice holds about ``max_bytes`` of ``text``.
+
+    Python workers outlive their tasks, so freed memory goes back to the machine before and after.
+    """
+    _release_freed_memory()
     for batch in batches:
         starts = offsets(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         firsts = np.unique(starts // max_bytes, return_index=True)[1]
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Trim Arrow's allocator, and the system's, which NumPy uses."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

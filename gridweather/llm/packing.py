@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridweather.llm.arrays import offsets, text_slices
-from gridweather.llm.frames import div, require, sum_before
+from gridweather.llm.frames import BATCH_BYTES, div, require, sum_before
 from gridweather.llm.tokenizing import Vocabulary, WordwiseEncoder
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 2**22
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -83,7 +81,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, packing: Packing)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             encoder = encoder or WordwiseEncoder(Vocabulary(**vocabulary.value))
             ids, counts = encoder.encode(batch["text"])
             ids, tokens = np.insert(ids, np.cumsum(counts), end_id), counts.astype(np.int64) + 1
