@@ -2,8 +2,11 @@
 
 A rolling hash over the hashes of neighbouring lines scores every line break, and a text is cut
 where that score is a local minimum. Cuts thus depend on nearby lines alone: a passage is cut alike
-wherever it stands, and an inserted line moves no distant cut. Chunks are matched by hash, and only
-those whose hash recurs are fetched and compared byte for byte.
+wherever it stands, and an inserted line moves no distant cut.
+
+A run of equal lines has no minimum, so the shortest window that counts from each of its lines is
+matched too. All are matched by hash, and only those whose hash recurs are fetched and compared byte
+for byte.
 """
 
 from functools import reduce
@@ -24,7 +27,7 @@ from gridweather.llm.frames import (
 from gridweather.llm.words import WORD
 
 _DOCUMENT = ["doc_id", "version"]
-_PLACE = [*_DOCUMENT, "start"]
+_PLACE = [*_DOCUMENT, "start", "end"]
 
 
 def line_chunks(lines: Column, min_lines: int = 2, hash_lines: int = 2) -> Column:
@@ -51,18 +54,47 @@ def line_chunks(lines: Column, min_lines: int = 2, hash_lines: int = 2) -> Colum
 
     def between(inner: Column) -> Column:
         starts, ends = F.array_prepend(inner, 0), F.array_append(inner, F.size(lines))
-        return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+        return F.zip_with(starts, ends, _span)
 
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     return let(let(let(hashes, scores), cuts), between)
 
 
+def line_windows(lines: Column, min_lines: int = 2, min_bytes: int = 32) -> Column:
+    """The shortest [start, end) spans with ``min_lines`` lines with a word and ``min_bytes`` bytes.
+
+    One starts at each line with a word that the next line repeats.
+    """
+    # A line with a word takes two bytes or more with its break, so no window needs a longer reach.
+    reaches = F.sequence(F.lit(min_lines - 1), F.lit(max(min_lines - 1, min_bytes // 2)))
+
+    def windows(filled: Column, sizes: Column) -> Column:
+        def if_long_enough(first: Column, last: Column) -> Column:
+            start, end = F.get(filled, first), F.get(filled, last) + 1
+            size = F.aggregate(F.slice(sizes, start + 1, end - start), F.lit(-1), lambda a, b: a + b + 1)
+            return F.when(size >= min_bytes, _span(start, end))
+
+        def shortest(window) -> Column:
+            none = F.lit(None).cast("struct<start: int, end: int>")
+            return F.aggregate(reaches, none, lambda found, reach: F.coalesce(found, window(reach)))
+
+        def starting(line: Column, own: Column) -> Column:
+            window = shortest(lambda reach: if_long_enough(own, own + reach))
+            return F.when(F.get(lines, line) == F.get(lines, line + 1), window)
+
+        return F.array_compact(F.transform(filled, starting))
+
+    filled = F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(WORD), number)))
+    sizes = F.transform(lines, lambda line: F.octet_length(line))
+    return let(filled, lambda filled: let(sizes, lambda sizes: windows(filled, sizes)))
+
+
 def remove_repeated_chunks(
     docs: DataFrame, min_lines: int = 2, hash_lines: int = 2, min_bytes: int = 32
 ) -> DataFrame:
-    """Remove from (doc_id, text) rows every chunk that also stands earlier in the corpus.
+    """Remove from (doc_id, text) rows every chunk or window that also stands earlier in the corpus.
 
-    Earlier is a smaller id, or the same document and an earlier line. A chunk counts if it has
+    Earlier is a smaller id, or the same document and wholly before it. A passage counts if it has
     ``min_lines`` lines with a word and ``min_bytes`` bytes; less than that recurs by chance.
 
     Returns every row with all its columns, the shortened ``text``, ``n_removed_lines`` and the
@@ -73,25 +105,25 @@ def remove_repeated_chunks(
     require(min_lines >= 1 and 1 <= hash_lines <= 64, "chunks and hashes need at least one line")
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").dropna()
 
+    def passages(lines: Column) -> Column:
+        chunks, windows = line_chunks(lines, min_lines, hash_lines), line_windows(lines, min_lines, min_bytes)
+        return _distinct(F.concat(chunks, windows))
+
     content = F.col("content")
     filled_lines = F.size(F.filter("lines", lambda line: line.rlike(WORD)))
-    chunks = _chunk_rows(texts, lambda lines: line_chunks(lines, min_lines, hash_lines))
+    chunks = _chunk_rows(texts, passages)
     hashed = store(
         chunks.where((filled_lines >= min_lines) & (F.octet_length(content) >= min_bytes)).select(
-            *_PLACE, "end", _chunk_hash(content).alias("hash")
+            *_PLACE, _chunk_hash(content).alias("hash")
         )
     )
     recurring = store(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = store(hashed.join(lookup_side(recurring), "hash", "left_semi").drop("hash"))
 
     fetched = texts.join(spans_by_document(suspects, _DOCUMENT), _DOCUMENT)
-    originals = (
-        _chunk_rows(fetched, lambda _: F.col("spans"))
-        .groupBy(content.cast("binary"))
-        .agg(F.min(F.struct(*_PLACE)).alias("place"))
-        .select("place.*")
-    )
+    originals = _originals(_chunk_rows(fetched, lambda _: F.col("spans")))
     removed = spans_by_document(store(suspects.join(originals, _PLACE, "left_anti")), _DOCUMENT)
+    removed = removed.withColumn("spans", _merged(F.col("spans")))
 
     text, spans = F.col("doc.text"), F.col("removed.spans")
     same = [
@@ -121,6 +153,51 @@ def _chunk_rows(texts: DataFrame, spans_of) -> DataFrame:
     return chunks.withColumn("content", F.array_join("lines", "\n"))
 
 
+def _originals(chunks: DataFrame) -> DataFrame:
+    """The places that no equal content stands wholly before: its first, and those overlapping that."""
+
+    def leading(spans: Column) -> Column:
+        return F.filter(spans, lambda span: span.start < spans[0].end)
+
+    spans = let(F.sort_array(F.collect_list(F.struct("start", "end"))), leading)
+    return (
+        chunks.groupBy(*_DOCUMENT, F.col("content").cast("binary").alias("bytes"))
+        .agg(spans.alias("spans"))
+        .groupBy("bytes")
+        .agg(F.min(F.struct(*_DOCUMENT, "spans")).alias("first"))
+        .select("first.*")
+        .select(*_DOCUMENT, F.inline("spans"))
+    )
+
+
+def _distinct(spans: Column) -> Column:
+    """Each span once. They are packed as numbers, since Spark would compare structs pair by pair."""
+
+    def unpacked(number: Column) -> Column:
+        start = F.shiftright(number, 32).cast("int")
+        return _span(start, start + (number % 2**32).cast("int"))
+
+    packed = F.transform(spans, lambda span: F.shiftleft(span.start.cast("long"), 32) + span.end - span.start)
+    return F.transform(F.array_distinct(packed), unpacked)
+
+
+def _merged(spans: Column) -> Column:
+    """The ordered, disjoint spans that cover the same lines as overlapping ones."""
+
+    def runs(lines: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(lines, lambda line, place: ~F.get(lines, place + step).eqNullSafe(line + step))
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _span(first, last + 1))
+
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
+    return let(F.sort_array(F.array_distinct(covered)), runs)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 

@@ -1,5 +1,7 @@
 """Line de-duplication against a single pass in plain Python."""
 
+from itertools import accumulate, islice, pairwise
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -31,17 +33,27 @@ def chunks_of(lines, min_lines=2):
     return [lines[a:b] for a, b in zip([0, *cuts], [*cuts, len(lines)])]
 
 
-def brute_force(rows, min_lines=2):
-    seen, results = set(), []
+def counts(lines, min_lines):
+    return len("\n".join(lines).encode()) >= 32 and sum(bool(words(line)) for line in lines) >= min_lines
+
+
+def passages_of(lines, min_lines):
+    spans = set(pairwise(accumulate(map(len, chunks_of(lines, min_lines)), initial=0)))
+    for i in (i for i, line in enumerate(lines) if words(line) and lines[i + 1 : i + 2] == [line]):
+        onward = ((i, j + 1) for j in range(i, len(lines)) if words(lines[j]))
+        spans.update(islice(((a, b) for a, b in onward if counts(lines[a:b], min_lines)), 1))
+    return sorted((a, b) for a, b in spans if counts(lines[a:b], min_lines))
+
+
+def brute_force(rows, min_lines=2, passages=passages_of):
+    first_ends, results = {}, []
     for doc_id, text in sorted(rows):
-        kept, lines = [], text.split("\n")
-        for chunk in chunks_of(lines, min_lines):
-            content = "\n".join(chunk).encode()
-            counts = len(content) >= 32 and sum(bool(words(line)) for line in chunk) >= min_lines
-            if not (counts and content in seen):
-                kept += chunk
-            seen.add(content)
-        results.append((doc_id, "\n".join(kept), len(lines) - len(kept)))
+        removed, lines = set(), text.split("\n")
+        for start, end in passages(lines, min_lines):
+            if first_ends.setdefault(tuple(lines[start:end]), (doc_id, end)) <= (doc_id, start):
+                removed.update(range(start, end))
+        kept = [line for i, line in enumerate(lines) if i not in removed]
+        results.append((doc_id, "\n".join(kept), len(removed)))
     return results
 
 
@@ -100,5 +112,16 @@ def test_odd_rows_have_defined_results(spark):
     assert (2, "", 30) in expected
 
 
+def test_a_line_repeated_200_times_keeps_only_its_first_passage(spark):
+    # Two lines of 20 bytes reach 32 bytes; of "ab" it takes eleven, with their ten breaks.
+    line = "x" * 20
+    rows = [(1, "\n".join(["head", *[line] * 200, "tail"])), (2, "\n".join(["ab"] * 200))]
+
+    long, short = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
+
+    assert long == (1, f"head\n{line}\n{line}\ntail", 198, [(3, 201)])
+    assert short == (2, "\n".join(["ab"] * 11), 189, [(11, 200)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
