@@ -4,9 +4,9 @@ A rolling hash over the hashes of neighbouring lines scores every line break, an
 where that score is a local minimum. Cuts thus depend on nearby lines alone: a passage is cut alike
 wherever it stands, and an inserted line moves no distant cut.
 
-A run of equal lines has no minimum, so the shortest window that counts from each of its lines is
-matched too. All are matched by hash, and only those whose hash recurs are fetched and compared byte
-for byte.
+A repeat need not begin or end at a cut, and a run of equal lines has no minimum at all, so the
+shortest windows that count are taken at every line too. All are matched by hash, and only those whose
+hash recurs are fetched and compared byte for byte.
 """
 
 from functools import reduce
@@ -63,7 +63,7 @@ def line_chunks(lines: Column, min_lines: int = 2, hash_lines: int = 2) -> Colum
 def line_windows(lines: Column, min_lines: int = 2, min_bytes: int = 32) -> Column:
     """The shortest [start, end) spans with ``min_lines`` lines with a word and ``min_bytes`` bytes.
 
-    One starts at each line with a word that the next line repeats.
+    One starts at each line with a word.
     """
     # A line with a word takes two bytes or more with its break, so no window needs a longer reach.
     reaches = F.sequence(F.lit(min_lines - 1), F.lit(max(min_lines - 1, min_bytes // 2)))
@@ -78,11 +78,8 @@ def line_windows(lines: Column, min_lines: int = 2, min_bytes: int = 32) -> Colu
             none = F.lit(None).cast("struct<start: int, end: int>")
             return F.aggregate(reaches, none, lambda found, reach: F.coalesce(found, window(reach)))
 
-        def starting(line: Column, own: Column) -> Column:
-            window = shortest(lambda reach: if_long_enough(own, own + reach))
-            return F.when(F.get(lines, line) == F.get(lines, line + 1), window)
-
-        return F.array_compact(F.transform(filled, starting))
+        starting = F.transform(filled, lambda _, i: shortest(lambda reach: if_long_enough(i, i + reach)))
+        return F.array_compact(starting)
 
     filled = F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(WORD), number)))
     sizes = F.transform(lines, lambda line: F.octet_length(line))

@@ -39,7 +39,7 @@ def counts(lines, min_lines):
 
 def passages_of(lines, min_lines):
     spans = set(pairwise(accumulate(map(len, chunks_of(lines, min_lines)), initial=0)))
-    for i in (i for i, line in enumerate(lines) if words(line) and lines[i + 1 : i + 2] == [line]):
+    for i in (i for i, line in enumerate(lines) if words(line)):
         onward = ((i, j + 1) for j in range(i, len(lines)) if words(lines[j]))
         spans.update(islice(((a, b) for a, b in onward if counts(lines[a:b], min_lines)), 1))
     return sorted((a, b) for a, b in spans if counts(lines[a:b], min_lines))
@@ -123,5 +123,16 @@ def test_a_line_repeated_200_times_keeps_only_its_first_passage(spark):
     assert short == (2, "\n".join(["ab"] * 11), 189, [(11, 200)])
 
 
+def test_a_short_passage_goes_whole_wherever_the_cuts_fall(spark):
+    lines = PASSAGE.split("\n")
+    copied = list(enumerate((lines[i : i + n] for n in (2, 3, 4, 5) for i in range(25)), 1))
+    rows = [(i, "\n".join([f"before {i}", *own, f"after {i}"])) for i, own in copied]
+
+    result = remove_repeated_chunks(documents(spark, [(0, PASSAGE), *rows]))
+
+    expected = [(i, f"before {i}\nafter {i}", len(own)) for i, own in copied]
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == [(0, PASSAGE, 0), *expected]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
