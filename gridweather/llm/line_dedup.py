@@ -63,7 +63,8 @@ def line_chunks(lines: Column, min_lines: int = 2, hash_lines: int = 2) -> Colum
 def line_windows(lines: Column, min_lines: int = 2, min_bytes: int = 32) -> Column:
     """The shortest [start, end) spans with ``min_lines`` lines with a word and ``min_bytes`` bytes.
 
-    One starts at each line with a word.
+    One starts and one ends at each line with a word, so those inside a passage of that size cover it
+    from its first word to its last, however short its outer lines are.
     """
     # A line with a word takes two bytes or more with its break, so no window needs a longer reach.
     reaches = F.sequence(F.lit(min_lines - 1), F.lit(max(min_lines - 1, min_bytes // 2)))
@@ -79,7 +80,8 @@ def line_windows(lines: Column, min_lines: int = 2, min_bytes: int = 32) -> Colu
             return F.aggregate(reaches, none, lambda found, reach: F.coalesce(found, window(reach)))
 
         starting = F.transform(filled, lambda _, i: shortest(lambda reach: if_long_enough(i, i + reach)))
-        return F.array_compact(starting)
+        ending = F.transform(filled, lambda _, i: shortest(lambda reach: if_long_enough(i - reach, i)))
+        return F.array_compact(F.concat(starting, ending))
 
     filled = F.array_compact(F.transform(lines, lambda line, number: F.when(line.rlike(WORD), number)))
     sizes = F.transform(lines, lambda line: F.octet_length(line))
@@ -89,10 +91,11 @@ def line_windows(lines: Column, min_lines: int = 2, min_bytes: int = 32) -> Colu
 def remove_repeated_chunks(
     docs: DataFrame, min_lines: int = 2, hash_lines: int = 2, min_bytes: int = 32
 ) -> DataFrame:
-    """Remove from (doc_id, text) rows every chunk or window that also stands earlier in the corpus.
+    """Remove from (doc_id, text) rows every passage of lines that also stands earlier in the corpus.
 
     Earlier is a smaller id, or the same document and wholly before it. A passage counts if it has
-    ``min_lines`` lines with a word and ``min_bytes`` bytes; less than that recurs by chance.
+    ``min_lines`` lines with a word and ``min_bytes`` bytes; less than that recurs by chance. Blank lines
+    at a passage's edges count and go only with a whole chunk or a whole text, so an exact copy goes whole.
 
     Returns every row with all its columns, the shortened ``text``, ``n_removed_lines`` and the
     ``removed_lines`` as [start, end) spans; these replace columns of the same name. A null text stays
@@ -104,7 +107,7 @@ def remove_repeated_chunks(
 
     def passages(lines: Column) -> Column:
         chunks, windows = line_chunks(lines, min_lines, hash_lines), line_windows(lines, min_lines, min_bytes)
-        return _distinct(F.concat(chunks, windows))
+        return _distinct(F.concat(chunks, windows, F.array(_span(F.lit(0), F.size(lines)))))
 
     content = F.col("content")
     filled_lines = F.size(F.filter("lines", lambda line: line.rlike(WORD)))

@@ -1,6 +1,7 @@
 """Line de-duplication against a single pass in plain Python."""
 
-from itertools import accumulate, islice, pairwise
+import random
+from itertools import accumulate, combinations, islice, pairwise
 
 import pytest
 import xxhash
@@ -41,7 +42,10 @@ def passages_of(lines, min_lines):
     spans = set(pairwise(accumulate(map(len, chunks_of(lines, min_lines)), initial=0)))
     for i in (i for i, line in enumerate(lines) if words(line)):
         onward = ((i, j + 1) for j in range(i, len(lines)) if words(lines[j]))
-        spans.update(islice(((a, b) for a, b in onward if counts(lines[a:b], min_lines)), 1))
+        back = ((j, i + 1) for j in range(i, -1, -1) if words(lines[j]))
+        for growing in (onward, back):
+            spans.update(islice(((a, b) for a, b in growing if counts(lines[a:b], min_lines)), 1))
+    spans.add((0, len(lines)))
     return sorted((a, b) for a, b in spans if counts(lines[a:b], min_lines))
 
 
@@ -134,5 +138,27 @@ def test_a_short_passage_goes_whole_wherever_the_cuts_fall(spark):
     assert rows_of(result, "doc_id", "text", "n_removed_lines") == [(0, PASSAGE, 0), *expected]
 
 
+def test_a_copy_goes_with_its_short_and_blank_lines(spark):
+    body = f"a\nb\nc\n{PASSAGE}\nd\ne\n\nf\ng\nh"
+    rows = [(1, f"\n\n{body}\n\n"), (2, f"\n\n{body}\n\n"), (3, f"own\n{body}\nend"), (4, "g\nh")]
+
+    result = remove_repeated_chunks(documents(spark, rows))
+
+    expected = [(*rows[0], 0), (2, "", 43), (3, "own\nend", 39), (4, "g\nh", 0)]
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == expected
+
+
+def test_the_result_is_that_of_comparing_every_span_of_lines(spark):
+    def every_span(lines, min_lines):
+        return [(a, b) for a, b in combinations(range(len(lines) + 1), 2) if counts(lines[a:b], min_lines)]
+
+    draw, lines = random.Random(0), ["a", "bb", "é" * 3, "d" * 9, "e" * 15, "f" * 16, "g" * 40]
+    rows = [(i, "\n".join(draw.choices([*lines, str(i)], k=25))) for i in range(60)]
+
+    result = remove_repeated_chunks(documents(spark, rows))
+
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == brute_force(rows, passages=every_span)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
