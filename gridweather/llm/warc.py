@@ -70,6 +70,9 @@ def page_chunks(
     response; the others revisit it and carry no payload. A null html is empty, a null url is
     ``about:blank`` and a null id is the smallest. Rows equal in all three are one record. Other
     columns are ignored.
+
+    A page is hashed and cut where it is read, as its digest must precede its payload in the archive.
+    Only chunks are shuffled and sorted.
     """
     require(chunk_bytes >= 1, "a chunk needs at least one byte")
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -87,16 +90,19 @@ def page_chunks(
         starts = F.transform(numbers, lambda number: (number * chunk_bytes + 1).cast("int"))
         return F.transform(starts, lambda start: stored.substr(start, F.lit(chunk_bytes)))
 
-    stored = F.when(F.col("refers_to_record").isNull(), F.col("payload")).otherwise(F.lit(b""))
+    chunks = (
+        records.withColumn("sha1", F.unhex(F.sha1("payload")))
+        .select("*", F.posexplode(let(F.col("payload"), cut)).alias("chunk_number", "data"))
+        .drop("content", "payload")
+    )
+    is_response = F.col("refers_to_record").isNull()
     return (
-        records.drop("content")
-        .repartition("record_id")
-        .dropDuplicates(["record_id"])
+        chunks.repartition("record_id")
+        .dropDuplicates(["record_id", "chunk_number"])
         .join(revisits.hint("merge"), "record_id", "left")
-        .sortWithinPartitions("record_id")
-        .withColumns({"sha1": F.unhex(F.sha1("payload")), "payload": stored})
-        .select("*", F.posexplode(let(F.col("payload"), cut)).alias("chunk_number", "data"))
-        .drop("payload")
+        .where(is_response | (F.col("chunk_number") == 0))
+        .withColumn("data", F.when(is_response, F.col("data")).otherwise(F.lit(b"")))
+        .sortWithinPartitions("record_id", "chunk_number")
     )
 
 

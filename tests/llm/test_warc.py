@@ -61,6 +61,21 @@ def test_equal_payloads_revisit_the_largest_id_whatever_the_pages_hold(spark, tm
     assert rows_of(read_back) == expected_pages(rows, min_bytes)
 
 
+def test_pages_are_cut_before_they_are_shuffled(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = [(1, "u", "abcdefghij"), (2, "u", "abcdefghij"), (2, "u", "abcdefghij")]
+
+    chunks = warc.page_chunks(table(spark, rows, SCHEMA), chunk_bytes=4)
+
+    node = chunks._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    shuffled = set(node.schema().fieldNames())
+    assert {"chunk_number", "data"} <= shuffled and not {"html", "payload"} & shuffled
+    expected = [(1, 0, b""), (2, 0, b"abcd"), (2, 1, b"efgh"), (2, 2, b"ij")]
+    assert rows_of(chunks, "page_id", "chunk_number", "data") == expected
+
+
 def test_a_page_without_an_id_is_the_smallest(spark, tmp_path):
     read_back = round_trip(table(spark, [(None, "u", "x"), (-9, "u", "x")], SCHEMA), tmp_path)
 
