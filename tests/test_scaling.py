@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from gridweather.analysis.station_similarity import similarity_groups
 from gridweather.audits.raw import field_types
 from gridweather.errors import InvalidArgument
 from gridweather.layers import quality, silver
-from gridweather.layers.datasets import CLIMATE
+from gridweather.layers.datasets import BALANCE, CLIMATE
 from gridweather.layers.inventory import lookback_rows, lookback_windows
 from gridweather.operators import joins, neighbours
 from gridweather.operators.components import connected_components
@@ -21,7 +22,7 @@ from gridweather.plans.ingest import land_raw
 from gridweather.plans.refresh import refresh
 from gridweather.plans.update import update
 from gridweather.queries.catalog import QUERIES
-from gridweather.queries.workspace import silver_tables
+from gridweather.queries.workspace import Workspace, silver_tables
 from gridweather.sources import tables
 from gridweather.sources.snapshot import Snapshot
 from tests.building import (
@@ -33,6 +34,7 @@ from tests.building import (
     files_under,
     frame,
     payloads,
+    put_file,
     record,
     weather_row,
 )
@@ -172,6 +174,37 @@ def test_a_load_flattens_its_documents_once_and_keeps_no_copy_of_them(
         assert not any("document" in rows.columns for rows in written)
 
 
+def test_more_zones_do_not_make_more_tasks_to_list_and_read_their_documents(spark, configure, raw):
+    configure("spark.sql.files.openCostInBytes", "128m")
+    tasks, tracker = runtime.task_count(spark), spark.sparkContext.statusTracker()
+    for zone in range(tasks + 40):
+        put_file(raw, file_of(f"z{zone}", BALANCE.name, 1), "{}")
+    earlier = set(tracker.getJobIdsForGroup())
+
+    documents = raw.scan(BALANCE.name, DateRange.day(day(1))).collect()
+
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    assert len(documents) == tasks + 40
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) <= tasks
+
+
+@pytest.mark.parametrize("dataset", [BALANCE, CLIMATE], ids=lambda dataset: dataset.name)
+def test_bronze_is_restored_in_one_shuffle(spark, plan, written, data_dir, dataset):
+    Workspace(spark, data_dir).restore_bronze(dataset)
+
+    assert [plan(rows).count("Exchange") for rows in written] == [1]
+
+
+def test_a_large_partition_is_stored_in_row_groups_that_tasks_can_share(spark, warehouse):
+    rows = spark.range(250_000, numPartitions=1).select(F.lit(day(1)).alias("fecha"), "id")
+
+    warehouse.replace(tables.GENERATION, rows)
+
+    files = map(pq.read_metadata, files_under(warehouse.root.path, "**/*.parquet"))
+    sizes = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
+    assert sum(sizes) == 250_000 and max(sizes) <= 100_000
+
+
 def test_field_types_are_found_in_one_scan_without_python(spark, plan, raw, written):
     land_raw(payloads(spark, climate_payload(1, record("A", 1))), raw)
     written.clear()
