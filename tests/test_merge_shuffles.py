@@ -9,6 +9,7 @@ from gridweather.layers.gold import daily_mart
 from gridweather.operators.columns import conform
 from gridweather.operators.upsert import upsert
 from gridweather.plans.gold import read_silver, update_gold
+from gridweather.plans.update import merge_with_actions
 from gridweather.sources import tables
 from gridweather.sources.tables import WEATHER
 from gridweather.sources.warehouse import Warehouse
@@ -96,11 +97,37 @@ def test_inserting_new_days_equals_an_upsert_of_the_whole_batch(spark, tmp_path,
     assert_same_rows(warehouse.read(WEATHER), upsert(stored, batch, WEATHER.keys, WEATHER.preserve))
 
 
+def test_a_reported_merge_shuffles_new_rows_never_and_matched_rows_once(spark, warehouse, shuffled_bytes):
+    warehouse.replace(WEATHER, frame(spark, schemas.WEATHER, STORED))
+
+    def merge():
+        merge_with_actions(WEATHER, wide_batch(spark), warehouse).collect()
+
+    assert shuffled_bytes(merge) < BATCH_ROWS * PATH_BYTES / 2
+    # On the replay both sides of the join hold every row.
+    assert shuffled_bytes(merge) < BATCH_ROWS * PATH_BYTES * 3
+
+
+@odd_merges
+def test_a_reported_merge_equals_an_upsert_of_the_whole_batch(spark, tmp_path, partition_by, stored, batch):
+    warehouse = Warehouse(spark, str(tmp_path), partition_by)
+    stored, batch = weather_frames(spark, stored, batch)
+    warehouse.replace(WEATHER, stored)
+
+    merged = merge_with_actions(WEATHER, batch.select(*reversed(batch.columns)), warehouse)
+
+    expected = upsert(stored, batch, WEATHER.keys, WEATHER.preserve, "merge_action")
+    assert_same_rows(merged, expected)
+    assert_same_rows(warehouse.read(WEATHER), expected.drop("merge_action"))
+
+
 def test_a_repeated_key_of_a_new_day_is_refused(spark, warehouse):
     stored, batch = weather_frames(spark, STORED, OF_NEW_DAYS * 2)
     warehouse.replace(WEATHER, stored)
 
     with pytest.raises(RepeatedKey):
         warehouse.merge(WEATHER, batch, insert_new_days=True)
+    with pytest.raises(RepeatedKey):
+        merge_with_actions(WEATHER, batch, warehouse)
 
     assert_same_rows(warehouse.read(WEATHER), stored)
