repeated_keys: shuffle a key that occurs once only once

Symptom: repeated_keys shuffled 76 MB for 0.054 GB of input.
Evidence: Every key was dealt out in parts in case it was hot. That scattered each file's rows, which then compressed badly (55 MB), and sent 1.8 million climate parts, nearly all single rows, through a second shuffle (21 MB).
Fix: Rows of one time are dealt together, and only the climate keys that a frequent-items pass finds are split. Other keys are counted whole in one sort, and single rows are dropped there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 340 -> 338 s, shuffle 0.97 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1337 -> 1308 s, shuffle 6.83 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.47 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 358 -> 406 s, shuffle 0.87 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 277 -> 268 MB.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gridweather.operators.ranges import own_date
 from gridweather.operators.reshape import as_rows, stack
 
+# The smallest support that Spark's frequent-items summary accepts.
+LEAST_SHARE = 1e-4
+
 
 def group_counts(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Count the rows, as ``filas``, of every value of the keys."""
@@ -95,3 +98,14 @@ def first_rows(rows: DataFrame, limit: int, position: str = "list_position") ->
     return listing.select(F.posexplode("rows").alias("index", "row")).select(
         (F.col("index") + 1).alias(position), "row.*"
     )
+
+
+def may_be_frequent(rows: DataFrame, keys: Sequence[str], share: float) -> Column:
+    """A condition that holds for every key with more than this share of the rows, and for a few others.
+
+    One pass with Spark's frequent-items summary finds them without shuffling rows. It tells shares
+    down to ``LEAST_SHARE`` apart, which also bounds the number of keys that are fetched.
+    """
+    digest = F.xxhash64(*keys)
+    (frequent,) = rows.select(digest.alias("key")).freqItems(["key"], max(share, LEAST_SHARE)).first()
+    return digest.isin(frequent)

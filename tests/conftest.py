@@ -1,5 +1,7 @@
 """One Spark session for all tests, and empty storage for each."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from gridweather.queries.catalog import QUERIES
@@ -37,6 +39,28 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled(spark):
+    """The ``rows`` and ``bytes`` that all stages of some work write to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def job_ids():
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    def measure(work):
+        earlier = job_ids()
+        work()
+        ids = {stage for job in job_ids() - earlier for stage in tracker.getJobInfo(job).stageIds}
+        stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+        return SimpleNamespace(
+            rows=sum(stage.shuffleWriteRecords() for stage in stages),
+            bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+        )
+
+    return measure
+
+
 @pytest.fixture
 def raw(spark, tmp_path):
     return RawZone(spark, str(tmp_path / "raw"))

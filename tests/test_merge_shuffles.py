@@ -41,24 +41,6 @@ odd_merges = pytest.mark.parametrize(
 )
 
 
-@pytest.fixture
-def shuffled_bytes(spark):
-    """The bytes that all stages of some work write to shuffles."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-
-    def job_ids():
-        context.listenerBus().waitUntilEmpty()
-        return set(tracker.getJobIdsForGroup())
-
-    def measure(work):
-        earlier = job_ids()
-        work()
-        stages = {stage for job in job_ids() - earlier for stage in tracker.getJobInfo(job).stageIds}
-        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
-
-    return measure
-
-
 def wide_batch(spark):
     """Readings of 200 days. Their paths are made up for the test, from digests that do not compress."""
     rows = spark.range(BATCH_ROWS, numPartitions=2).select(
@@ -74,7 +56,7 @@ def weather_frames(spark, stored, batch):
     return frame(spark, schemas.WEATHER, stored), frame(spark, schemas.WEATHER, reloaded)
 
 
-def test_updating_gold_shuffles_only_the_keys_of_new_days(spark, warehouse, shuffled_bytes):
+def test_updating_gold_shuffles_only_the_keys_of_new_days(spark, warehouse, shuffled):
     warehouse.replace(tables.TECHNOLOGIES, frame(spark, schemas.TECHNOLOGIES, []))
     warehouse.replace(tables.GENERATION, frame(spark, schemas.GENERATION, []))
     warehouse.replace(tables.STATIONS, frame(spark, schemas.STATIONS, []))
@@ -82,7 +64,7 @@ def test_updating_gold_shuffles_only_the_keys_of_new_days(spark, warehouse, shuf
     warehouse.replace(tables.MART, daily_mart(read_silver(warehouse)))
     batches = frame(spark, schemas.GENERATION, []), wide_batch(spark)
 
-    assert shuffled_bytes(lambda: update_gold(warehouse, *batches)) < BATCH_ROWS * PATH_BYTES / 2
+    assert shuffled(lambda: update_gold(warehouse, *batches)).bytes < BATCH_ROWS * PATH_BYTES / 2
     assert warehouse.read(WEATHER).count() == len(STORED) + BATCH_ROWS
 
 
@@ -97,15 +79,15 @@ def test_inserting_new_days_equals_an_upsert_of_the_whole_batch(spark, tmp_path,
     assert_same_rows(warehouse.read(WEATHER), upsert(stored, batch, WEATHER.keys, WEATHER.preserve))
 
 
-def test_a_reported_merge_shuffles_new_rows_never_and_matched_rows_once(spark, warehouse, shuffled_bytes):
+def test_a_reported_merge_shuffles_new_rows_never_and_matched_rows_once(spark, warehouse, shuffled):
     warehouse.replace(WEATHER, frame(spark, schemas.WEATHER, STORED))
 
     def merge():
         merge_with_actions(WEATHER, wide_batch(spark), warehouse).collect()
 
-    assert shuffled_bytes(merge) < BATCH_ROWS * PATH_BYTES / 2
+    assert shuffled(merge).bytes < BATCH_ROWS * PATH_BYTES / 2
     # On the replay both sides of the join hold every row.
-    assert shuffled_bytes(merge) < BATCH_ROWS * PATH_BYTES * 3
+    assert shuffled(merge).bytes < BATCH_ROWS * PATH_BYTES * 3
 
 
 @odd_merges

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridweather import runtime
 from gridweather.audits.bronze import repeated_keys
 from gridweather.layers.datasets import BALANCE, CLIMATE
+from gridweather.operators.profile import may_be_frequent
+from tests.building import frame
 from tests.comparing import rows_of
 
 
@@ -34,3 +37,35 @@ def test_the_parts_of_a_hot_key_add_up(spark, monkeypatch):
     found = repeated_keys(CLIMATE, bronze(spark, CLIMATE, 1_000, key="if(id < 600, NULL, id)"))
 
     assert rows_of(found) == [(None, None, "2024-01-01", 600, 300, 60)]
+
+
+def test_a_key_that_occurs_once_is_shuffled_once(spark, shuffled):
+    rows = bronze(spark, CLIMATE, 20_000)
+
+    assert shuffled(lambda: repeated_keys(CLIMATE, rows).collect()).rows < 20_000 * 1.1
+
+
+def test_a_hot_key_is_told_from_the_rest_even_if_null(spark):
+    rows = spark.range(10_000).selectExpr("if(id % 20 = 0, NULL, id) AS key")
+
+    marked = [key for (key,) in rows.where(may_be_frequent(rows, ["key"], share=0.04)).collect()]
+
+    assert marked.count(None) == 500 and len(set(marked)) <= 25
+
+
+@pytest.mark.parametrize("hot", ["true", "false", "key_id IS NULL"])
+def test_nulls_copies_and_reused_row_ids_count_the_same_whichever_keys_are_split(spark, monkeypatch, hot):
+    monkeypatch.setattr("gridweather.audits.bronze.may_be_frequent", lambda *_, share: F.expr(hot))
+    deliveries = [(1, "a"), (1, "a"), (2, "a"), (1, "b"), (None, "b"), (None, "c"), (1, None)]
+    keys = [(None, None), (None, "x"), ("", ""), ("x", None)]
+    rows = [*((*key, *delivery) for key in keys for delivery in deliveries), ("x", "x", 1, "a")]
+    columns = "indicativo string, fecha string, row_id long, source_file string"
+
+    found = repeated_keys(CLIMATE, frame(spark, columns, rows))
+
+    assert rows_of(found) == [(None, *key, 7, 4, 4) for key in keys]
+
+
+@pytest.mark.parametrize("dataset", [BALANCE, CLIMATE], ids=lambda dataset: dataset.name)
+def test_an_empty_table_repeats_no_key(spark, dataset):
+    assert rows_of(repeated_keys(dataset, bronze(spark, dataset, 0))) == []
